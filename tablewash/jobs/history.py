@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tablewash.jobs.layoffs import read_corrections
+from tablewash.operators.parallelism import spread
 from tablewash.plans.layoff_cleaning import clean
 from tablewash.plans.layoff_history import correct_events, merge_events
 from tablewash.sources.scratch import materialize
@@ -16,7 +17,7 @@ def _open_history(spark: SparkSession, source: str, target: str) -> Store:
     store = Store(spark, target)
     if HISTORY_TABLE not in store.names:
         with store.update() as update:
-            update.replace(HISTORY_TABLE, read_checked(spark, source, "layoffs_history"))
+            update.replace(HISTORY_TABLE, spread(read_checked(spark, source, "layoffs_history")))
     return store
 
 

@@ -1,7 +1,5 @@
 """Loading delivered CSV files into a raw table, setting broken lines aside."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.operators.grouping import aggregate
@@ -41,14 +39,10 @@ def ingest_lines(store: Store, lines: DataFrame, layout: CsvLayout) -> None:
             return
     parsed = parse_lines(lines, layout)
     origin = ["line_id", "file_name", "bigint(line_no) AS line_no"]
+    good = parsed.where(f"status = '{LOADED}'").selectExpr(*origin, *layout.columns, "localtimestamp() AS loaded_at")
+    bad = parsed.where(f"status <> '{LOADED}'").selectExpr(*origin, "line_text", "status AS reason")
     with store.update() as update:
-        loaded = update.append(
-            RAW_TABLE,
-            parsed.where(f"status = '{LOADED}'").selectExpr(*origin, *layout.columns, "localtimestamp() AS loaded_at"),
-        )
-        rejected = update.append(
-            QUARANTINE_TABLE, parsed.where(f"status <> '{LOADED}'").selectExpr(*origin, "line_text", "status AS reason")
-        )
+        loaded, rejected = update.append_all({RAW_TABLE: good, QUARANTINE_TABLE: bad})
         counts = aggregate(loaded, ["file_name"], "count(*) AS loaded").unionByName(
             aggregate(rejected, ["file_name"], "count(*) AS rejected"), allowMissingColumns=True
         )
@@ -71,8 +65,8 @@ def ingest_folder(spark: SparkSession, source: str, target: str, layout: CsvLayo
     if FILES_TABLE in store.names:
         new_files = new_files.join(store.read(FILES_TABLE), "file_name", "left_anti")
         last_line_id = store.read(FILES_TABLE).selectExpr("coalesce(max(last_line_id), 0)").first()[0]
-    if paths := [unquote(row.file_name) for row in new_files.collect()]:
-        ingest_lines(store, read_lines(spark, paths, last_line_id + 1), layout)
+    if uris := [row.file_name for row in new_files.collect()]:
+        ingest_lines(store, read_lines(spark, uris, last_line_id + 1), layout)
     return store
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewash.operators.parallelism import spread
 from tablewash.operators.profiling import missing_profile
 from tablewash.operators.reshaping import stack
 from tablewash.plans import layoff_audits, layoff_reports
@@ -25,7 +26,7 @@ def read_corrections(spark: SparkSession, source: str) -> rules.Corrections:
 
 
 def _write_clean(update: Update, raw: DataFrame, corrections: rules.Corrections, date_in_key: bool) -> DataFrame:
-    staged = update.replace("layoffs_staging", raw)
+    staged = update.replace("layoffs_staging", spread(raw))
     standardized = materialize(rules.standardize(rules.deduplicate(staged, date_in_key)))
     counts = {"staged": staged, "deduplicated": standardized}
     update.replace_all({
@@ -98,7 +99,7 @@ def clean_in_stages(spark: SparkSession, source: str, target: str, stop_after: s
         raise ValueError(f"unknown stage {stop_after!r}; the stages are {list(STAGE_TABLES)}")
     rows, corrections = read_checked(spark, source, "layoffs_raw"), read_corrections(spark, source)
     steps: dict[str, Callable[[DataFrame], DataFrame]] = {
-        "staged": lambda raw: raw,
+        "staged": spread,
         "deduplicated": rules.deduplicate,
         "standardized": rules.standardize,
         "imputed": lambda standardized: rules.fill_industries(standardized, corrections),

@@ -11,14 +11,14 @@ from tablewash.functions.quoting import literal
 from tablewash.models.holdout import held_out
 from tablewash.operators.grouping import aggregate
 from tablewash.operators.joins import lookup
+from tablewash.operators.parallelism import concurrently, spread
 from tablewash.sources.scratch import materialize
 
-_DESCRIPTIONS = ["location", "stage", "country"]
+_DESCRIPTIONS = ["location", "stage"]
 _FIGURES = ["total_laid_off", "funds_raised_millions"]
+_COMPANY_HASH = "xxhash64(company_key) AS company_hash"
 _WORD_BREAK = r"[^\p{L}\p{M}\p{N}]+"
 
-# A feature's mix of industries is shrunk towards the overall mix, as if by this many further companies.
-_SMOOTHING = 10.0
 # A feature counts for an industry when at least this many companies show it, and this many standard
 # deviations more than chance would give. Dropping the rest keeps out noise and keeps the model sparse.
 _MIN_COMPANIES = 2
@@ -36,20 +36,28 @@ def _companies(keyed: DataFrame, seed: int) -> DataFrame:
     companies = aggregate(
         labels, ["company_key"], "min(company) AS company", "min(struct(-row_count, industry)).industry AS known_industry"
     )
-    return companies.selectExpr("*", f"known_industry IS NOT NULL AND {held_out('company_key', seed)} AS held_out")
+    return companies.selectExpr(
+        _COMPANY_HASH, "company", "known_industry", f"known_industry IS NOT NULL AND {held_out('company_key', seed)} AS held_out"
+    )
 
 
 def _features(keyed: DataFrame) -> DataFrame:
-    """Each company's distinct features: the words of its name, its places and stages, the figures it reports."""
-    rows = keyed.withColumns({name: match_key(name) for name in _DESCRIPTIONS})
-    marks = [f"'{name}=' || trim({name})" for name in _DESCRIPTIONS]
+    """Each company's distinct features: the words of its name, its places and stages, the figures it leaves out.
+
+    Companies and features are hashed to keep this table narrow. A collision would only blend evidence.
+    """
+    marks = [f"'{name}=' || lower(trim({name}))" for name in _DESCRIPTIONS]
     marks += [f"if({name} IS NULL, 'no {name}', NULL)" for name in _FIGURES]
     features = f"explode(split(company_key, {literal(_WORD_BREAK)}) || array({', '.join(marks)})) AS feature"
-    return rows.selectExpr("company_key", features).where("feature <> ''").distinct()
+    found = keyed.selectExpr(_COMPANY_HASH, features).where("feature <> ''")
+    return found.selectExpr("company_hash", "xxhash64(feature) AS feature").distinct()
 
 
 def _weights(training: DataFrame, priors: DataFrame) -> DataFrame:
-    """For each telling ``feature`` and ``industry``, the log of the factor by which it raises the odds."""
+    """For each telling ``feature`` and ``industry``, the log of the factor by which it raises the odds.
+
+    The odds given the feature follow Laplace's rule of succession.
+    """
     counts = aggregate(training, ["feature", "industry"], "count(*) AS seen")
     counts = counts.selectExpr("*", "sum(seen) OVER (PARTITION BY feature) AS shown").where(f"seen >= {_MIN_COMPANIES}")
     return (
@@ -59,7 +67,7 @@ def _weights(training: DataFrame, priors: DataFrame) -> DataFrame:
             "feature",
             "industry",
             "prior",
-            f"ln(seen / prior + {_SMOOTHING}) - ln(try_divide(shown - seen, 1 - prior) + {_SMOOTHING}) AS weight",
+            "ln((seen + 1) / (shown - seen + 1) * (1 - prior) / prior) AS weight",
         )
     )
 
@@ -70,28 +78,30 @@ def predict_industries(events: DataFrame, seed: int = 0) -> DataFrame:
     The labels of the ``held_out`` companies play no part in training. A company with no telling feature
     gets the commonest industry. Without any training label the prediction is null.
     """
-    keyed = events.where("company IS NOT NULL").withColumn("company_key", match_key("company"))
-    companies, features = materialize(_companies(keyed, seed)), materialize(_features(keyed))
+    keyed = spread(events.where("company IS NOT NULL")).withColumn("company_key", match_key("company"))
+    companies, features = concurrently(
+        events.sparkSession, lambda: materialize(_companies(keyed, seed)), lambda: materialize(_features(keyed))
+    )
     labelled = companies.where("known_industry IS NOT NULL AND NOT held_out")
-    labelled = labelled.selectExpr("company_key", "known_industry AS industry")
+    labelled = labelled.selectExpr("company_hash", "known_industry AS industry")
     priors = materialize(labelled.groupBy("industry").count().selectExpr("industry", "count / sum(count) OVER () AS prior"))
-    weights = materialize(_weights(features.join(labelled, "company_key"), priors))
+    weights = materialize(_weights(features.join(labelled.hint("merge"), "company_hash"), priors))
 
     # The evidence is capped where the outcome is certain anyway, to keep the exponential finite.
     odds = aggregate(
         lookup(features, weights, ["feature"], "inner"),
-        ["company_key", "industry", "prior"],
+        ["company_hash", "industry", "prior"],
         "prior * exp(least(sum(weight), 600)) AS odds",
     )
     best = aggregate(
         odds,
-        ["company_key"],
+        ["company_hash"],
         "min(struct(-odds, industry)).industry AS best_industry",
         "max(odds) / (sum(odds) + greatest(0, 1 - sum(prior))) AS best_confidence",
     )
     commonest = priors.selectExpr("min(struct(-prior, industry, prior))").scalar()
     return (
-        companies.join(best, "company_key", "left")
+        companies.join(best, "company_hash", "left")
         .withColumn("commonest", commonest)
         .selectExpr(
             "company",

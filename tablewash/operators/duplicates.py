@@ -5,14 +5,17 @@ matching null. A unique integer ``row_id`` orders each group. No operator here p
 one task, so a group may be any share of the table.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
 
 from tablewash.functions.matching import row_key
 from tablewash.functions.quoting import identifier
 from tablewash.operators.grouping import aggregate
 from tablewash.operators.joins import hot_key_condition, lookup
+from tablewash.operators.parallelism import spread
 from tablewash.operators.schema import require_columns
 from tablewash.sources.scratch import materialize
 
@@ -20,10 +23,14 @@ GROUP = "_group_key"
 _SLICES = 1000
 
 
-def with_group(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the column ``GROUP``, which is equal exactly for duplicates."""
+def group_key(df: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
+    """The column ``GROUP``, which is equal exactly for duplicates, with its expression."""
     require_columns(df, keys)
-    return df.withColumn(GROUP, row_key(df, keys))
+    return {GROUP: row_key(df, keys)}
+
+
+def with_group(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return spread(df).withColumns(group_key(df, keys))
 
 
 def drop_duplicates(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
@@ -39,7 +46,7 @@ def number_duplicates(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFr
     group's rows in earlier slices.
     """
     rows, order = with_group(df, keys), identifier(row_id)
-    is_hot = hot_key_condition(rows, [GROUP])
+    is_hot = hot_key_condition(df, group_key(df, keys))
     if is_hot is None:
         sliced = rows.selectExpr("*", "0 AS _slice", "0 AS _before", "NULL AS _first")
     else:
@@ -56,26 +63,17 @@ def _slice_hot_groups(rows: DataFrame, is_hot: str, row_id: str) -> DataFrame:
     """Add each row's ``_slice`` and, in hot groups, the rows ``_before`` the slice and the ``_first`` id."""
     order = identifier(row_id)
     hot = materialize(rows.selectExpr(GROUP, order).where(is_hot))
-    cuts = hot.approxQuantile(order, [step / _SLICES for step in range(1, _SLICES)], 0.25 / _SLICES)
-    slice_no = f"if({is_hot}, {_position_among(order, sorted(set(cuts)))}, 0) AS _slice"
-    sizes = aggregate(hot.selectExpr("*", slice_no), [GROUP, "_slice"], "count(*) AS size", f"min({order}) AS first")
+    quantiles = hot.approxQuantile(order, [step / _SLICES for step in range(1, _SLICES)], 0.25 / _SLICES)
+    slicer = Bucketizer(splits=[-math.inf, *sorted(set(quantiles)), math.inf], inputCol=row_id, outputCol="_slice")
+    sizes = aggregate(slicer.transform(hot), [GROUP, "_slice"], "count(*) AS size", f"min({order}) AS first")
     shifts = sizes.selectExpr(
         GROUP,
-        "_slice",
+        "int(_slice) AS _slice",
         f"sum(size) OVER (PARTITION BY {GROUP} ORDER BY _slice) - size AS _before",
         f"min(first) OVER (PARTITION BY {GROUP} ORDER BY _slice) AS _first",
     )
-    return lookup(rows.selectExpr("*", slice_no), materialize(shifts), [GROUP, "_slice"])
-
-
-def _position_among(value: str, cuts: Sequence[float], below: int = 0) -> str:
-    """SQL for the number of sorted cuts that are at most the value, as a binary search."""
-    if not cuts:
-        return str(below)
-    middle = len(cuts) // 2
-    lower = _position_among(value, cuts[:middle], below)
-    upper = _position_among(value, cuts[middle + 1 :], below + middle + 1)
-    return f"if({value} < {cuts[middle]!r}D, {lower}, {upper})"
+    sliced = slicer.transform(rows).selectExpr("* EXCEPT (_slice)", f"if({is_hot}, int(_slice), 0) AS _slice")
+    return lookup(sliced, materialize(shifts), [GROUP, "_slice"])
 
 
 def count_surplus(df: DataFrame, keys: Sequence[str]) -> DataFrame:

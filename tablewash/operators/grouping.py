@@ -1,6 +1,6 @@
 """Grouping and counting by text that ignores case and accents."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,14 @@ def total(column: str) -> Measure:
     return Measure(f"sum({identifier(column)})")
 
 
+def partial_results(measures: Mapping[str, Measure]) -> list[str]:
+    return [f"{measure.aggregate} AS {name}" for name, measure in measures.items()]
+
+
+def combined_results(measures: Mapping[str, Measure]) -> list[str]:
+    return [f"{measure.combine}({name}) AS {name}" for name, measure in measures.items()]
+
+
 def key_of(column: str) -> str:
     """The name under which a text column's match key is kept beside it."""
     return f"_{column}_key"
@@ -46,11 +54,9 @@ def summarize(df: DataFrame, text: Sequence[str], exact: Sequence[str] = (), **m
     Rows are first reduced by exact spelling, a map-side hash aggregation that absorbs any hot value,
     so text is folded and compared once per spelling instead of once per row.
     """
-    partial = [f"{measure.aggregate} AS {name}" for name, measure in measures.items()]
-    combined = [f"{measure.combine}({name}) AS {name}" for name, measure in measures.items()]
     labels = [f"min({column}) AS {column}" for column in map(identifier, text)]
-    spellings = aggregate(df, [*exact, *text], *partial)
-    return aggregate(spellings, [*exact, *_keys(text)], *labels, *combined)
+    spellings = aggregate(df, [*exact, *text], *partial_results(measures))
+    return aggregate(spellings, [*exact, *_keys(text)], *labels, *combined_results(measures))
 
 
 def with_distinct_count(

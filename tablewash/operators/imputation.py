@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tablewash.functions.quoting import identifier
-from tablewash.operators.duplicates import GROUP, with_group
+from tablewash.operators.duplicates import GROUP, group_key, with_group
 from tablewash.operators.grouping import ROWS, aggregate, summarize
 from tablewash.operators.joins import all_known, join_spread
 
 
-def _recipients(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    return with_group(df.where(f"{identifier(column)} IS NULL"), keys)
+def _offer(df: DataFrame, keys: Sequence[str], column: str, offers: DataFrame, how: str = "left") -> DataFrame:
+    """The rows that lack the value, without its column, joined to the offers for their keys."""
+    return join_spread(df.where(f"{identifier(column)} IS NULL").drop(column), offers, group_key(df, keys), how)
 
 
 def _donors(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -27,7 +28,7 @@ def impute_from_peers(df: DataFrame, keys: Sequence[str], column: str) -> DataFr
     """Fill each null with the smallest value among its donors. The rows and their known values stay."""
     value = identifier(column)
     offers = aggregate(_donors(df, keys, column), [GROUP], f"min({value}) AS {value}")
-    filled = join_spread(_recipients(df, keys, column).drop(column), offers, [GROUP]).drop(GROUP)
+    filled = _offer(df, keys, column, offers)
     return df.where(f"{value} IS NOT NULL").unionByName(filled)
 
 
@@ -38,8 +39,8 @@ def impute_where_agreed(df: DataFrame, keys: Sequence[str], column: str, status:
     """
     value, status = identifier(column), identifier(status)
     offers = aggregate(_donors(df, keys, column), [GROUP], f"min({value}) AS _low", f"max({value}) AS _high")
-    filled = join_spread(_recipients(df, keys, column).drop(column), offers, [GROUP]).selectExpr(
-        f"* EXCEPT ({GROUP}, _low, _high)",
+    filled = _offer(df, keys, column, offers).selectExpr(
+        "* EXCEPT (_low, _high)",
         f"if(_low = _high, _low, NULL) AS {value}",
         f"CASE WHEN _low IS NULL THEN 'no_donor' WHEN _low = _high THEN 'filled' ELSE 'ambiguous' END AS {status}",
     )
@@ -49,7 +50,7 @@ def impute_where_agreed(df: DataFrame, keys: Sequence[str], column: str, status:
 def donor_values(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """One row per row that lacks the text and per text it could take, with its number of ``donors``."""
     offers = summarize(_donors(df, keys, column), [column], [GROUP], donors=ROWS).select(GROUP, column, "donors")
-    return join_spread(_recipients(df, keys, column).drop(column), offers, [GROUP], "inner").drop(GROUP)
+    return _offer(df, keys, column, offers, "inner")
 
 
 def donor_counts(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -57,7 +58,8 @@ def donor_counts(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
     The key columns show their smallest spelling among those donors.
     """
-    wanted = aggregate(_recipients(df, keys, column), [GROUP], "count(*) AS recipients")
+    recipients = with_group(df.where(f"{identifier(column)} IS NULL"), keys)
+    wanted = aggregate(recipients, [GROUP], "count(*) AS recipients")
     labels = [f"min({key}) AS {key}" for key in map(identifier, keys)]
     offers = aggregate(_donors(df, keys, column), [GROUP, column], *labels, "count(*) AS donors")
     return offers.join(wanted, GROUP).select(*keys, column, "recipients", "donors")

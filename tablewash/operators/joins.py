@@ -4,9 +4,9 @@ Spark's adaptive skew handling does not apply when the other side comes straight
 the join key, which is the usual case here, so hot keys are found and split explicitly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.quoting import identifier
@@ -20,24 +20,37 @@ _SAMPLED_ROWS_AT_THRESHOLD = 100
 # What a broadcast hash table needs per row and per column, besides the values themselves.
 _ROW_BYTES, _COLUMN_BYTES = 32, 16
 
+Keys = Sequence[str] | Mapping[str, Column]
+"""The key columns. As a mapping, they exist only in the table, and each comes with its expression for the rows."""
 
-def _hash_sql(keys: Sequence[str]) -> str:
+
+def _with_keys(rows: DataFrame, keys: Keys) -> DataFrame:
+    return rows.withColumns(dict(keys)) if isinstance(keys, Mapping) else rows
+
+
+def _join(keyed_rows: DataFrame, table: DataFrame, keys: Keys, how: str, *helpers: str) -> DataFrame:
+    joined = keyed_rows.join(table, [*keys, *helpers], how)
+    return joined.drop(*helpers, *(keys if isinstance(keys, Mapping) else ()))
+
+
+def _hash_sql(keys: Keys) -> str:
     return f"xxhash64({', '.join(map(identifier, keys))})"
 
 
-def hot_key_condition(df: DataFrame, keys: Sequence[str]) -> str | None:
-    """A SQL condition that holds for the keys with very many rows, or ``None`` if there are none.
+def hot_key_condition(rows: DataFrame, keys: Keys) -> str | None:
+    """A SQL condition on the key columns that holds for keys with very many rows, or ``None`` if there are none.
 
-    Runs one job over a sample. The answer only steers how work is split, never what it gives.
+    Runs one job, which computes keys for a sample only. The answer steers how work is split, never what it gives.
     """
-    threshold = HOT_KEY_ROWS.get(df.sparkSession)
+    threshold = HOT_KEY_ROWS.get(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
-    counts = df.sample(fraction, seed=0).selectExpr(f"{_hash_sql(keys)} AS key_hash").groupBy("key_hash").count()
-    hot = counts.where(f"count >= {threshold * fraction}").orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    hashes = _with_keys(rows.sample(fraction, seed=0), keys).selectExpr(f"{_hash_sql(keys)} AS key_hash")
+    frequent = hashes.groupBy("key_hash").count().where(f"count >= {threshold * fraction}")
+    hot = frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
     return f"{_hash_sql(keys)} IN ({', '.join(f'{row.key_hash}L' for row in hot)})" if hot else None
 
 
-def join_spread(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_spread(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
     """A shuffle join in which the rows of a hot key go to many tasks, each with a copy of its table rows.
 
     The salt is the input partition's number. A hash of the row would keep exact copies together, and a
@@ -47,11 +60,11 @@ def join_spread(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         raise ValueError(f"a {how} join would repeat the copied rows")
     is_hot = hot_key_condition(rows, keys)
     if is_hot is None:
-        return rows.join(table, list(keys), how)
+        return _join(_with_keys(rows, keys), table.hint("merge"), keys, how)
     salts = min(_MAX_SALTS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salted = rows.selectExpr("*", f"if({is_hot}, pmod(spark_partition_id(), {salts}), 0) AS _salt")
+    salted = _with_keys(rows, keys).selectExpr("*", f"if({is_hot}, pmod(spark_partition_id(), {salts}), 0) AS _salt")
     copied = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return _join(salted, copied.hint("merge"), keys, how, "_salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -61,14 +74,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.selectExpr(f"coalesce({size}, 0)").first()[0] <= BROADCAST_BYTES.get(table.sparkSession)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
     """Join by broadcast if the table measures small enough, and by ``join_spread`` otherwise.
 
     The table is read twice, so it should be stored or cheap to compute.
     """
     if fits_broadcast(table):
-        return rows.join(table.hint("broadcast"), list(keys), how)
-    return join_spread(rows, table.hint("merge"), keys, how)
+        return _join(_with_keys(rows, keys), table.hint("broadcast"), keys, how)
+    return join_spread(rows, table, keys, how)
 
 
 def all_known(columns: Sequence[str]) -> str:

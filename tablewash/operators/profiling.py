@@ -9,8 +9,8 @@ from tablewash.functions.dates import parse_date_iso, parse_date_us
 from tablewash.functions.numbers import percent
 from tablewash.functions.quoting import identifier, literal
 from tablewash.operators.grouping import ROWS, Measure, aggregate, summarize, total
-from tablewash.operators.reshaping import rows_from
-from tablewash.operators.schema import describe_columns, require_columns
+from tablewash.operators.reshaping import rows_from, with_all_labels
+from tablewash.operators.schema import require_columns
 
 SPARSE_PERCENT = 70
 RETYPE_PERCENT = 95
@@ -87,6 +87,7 @@ def missingness_dependence(df: DataFrame, columns: Sequence[str], factors: Seque
         "if(count(*) > 1, sum(try_divide(pow(m - n * p, 2), n * p * (1 - p))), NULL) AS chi_square",
         "sum(n) AS row_count",
     )
+    tests = with_all_labels(tests, column_name=columns, factor=factors).fillna({"levels": 0})
     return tests.selectExpr("* EXCEPT (row_count)", "sqrt(chi_square / row_count) AS cramers_v")
 
 
@@ -121,7 +122,8 @@ def date_parse_audit(
 
 def mistyped_columns(df: DataFrame, retype_percent: int = RETYPE_PERCENT) -> DataFrame:
     """For each text column, how many filled values are numbers or dates, and the type that this suggests."""
-    values = _values(df, [name for name, data_type in df.dtypes if data_type == "string"], "value")
+    text_columns = [name for name, data_type in df.dtypes if data_type == "string"]
+    values = _values(df, text_columns, "value")
     # Numbers and dates start with a minus or a digit, so most text never reaches a pattern.
     candidates = values.selectExpr("*", "if(value BETWEEN '-' AND ':', value, NULL) AS candidate")
     counts = aggregate(
@@ -131,10 +133,9 @@ def mistyped_columns(df: DataFrame, retype_percent: int = RETYPE_PERCENT) -> Dat
         f"count_if(candidate RLIKE {literal(_NUMBER)}) AS number_values",
         "count(us_date) + count(iso_date) AS date_values",
     )
-    text_columns = describe_columns(df).where("data_type = 'string'").select("column_name")
     enough = f"greatest(1, filled_values * {retype_percent})"
     return (
-        text_columns.join(counts, "column_name", "left")
+        with_all_labels(counts, column_name=text_columns)
         .fillna(0)
         .selectExpr(
             "*",

@@ -15,6 +15,14 @@ def rows_from(fields: Mapping[str, Sequence[str]], *names: str) -> str:
     return f"stack({len(fields)}, {cells}) AS ({', '.join(names)})"
 
 
+def with_all_labels(df: DataFrame, **labels: Sequence[str]) -> DataFrame:
+    """Make sure that a small aggregate has a row for every combination of the labels, even if its input was empty."""
+    wanted = df.sparkSession.range(1, numPartitions=1)
+    for name, values in labels.items():
+        wanted = wanted.selectExpr("*", f"explode(array({', '.join(map(literal, values))})) AS {name}")
+    return wanted.drop("id").join(df, list(labels), "left")
+
+
 def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     """The union of tables with the same columns, with each one's name in a leading column."""
     labelled = [df.selectExpr(f"{literal(name)} AS {identifier(label)}", "*") for name, df in parts.items()]

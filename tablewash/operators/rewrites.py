@@ -48,6 +48,6 @@ def override_by_key(df: DataFrame, key: str, column: str, entries: DataFrame) ->
     require_columns(df, [key, column])
     listed = entries.toDF("entry_id", "listed", "new_value")
     newest = aggregate(listed, [match_key("listed").alias("_listed")], "max_by(new_value, entry_id) AS _new_value")
-    found = lookup(df.withColumn("_listed", match_key(key)), newest, ["_listed"])
+    found = lookup(df, newest, {"_listed": match_key(key)})
     corrected = f"coalesce(_new_value, {identifier(column)}) AS {identifier(column)}"
     return found.selectExpr(*[corrected if name == column else identifier(name) for name in df.columns])

@@ -8,27 +8,29 @@ of the names and of the result. Signatures travel as hashes, and every pair is c
 from pyspark.sql import DataFrame
 
 from tablewash.operators.joins import join_spread
+from tablewash.operators.parallelism import spread
+from tablewash.sources.scratch import materialize
 
 
 def one_edit_pairs(names: DataFrame) -> DataFrame:
     """All pairs that differ by inserting, deleting or replacing one code point.
 
-    The result has the two rows as structs ``a`` and ``b``, the smaller name first. A name has at most
-    one partner per position and character of the alphabet, so no key of these joins can grow with the table.
+    The result has the two rows as structs ``a`` and ``b``, the smaller name first. The signatures are
+    the name itself and its rest after each single deletion. A rest is shared by at most one name per
+    position and character of the alphabet, so no group can grow with the table.
     """
-    deletions = names.selectExpr("name_id", "name", "explode(sequence(1, length(name))) AS place").selectExpr(
-        "name_id", "place", "xxhash64(overlay(name PLACING '' FROM place FOR 1)) AS rest"
+    rests = spread(names).selectExpr("name_id", "name", "explode(sequence(0, length(name))) AS place").selectExpr(
+        "name_id", "place", "xxhash64(if(place = 0, name, overlay(name PLACING '' FROM place FOR 1))) AS rest"
     )
-    # Replacing: both names leave the same rest when the same place is deleted.
-    gaps = deletions.selectExpr("name_id", "xxhash64(rest, place) AS gap")
-    replaced = gaps.toDF("id_a", "gap").join(gaps.toDF("id_b", "gap").hint("merge"), "gap").where("id_a < id_b")
-    # Inserting or deleting: the rest of one name is the whole of the other.
-    wholes = names.selectExpr("name_id AS id_b", "xxhash64(name) AS rest")
-    shortened = deletions.selectExpr("name_id AS id_a", "rest").join(wholes, "rest")
-
-    ends = ["least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b"]
-    candidates = replaced.selectExpr(*ends).union(shortened.selectExpr(*ends)).distinct()
-    rows = names.selectExpr("name_id", "struct(*)")
+    shared = materialize(rests.selectExpr("*", "count(*) OVER (PARTITION BY rest) AS sharers").where("sharers > 1"))
+    deletions = shared.where("place > 0").selectExpr("name_id AS id_a", "rest", "place")
+    others = shared.selectExpr("name_id AS id_b", "rest", "place")
+    # A replacement leaves the same rest at the same place; after a deletion, the rest is the other name.
+    replaced = deletions.join(others, ["rest", "place"]).where("id_a < id_b")
+    shortened = deletions.join(others.where("place = 0"), "rest")
+
+    candidates = replaced.select("id_a", "id_b").union(shortened.select("id_a", "id_b")).distinct()
+    rows = names.selectExpr("name_id", "struct(*)").hint("merge")
     pairs = candidates.join(rows.toDF("id_a", "x"), "id_a").join(rows.toDF("id_b", "y"), "id_b")
     return pairs.where("levenshtein(x.name, y.name, 1) = 1").selectExpr(
         "if(x.name < y.name, x, y) AS a", "if(x.name < y.name, y, x) AS b"
@@ -46,5 +48,5 @@ def word_extension_pairs(names: DataFrame) -> DataFrame:
     prefixes = prefixes.selectExpr("name_id", "xxhash64(left(name, size)) AS prefix")
     wholes = names.selectExpr("xxhash64(name) AS prefix", "struct(*) AS a")
     candidates = join_spread(prefixes, wholes, ["prefix"], "inner")
-    pairs = candidates.join(names.selectExpr("name_id", "struct(*) AS b"), "name_id")
+    pairs = candidates.join(names.selectExpr("name_id", "struct(*) AS b").hint("merge"), "name_id")
     return pairs.where("startswith(b.name, a.name || ' ')").select("a", "b")

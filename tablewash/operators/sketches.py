@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tablewash.functions.matching import match_key
 from tablewash.functions.quoting import identifier
 from tablewash.operators.grouping import ROWS, Measure, join_groups, key_of, summarize
+from tablewash.operators.parallelism import spread
 from tablewash.operators.reshaping import rows_from
 from tablewash.operators.schema import require_columns
 
@@ -37,7 +38,7 @@ def column_cardinality(df: DataFrame) -> DataFrame:
     for place, name in enumerate(df.columns):
         aggregates += [f"count({identifier(name)}) AS rows_{place}", f"{distinct_sketch(name).aggregate} AS hll_{place}"]
         per_column[name] = [f"rows_{place}", f"hll_sketch_estimate(hll_{place})"]
-    sketches = with_match_keys(df, df.columns).selectExpr(*aggregates)
+    sketches = with_match_keys(spread(df), df.columns).selectExpr(*aggregates)
     return sketches.selectExpr(rows_from(per_column, "column_name", "non_null_rows", "approx_distinct"))
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.quoting import literal
 from tablewash.functions.text import canonicalize_prefix, redecoded
-from tablewash.operators.grouping import aggregate
+from tablewash.operators.grouping import Measure
+from tablewash.operators.parallelism import spread
 from tablewash.operators.similarity import one_edit_pairs, word_extension_pairs
-from tablewash.plans.company_names import cluster_names, distinct_names, trait_values, with_shared_traits
+from tablewash.plans.company_names import cluster_names, distinct_names, name_profiles, with_shared_traits
 from tablewash.plans.layoff_cleaning import INDUSTRY_PREFIXES
 from tablewash.sources.scratch import materialize
 
@@ -54,25 +55,24 @@ class MatchWeights:
 
 
 def _profiles(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct names with what is known of each, and their values of each trait."""
-    traits = events.withColumns({
+    """The distinct names with what is known of each, and the stored profiles that they are made from."""
+    traits = spread(events).withColumns({
         "location": F.coalesce(redecoded("location"), "location"),
         "industry": canonicalize_prefix("industry", INDUSTRY_PREFIXES),
         "funding": F.expr("if(funds_raised_millions > 0, string(funds_raised_millions), NULL)"),
     })
-    values = trait_values(traits, _TRAITS)
-    known = aggregate(
-        values,
-        ["name"],
-        "bool_or(trait = 'location') AS has_location",
-        "bool_or(trait = 'industry') AS has_industry",
-        "min(if(trait = 'funding', try_cast(value AS int), NULL)) AS least_funds",
-        "max(if(trait = 'funding', try_cast(value AS int), NULL)) AS most_funds",
+    profiles = materialize(name_profiles(traits, _TRAITS))
+    names = distinct_names(
+        profiles,
+        has_location=Measure("bool_or(location <> '')", "bool_or"),
+        has_industry=Measure("bool_or(industry <> '')", "bool_or"),
+        least_funds=Measure("min(int(funding))", "min"),
+        most_funds=Measure("max(int(funding))", "max"),
     )
-    return materialize(distinct_names(events).join(known, "name", "left")), values
+    return names, profiles
 
 
-def _score_pairs(names: DataFrame, values: DataFrame, weights: MatchWeights) -> DataFrame:
+def _score_pairs(names: DataFrame, profiles: DataFrame, weights: MatchWeights) -> DataFrame:
     slips = one_edit_pairs(names).selectExpr(
         "*", f"if(least(length(a.name), length(b.name)) < {weights.short_name}, 'short_slip', 'slip') AS relation"
     )
@@ -90,7 +90,7 @@ def _score_pairs(names: DataFrame, values: DataFrame, weights: MatchWeights) ->
         f"a.least_funds <= {weights.funding_drift} * b.most_funds"
         f" AND b.least_funds <= {weights.funding_drift} * a.most_funds AS funds_close",
     )
-    findings = with_shared_traits(pairs, values, _TRAITS).selectExpr(
+    findings = with_shared_traits(pairs, profiles, _TRAITS).selectExpr(
         "name_a",
         "name_b",
         "id_a",
@@ -117,8 +117,8 @@ def resolve_identities(events: DataFrame, weights: MatchWeights = MatchWeights()
     A company goes by the commonest spelling of its commonest name, and ``company_id`` is a hash of that
     name, so it stays the same from run to run while that name leads.
     """
-    names, values = _profiles(events)
-    links = _score_pairs(names, values, weights).where("same_company").select("id_a", "id_b")
+    names, profiles = _profiles(events)
+    links = _score_pairs(names, profiles, weights).where("same_company").select("id_a", "id_b")
     return cluster_names(names, links).selectExpr(
         "name AS company_name",
         "md5(leader.name) AS company_id",

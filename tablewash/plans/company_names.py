@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tablewash.functions.matching import dictionary_order
 from tablewash.functions.text import plain_form
 from tablewash.operators.components import connected_components
-from tablewash.operators.grouping import ROWS, aggregate, summarize
+from tablewash.operators.grouping import ROWS, Measure, aggregate, combined_results, partial_results, summarize, total
 from tablewash.operators.joins import join_spread
 from tablewash.operators.ranking import number_rows
 from tablewash.operators.similarity import one_edit_pairs, word_extension_pairs
@@ -24,31 +24,32 @@ def sorted_company_list(events: DataFrame) -> DataFrame:
     return number_rows(companies, "position", dictionary_order("company"), "company").orderBy("position")
 
 
-def distinct_names(events: DataFrame) -> DataFrame:
-    """A stored table of each ``name``, its ``row_count``, its commonest ``spelling`` and a ``name_id``."""
-    spellings = aggregate(events.selectExpr("trim(company) AS spelling"), ["spelling"], "count(*) AS row_count")
-    names = aggregate(
-        spellings.withColumn("name", plain_form("spelling")),
-        ["name"],
-        "sum(row_count) AS row_count",
-        "min(struct(-row_count, spelling)).spelling AS spelling",
-    )
-    return materialize(names.selectExpr("*", "monotonically_increasing_id() AS name_id")).where("name <> ''")
+def name_profiles(events: DataFrame, traits: Sequence[str] = ()) -> DataFrame:
+    """The ``row_count`` of each trimmed ``spelling`` and combination of text traits, with name and traits in plain form."""
+    spelled = aggregate(events.selectExpr("trim(company) AS spelling", *traits), ["spelling", *traits], "count(*) AS row_count")
+    return spelled.withColumns({"name": plain_form("spelling"), **{trait: plain_form(trait) for trait in traits}})
 
 
-def trait_values(events: DataFrame, traits: Sequence[str]) -> DataFrame:
-    """A stored table of the distinct non-empty plain ``value``s that each ``name`` has for each text ``trait``."""
-    spelled = events.unpivot(["company"], list(traits), "trait", "value").distinct()
-    plain = spelled.select(plain_form("company").alias("name"), "trait", plain_form("value").alias("value"))
-    return materialize(plain.distinct()).where("name <> '' AND value <> ''")
+def distinct_names(profiles: DataFrame, **measures: Measure) -> DataFrame:
+    """A stored table of each ``name``, its commonest ``spelling``, ``row_count``, further measures and a ``name_id``."""
+    measures = {"row_count": total("row_count"), **measures}
+    spellings = aggregate(profiles, ["name", "spelling"], *partial_results(measures))
+    commonest = "min(struct(-row_count, spelling)).spelling AS spelling"
+    names = aggregate(spellings, ["name"], commonest, *combined_results(measures))
+    return materialize(names.selectExpr("*", "monotonically_increasing_id() AS name_id")).where("name <> ''")
 
 
-def with_shared_traits(pairs: DataFrame, values: DataFrame, traits: Sequence[str]) -> DataFrame:
-    """Add to distinct pairs of ``name_a`` and ``name_b`` a column ``same_TRAIT``: whether they share a value.
+def with_shared_traits(pairs: DataFrame, profiles: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """Add to distinct pairs of ``name_a`` and ``name_b`` a column ``same_TRAIT``: whether they share a non-empty value.
 
     Each value of ``name_b`` is looked up for ``name_a``, so ``name_a`` may be in any number of pairs.
     """
-    probes = materialize(pairs.join(values.toDF("name_b", "trait", "value"), "name_b", "left"))
+    pairs = materialize(pairs)
+    paired = pairs.selectExpr("explode(array(name_a, name_b)) AS name").distinct()
+    values = profiles.join(paired, "name", "left_semi").unpivot(["name"], list(traits), "trait", "value")
+    values = materialize(values.where("value <> ''").distinct())
+
+    probes = pairs.join(values.toDF("name_b", "trait", "value").hint("merge"), "name_b", "left")
     known = values.selectExpr("name AS name_a", "trait", "value", "trait AS shared")
     found = join_spread(probes, known, ["name_a", "trait", "value"])
     return aggregate(found, pairs.columns, *[f"bool_or(shared <=> '{trait}') AS same_{trait}" for trait in traits])
@@ -57,14 +58,14 @@ def with_shared_traits(pairs: DataFrame, values: DataFrame, traits: Sequence[str
 def lookalike_companies(events: DataFrame) -> DataFrame:
     """Pairs of names where one extends the other by whole words, and whether they share a location or industry."""
     traits = ["location", "industry"]
-    pairs = word_extension_pairs(distinct_names(events)).selectExpr("a.name AS name_a", "b.name AS name_b")
-    pairs = with_shared_traits(pairs, trait_values(events, traits), traits)
-    return pairs.withColumnsRenamed({"name_a": "short_name", "name_b": "long_name"})
+    profiles = materialize(name_profiles(events, traits))
+    pairs = word_extension_pairs(distinct_names(profiles)).selectExpr("a.name AS name_a", "b.name AS name_b")
+    return with_shared_traits(pairs, profiles, traits).withColumnsRenamed({"name_a": "short_name", "name_b": "long_name"})
 
 
 def misspelled_companies(events: DataFrame) -> DataFrame:
     """All pairs of names that differ by one character, with the rows of each."""
-    return one_edit_pairs(distinct_names(events)).selectExpr(
+    return one_edit_pairs(distinct_names(name_profiles(events))).selectExpr(
         "a.name AS name_a", "b.name AS name_b", "a.row_count AS rows_a", "b.row_count AS rows_b"
     )
 
@@ -92,7 +93,7 @@ def cluster_names(names: DataFrame, links: DataFrame) -> DataFrame:
 
 def company_name_clusters(events: DataFrame) -> DataFrame:
     """Every name with the spelling proposed for all names that chains of one-character slips link it to."""
-    names = distinct_names(events)
+    names = distinct_names(name_profiles(events))
     return cluster_names(names, one_edit_pairs(names).selectExpr("a.name_id", "b.name_id")).selectExpr(
         "name AS company_name", "row_count", "leader.name AS proposed_name", "cluster_size", "cluster_rows"
     )

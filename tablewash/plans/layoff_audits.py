@@ -6,7 +6,7 @@ from tablewash.functions.dates import parse_date_us
 from tablewash.functions.matching import dictionary_order, match_key
 from tablewash.functions.numbers import percent
 from tablewash.functions.text import blank_to_null, redecoded
-from tablewash.operators.duplicates import GROUP, count_surplus, with_group
+from tablewash.operators.duplicates import GROUP, count_surplus, group_key, with_group
 from tablewash.operators.grouping import ROWS, aggregate, key_of, summarize
 from tablewash.operators.imputation import donor_counts, donor_values
 from tablewash.operators.joins import lookup
@@ -103,9 +103,8 @@ def change_log(raw: DataFrame, corrections: rules.Corrections) -> DataFrame:
 
 def companies_lacking_industry(raw: DataFrame) -> DataFrame:
     """All rows of the companies that lack an industry on some row, to see what could fill it."""
-    keyed = raw.where("company IS NOT NULL").withColumn("company_key", match_key("company"))
-    listed = materialize(keyed.where(_NO_INDUSTRY).select("company_key").distinct())
-    return lookup(keyed, listed, ["company_key"], "left_semi").drop("company_key")
+    lacking = raw.where("company IS NOT NULL").where(_NO_INDUSTRY).withColumns(group_key(raw, ["company"]))
+    return lookup(raw, materialize(lacking.select(GROUP).distinct()), group_key(raw, ["company"]), "left_semi")
 
 
 def industry_donors(raw: DataFrame) -> DataFrame:

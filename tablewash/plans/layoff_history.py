@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tablewash.operators.duplicates import GROUP, with_group
+from tablewash.operators.duplicates import GROUP, group_key, with_group
 from tablewash.operators.grouping import aggregate
 from tablewash.operators.joins import lookup
 from tablewash.plans.layoff_cleaning import Corrections
@@ -20,9 +20,9 @@ def merge_events(history: DataFrame, incoming: DataFrame) -> DataFrame:
     Both inputs are read twice, so they should be stored.
     """
     rows = history.selectExpr(*TYPED_LAYOFF_FIELDS, "false AS is_incoming")
-    rows = with_group(rows.union(incoming.selectExpr(*TYPED_LAYOFF_FIELDS, "true")), EVENT_KEYS)
-    sides = aggregate(rows, [GROUP], "min(is_incoming) < max(is_incoming) AS on_both_sides")
-    marked = lookup(rows, materialize(sides.where("on_both_sides")), [GROUP])
+    rows = rows.union(incoming.selectExpr(*TYPED_LAYOFF_FIELDS, "true"))
+    sides = aggregate(with_group(rows, EVENT_KEYS), [GROUP], "min(is_incoming) < max(is_incoming) AS on_both_sides")
+    marked = lookup(rows, materialize(sides.where("on_both_sides")), group_key(rows, EVENT_KEYS))
     return marked.where("is_incoming OR on_both_sides IS NULL").selectExpr(
         *TYPED_LAYOFF_FIELDS,
         "CASE WHEN NOT is_incoming THEN 'kept' WHEN on_both_sides THEN 'revised' ELSE 'new' END AS origin",

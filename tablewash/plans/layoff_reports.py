@@ -13,7 +13,9 @@ from tablewash.functions.dates import month_key
 from tablewash.functions.matching import match_key
 from tablewash.functions.numbers import exact_ratio, percent, percent_of_total
 from tablewash.operators.grouping import ROWS, aggregate, summarize, total, with_distinct_count, with_scalar
+from tablewash.operators.parallelism import concurrently
 from tablewash.operators.ranking import dense_rank_desc
+from tablewash.operators.reshaping import with_all_labels
 from tablewash.operators.sketches import distinct_sketch, with_match_keys
 from tablewash.sources.scratch import materialize
 
@@ -116,16 +118,18 @@ def industry_share_by_year(events: DataFrame) -> DataFrame:
 
 def approx_company_share(events: DataFrame) -> DataFrame:
     """Estimated companies per country, per industry and in all, from one pass that shuffles only sketches."""
+    dimensions = ["country", "industry", "all"]
     keyed = with_match_keys(events, ["company"]).selectExpr("*", "string(NULL) AS all")
-    labelled = keyed.unpivot(["company"], ["country", "industry", "all"], "dimension", "label")
+    labelled = keyed.unpivot(["company"], dimensions, "dimension", "label")
     groups = summarize(labelled, ["label"], ["dimension"], row_count=ROWS, companies=distinct_sketch("company"))
+    estimates = groups.selectExpr("dimension", "label", "row_count", "hll_sketch_estimate(companies) AS approx_companies")
     everywhere = "max(if(dimension = 'all', approx_companies, NULL)) OVER ()"
-    # The row for the whole table is there even when the table is empty.
-    floor = events.sparkSession.sql("SELECT 'all' AS dimension, string(NULL) AS label, 0L AS row_count, 0L AS estimate")
-    estimates = floor.union(groups.selectExpr("dimension", "label", "row_count", "hll_sketch_estimate(companies)"))
-    return aggregate(
-        estimates, ["dimension", "label"], "max(row_count) AS row_count", "max(estimate) AS approx_companies"
-    ).selectExpr("*", f"try_divide(100 * approx_companies, {everywhere}) AS approx_percentage")
+    return (
+        with_all_labels(estimates, dimension=dimensions)
+        .where("row_count > 0 OR dimension = 'all'")
+        .fillna(0)
+        .selectExpr("*", f"try_divide(100 * approx_companies, {everywhere}) AS approx_percentage")
+    )
 
 
 HEAD_COUNT_REPORTS: list[Report] = [layoffs_per_year, layoff_share_by_month, total_layoffs, layoff_share_by_industry]
@@ -150,5 +154,6 @@ def standard_reports(events: DataFrame) -> dict[str, DataFrame]:
     by_company = aggregate(
         events, ["company", "country", "industry"], "sum(funds_raised_millions) AS funds_raised_millions"
     )
-    inputs = [(materialize(by_day), HEAD_COUNT_REPORTS), (materialize(by_company), COMPANY_REPORTS)]
+    summaries = concurrently(events.sparkSession, lambda: materialize(by_day), lambda: materialize(by_company))
+    inputs = zip(summaries, [HEAD_COUNT_REPORTS, COMPANY_REPORTS])
     return {report.__name__: report(summary) for summary, reports in inputs for report in reports}

@@ -3,3 +3,23 @@
 Queries that run a job publish to scratch space and return what was stored. Beside each module, a
 ``*_sql`` module states the same results in DuckDB SQL, which the tests compare them with.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """Every query in this package: the public functions of its modules."""
+    names = [info.name for info in pkgutil.iter_modules(__path__, f"{__name__}.") if not info.name.endswith("_sql")]
+    return {
+        name: query
+        for module in map(importlib.import_module, names)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

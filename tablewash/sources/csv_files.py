@@ -5,13 +5,17 @@ must show what was delivered, so files are read as lines and each line is checke
 A record is one line. A field is wholly double-quoted, inner quotes doubled, or holds no quote or comma.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.functions.quoting import identifier, literal
 from tablewash.operators.grouping import aggregate
 from tablewash.operators.joins import lookup
+from tablewash.operators.parallelism import spread
 from tablewash.operators.schema import Columns
 from tablewash.sources.scratch import materialize
 
@@ -36,12 +40,13 @@ class CsvLayout:
             raise ValueError(f"{len(self.header)} header names for {len(self.columns)} columns")
 
 
-def read_lines(spark: SparkSession, paths: list[str], first_line_id: int = 1) -> DataFrame:
-    """The files as a table of ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
+def read_lines(spark: SparkSession, uris: Sequence[str], first_line_id: int = 1) -> DataFrame:
+    """The files, named literally and not as patterns, as a table of ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
 
     A large file is read in splits by many tasks. Each numbers its own lines, and the numbers are then
     shifted by the lines of the splits before it, so only one row per split is ever sorted together.
     """
+    paths = [re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
     lines = materialize(
         spark.read.text(paths).selectExpr(
             "_metadata.file_path AS file_name",
@@ -70,10 +75,10 @@ def _fields_sql(count: int) -> str:
     well_formed = literal(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
     quoted_fields = f"regexp_extract_all(line_text || ',', {literal(f'({_FIELD}),')})"
     unquote = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    commas = "octet_length(line_text) - octet_length(replace(line_text, ','))"
     return f"""CASE
-        WHEN NOT line_text RLIKE {well_formed} THEN NULL
-        WHEN contains(line_text, '"') THEN transform({quoted_fields}, field -> {unquote})
-        ELSE split(line_text, ',') END"""
+        WHEN NOT contains(line_text, '"') THEN if({commas} = {count - 1}, split(line_text, ','), NULL)
+        WHEN line_text RLIKE {well_formed} THEN transform({quoted_fields}, field -> {unquote}) END"""
 
 
 def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -95,7 +100,7 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     status = f"CASE WHEN _fields IS NULL THEN '{BAD_SHAPE}' WHEN {' OR '.join(faults)} THEN '{BAD_NUMBER}'"
 
     # As a generator, the split runs once per line; a later filter would copy a plain column's expression.
-    records = lines.where("line_no <> 1 AND line_text <> ''")
+    records = spread(lines.where("line_no <> 1 AND line_text <> ''"))
     split = records.selectExpr("*", f"explode(array({_fields_sql(len(layout.columns))})) AS _fields")
     typed = split.selectExpr("*", *values).selectExpr("*", f"{status} ELSE '{LOADED}' END AS status")
     kept = [f"if(status = '{LOADED}', {column}, NULL) AS {column}" for column in map(identifier, layout.columns)]

@@ -2,16 +2,31 @@
 
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def _hadoop_path(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
+def _file_system(spark: SparkSession, path):
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def file_bytes(spark: SparkSession, uri: str) -> int:
+    """The size of a file that Spark names by its URI."""
+    path = _hadoop_path(spark)(unquote(uri))
+    return _file_system(spark, path).getFileStatus(path).getLen()
+
+
 class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._new_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._new_path = _hadoop_path(spark)
+        self._fs = _file_system(spark, self._new_path(path))
         self.path: str = self._fs.makeQualified(self._new_path(path)).toString()
 
     def _child(self, name: str):

@@ -15,19 +15,17 @@ import copy
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablewash.operators.parallelism import concurrently
 from tablewash.sources.files import Folder
 
-_CONCURRENT_WRITES = 8
-
 
 class _Tables:
     """The tables and notes of one manifest."""
@@ -70,24 +68,24 @@ class Update(_Tables):
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace independent tables side by side, so that small ones do not leave the cluster idle."""
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            inherit = inheritable_thread_target
-            writes = [pool.submit(inherit(self._spark)(self.replace), name, df) for name, df in tables.items()]
-        for write in writes:
-            write.result()
+        concurrently(self._spark, *[partial(self.replace, name, df) for name, df in tables.items()])
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add the rows to the table, and return the added rows as stored."""
         return self._write(name, df, kept=self._parts(name))
 
+    def append_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Append to independent tables side by side, and return the added rows of each."""
+        return concurrently(self._spark, *[partial(self.append, name, df) for name, df in tables.items()])
+
     def new_location(self, name: str, schema: StructType, kept: list[str] | None = None) -> str:
         """A new folder for the table's rows, for the caller to fill."""
         part = f"data/{name}-{uuid.uuid4().hex}"
         self._manifest["tables"][name] = {"schema": schema.jsonValue(), "parts": [*(kept or []), part]}
         return f"{self._folder.path}/{part}"
 
-    def merge(self, table: "MergedTable", rows: DataFrame) -> None:
-        """Add rows that are already merged among themselves.
+    def merge(self, table: "MergedTable", rows: DataFrame) -> DataFrame:
+        """Add rows that are already merged among themselves, and return the stored rows of the new folder.
 
         Once the table has ``max_parts`` folders, the newest are merged with the rows. An older folder
         joins in only when the newer ones together have reached its size, so a small load never
@@ -100,7 +98,7 @@ class Update(_Tables):
             absorbed.append(f"{self._folder.path}/{kept.pop()}")
         if absorbed:
             rows = table.merge(self._spark.read.schema(self._schema(table.name)).parquet(*absorbed).unionByName(rows))
-        self._write(table.name, rows, kept)
+        return self._write(table.name, rows, kept)
 
     def _write(self, name: str, df: DataFrame, kept: list[str]) -> DataFrame:
         if kept and df.schema.simpleString() != self._schema(name).simpleString():

@@ -10,7 +10,7 @@ from tablewash.functions.dates import month_key, parse_date_us
 from tablewash.functions.numbers import percent_of_total
 from tablewash.operators.duplicates import GROUP, with_group
 from tablewash.operators.grouping import aggregate
-from tablewash.operators.joins import all_known, join_spread
+from tablewash.operators.joins import all_known, join_spread, lookup
 from tablewash.operators.rewrites import all_null, drop_rows_all_null, trim_columns
 from tablewash.plans import layoff_cleaning as rules
 from tablewash.sources.store import MergedTable, Store, Update
@@ -22,8 +22,10 @@ def standardize_stream(raw: DataFrame, target: str, corrections: rules.Correctio
 
     def write_batch(update: Update, batch: DataFrame) -> None:
         measured = drop_rows_all_null(batch, rules.MEASURES).drop("loaded_at")
-        update.append("layoffs_standardized", corrections.apply(rules.standardize(measured)))
-        update.append("without_measure", batch.where(all_null(rules.MEASURES)))
+        update.append_all({
+            "layoffs_standardized": corrections.apply(rules.standardize(measured)),
+            "without_measure": batch.where(all_null(rules.MEASURES)),
+        })
 
     return run_stream(raw, target, write_batch, interval=interval)
 
@@ -50,12 +52,23 @@ def unique_events(store: Store) -> DataFrame:
     return _GROUPS.read(store).selectExpr("first.*", "copies")
 
 
+_FILL_KEY = [GROUP, "src_id", "company", "location"]
+
+
 def _smallest_offers(offers: DataFrame) -> DataFrame:
     return aggregate(offers, [GROUP], "min(offer) AS offer")
 
 
 def _smallest_fills(fills: DataFrame) -> DataFrame:
-    return aggregate(fills, [GROUP, "src_id", "company", "location"], "min(filled_industry) AS filled_industry")
+    return aggregate(fills, _FILL_KEY, "min(filled_industry) AS filled_industry")
+
+
+def _revisions(fills: DataFrame, offers: DataFrame) -> DataFrame:
+    """The earlier fills that the new offers improve on."""
+    offered = aggregate(
+        lookup(fills, offers, [GROUP], "inner"), [*_FILL_KEY, "offer"], "min(filled_industry) AS filled_industry"
+    )
+    return offered.where("filled_industry IS NULL OR offer < filled_industry").drop("filled_industry")
 
 
 _OFFERS = MergedTable("industry_offers", _smallest_offers)
@@ -66,22 +79,21 @@ def backfill_industry_stream(raw: DataFrame, target: str, interval: str | None =
     """Give each row without an industry the smallest one at its company and location. Read with ``industry_fills``.
 
     A donor that comes later revises the earlier rows. Those wait in a table and not in per-key state,
-    where the rows of one large company would pile up in a single value. Only changes are written.
+    where the rows of one large company would pile up in a single value. A batch picks the stored rows
+    of its own keys, and writes only what changes.
     """
 
     def write_batch(update: Update, batch: DataFrame) -> None:
         keys = rules.INDUSTRY_DONOR_KEYS
         rows = with_group(trim_columns(batch, [*keys, "industry"]), keys)
         offers = _smallest_offers(rows.where(f"industry <> '' AND {all_known(keys)}").selectExpr(GROUP, "industry AS offer"))
-        update.merge(_OFFERS, offers)
+        offers = update.merge(_OFFERS, offers)
 
         arrived = rows.where("industry IS NULL OR industry = ''")
-        fill = [GROUP, "src_id", "company", "location", "offer AS filled_industry"]
-        fills = join_spread(arrived, _OFFERS.read(update), [GROUP]).selectExpr(*fill)
+        wanted = lookup(update.read(_OFFERS.name), arrived.select(GROUP).distinct(), [GROUP], "left_semi")
+        fills = join_spread(arrived, _smallest_offers(wanted), [GROUP]).selectExpr(*_FILL_KEY, "offer AS filled_industry")
         if _FILLS.name in update.names:
-            waiting = join_spread(update.read(_FILLS.name), offers, [GROUP], "inner")
-            revised = waiting.where("filled_industry IS NULL OR offer < filled_industry")
-            fills = fills.union(revised.selectExpr(*fill).distinct())
+            fills = fills.union(_revisions(update.read(_FILLS.name), offers))
         update.merge(_FILLS, fills)
 
     return run_stream(raw, target, write_batch, interval=interval)

@@ -1,6 +1,7 @@
 """Reading a source table as a stream, and publishing each batch of a stream exactly once."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,6 +19,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def watch_table(spark: SparkSession, source: str, name: str, files_per_batch: int) -> DataFrame:
@@ -31,28 +33,29 @@ def replay_table(spark: SparkSession, source: str, name: str, batches: int) -> D
     table = read_table(spark, source, name)
     files = len(table.inputFiles())
     if files < max(batches, 2):
-        source, files = scratch_path(spark), batches
-        table.repartition(batches, "loaded_at").write.parquet(table_path(source, name))
+        source, files = scratch_path(spark), batches * spark.sparkContext.defaultParallelism
+        table.repartition(files).write.parquet(table_path(source, name))
     return watch_table(spark, source, name, math.ceil(files / batches))
 
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, the settings that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def run_stream(
     stream: DataFrame,
     target: str,
-    write_batch: Callable[[Update, DataFrame], None],
+    write_batch: Callable[[Update, DataFrame], object],
     output_mode: str = "append",
     interval: str | None = None,
 ) -> Store:

@@ -2,49 +2,43 @@
 
 import importlib
 import importlib.util
-import inspect
-import pkgutil
 from collections import Counter
-from collections.abc import Callable
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-import tablewash.queries
+from tablewash.queries import Query
 from tablewash.sources.tables import TABLES, table_path
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 # Figures that are left unrounded, and so depend on the order in which floating-point terms are added.
 _UNROUNDED = {"chi_square", "cramers_v"}
 
 
-def all_queries() -> dict[str, tuple[Query, str | None]]:
-    """Every query of the library by name, with the SQL constant of the same name beside it, if there is one."""
-    found = {}
-    for info in pkgutil.iter_modules(tablewash.queries.__path__, "tablewash.queries."):
-        if info.name.endswith("_sql"):
-            continue
-        module, sql_name = importlib.import_module(info.name), f"{info.name}_sql"
-        statements = vars(importlib.import_module(sql_name)) if importlib.util.find_spec(sql_name) else {}
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == info.name and not name.startswith("_"):
-                found[name] = (query, statements.get(name.upper()))
-    return found
+def sql_of(query: Query) -> str | None:
+    """The SQL constant named like the query, from the module beside it."""
+    module = f"{query.__module__}_sql"
+    return getattr(importlib.import_module(module), query.__name__.upper(), None) if importlib.util.find_spec(module) else None
 
 
-def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
-    """The same column names, types and order, and the same rows as often."""
+def connect(source: str):
+    """A DuckDB connection in this process, with the tables of the source as views."""
     connection = duckdb.connect()
     for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(source, name)}'")
+        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(source, name)}')")
+    return connection
+
+
+def assert_matches_sql(result: DataFrame, sql: str, source: str) -> int:
+    """The same column names, types and order, and the same rows as often. Returns the number of rows."""
+    connection = connect(source)
     expected, found = connection.sql(sql).to_arrow_table(), result.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
 
     found_rows, expected_rows = ([tuple(row.values()) for row in table.to_pylist()] for table in (found, expected))
     if _UNROUNDED & set(found.column_names):
         assert sorted(found_rows) == [pytest.approx(row) for row in sorted(expected_rows)]
     else:
         extra, lacking = Counter(found_rows) - Counter(expected_rows), Counter(expected_rows) - Counter(found_rows)
-        assert not extra and not lacking, f"extra: {extra.most_common(3)}, lacking: {lacking.most_common(3)}"
+        assert (extra.most_common(3), lacking.most_common(3)) == ([], [])
+    return len(found_rows)
