@@ -33,12 +33,10 @@ def _companies(keyed: DataFrame, seed: int) -> DataFrame:
         "min(company) AS company",
         "count(industry) AS row_count",
     )
-    companies = aggregate(
-        labels, ["company_key"], "min(company) AS company", "min(struct(-row_count, industry)).industry AS known_industry"
-    )
-    return companies.selectExpr(
-        _COMPANY_HASH, "company", "known_industry", f"known_industry IS NOT NULL AND {held_out('company_key', seed)} AS held_out"
-    )
+    commonest = "min(struct(-row_count, industry)).industry AS known_industry"
+    companies = aggregate(labels, ["company_key"], "min(company) AS company", commonest)
+    is_held_out = f"known_industry IS NOT NULL AND {held_out('company_key', seed)} AS held_out"
+    return companies.selectExpr(_COMPANY_HASH, "company", "known_industry", is_held_out)
 
 
 def _features(keyed: DataFrame) -> DataFrame:
@@ -84,7 +82,8 @@ def predict_industries(events: DataFrame, seed: int = 0) -> DataFrame:
     )
     labelled = companies.where("known_industry IS NOT NULL AND NOT held_out")
     labelled = labelled.selectExpr("company_hash", "known_industry AS industry")
-    priors = materialize(labelled.groupBy("industry").count().selectExpr("industry", "count / sum(count) OVER () AS prior"))
+    industries = labelled.groupBy("industry").count()
+    priors = materialize(industries.selectExpr("industry", "count / sum(count) OVER () AS prior"))
     weights = materialize(_weights(features.join(labelled.hint("merge"), "company_hash"), priors))
 
     # The evidence is capped where the outcome is certain anyway, to keep the exponential finite.

@@ -50,7 +50,8 @@ def _cells(prepared: DataFrame) -> DataFrame:
 def _level_effects(cells: DataFrame) -> dict[str, float]:
     """The effect of each age and gender level. Where several solutions fit equally, one of them."""
     entries = cells.selectExpr("*", "explode(array(age_level, gender_level)) AS level")
-    levels = aggregate(entries, ["level"], "sum(n) AS n", "sum(amount - n * category_mean) AS excess").take(MAX_LEVELS + 1)
+    totals = aggregate(entries, ["level"], "sum(n) AS n", "sum(amount - n * category_mean) AS excess")
+    levels = totals.take(MAX_LEVELS + 1)
     if len(levels) > MAX_LEVELS:
         raise ValueError(f"more than {MAX_LEVELS} age groups and genders; clean the gender column first")
     place = {row.level: number for number, row in enumerate(levels)}
@@ -59,7 +60,7 @@ def _level_effects(cells: DataFrame) -> dict[str, float]:
     shared = entries.selectExpr("level", "explode(array(age_level, gender_level)) AS other", "n")
     by_chance = (
         aggregate(entries, [key_of(CATEGORY), "category_n", "level"], "sum(n) AS n")
-        .selectExpr("level", "n", f"collect_list(struct(level AS other, n / category_n AS share)) {_IN_CATEGORY} AS mix")
+        .selectExpr("*", f"collect_list(struct(level AS other, n / category_n AS share)) {_IN_CATEGORY} AS mix")
         .selectExpr("level", "n", "inline(mix)")
         .selectExpr("level", "other", "-n * share")
     )
@@ -103,8 +104,6 @@ def _centred_effects(cells: DataFrame) -> DataFrame:
     }
     terms = cells.selectExpr("n", rows_from(factors, "factor", "key", "level", "effect"))
     levels = aggregate(terms, ["factor", "key"], "min(level) AS level", "sum(n) AS n", "min(effect) AS effect")
-    in_factor = "OVER (PARTITION BY factor)"
-    effects = levels.selectExpr(
-        "factor", "level", "n AS num_of_transactions", f"effect - sum(n * effect) {in_factor} / sum(n) {in_factor} AS effect"
-    )
+    factor_mean = "sum(n * effect) OVER (PARTITION BY factor) / sum(n) OVER (PARTITION BY factor)"
+    effects = levels.selectExpr("factor", "level", "n AS num_of_transactions", f"effect - {factor_mean} AS effect")
     return effects.union(cells.selectExpr("'constant'", "NULL", "sum(n)", "sum(amount) / sum(n)"))

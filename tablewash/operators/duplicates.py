@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from tablewash.functions.matching import row_key
 from tablewash.functions.quoting import identifier
 from tablewash.operators.grouping import aggregate
-from tablewash.operators.joins import hot_key_condition, lookup
+from tablewash.operators.joins import HotKeys, find_hot_keys, lookup
 from tablewash.operators.parallelism import spread
 from tablewash.operators.schema import require_columns
 from tablewash.sources.scratch import materialize
 
 GROUP = "_group_key"
-_SLICES = 1000
+_MAX_SLICES = 10_000
 
 
 def group_key(df: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
@@ -46,11 +46,11 @@ def number_duplicates(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFr
     group's rows in earlier slices.
     """
     rows, order = with_group(df, keys), identifier(row_id)
-    is_hot = hot_key_condition(df, group_key(df, keys))
-    if is_hot is None:
+    hot = find_hot_keys(df, group_key(df, keys))
+    if hot is None:
         sliced = rows.selectExpr("*", "0 AS _slice", "0 AS _before", "NULL AS _first")
     else:
-        sliced = _slice_hot_groups(rows, is_hot, row_id)
+        sliced = _slice_hot_groups(rows, hot, row_id)
     window = f"OVER (PARTITION BY {GROUP}, _slice ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
     return sliced.selectExpr(
         f"coalesce(_before, 0L) + row_number() {window} AS id",
@@ -59,20 +59,21 @@ def number_duplicates(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFr
     )
 
 
-def _slice_hot_groups(rows: DataFrame, is_hot: str, row_id: str) -> DataFrame:
+def _slice_hot_groups(rows: DataFrame, hot: HotKeys, row_id: str) -> DataFrame:
     """Add each row's ``_slice`` and, in hot groups, the rows ``_before`` the slice and the ``_first`` id."""
     order = identifier(row_id)
-    hot = materialize(rows.selectExpr(GROUP, order).where(is_hot))
-    quantiles = hot.approxQuantile(order, [step / _SLICES for step in range(1, _SLICES)], 0.25 / _SLICES)
+    members = materialize(rows.selectExpr(GROUP, order).where(hot.condition))
+    slices = min(_MAX_SLICES, sum(hot.pieces.values()))
+    quantiles = members.approxQuantile(order, [step / slices for step in range(1, slices)], 0.25 / slices)
     slicer = Bucketizer(splits=[-math.inf, *sorted(set(quantiles)), math.inf], inputCol=row_id, outputCol="_slice")
-    sizes = aggregate(slicer.transform(hot), [GROUP, "_slice"], "count(*) AS size", f"min({order}) AS first")
+    sizes = aggregate(slicer.transform(members), [GROUP, "_slice"], "count(*) AS size", f"min({order}) AS first")
     shifts = sizes.selectExpr(
         GROUP,
         "int(_slice) AS _slice",
         f"sum(size) OVER (PARTITION BY {GROUP} ORDER BY _slice) - size AS _before",
         f"min(first) OVER (PARTITION BY {GROUP} ORDER BY _slice) AS _first",
     )
-    sliced = slicer.transform(rows).selectExpr("* EXCEPT (_slice)", f"if({is_hot}, int(_slice), 0) AS _slice")
+    sliced = slicer.transform(rows).selectExpr("* EXCEPT (_slice)", f"if({hot.condition}, int(_slice), 0) AS _slice")
     return lookup(sliced, materialize(shifts), [GROUP, "_slice"])
 
 

@@ -44,7 +44,8 @@ def _keys(columns: Sequence[str]) -> list[Column]:
 
 def aggregate(df: DataFrame, keys: Sequence[Column | str], *aggregates: str) -> DataFrame:
     """``groupBy`` and ``agg``, with the aggregates written in SQL."""
-    return df.groupBy(*keys).agg(*map(F.expr, aggregates))
+    columns = [identifier(key) if isinstance(key, str) else key for key in keys]
+    return df.groupBy(*columns).agg(*map(F.expr, aggregates))
 
 
 def summarize(df: DataFrame, text: Sequence[str], exact: Sequence[str] = (), **measures: Measure) -> DataFrame:
@@ -54,9 +55,15 @@ def summarize(df: DataFrame, text: Sequence[str], exact: Sequence[str] = (), **m
     Rows are first reduced by exact spelling, a map-side hash aggregation that absorbs any hot value,
     so text is folded and compared once per spelling instead of once per row.
     """
+    return combine_groups(aggregate(df, [*exact, *text], *partial_results(measures)), text, exact, measures)
+
+
+def combine_groups(
+    parts: DataFrame, text: Sequence[str], exact: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """The second half of ``summarize``: join up the partial results of each group, however it is spelled."""
     labels = [f"min({column}) AS {column}" for column in map(identifier, text)]
-    spellings = aggregate(df, [*exact, *text], *partial_results(measures))
-    return aggregate(spellings, [*exact, *_keys(text)], *labels, *combined_results(measures))
+    return aggregate(parts, [*exact, *_keys(text)], *labels, *combined_results(measures))
 
 
 def with_distinct_count(

@@ -4,7 +4,9 @@ Spark's adaptive skew handling does not apply when the other side comes straight
 the join key, which is the usual case here, so hot keys are found and split explicitly.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +16,9 @@ from tablewash.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
 # Past this many hot keys, each further key holds less than one row in as many, and is joined unsplit.
 _MAX_HOT_KEYS = 2000
-_MAX_SALTS = 1024
-# A key at the threshold appears about this often in the sample.
+# A key that is just hot appears about this often in the sample, and is cut into this many pieces.
 _SAMPLED_ROWS_AT_THRESHOLD = 100
+_PIECES_AT_THRESHOLD = 10
 # What a broadcast hash table needs per row and per column, besides the values themselves.
 _ROW_BYTES, _COLUMN_BYTES = 32, 16
 
@@ -33,21 +35,43 @@ def _join(keyed_rows: DataFrame, table: DataFrame, keys: Keys, how: str, *helper
     return joined.drop(*helpers, *(keys if isinstance(keys, Mapping) else ()))
 
 
-def _hash_sql(keys: Keys) -> str:
-    return f"xxhash64({', '.join(map(identifier, keys))})"
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys with very many rows: for each one's hash, the number of pieces to cut its rows into."""
 
+    hash_sql: str
+    pieces: dict[int, int]
 
-def hot_key_condition(rows: DataFrame, keys: Keys) -> str | None:
-    """A SQL condition on the key columns that holds for keys with very many rows, or ``None`` if there are none.
+    @property
+    def condition(self) -> str:
+        """SQL on the key columns that holds for the hot keys."""
+        return f"{self.hash_sql} IN ({', '.join(f'{key_hash}L' for key_hash in self.pieces)})"
 
-    Runs one job, which computes keys for a sample only. The answer steers how work is split, never what it gives.
+    @property
+    def pieces_sql(self) -> str:
+        """SQL on the key columns for the key's number of pieces, which is 1 unless it is hot."""
+        entries = ", ".join(f"{key_hash}L, {pieces}" for key_hash, pieces in self.pieces.items())
+        return f"if({self.condition}, map({entries})[{self.hash_sql}], 1)"
+
+
+def find_hot_keys(rows: DataFrame, keys: Keys) -> HotKeys | None:
+    """The hot keys, if there are any. The answer steers how work is split, never what it gives.
+
+    Runs one job, which computes keys for a sample only.
     """
     threshold = HOT_KEY_ROWS.get(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
-    hashes = _with_keys(rows.sample(fraction, seed=0), keys).selectExpr(f"{_hash_sql(keys)} AS key_hash")
-    frequent = hashes.groupBy("key_hash").count().where(f"count >= {threshold * fraction}")
-    hot = frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return f"{_hash_sql(keys)} IN ({', '.join(f'{row.key_hash}L' for row in hot)})" if hot else None
+    hash_sql = f"xxhash64({', '.join(map(identifier, keys))})"
+    sample = _with_keys(rows.sample(fraction, seed=0), keys).selectExpr(f"{hash_sql} AS key_hash")
+    frequent = sample.groupBy("key_hash").count().where(f"count >= {threshold * fraction}")
+
+    # Pieces land on partitions by hash, so a few per partition are needed to fill them evenly, and no more.
+    most_pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = {
+        key_hash: min(most_pieces, math.ceil(_PIECES_AT_THRESHOLD * count / (threshold * fraction)))
+        for key_hash, count in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    }
+    return HotKeys(hash_sql, pieces) if pieces else None
 
 
 def join_spread(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
@@ -58,12 +82,11 @@ def join_spread(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left"
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied rows")
-    is_hot = hot_key_condition(rows, keys)
-    if is_hot is None:
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
         return _join(_with_keys(rows, keys), table.hint("merge"), keys, how)
-    salts = min(_MAX_SALTS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salted = _with_keys(rows, keys).selectExpr("*", f"if({is_hot}, pmod(spark_partition_id(), {salts}), 0) AS _salt")
-    copied = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
+    salted = _with_keys(rows, keys).selectExpr("*", f"spark_partition_id() % {hot.pieces_sql} AS _salt")
+    copied = table.selectExpr("*", f"explode(sequence(0, {hot.pieces_sql} - 1)) AS _salt")
     return _join(salted, copied.hint("merge"), keys, how, "_salt")
 
 

@@ -78,7 +78,9 @@ def missingness_dependence(df: DataFrame, columns: Sequence[str], factors: Seque
     is_null = [f"cast({identifier(name)} IS NULL AS int) AS {flag}" for flag, name in flags.items()]
     crossed = df.selectExpr("*", *is_null).unpivot(list(flags), list(map(identifier, factors)), "factor", "level")
     levels = summarize(crossed, ["level"], ["factor"], n=ROWS, **{flag: total(flag) for flag in flags})
-    cells = levels.selectExpr("factor", "n", rows_from({name: [flag] for flag, name in flags.items()}, "column_name", "m"))
+    cells = levels.selectExpr(
+        "factor", "n", rows_from({name: [flag] for flag, name in flags.items()}, "column_name", "m")
+    )
     overall = "OVER (PARTITION BY column_name, factor)"
     tests = aggregate(
         cells.selectExpr("*", f"sum(m) {overall} / sum(n) {overall} AS p"),
@@ -116,7 +118,7 @@ def date_parse_audit(
 ) -> DataFrame:
     """Each exact text beside the date it reads as. If ``strict``, an unreadable text fails the query."""
     require_columns(df, [column])
-    texts = aggregate(df, [identifier(column)], "count(*) AS row_count")
+    texts = aggregate(df, [column], "count(*) AS row_count")
     return texts.select(identifier(column), parse(column, strict).alias("parsed_date"), "row_count")
 
 

@@ -4,25 +4,40 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewash.functions.matching import match_key
 from tablewash.functions.quoting import identifier
-from tablewash.operators.grouping import ROWS, Measure, join_groups, key_of, summarize
+from tablewash.operators.grouping import (
+    ROWS,
+    Measure,
+    aggregate,
+    combine_groups,
+    join_groups,
+    key_of,
+    partial_results,
+    summarize,
+)
 from tablewash.operators.parallelism import spread
 from tablewash.operators.reshaping import rows_from
 from tablewash.operators.schema import require_columns
 
+# Every input partition yields a sketch per group. They are merged in two steps, in this many shards first,
+# so that no task has to merge the sketches of a whole table.
+_SHARDS = 512
 # 2^14 HyperLogLog buckets: a standard error of 0.8 percent, in at most 16 KB.
 _HLL_BITS = 14
+# A KLL sketch of this size is exact up to as many values, and beyond that off by about 0.04 percent of the ranks.
+_KLL_SIZE = 8192
 # A frequent-items sketch that tracks k items is off by at most about this many times rows / k.
 _FREQUENT_ITEMS_ERROR = 3.5
 
 
-def with_match_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace those of the columns that hold text by their match keys."""
-    require_columns(df, columns)
-    types = dict(df.dtypes)
-    return df.withColumns({name: match_key(name) for name in columns if types[name] == "string"})
+def summarize_sketches(df: DataFrame, text: Sequence[str], exact: Sequence[str] = (), **measures: Measure) -> DataFrame:
+    """``grouping.summarize`` for measures that are sketches, and so far larger than a number."""
+    sharded = df.selectExpr("*", f"spark_partition_id() % {_SHARDS} AS _shard")
+    parts = aggregate(sharded, [*exact, *text, "_shard"], *partial_results(measures))
+    return combine_groups(parts, text, exact, measures)
 
 
 def distinct_sketch(column: str) -> Measure:
@@ -32,13 +47,25 @@ def distinct_sketch(column: str) -> Measure:
     return Measure(f"hll_sketch_agg({value}, {_HLL_BITS})", "hll_union_agg")
 
 
+def quantile_sketch(integers: str) -> Measure:
+    """A sketch of a SQL expression's values, to be read with ``kll_sketch_get_quantile_bigint``."""
+    return Measure(f"kll_sketch_agg_bigint({integers}, {_KLL_SIZE})", "kll_merge_agg_bigint")
+
+
+def with_match_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace those of the columns that hold text by their match keys."""
+    require_columns(df, columns)
+    types = dict(df.dtypes)
+    return df.withColumns({name: match_key(name) for name in columns if types[name] == "string"})
+
+
 def column_cardinality(df: DataFrame) -> DataFrame:
     """Each column's non-null rows and estimated distinct values; text ignores case and accents."""
-    aggregates, per_column = [], {}
+    measures, per_column = {}, {}
     for place, name in enumerate(df.columns):
-        aggregates += [f"count({identifier(name)}) AS rows_{place}", f"{distinct_sketch(name).aggregate} AS hll_{place}"]
-        per_column[name] = [f"rows_{place}", f"hll_sketch_estimate(hll_{place})"]
-    sketches = with_match_keys(spread(df), df.columns).selectExpr(*aggregates)
+        measures |= {f"rows_{place}": Measure(f"count({identifier(name)})"), f"sketch_{place}": distinct_sketch(name)}
+        per_column[name] = [f"coalesce(rows_{place}, 0)", f"hll_sketch_estimate(sketch_{place})"]
+    sketches = summarize_sketches(with_match_keys(spread(df), df.columns), [], **measures)
     return sketches.selectExpr(rows_from(per_column, "column_name", "non_null_rows", "approx_distinct"))
 
 
@@ -49,10 +76,13 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     hashes. A second pass counts those alone, giving ``row_count`` and a spelling beside ``total_rows``.
     """
     known = df.select(identifier(column)).where(f"{identifier(column)} IS NOT NULL")
-    hashed = known.withColumn("_key", match_key(column)).selectExpr(identifier(column), "xxhash64(_key) AS _hash")
+    hashed = known.withColumn("_hash", F.xxhash64(match_key(column)))
     tracked = math.ceil(8 * _FREQUENT_ITEMS_ERROR / share)
-    sketch = f"approx_top_k(_hash, {math.ceil(2 / share)}, {tracked})"
-    total_rows, frequent = hashed.selectExpr("count(*)", sketch).first()
+    items = Measure(f"approx_top_k_accumulate(_hash, {tracked})", "approx_top_k_combine")
+    sketch = summarize_sketches(hashed.selectExpr("_hash", "true AS _all"), [], ["_all"], rows=ROWS, items=items)
+    found = sketch.selectExpr("rows", f"approx_top_k_estimate(items, {math.ceil(2 / share)})").first()
+
+    total_rows, frequent = found or (0, [])
     hashes = [f"{item}L" for item, estimate in frequent if estimate >= 0.75 * share * total_rows]
     candidates = hashed.where(f"_hash IN ({', '.join(hashes)})" if hashes else "false")
     counts = summarize(candidates, [column], row_count=ROWS)

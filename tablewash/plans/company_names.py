@@ -25,13 +25,15 @@ def sorted_company_list(events: DataFrame) -> DataFrame:
 
 
 def name_profiles(events: DataFrame, traits: Sequence[str] = ()) -> DataFrame:
-    """The ``row_count`` of each trimmed ``spelling`` and combination of text traits, with name and traits in plain form."""
-    spelled = aggregate(events.selectExpr("trim(company) AS spelling", *traits), ["spelling", *traits], "count(*) AS row_count")
+    """Rows per trimmed ``spelling`` and combination of text traits, with ``name`` and traits in plain form."""
+    spelled = aggregate(
+        events.selectExpr("trim(company) AS spelling", *traits), ["spelling", *traits], "count(*) AS row_count"
+    )
     return spelled.withColumns({"name": plain_form("spelling"), **{trait: plain_form(trait) for trait in traits}})
 
 
 def distinct_names(profiles: DataFrame, **measures: Measure) -> DataFrame:
-    """A stored table of each ``name``, its commonest ``spelling``, ``row_count``, further measures and a ``name_id``."""
+    """A stored table of each ``name`` with a ``name_id``, its commonest ``spelling``, rows and further measures."""
     measures = {"row_count": total("row_count"), **measures}
     spellings = aggregate(profiles, ["name", "spelling"], *partial_results(measures))
     commonest = "min(struct(-row_count, spelling)).spelling AS spelling"
@@ -60,7 +62,9 @@ def lookalike_companies(events: DataFrame) -> DataFrame:
     traits = ["location", "industry"]
     profiles = materialize(name_profiles(events, traits))
     pairs = word_extension_pairs(distinct_names(profiles)).selectExpr("a.name AS name_a", "b.name AS name_b")
-    return with_shared_traits(pairs, profiles, traits).withColumnsRenamed({"name_a": "short_name", "name_b": "long_name"})
+    return with_shared_traits(pairs, profiles, traits).withColumnsRenamed(
+        {"name_a": "short_name", "name_b": "long_name"}
+    )
 
 
 def misspelled_companies(events: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tablewash.operators.grouping import ROWS, aggregate, summarize, total, with
 from tablewash.operators.parallelism import concurrently
 from tablewash.operators.ranking import dense_rank_desc
 from tablewash.operators.reshaping import with_all_labels
-from tablewash.operators.sketches import distinct_sketch, with_match_keys
+from tablewash.operators.sketches import distinct_sketch, summarize_sketches, with_match_keys
 from tablewash.sources.scratch import materialize
 
 Report = Callable[[DataFrame], DataFrame]
@@ -61,7 +61,8 @@ def layoff_share_by_industry(events: DataFrame) -> DataFrame:
 
 def _company_share(events: DataFrame, by: str) -> DataFrame:
     """A company counts in each of its groups but once in the divisor, so shares may add up to over 100."""
-    groups = with_distinct_count(summarize(events, [by], rows=ROWS), events, [by], of="company", name="num_of_companies")
+    labels = summarize(events, [by], rows=ROWS)
+    groups = with_distinct_count(labels, events, [by], of="company", name="num_of_companies")
     return (
         with_scalar(groups, total_companies(events))
         .withColumn("percentange_of_companies", percent("num_of_companies", "total_companies", 0))
@@ -112,7 +113,9 @@ def industry_share_by_year(events: DataFrame) -> DataFrame:
         with_distinct_count(layoffs, counted, ["industry"], ["the_year"], of="company", name="num_of_companies")
         .selectExpr("the_year", "industry", "num_of_companies", "total_layoffs")
         .withColumn("percentage", percent_of_total("total_layoffs", 2, within=["the_year"]))
-        .selectExpr("*", "bigint(dense_rank() OVER (PARTITION BY the_year ORDER BY total_layoffs DESC)) AS rank_in_year")
+        .selectExpr(
+            "*", "bigint(dense_rank() OVER (PARTITION BY the_year ORDER BY total_layoffs DESC)) AS rank_in_year"
+        )
     )
 
 
@@ -121,8 +124,8 @@ def approx_company_share(events: DataFrame) -> DataFrame:
     dimensions = ["country", "industry", "all"]
     keyed = with_match_keys(events, ["company"]).selectExpr("*", "string(NULL) AS all")
     labelled = keyed.unpivot(["company"], dimensions, "dimension", "label")
-    groups = summarize(labelled, ["label"], ["dimension"], row_count=ROWS, companies=distinct_sketch("company"))
-    estimates = groups.selectExpr("dimension", "label", "row_count", "hll_sketch_estimate(companies) AS approx_companies")
+    groups = summarize_sketches(labelled, ["label"], ["dimension"], row_count=ROWS, names=distinct_sketch("company"))
+    estimates = groups.selectExpr("dimension", "label", "row_count", "hll_sketch_estimate(names) AS approx_companies")
     everywhere = "max(if(dimension = 'all', approx_companies, NULL)) OVER ()"
     return (
         with_all_labels(estimates, dimension=dimensions)

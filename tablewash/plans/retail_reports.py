@@ -19,13 +19,13 @@ from tablewash.functions.labels import enum_position
 from tablewash.functions.matching import dictionary_order, match_key
 from tablewash.functions.numbers import exact_ratio, percent_of_total
 from tablewash.operators.grouping import ROWS, aggregate, join_groups, key_of, summarize, total
+from tablewash.operators.parallelism import spread
+from tablewash.operators.sketches import quantile_sketch, summarize_sketches
 from tablewash.plans.retail_preparation import AGE_LABELS, CATEGORY
 from tablewash.sources.scratch import materialize
 
 _BOTH_KNOWN = f"gender IS NOT NULL AND {CATEGORY} IS NOT NULL"
 _TEXT_COLUMNS = (CATEGORY, "gender")
-# Quantile sketches are off by at most one row in this many.
-_QUANTILE_ACCURACY = 2000
 
 
 def as_sales(prepared: DataFrame) -> DataFrame:
@@ -187,7 +187,7 @@ def segment_summary(prepared: DataFrame) -> DataFrame:
     )
 
     keys = {"customer": match_key("customer_id"), category: match_key(CATEGORY), gender: match_key("gender")}
-    visits = prepared.withColumns(keys).select(*keys, "age_group").distinct().repartition("customer")
+    visits = spread(prepared).withColumns(keys).select(*keys, "age_group").distinct().repartition("customer")
     visits = visits.selectExpr("customer", _subtotals({"c": [category], "g": [gender], "a": ["age_group"]}))
     customers = aggregate(visits.distinct(), segment, "count(customer) AS num_of_customers")
 
@@ -202,14 +202,12 @@ def segment_summary(prepared: DataFrame) -> DataFrame:
 
 def spend_quantiles(prepared: DataFrame) -> DataFrame:
     """Estimated quartiles and 99th percentile of spend per age group and gender. Each is an amount that occurs."""
-    groups = aggregate(
-        prepared.where("total_amount IS NOT NULL"),
-        ["age_group", match_key("gender").alias(key_of("gender"))],
-        "min(gender) AS gender",
-        "count(*) AS num_of_transactions",
-        f"percentile_approx(total_amount, array(0.25, 0.5, 0.75, 0.99), {_QUANTILE_ACCURACY}) AS amounts",
-    )
-    quantiles = [f"amounts[{place}] AS {name}" for place, name in enumerate(["p25", "p50", "p75", "p99"])]
+    priced, cents = prepared.where("total_amount IS NOT NULL"), quantile_sketch("bigint(total_amount * 100)")
+    groups = summarize_sketches(priced, ["gender"], ["age_group"], num_of_transactions=ROWS, cents=cents)
+    quantiles = [
+        f"cast(kll_sketch_get_quantile_bigint(cents, {rank / 100}D) * 0.01 AS decimal(12, 2)) AS p{rank}"
+        for rank in (25, 50, 75, 99)
+    ]
     return groups.selectExpr("age_group", "gender", "num_of_transactions", *quantiles)
 
 
@@ -243,4 +241,5 @@ def standard_reports(prepared: DataFrame) -> dict[str, DataFrame]:
             "sum(total_amount) AS revenue",
         )
     )
-    return {"repeat_buyers": repeat_buyers(prepared), **{report.__name__: report(segments) for report in SEGMENT_REPORTS}}
+    by_segment = {report.__name__: report(segments) for report in SEGMENT_REPORTS}
+    return {repeat_buyers.__name__: repeat_buyers(prepared), **by_segment}

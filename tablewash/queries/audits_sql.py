@@ -76,7 +76,8 @@ MISSING_ROWS = union_all(
 
 def _nulls(column: str) -> str:
     return f"""'{column}' AS column_name, count(*) AS total_rows, count(*) - count({column}) AS missing_rows,
-        {percent("missing_rows", "total_rows", 4)} AS missing_percentage, missing_rows > 0.7 * total_rows AS is_sparse"""
+        {percent("missing_rows", "total_rows", 4)} AS missing_percentage,
+        missing_rows > 0.7 * total_rows AS is_sparse"""
 
 
 MISSING_PROFILE = union_all(f"SELECT {_nulls(column)} FROM layoffs_raw" for column in [*_FIGURES, "stage", "date_text"])
@@ -97,7 +98,8 @@ MISSINGNESS_DEPENDENCE = union_all(
                    unnest([count(*) - count({column}), count({column})]) AS observed
             FROM layoffs_history GROUP BY {key(factor)}
         ), margins AS (
-            SELECT *, level_rows * sum(observed) OVER (PARTITION BY is_null) / sum(observed) OVER () AS expected FROM cells
+            SELECT *, level_rows * sum(observed) OVER (PARTITION BY is_null) / sum(observed) OVER () AS expected
+            FROM cells
         )
         SELECT '{column}' AS column_name, '{factor}' AS factor, count(*) // 2 AS levels,
                if(levels > 1 AND min(expected) > 0, sum((observed - expected) ** 2 / expected), NULL) AS chi_square,
@@ -133,7 +135,8 @@ WHERE u.event_date IS NULL AND d.event_date IS NOT NULL GROUP BY likeness, d.eve
 """
 
 HOT_DECK_DATES = f"""
-SELECT * EXCLUDE (likeness, dates, earliest) REPLACE (coalesce(event_date, if(dates = 1, earliest, NULL)) AS event_date),
+SELECT * EXCLUDE (likeness, dates, earliest)
+         REPLACE (coalesce(event_date, if(dates = 1, earliest, NULL)) AS event_date),
        CASE WHEN event_date IS NOT NULL THEN 'given' WHEN dates = 0 THEN 'no_donor' WHEN dates = 1 THEN 'filled'
             ELSE 'ambiguous' END AS date_status
 FROM (SELECT *, if(likeness IS NULL, 0, count(DISTINCT event_date) OVER alike) AS dates,

@@ -35,7 +35,8 @@ def has_prefix(text: str, prefix: str) -> str:
 
 def ratio(numerator: str, denominator: str, places: int) -> str:
     top, bottom = (f"(({operand})::DECIMAL(30, 6) * 1000000)::HUGEINT" for operand in (numerator, denominator))
-    units = f"sign({top}) * sign({bottom}) * ((2 * abs({top}) * {10**places} + abs({bottom})) // nullif(2 * abs({bottom}), 0))"
+    size = f"(2 * abs({top}) * {10**places} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
+    units = f"sign({top}) * sign({bottom}) * ({size})"
     return f"(({units})::DECIMAL(30, 0) * {10**-places:.{places}f})"
 
 
@@ -64,7 +65,9 @@ def report_figures(reports: Mapping[str, tuple[str, str]], labels: Sequence[str]
     """One row per figure of the reports, each given as its SQL and its space-separated label columns."""
     selects = []
     for name, (report, keys) in reports.items():
-        named = [f"{column}::VARCHAR AS {label}" for label, column in zip_longest(labels, keys.split(), fillvalue="NULL")]
+        named = [
+            f"{column}::VARCHAR AS {label}" for label, column in zip_longest(labels, keys.split(), fillvalue="NULL")
+        ]
         figures = f"* EXCLUDE ({', '.join(keys.split())})" if keys else "*"
         selects.append(f"""
             FROM (SELECT '{name}' AS report, {", ".join(named)}, COLUMNS({figures})::{amount_type} FROM ({report}))

@@ -32,13 +32,15 @@ def filter_rows(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sort_rows(spark: SparkSession, source: str) -> DataFrame:
-    """The stored events, latest first, and by company within a day."""
-    return _history(spark, source).orderBy(F.desc("event_date"), dictionary_order("company"))
+    """The stored events, latest first, and by company within a day. The last key lets many equal rows span tasks."""
+    return _history(spark, source).orderBy(F.desc("event_date"), dictionary_order("company"), F.spark_partition_id())
 
 
 def month_key(spark: SparkSession, source: str) -> DataFrame:
     """Each stored event's month."""
-    return _history(spark, source).select("company", "event_date", dates.month_key("event_date").alias("the_month_year"))
+    return _history(spark, source).select(
+        "company", "event_date", dates.month_key("event_date").alias("the_month_year")
+    )
 
 
 def year_of(spark: SparkSession, source: str) -> DataFrame:
@@ -82,7 +84,8 @@ def count_distinct(spark: SparkSession, source: str) -> DataFrame:
 
 def sum_by(spark: SparkSession, source: str) -> DataFrame:
     """The people laid off in each country; null where no head count is known."""
-    return summarize(_history(spark, source), ["country"], total_layoffs=total("total_laid_off")).drop(key_of("country"))
+    countries = summarize(_history(spark, source), ["country"], total_layoffs=total("total_laid_off"))
+    return countries.drop(key_of("country"))
 
 
 def value_range(spark: SparkSession, source: str) -> DataFrame:
@@ -106,7 +109,9 @@ def having(spark: SparkSession, source: str) -> DataFrame:
 
 def dense_rank_by(spark: SparkSession, source: str) -> DataFrame:
     """Countries ranked by people laid off."""
-    return sum_by(spark, source).selectExpr("*", "bigint(dense_rank() OVER (ORDER BY total_layoffs DESC)) AS layoff_rank")
+    return sum_by(spark, source).selectExpr(
+        "*", "bigint(dense_rank() OVER (ORDER BY total_layoffs DESC)) AS layoff_rank"
+    )
 
 
 def share_within(spark: SparkSession, source: str) -> DataFrame:
@@ -126,8 +131,8 @@ def scalar_total(spark: SparkSession, source: str) -> DataFrame:
 
 def with_collation(spark: SparkSession, source: str) -> DataFrame:
     """The stored events per location, grouped by Spark's own collation instead of a match key."""
-    spellings = aggregate(_history(spark, source), ["location"], "count(*) AS events").selectExpr("*", "location AS place")
-    places = schema.with_collation(spellings, "place")
+    spellings = aggregate(_history(spark, source), ["location"], "count(*) AS events")
+    places = schema.with_collation(spellings.selectExpr("*", "location AS place"), "place")
     return aggregate(places, ["place"], "min(location) AS location", "sum(events) AS num_of_events").drop("place")
 
 

@@ -53,9 +53,8 @@ def corrected(rows: str) -> str:
 
 
 _FILLED = f"""
-SELECT * REPLACE (coalesce(industry, CASE WHEN company IS NOT NULL AND location IS NOT NULL
-                                     THEN min(industry) OVER (PARTITION BY {key("company", "location")}) END) AS industry)
-FROM ({standardized(DEDUPLICATED)})
+SELECT * REPLACE (coalesce(industry, if(company || location IS NULL, NULL, min(industry) OVER peers)) AS industry)
+FROM ({standardized(DEDUPLICATED)}) WINDOW peers AS (PARTITION BY {key("company", "location")})
 """
 
 CLEAN_LAYOFFS = corrected(_FILLED)
@@ -75,7 +74,8 @@ _STAGE_COUNTS = union_all(
 )
 
 CLEAN_LAYOFFS_RESUME = f"""
-SELECT stage_no, stage_name, row_count, lag(row_count, 1, row_count) OVER (ORDER BY stage_no) - row_count AS rows_removed,
+SELECT stage_no, stage_name, row_count,
+       lag(row_count, 1, row_count) OVER (ORDER BY stage_no) - row_count AS rows_removed,
        null_industries, total_layoffs
 FROM ({_STAGE_COUNTS})
 """

@@ -16,7 +16,8 @@ def _line_outcomes(table: str, columns: Columns) -> str:
         if data_type != "string":
             text = f"nullif({text}, '')"
             shape = r"-?\d+(\.\d\d?)?" if data_type.startswith("decimal") else r"-?\d+"
-            faults.append(f"NOT (regexp_full_match({name}, '{shape}') AND try_cast({name} AS {data_type}) IS NOT NULL OR {name} IS NULL)")
+            fits = f"regexp_full_match({name}, '{shape}') AND try_cast({name} AS {data_type}) IS NOT NULL"
+            faults.append(f"({name} IS NOT NULL AND NOT ({fits}))")
         texts.append(f"{text} AS {name}")
         values.append(f"if(status = 'loaded', try_cast({name} AS {data_type}), NULL) AS {name}")
     return f"""

@@ -2,7 +2,16 @@
 
 from itertools import combinations
 
-from tablewash.queries.common_sql import AGE_GROUP, EXPECTED_TOTAL, iso_date, key, percent, ratio, report_figures, union_all
+from tablewash.queries.common_sql import (
+    AGE_GROUP,
+    EXPECTED_TOTAL,
+    iso_date,
+    key,
+    percent,
+    ratio,
+    report_figures,
+    union_all,
+)
 
 PREPARE_RETAIL = f"""
 SELECT transaction_id, customer_id, gender, age, product_category AS product_catagory, quantity, price_per_unit,
@@ -72,7 +81,9 @@ def _average(places: int) -> str:
     return ratio("sum(total_amount)", "count(total_amount)", places)
 
 
-def _shares(by: str, measure: str, shown: str, share: str, places: int = 2, where: str = "true", whole: str = "") -> str:
+def _shares(
+    by: str, measure: str, shown: str, share: str, places: int = 2, where: str = "true", whole: str = ""
+) -> str:
     """The ``measure`` per group, and its share of ``whole`` or else of its sum within the first of two groupings."""
     columns = by.split()
     groups = [name if name == "quantity" else key(name) for name in columns]
@@ -150,7 +161,9 @@ FROM (SELECT strftime(sale_date, '%Y-%m') AS the_month_year, min(product_catagor
 
 def _segment(letters: str) -> str:
     columns = {"c": "product_category", "g": "gender", "a": "age_group"}
-    labels = [f"{f'min({name})' if letter in letters else 'NULL::VARCHAR'} AS {name}" for letter, name in columns.items()]
+    labels = [
+        f"{f'min({name})' if letter in letters else 'NULL::VARCHAR'} AS {name}" for letter, name in columns.items()
+    ]
     return f"""
     SELECT '{letters or "all"}' AS grouped_by, {", ".join(labels)}, count(*) AS num_of_transactions,
            count(DISTINCT {key("customer_id")}) AS num_of_customers, {_REVENUE} AS total,
@@ -160,7 +173,9 @@ def _segment(letters: str) -> str:
     """
 
 
-RETAIL_SEGMENT_SUMMARY = union_all(_segment("".join(subset)) for size in range(4) for subset in combinations("cga", size))
+RETAIL_SEGMENT_SUMMARY = union_all(
+    _segment("".join(subset)) for size in range(4) for subset in combinations("cga", size)
+)
 
 _REPORTS = {
     "repeat_buyers": (REPEAT_BUYERS, "customer_id"),

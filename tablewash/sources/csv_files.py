@@ -41,11 +41,12 @@ class CsvLayout:
 
 
 def read_lines(spark: SparkSession, uris: Sequence[str], first_line_id: int = 1) -> DataFrame:
-    """The files, named literally and not as patterns, as a table of ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
+    """The files as a table of ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
 
     A large file is read in splits by many tasks. Each numbers its own lines, and the numbers are then
     shifted by the lines of the splits before it, so only one row per split is ever sorted together.
     """
+    # Spark would take brackets and stars in a file name for a pattern.
     paths = [re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
     lines = materialize(
         spark.read.text(paths).selectExpr(

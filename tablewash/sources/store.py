@@ -88,17 +88,17 @@ class Update(_Tables):
         """Add rows that are already merged among themselves, and return the stored rows of the new folder.
 
         Once the table has ``max_parts`` folders, the newest are merged with the rows. An older folder
-        joins in only when the newer ones together have reached its size, so a small load never
+        joins in only when the newer ones together have reached half its size, so a small load never
         rewrites a large table.
         """
-        kept = list(self._parts(table.name))
-        absorbed, absorbed_bytes = [], 0
-        while len(kept) >= table.max_parts or (kept and absorbed and self._folder.bytes_in(kept[-1]) <= absorbed_bytes):
-            absorbed_bytes += self._folder.bytes_in(kept[-1])
-            absorbed.append(f"{self._folder.path}/{kept.pop()}")
-        if absorbed:
-            rows = table.merge(self._spark.read.schema(self._schema(table.name)).parquet(*absorbed).unionByName(rows))
-        return self._write(table.name, rows, kept)
+        parts = self._parts(table.name)
+        if len(parts) < table.max_parts:
+            return self._write(table.name, rows, parts)
+        sizes, keep = [self._folder.bytes_in(part) for part in parts], table.max_parts - 1
+        while keep and sizes[keep - 1] <= 2 * sum(sizes[keep:]):
+            keep -= 1
+        newest = self._spark.read.schema(self._schema(table.name)).parquet(*self.paths(table.name)[keep:])
+        return self._write(table.name, table.merge(newest.unionByName(rows)), parts[:keep])
 
     def _write(self, name: str, df: DataFrame, kept: list[str]) -> DataFrame:
         if kept and df.schema.simpleString() != self._schema(name).simpleString():

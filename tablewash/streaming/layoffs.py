@@ -17,8 +17,10 @@ from tablewash.sources.store import MergedTable, Store, Update
 from tablewash.streaming.runner import run_stream
 
 
-def standardize_stream(raw: DataFrame, target: str, corrections: rules.Corrections, interval: str | None = None) -> Store:
-    """Append standardized, corrected rows to ``layoffs_standardized``, and rows with no measure to ``without_measure``."""
+def standardize_stream(
+    raw: DataFrame, target: str, corrections: rules.Corrections, interval: str | None = None
+) -> Store:
+    """Append standardized, corrected rows to ``layoffs_standardized``, setting some aside in ``without_measure``."""
 
     def write_batch(update: Update, batch: DataFrame) -> None:
         measured = drop_rows_all_null(batch, rules.MEASURES).drop("loaded_at")
@@ -86,12 +88,14 @@ def backfill_industry_stream(raw: DataFrame, target: str, interval: str | None =
     def write_batch(update: Update, batch: DataFrame) -> None:
         keys = rules.INDUSTRY_DONOR_KEYS
         rows = with_group(trim_columns(batch, [*keys, "industry"]), keys)
-        offers = _smallest_offers(rows.where(f"industry <> '' AND {all_known(keys)}").selectExpr(GROUP, "industry AS offer"))
-        offers = update.merge(_OFFERS, offers)
+        donors = rows.where(f"industry <> '' AND {all_known(keys)}").selectExpr(GROUP, "industry AS offer")
+        offers = update.merge(_OFFERS, _smallest_offers(donors))
 
         arrived = rows.where("industry IS NULL OR industry = ''")
         wanted = lookup(update.read(_OFFERS.name), arrived.select(GROUP).distinct(), [GROUP], "left_semi")
-        fills = join_spread(arrived, _smallest_offers(wanted), [GROUP]).selectExpr(*_FILL_KEY, "offer AS filled_industry")
+        fills = join_spread(arrived, _smallest_offers(wanted), [GROUP]).selectExpr(
+            *_FILL_KEY, "offer AS filled_industry"
+        )
         if _FILLS.name in update.names:
             fills = fills.union(_revisions(update.read(_FILLS.name), offers))
         update.merge(_FILLS, fills)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.operators.schema import as_ddl
+from tablewash.sources.files import Folder
 from tablewash.sources.scratch import scratch_path
 from tablewash.sources.store import Store, Update
 from tablewash.sources.tables import TABLES, read_table, table_path
@@ -66,6 +67,8 @@ def run_stream(
     """
     spark = stream.sparkSession
     store = Store(spark, target)
+    if "last_batch" in store.notes and not Folder(spark, target).exists("checkpoint"):
+        raise RuntimeError(f"{target} has published batches but no checkpoint; start again with a new target")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.notes.get("last_batch", -1):

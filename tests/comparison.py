@@ -18,7 +18,9 @@ _UNROUNDED = {"chi_square", "cramers_v"}
 def sql_of(query: Query) -> str | None:
     """The SQL constant named like the query, from the module beside it."""
     module = f"{query.__module__}_sql"
-    return getattr(importlib.import_module(module), query.__name__.upper(), None) if importlib.util.find_spec(module) else None
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
 def connect(source: str):

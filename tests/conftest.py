@@ -1,5 +1,4 @@
 import os
-from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -15,6 +14,12 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
+        # On so few rows the time goes into compiling, so compile quickly and keep what is compiled.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -37,13 +42,6 @@ def large_scale(spark: SparkSession) -> SparkSession:
     return session
 
 
-@pytest.fixture
-def without_ansi(spark: SparkSession) -> Iterator[None]:
-    spark.conf.set("spark.sql.ansi.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.ansi.enabled")
-
-
 @pytest.fixture(scope="session")
 def small_source() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -86,7 +86,9 @@ _LAYOFF_VALUES = {
         *("Ada", "adá", f"A{ACUTE}daro", " Ada", "Straße", "STRASSE", "Ørsted", "orsted", "O'Neil", "O’Neil"),
         *('Say "Hi", Inc.', "株式会社", "Ёлка", "ЕЛКА", "a\\b", "${x}", "Note " * 300, "", " ", None),
     ],
-    "location": ["Oslo", "OSLO", "Oslo ", "Köln", "KÃ¶ln", " KÃƒÂ¶ln", "MalmÃ¶", "Lâ€™Isle", "Ã", "Łódź", "lodz", "", None],
+    "location": [
+        "Oslo", "OSLO", "Oslo ", "Köln", "KÃ¶ln", " KÃƒÂ¶ln", "MalmÃ¶", "Lâ€™Isle", "Ã", "Łódź", "lodz", "", None
+    ],
     "industry": ["Travel", "travel", "Retail ", "Crypto", "CRYPTOGRAPHY", "Crýpto X", " Crypto", "", " ", None, None],
     "total_laid_off": [100, 7, 0, -1, INT_MAX, INT_MIN, None, None],
     "percentage_laid_off": ["0.1", "0.10", "n/a", "N/A", "0", "-1.5", "", None, None],
@@ -118,7 +120,9 @@ _RETAIL_VALUES = {
 }
 _TEXT_FIELDS = ["Acme", " Acme ", "", '""', "NULL", '"NULL"', "null", '"a,b"', '"say ""hi"""', '","', "Köln", "a\\b"]
 _NUMBER_FIELDS = ["5", "-5", "007", '"12"', "", '""', "NULL", "-0", "2147483647", "0" * 45 + "1"]
-_BROKEN_FIELDS = ['a"b', '"open', '"a" ', "a,b", "+5", " 5", "1e3", "1.5", "1.", "1.234", "2147483648", "9" * 11, "9" * 19, "٣"]
+_BROKEN_FIELDS = [
+    'a"b', '"open', '"a" ', "a,b", "+5", " 5", "1e3", "1.5", "1.", "1.234", "2147483648", "9" * 11, "9" * 19, "٣"
+]
 
 
 def _varied(chance: random.Random, values: dict[str, list], count: int) -> list[dict]:
@@ -126,14 +130,18 @@ def _varied(chance: random.Random, values: dict[str, list], count: int) -> list[
     rows = []
     for number in range(count):
         changed = list(values) if number % 4 == 0 else chance.sample(list(values), chance.randrange(3))
-        rows.append({**(chance.choice(rows) if rows else {}), **{name: chance.choice(values[name]) for name in changed}})
+        rows.append(
+            {**(chance.choice(rows) if rows else {}), **{name: chance.choice(values[name]) for name in changed}}
+        )
     return rows
 
 
 def _lines(chance: random.Random, layout, count: int) -> list[dict]:
     texts = []
     for number in range(count):
-        fields = [chance.choice(_TEXT_FIELDS if kind == "string" else _NUMBER_FIELDS) for kind in layout.columns.values()]
+        fields = [
+            chance.choice(_TEXT_FIELDS if kind == "string" else _NUMBER_FIELDS) for kind in layout.columns.values()
+        ]
         if number % 2:
             fields[chance.randrange(len(fields))] = chance.choice(_BROKEN_FIELDS)
         texts.append(",".join(chance.choice([fields] * 17 + [fields[:-1], [], layout.header])))
@@ -158,6 +166,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "retail_raw": _varied(chance, _RETAIL_VALUES, 400) + [sale(1, customer_id="WALK-IN")] * 200,
         "layoffs_lines": _lines(chance, LAYOFFS_CSV, 300),
         "retail_lines": _lines(chance, RETAIL_CSV, 300),
-        "industry_overrides": [dict(zip(TABLES["industry_overrides"], (n, *entry))) for n, entry in enumerate(overrides)],
+        "industry_overrides": [
+            dict(zip(TABLES["industry_overrides"], (n, *entry))) for n, entry in enumerate(overrides)
+        ],
         "location_fixes": [dict(zip(TABLES["location_fixes"], (n, *entry))) for n, entry in enumerate(fixes)],
     }

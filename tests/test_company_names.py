@@ -53,7 +53,9 @@ def test_identity_needs_more_than_a_similar_name(spark):
 
 
 def test_identities_follow_the_published_evidence(spark, small_source):
-    identity = {row.company_name: row.company_id for row in queries.resolve_company_identity(spark, small_source).collect()}
+    identity = {
+        row.company_name: row.company_id for row in queries.resolve_company_identity(spark, small_source).collect()
+    }
     pairs = queries.company_match_evidence(spark, small_source).collect()
     assert all(identity[pair.name_a] == identity[pair.name_b] for pair in pairs if pair.same_company)
 
@@ -67,5 +69,7 @@ def test_identities_follow_the_published_evidence(spark, small_source):
 def test_identities_cover_odd_rows_and_no_rows(spark, odd_source, empty_source):
     resolved = queries.resolve_company_identity(spark, odd_source).collect()
     assert len({row.company_name for row in resolved}) == len(resolved) > 0
-    assert sum({row.company_id: row.company_rows for row in resolved}.values()) == sum(row.row_count for row in resolved)
+    assert sum({row.company_id: row.company_rows for row in resolved}.values()) == sum(
+        row.row_count for row in resolved
+    )
     assert queries.resolve_company_identity(spark, empty_source).collect() == []

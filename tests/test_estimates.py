@@ -7,6 +7,7 @@ from statistics import mean
 import pytest
 
 from tablewash.operators.sketches import column_cardinality, heavy_hitters, sample_per_group
+from tablewash.plans.retail_reports import spend_quantiles
 from tablewash.queries import estimates
 from tablewash.queries.common_sql import AGE_GROUP, key
 from tablewash.sources.tables import TABLES, read_table
@@ -33,7 +34,9 @@ def test_company_estimates(spark, source):
     groups = [f"SELECT '{name}', min({name}), {counts} GROUP BY {key(name)}" for name in ("country", "industry")]
     expected = exact(source, " UNION ALL ".join([*groups, f"SELECT 'all', NULL, {counts}"]))
     found = {row[:2]: row for row in estimates.approx_company_share(spark, source).collect()}
-    assert {group: row[2:4] for group, row in found.items()} == {row[:2]: (row[2], close_count(row[3])) for row in expected}
+    assert {group: row[2:4] for group, row in found.items()} == {
+        row[:2]: (row[2], close_count(row[3])) for row in expected
+    }
     everywhere = found["all", None].approx_companies
     for row in found.values():
         assert row.approx_percentage == (pytest.approx(100 * row.approx_companies / everywhere) if everywhere else None)
@@ -59,7 +62,9 @@ def test_spend_quantiles_are_amounts_near_their_rank(spark, source):
               FROM retail_raw WHERE total_amount IS NOT NULL GROUP BY 1, {key("gender")}"""
     groups = {row[:2]: row[2] for row in exact(source, sql)}
     found = estimates.approx_spend_quantiles(spark, source).collect()
-    assert {row[:2]: row.num_of_transactions for row in found} == {group: len(amounts) for group, amounts in groups.items()}
+    assert {row[:2]: row.num_of_transactions for row in found} == {
+        group: len(amounts) for group, amounts in groups.items()
+    }
     for row in found:
         amounts, n = groups[row[:2]], row.num_of_transactions
         assert list(row[3:]) == sorted(row[3:])
@@ -68,6 +73,13 @@ def test_spend_quantiles_are_amounts_near_their_rank(spark, source):
             assert first <= last and first - slack <= quantile * n <= last + slack
 
 
+def test_quantiles_of_more_amounts_than_the_sketch_holds(spark):
+    amount = "cast(id * 7919 % 500000 AS decimal(12, 2)) AS total_amount"
+    sales = spark.range(500_000, numPartitions=8).selectExpr("'Adult' AS age_group", "'Male' AS gender", amount)
+    found = [float(quantile) for quantile in spend_quantiles(sales).first()[3:]]
+    assert found == pytest.approx([125_000, 250_000, 375_000, 495_000], abs=0.001 * 500_000)
+
+
 def test_heavy_buyers(spark, source):
     sql = f"SELECT min(customer_id), count(*) FROM retail_raw WHERE customer_id IS NOT NULL GROUP BY {key('customer_id')}"
     counts = dict(exact(source, sql))
@@ -79,7 +91,9 @@ def test_heavy_buyers(spark, source):
 
 def test_heavy_hitters_among_more_values_than_the_sketch_tracks(spark):
     name = "CASE WHEN id % 500 = 0 THEN 'at the bound' WHEN id % 1500 = 1 THEN 'below half' ELSE string(id) END AS name"
-    assert heavy_hitters(spark.range(600_000).selectExpr(name), "name", 0.002).collect() == [("at the bound", 1200, 600_000)]
+    assert heavy_hitters(spark.range(600_000).selectExpr(name), "name", 0.002).collect() == [
+        ("at the bound", 1200, 600_000)
+    ]
 
 
 def test_review_sample_is_complete_and_unbiased(spark, source):
@@ -95,6 +109,8 @@ def test_review_sample_is_complete_and_unbiased(spark, source):
 def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark, small_source):
     rows = read_table(spark, small_source, "layoffs_raw")
     first, reshuffled, reseeded = (
-        bag(sample_per_group(df, "country", "src_id", 3, seed)) for df, seed in [(rows, 0), (rows.repartition(7), 0), (rows, 1)]
+        bag(sample_per_group(df, "country", "src_id", 3, seed)) for df, seed in [
+            (rows, 0), (rows.repartition(7), 0), (rows, 1)
+        ]
     )
     assert first == reshuffled != reseeded

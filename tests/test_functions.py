@@ -28,14 +28,18 @@ def test_quoting_survives_every_special_character(spark):
 
 def test_us_dates(spark):
     readable = {"3/6/2023": date(2023, 3, 6), "03/06/2023": date(2023, 3, 6), "2/29/2024": date(2024, 2, 29)}
-    unreadable = ["2/29/2023", "0/1/2023", "3/6/23", "3/6/20233", "3/6/2023\n", " 3/6/2023", "2023-3-6", "1/1/0000", "", None]
+    unreadable = [
+        "2/29/2023", "0/1/2023", "3/6/23", "3/6/20233", "3/6/2023\n", " 3/6/2023", "2023-3-6", "1/1/0000", "", None
+    ]
     expected = readable | dict.fromkeys(unreadable)
     assert evaluate(spark, parse_date_us("x"), expected) == expected
 
 
 def test_iso_dates(spark):
     readable = {"2023-1-5": date(2023, 1, 5), "0001-01-01": date(1, 1, 1)}
-    expected = readable | dict.fromkeys(["0000-00-00", "2023-01", "2023-01-05 00:00:00", "+2023-01-05", "1/5/2023", None])
+    expected = readable | dict.fromkeys(
+        ["0000-00-00", "2023-01", "2023-01-05 00:00:00", "+2023-01-05", "1/5/2023", None]
+    )
     assert evaluate(spark, parse_date_iso("x"), expected) == expected
 
 
@@ -93,7 +97,9 @@ def test_strip_trailing_takes_one_character(spark):
 
 
 def test_plain_form(spark):
-    expected = {" Café ": "cafe", "ACME\t": "acme\t", "İzmir": "izmir", "Ørsted Straße": "ørsted straße", " ": "", None: None}
+    expected = {
+        " Café ": "cafe", "ACME\t": "acme\t", "İzmir": "izmir", "Ørsted Straße": "ørsted straße", " ": "", None: None
+    }
     assert evaluate(spark, plain_form("x"), expected) == expected
     assert evaluate(spark, plain_form("x"), ["Plain"]) == {"Plain": "plain"}
 

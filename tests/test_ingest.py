@@ -5,6 +5,7 @@ import pytest
 
 from tablewash.jobs import ingest
 from tablewash.sources.csv_files import parse_lines, read_lines, write_csv
+from tablewash.sources.store import Store
 from tablewash.sources.tables import LAYOFF_FIELDS, read_table
 from tests.faults import stop_at_publication
 from tests.rows import bag
@@ -37,7 +38,8 @@ def test_broken_lines_get_a_reason_and_no_values(spark):
     numbers = [HEADER, *(line(age=age) for age in (" 30", "+30", "30.0", "null", "2147483648"))]
     numbers += [line(total_amount=amount) for amount in ("1.", ".5", "1.005", "1e2", "10000000000")]
     rows = parse(spark, shapes + numbers)
-    assert {text: row.status for text, row in rows.items()} == dict.fromkeys(shapes, "bad_shape") | dict.fromkeys(numbers, "bad_number")
+    expected = dict.fromkeys(shapes, "bad_shape") | dict.fromkeys(numbers, "bad_number")
+    assert {text: row.status for text, row in rows.items()} == expected
     assert {value for row in rows.values() for value in row[3:]} == {None}
 
 
@@ -53,16 +55,19 @@ def test_a_folder_is_loaded_file_by_file_and_only_once(spark, tmp_path, target):
     ingest.ingest_retail(spark, str(delivery), target)
     store = ingest.ingest_retail(spark, str(delivery), target)
 
-    assert [row[1:] for row in store.read("files").orderBy("file_name").collect()] == [(2, 1, True, 5), (1, 0, False, 7)]
+    assert [row[1:] for row in store.read("files").orderBy("file_name").collect()] == [
+        (2, 1, True, 5), (1, 0, False, 7)
+    ]
     assert sorted(store.read("raw").select("line_id", "line_no").collect()) == [(2, 2), (5, 5), (7, 2)]
     assert store.read("quarantine").select("line_no", "line_text", "reason").collect() == [(4, "cut,off", "bad_shape")]
 
 
 def test_a_table_of_lines_is_loaded_only_once(spark, small_source, target):
-    lines, store = read_table(spark, small_source, "layoffs_lines"), ingest.Store(spark, target)
+    lines, store = read_table(spark, small_source, "layoffs_lines"), Store(spark, target)
     for _ in range(2):
         ingest.ingest_lines(store, lines, ingest.LAYOFFS_CSV)
-    assert ingest.line_outcomes(store, ingest.LAYOFFS_CSV).count() == lines.where("line_no > 1 AND line_text <> ''").count()
+    records = lines.where("line_no > 1 AND line_text <> ''")
+    assert ingest.line_outcomes(store, ingest.LAYOFFS_CSV).count() == records.count()
 
 
 def test_lines_of_a_file_that_is_read_in_splits_keep_their_numbers(spark, tmp_path):

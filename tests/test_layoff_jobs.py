@@ -76,7 +76,9 @@ def test_a_rerun_replaces_the_table_and_its_reports(spark, source, target):
 def test_a_mistyped_source_is_refused_before_anything_is_written(spark, source, target, tmp_path):
     mistyped = spark.read.parquet(f"{source}/layoffs_raw.parquet").withColumnRenamed("stage", "phase")
     mistyped.withColumn("src_id", mistyped.src_id.cast("string")).write.parquet(f"{tmp_path}/other/layoffs_raw.parquet")
-    with pytest.raises(SchemaError, match="src_id should be bigint but is string; stage should be string but is missing"):
+    with pytest.raises(
+        SchemaError, match="src_id should be bigint but is string; stage should be string but is missing"
+    ):
         layoffs.clean_layoffs(spark, f"{tmp_path}/other", target)
     assert not Path(target).exists()
 
@@ -109,7 +111,9 @@ def test_merging_is_all_or_nothing_and_can_be_repeated(spark, source, target):
 
     first = history.merge_import(spark, source, target)
     assert first.notes["last_merge"] == {"kept": 1, "removed": 2, "added": 7}
-    assert dict(first.read("layoffs_history").groupBy("origin").count().collect()) == {"kept": 1, "revised": 3, "new": 4}
+    assert dict(first.read("layoffs_history").groupBy("origin").count().collect()) == {
+        "kept": 1, "revised": 3, "new": 4
+    }
     again = history.merge_import(spark, source, target)
     assert bag(again.read("layoffs_history").drop("origin")) == bag(first.read("layoffs_history").drop("origin"))
 

@@ -10,7 +10,9 @@ from tablewash.functions.matching import FOLDED_RANGES, dictionary_order, match_
 from tests.rows import ACUTE
 
 COVERED = [
-    chr(point) for first, last in FOLDED_RANGES for point in range(first, last + 1) if unicodedata.category(chr(point)) != "Cn"
+    chr(point) for first, last in FOLDED_RANGES for point in range(first, last + 1) if unicodedata.category(
+        chr(point)
+    ) != "Cn"
 ]
 
 

@@ -49,7 +49,8 @@ def test_known_industries_of_odd_rows(spark, odd_source):
         FROM (SELECT *, count(*) OVER (PARTITION BY {key("company")}, industry) AS uses FROM layoffs_history)
         WHERE company IS NOT NULL GROUP BY {key("company")}
     """).fetchall()
-    assert sorted(row[:2] for row in estimates.predict_missing_industry(spark, odd_source).collect()) == sorted(expected)
+    companies = estimates.predict_missing_industry(spark, odd_source).collect()
+    assert sorted(row[:2] for row in companies) == sorted(expected)
 
 
 def test_without_labels_no_industry_is_predicted(spark, tmp_path):
@@ -78,14 +79,17 @@ def test_head_count_model_sees_only_the_evidence_of_training_rows(spark, odd_sou
         for df in (raw, raw.withColumn("total_laid_off", F.expr(flipped)))
     )
     assert honest == pytest.approx(tampered) and all(0 <= probability <= 1 for probability in honest.values())
-    alike = raw.groupBy("stage", "industry", "country", "funds_raised_millions").agg(F.collect_list("src_id").alias("ids"))
+    alike = raw.groupBy("stage", "industry", "country", "funds_raised_millions").agg(
+        F.collect_list("src_id").alias("ids")
+    )
     assert all(len({honest[src_id] for src_id in group.ids}) == 1 for group in alike.collect())
 
 
 @pytest.mark.parametrize("rows", [0, 20])
 def test_head_count_model_without_any_gap_to_learn_from(spark, tmp_path, rows):
     source = write_source(tmp_path, layoffs_raw=[layoff(src_id) for src_id in range(rows)])
-    assert [row.probability < 0.1 for row in estimates.missing_headcount_model(spark, source).collect()] == [True] * rows
+    predictions = estimates.missing_headcount_model(spark, source).collect()
+    assert [row.probability < 0.1 for row in predictions] == [True] * rows
 
 
 @pytest.mark.parametrize("source_name", ["small_source", "odd_source"])
@@ -115,11 +119,15 @@ def test_spend_fit_equals_least_squares_on_the_single_rows(spark, request, targe
 def test_spend_effects_allow_for_the_mix_of_products(spark, tmp_path, target):
     # Men pay 2 less for the same things, but buy the dear category more often.
     cells = [("Female", "Toys", 12, 3), ("Male", "Toys", 10, 1), ("Female", "Bikes", 102, 1), ("Male", "Bikes", 100, 3)]
-    rows = [sale(0, gender=g, product_category=c, total_amount=Decimal(paid)) for g, c, paid, n in cells for _ in range(n)]
+    rows = [
+        sale(0, gender=g, product_category=c, total_amount=Decimal(paid)) for g, c, paid, n in cells for _ in range(n)
+    ]
     store = modelling.model_spend(spark, write_source(tmp_path / "source", retail_raw=rows), target)
     effects = {row.level: row.effect for row in store.read("spend_effects").collect()}
     constant = float(mean(row["total_amount"] for row in rows))
-    assert effects == pytest.approx({None: constant, "Adult": 0, "Female": 1, "Male": -1, "Toys": -45, "Bikes": 45}, abs=1e-9)
+    assert effects == pytest.approx(
+        {None: constant, "Adult": 0, "Female": 1, "Male": -1, "Toys": -45, "Bikes": 45}, abs=1e-9
+    )
 
 
 @pytest.mark.parametrize("count", [0, 1, 3])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tablewash.operators import schema
 from tablewash.operators.components import connected_components
 from tablewash.operators.duplicates import drop_duplicates, number_duplicates, reconcile_counts
-from tablewash.operators.joins import fits_broadcast, hot_key_condition, join_spread, lookup
+from tablewash.operators.joins import find_hot_keys, fits_broadcast, join_spread, lookup
 from tablewash.operators.parallelism import concurrently, spread
 from tablewash.operators.profiling import missing_profile, missing_rows
 from tablewash.operators.ranking import dense_rank_desc, number_rows
@@ -49,8 +49,8 @@ def test_spread_join_refuses_to_keep_unmatched_copies(spark):
 
 def test_hot_keys_are_found_from_a_sample(spark):
     rows = spark.range(1_200_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key")
-    assert bag(rows.where(hot_key_condition(rows, ["key"])).distinct()) == {(-1,): 1}
-    assert hot_key_condition(rows.where("key >= 0"), ["key"]) is None
+    assert bag(rows.where(find_hot_keys(rows, ["key"]).condition).distinct()) == {(-1,): 1}
+    assert find_hot_keys(rows.where("key >= 0"), ["key"]) is None
 
 
 def test_lookup_broadcasts_only_what_it_has_measured_small(spark):
@@ -135,7 +135,9 @@ def test_unknown_and_unfitting_columns_are_refused(spark, change):
 
 def test_columns_with_spaces_can_swap_names_and_change_type(spark):
     rows = spark.sql("SELECT '7' AS `Total Amount`, 'x' AS note")
-    assert schema.rename_columns(rows, {"Total Amount": "note", "note": "Total Amount"}).columns == ["note", "Total Amount"]
+    assert schema.rename_columns(rows, {"Total Amount": "note", "note": "Total Amount"}).columns == [
+        "note", "Total Amount"
+    ]
     assert schema.retype_column(schema.retype_column(rows, "Total Amount", "int"), "note", "int").first() == (7, None)
     with pytest.raises(Exception, match="note is not int: x"):
         schema.retype_column(rows, "note", "int", strict=True).first()

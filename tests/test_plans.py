@@ -36,8 +36,8 @@ ORDERS = {
 @pytest.mark.parametrize("name", ORDERS)
 def test_sorted_results_come_in_order(spark, small_source, name):
     connection = connect(small_source)
-    ranked = connection.sql(f"SELECT *, rank() OVER (ORDER BY {ORDERS[name]}) FROM ({sql_of(QUERIES[name])})").fetchall()
-    rank_of = {row[:-1]: row[-1] for row in ranked}
+    ranked = connection.sql(f"SELECT *, rank() OVER (ORDER BY {ORDERS[name]}) FROM ({sql_of(QUERIES[name])})")
+    rank_of = {row[:-1]: row[-1] for row in ranked.fetchall()}
     ranks = [rank_of[tuple(row)] for row in QUERIES[name](spark, small_source).collect()]
     assert ranks == sorted(ranks)
 
@@ -52,7 +52,8 @@ def plan_of(spark, small_source, capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["missing_profile", "missing_rows", "missingness_dependence", "gender_share", "trim_audit", "approx_company_share"]
+    "name",
+    ["missing_profile", "missing_rows", "missingness_dependence", "gender_share", "trim_audit", "approx_company_share"],
 )
 def test_many_columns_and_their_totals_take_one_scan(plan_of, name):
     assert plan_of(name).count("ReadSchema") == 1
@@ -70,7 +71,8 @@ def test_duplicates_are_reduced_before_their_one_shuffle(plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["company_share_by_country", "reconcile_counts", "retail_segment_summary", "donor_pairs", "garbled_locations"]
+    "name",
+    ["company_share_by_country", "reconcile_counts", "retail_segment_summary", "donor_pairs", "garbled_locations"],
 )
 def test_no_cross_join_and_no_python(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(name))

@@ -53,4 +53,6 @@ def test_matches_sql(comparisons, case):
 
 def test_the_comparison_notices_a_lost_repeat(spark, odd_source):
     with pytest.raises(AssertionError):
-        assert_matches_sql(QUERIES["filter_null"](spark, odd_source).distinct(), sql_of(QUERIES["filter_null"]), odd_source)
+        assert_matches_sql(
+            QUERIES["filter_null"](spark, odd_source).distinct(), sql_of(QUERIES["filter_null"]), odd_source
+        )

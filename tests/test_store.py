@@ -71,7 +71,9 @@ def test_small_loads_are_merged_without_rewriting_a_large_table(spark, target):
 
 def test_declared_tables_are_filled_by_position_and_leave_no_catalog_entry(spark, target):
     with Store(spark, target).update() as update:
-        stored = insert_typed(update, "t", {"id": "bigint", "label": "string"}, spark.sql("SELECT 1 AS label, 'x' AS id"))
+        stored = insert_typed(
+            update, "t", {"id": "bigint", "label": "string"}, spark.sql("SELECT 1 AS label, 'x' AS id")
+        )
         with pytest.raises(SchemaError):
             insert_typed(update, "u", {"label": "string"}, spark.range(1))
     assert stored.first().asDict() == {"id": 1, "label": "x"}

@@ -85,6 +85,13 @@ def test_a_later_donor_revises_a_fill_only_if_it_is_smaller(spark, tmp_path, tar
     assert sorted(row.filled_industry or "" for row in store.read("fill_changes").collect()) == ["", "Energy", "Retail"]
 
 
+def test_a_target_that_has_lost_its_checkpoint_is_refused(spark, odd_source, target):
+    with Store(spark, target).update() as update:
+        update.notes["last_batch"] = 4
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        retail.check_totals_stream(watch_table(spark, odd_source, "retail_raw", 1), target)
+
+
 def test_a_single_file_is_replayed_in_several_batches(spark, small_source, target):
     sizes = []
     run_stream(replay_table(spark, small_source, "retail_raw", 3), target, lambda _, batch: sizes.append(batch.count()))
