@@ -26,8 +26,8 @@ FOLDED_RANGES = (
     (0x0370, 0x05FF),  # Greek, Cyrillic, Armenian, Hebrew
     (0x0600, 0x0673),  # Arabic
     (0x0679, 0x06FF),  # further letters of the Arabic script
-    (0x0900, 0x097F),  # Devanagari
-    (0x1E00, 0x1EFF),  # Vietnamese and further Latin
+    (0x0900, 0x0E7F),  # Indic scripts, Thai
+    (0x1E00, 0x1FFF),  # Vietnamese, further Latin and Greek
     (0x2000, 0x217F),  # spaces, punctuation, raised and lowered signs, letter-like signs, numerals
     (0x3000, 0x3000),  # ideographic space
     (0x3040, 0x30FF),  # kana
@@ -39,21 +39,27 @@ FOLDED_RANGES = (
 _VARIANTS = str.maketrans({
     "æ": "ae", "ð": "d", "ø": "o", "đ": "d", "ħ": "h", "ł": "l", "œ": "oe",
     "ƍ": "zw", "ƾ": "ts", "ȸ": "db", "ȹ": "qp", "ỻ": "ll",
-    "ͺ": "ι", "΄": "´", "ϗ": "και", "ґ": "г",
+    "ͺ": "ι", "΄": "´", "᾽": "᾿", "ϗ": "και", "ґ": "г",
     "ך": "כ", "ם": "מ", "ן": "נ", "ף": "פ", "ץ": "צ", "װ": "וו", "ױ": "וי", "ײ": "יי",
     "׳": "'", "״": '"',
     "ۥ": "و", "ۦ": "ي", "۽": "ء", "۾": "م",
+    "ৎ": "ত্", "ೝ": "ನ್", "\u0d3b": "\u0d4d", "\u0d3c": "\u0d4d", "ൎ": "ര്",
+    "ൔ": "മ്", "ൕ": "യ്", "ൖ": "ഴ്", "ൺ": "ണ്", "ൻ": "ന്", "ർ": "ര്", "ൽ": "ല്", "ൾ": "ള്", "ൿ": "ക്",
+    "౸": "0", "౹": "1", "౺": "2", "౻": "3", "౼": "1", "౽": "2", "౾": "3",
     "‘": "'", "’": "'", "‚": "'", "‛": "'", "“": '"', "”": '"', "„": '"', "‟": '"',
     "₧": "pts", "⅍": "a/s",
 })
 
-# Accents, vowel points and selectors, unless the mark makes a letter of its own (Cyrillic short i,
-# Arabic letters with hamza or madda); then the Catalan dot after an l.
+# Accents, vowel points, tone marks and selectors, unless the mark makes a letter of its own (Cyrillic
+# short i, Arabic letters with hamza or madda, Thai sara am); then the Catalan dot after an l.
 _ACCENT = (
     r"[\u0300-\u0362\u0483-\u0489\u0591-\u05bd\u05bf\u05c1\u05c2\u05c4\u05c5\u05c7\u0610-\u061a\u0640"
     r"\u064b-\u065f\u0670\u06d6-\u06dc\u06df-\u06e4\u06e7\u06e8\u06ea-\u06ed\u0900-\u0903\u093c\u0951-\u0954"
+    r"\u0981-\u0983\u09bc\u09fe-\u0a03\u0a3c\u0a70\u0a71\u0a81-\u0a83\u0abc\u0afa-\u0b03\u0b3c\u0b55\u0b82"
+    r"\u0c00-\u0c04\u0c3c\u0c81-\u0c83\u0cbc\u0cf3-\u0d03\u0d81-\u0d83\u0e47-\u0e4c\u0e4e"
     r"\u20d0-\u20f0\u3099\u309a\ufe00-\ufe0f\uff9e\uff9f]"
     r"(?<!\u0438\u0306|\u0627[\u0653-\u0655]|[\u0648\u064a]\u0654)"
+    r"|\u0e4d(?!\u0e32)"
     r"|[\u00b7\u0387](?<=l.)"
 )
 # Control characters other than white space, and format characters such as the soft hyphen.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.operators.grouping import aggregate
 from tablewash.operators.joins import lookup
+from tablewash.operators.reshaping import stack
 from tablewash.sources.csv_files import LOADED, CsvLayout, check_headers, parse_lines, read_lines
 from tablewash.sources.store import Store
 from tablewash.sources.tables import LAYOFF_FIELDS, RETAIL_FIELDS
@@ -43,18 +44,24 @@ def ingest_lines(store: Store, lines: DataFrame, layout: CsvLayout) -> None:
     bad = parsed.where(f"status <> '{LOADED}'").selectExpr(*origin, "line_text", "status AS reason")
     with store.update() as update:
         loaded, rejected = update.append_all({RAW_TABLE: good, QUARANTINE_TABLE: bad})
-        counts = aggregate(loaded, ["file_name"], "count(*) AS loaded").unionByName(
-            aggregate(rejected, ["file_name"], "count(*) AS rejected"), allowMissingColumns=True
-        )
-        files = aggregate(
-            counts.unionByName(check_headers(lines, layout), allowMissingColumns=True),
-            ["file_name"],
-            "coalesce(sum(loaded), 0) AS loaded_rows",
-            "coalesce(sum(rejected), 0) AS rejected_rows",
-            "bool_or(header_ok) AS header_ok",
-            "max(last_line_id) AS last_line_id",
-        )
-        update.append(FILES_TABLE, files)
+        update.append(FILES_TABLE, _file_report(check_headers(lines, layout), loaded, rejected))
+
+
+def _file_report(headers: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
+    kinds = {
+        "good_header": headers.where("header_ok"),
+        "bad_header": headers.where("NOT header_ok"),
+        "loaded": loaded,
+        "rejected": rejected,
+    }
+    return aggregate(
+        stack({kind: lines.selectExpr("file_name", "line_id") for kind, lines in kinds.items()}, "kind"),
+        ["file_name"],
+        "count_if(kind = 'loaded') AS loaded_rows",
+        "count_if(kind = 'rejected') AS rejected_rows",
+        "bool_or(kind = 'good_header') AS header_ok",
+        "max(line_id) AS last_line_id",
+    )
 
 
 def ingest_folder(spark: SparkSession, source: str, target: str, layout: CsvLayout) -> Store:

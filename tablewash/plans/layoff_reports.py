@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from tablewash.functions.dates import month_key
 from tablewash.functions.matching import match_key
 from tablewash.functions.numbers import exact_ratio, percent, percent_of_total
-from tablewash.operators.grouping import ROWS, aggregate, summarize, total, with_distinct_count, with_scalar
+from tablewash.operators.grouping import (
+    ROWS,
+    aggregate,
+    join_groups,
+    key_of,
+    summarize,
+    total,
+    with_distinct_count,
+    with_scalar,
+)
 from tablewash.operators.parallelism import concurrently
 from tablewash.operators.ranking import dense_rank_desc
 from tablewash.operators.reshaping import with_all_labels
@@ -61,10 +70,15 @@ def layoff_share_by_industry(events: DataFrame) -> DataFrame:
 
 def _company_share(events: DataFrame, by: str) -> DataFrame:
     """A company counts in each of its groups but once in the divisor, so shares may add up to over 100."""
-    labels = summarize(events, [by], rows=ROWS)
-    groups = with_distinct_count(labels, events, [by], of="company", name="num_of_companies")
+    key = key_of(by)
+    counts = (
+        events.select(match_key(by).alias(key), match_key("company").alias("company"))
+        .rollup(key)
+        .agg(F.expr("count(DISTINCT company) AS num_of_companies"), F.expr("grouping_id() = 1 AS is_total"))
+        .selectExpr("*", "max(if(is_total, num_of_companies, NULL)) OVER () AS total_companies")
+    )
     return (
-        with_scalar(groups, total_companies(events))
+        join_groups(summarize(events, [by], rows=ROWS), counts.where("NOT is_total"), [key])
         .withColumn("percentange_of_companies", percent("num_of_companies", "total_companies", 0))
         .selectExpr(by, "num_of_companies", "percentange_of_companies")
         .orderBy(F.desc("num_of_companies"))

@@ -11,7 +11,7 @@ from tablewash.sources.scratch import scratch_path
 from tablewash.sources.store import Store
 from tablewash.sources.tables import read_table
 
-_LOADS = 2
+_LOADS = {"mornings": "hour(loaded_at) < 12", "afternoons": "hour(loaded_at) >= 12"}
 
 
 def _raw(spark: SparkSession, source: str) -> DataFrame:
@@ -35,10 +35,10 @@ def retail_report_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def upsert_retail_transactions(spark: SparkSession, source: str) -> DataFrame:
-    """The current row of each transaction, after the import is merged in loads that interleave by day of arrival."""
+    """The current row of each transaction, after the import is merged in two loads that overlap in time."""
     raw, store = _raw(spark, source), Store(spark, scratch_path(spark))
-    for load in range(_LOADS):
-        jobs.upsert_load(store, raw.where(f"pmod(unix_date(date(loaded_at)), {_LOADS}) = {load}"), f"load-{load}")
+    for load_id, arrived in _LOADS.items():
+        jobs.upsert_load(store, raw.where(arrived), load_id)
     return jobs.CURRENT_TRANSACTIONS.read(store)
 
 

@@ -7,12 +7,24 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A job compiles more stages than the default cache of 100 holds, and repeats many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def single_machine_defaults(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core instead of 200, for a local session that has not chosen a number."""
+    key, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    unchosen = context.master.startswith("local") and spark.conf.get(key, None) is None
+    return {key: str(context.defaultParallelism)} if unchosen else {}
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tablewash").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in single_machine_defaults(spark).items():
+        spark.conf.set(key, value)
+    return spark

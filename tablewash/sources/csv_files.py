@@ -109,10 +109,9 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def check_headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """One row per file, with its ``last_line_id`` and ``header_ok``: whether line 1 names the layout's fields."""
+    """Each file's first line, with ``header_ok``: whether it names the layout's fields in order."""
     names = f"array({', '.join(map(literal, layout.header))})"
-    header_ok = f"bool_or(line_no = 1 AND {_fields_sql(len(layout.header))} <=> {names}) AS header_ok"
-    return aggregate(lines, ["file_name"], header_ok, "max(line_id) AS last_line_id")
+    return lines.where("line_no = 1").selectExpr("*", f"{_fields_sql(len(layout.header))} <=> {names} AS header_ok")
 
 
 def write_csv(df: DataFrame, layout: CsvLayout, folder: str) -> None:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.operators.schema import as_ddl
+from tablewash.session import single_machine_defaults
 from tablewash.sources.files import Folder
 from tablewash.sources.scratch import scratch_path
 from tablewash.sources.store import Store, Update
@@ -81,7 +82,7 @@ def run_stream(
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{target}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _defaults(spark, _STATE_SETTINGS):
+    with _defaults(spark, _STATE_SETTINGS | single_machine_defaults(spark)):
         query = writer.foreachBatch(publish).start()
     try:
         query.awaitTermination()

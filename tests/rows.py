@@ -146,8 +146,8 @@ def _lines(chance: random.Random, layout, count: int) -> list[dict]:
             fields[chance.randrange(len(fields))] = chance.choice(_BROKEN_FIELDS)
         texts.append(",".join(chance.choice([fields] * 17 + [fields[:-1], [], layout.header])))
     return [
-        {"line_id": 3 * number, "file_name": f"file-{number // 100}.csv", "line_no": number % 100 + 1, "line_text": text}
-        for number, text in enumerate(texts)
+        {"line_id": 3 * n, "file_name": f"file-{n // 100}.csv", "line_no": n % 100 + 1, "line_text": text}
+        for n, text in enumerate(texts)
     ]
 
 

@@ -41,7 +41,11 @@ def test_identity_needs_more_than_a_similar_name(spark):
         ],
         [("Nordvik Fright", "Lima", "Film", 900)],
         [("Nordvik", "Oslo", "Shipping", 45)],
-        [("Solara", "Rome", "Crypto", 730), ("Solara", "Rome", None, 730), ("Solara Labs", "Rome", "CryptoCurrency", 730)],
+        [
+            ("Solara", "Rome", "Crypto", 730),
+            ("Solara", "Rome", None, 730),
+            ("Solara Labs", "Rome", "CryptoCurrency", 730),
+        ],
         [("Zap", "Lima", "Travel", 5)],
         [("Zip", "Oslo", "Travel", 5)],
     ]

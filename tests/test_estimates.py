@@ -81,7 +81,8 @@ def test_quantiles_of_more_amounts_than_the_sketch_holds(spark):
 
 
 def test_heavy_buyers(spark, source):
-    sql = f"SELECT min(customer_id), count(*) FROM retail_raw WHERE customer_id IS NOT NULL GROUP BY {key('customer_id')}"
+    sql = f"""SELECT min(customer_id), count(*)
+              FROM retail_raw WHERE customer_id IS NOT NULL GROUP BY {key("customer_id")}"""
     counts = dict(exact(source, sql))
     total = sum(counts.values())
     found = estimates.approx_heavy_buyers(spark, source).collect()
@@ -97,7 +98,8 @@ def test_heavy_hitters_among_more_values_than_the_sketch_tracks(spark):
 
 
 def test_review_sample_is_complete_and_unbiased(spark, source):
-    groups = [ids for [ids] in exact(source, f"SELECT list(src_id ORDER BY src_id) FROM layoffs_raw GROUP BY {key('country')}")]
+    sql = f"SELECT list(src_id ORDER BY src_id) FROM layoffs_raw GROUP BY {key('country')}"
+    groups = [ids for [ids] in exact(source, sql)]
     drawn = {row.src_id: row.group_rows for row in estimates.review_sample(spark, source).collect()}
     places = []
     for ids in groups:

@@ -31,6 +31,12 @@ def test_key_agrees_with_the_collation_on_every_covered_character(spark):
     assert disagreements(spark, COVERED + decomposed + spelled_out) == []
 
 
+def test_key_agrees_with_the_collation_on_consonants_without_their_vowel(spark):
+    viramas = [char for char in COVERED if unicodedata.name(char, "").endswith("SIGN VIRAMA")]
+    closed = [char + virama for virama in viramas for char in COVERED if ord(char) // 128 == ord(virama) // 128]
+    assert disagreements(spark, COVERED + closed) == []
+
+
 def test_key_agrees_with_the_collation_on_variants_of_random_words(spark):
     chance, letters = random.Random(0), [char for char in COVERED if unicodedata.category(char)[0] in "LNPZ"]
     words = ["".join(chance.choices(alphabet, k=6)) for alphabet in (letters, letters[:150]) for _ in range(2000)]
