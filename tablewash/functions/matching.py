@@ -6,107 +6,40 @@ is folded once into a plain string that is grouped and joined like any other. So
 order and not just equality, uses the collation itself.
 """
 
-import re
-import unicodedata
 from collections.abc import Sequence
-from functools import cache
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.functions.characters import ACCENT, INVISIBLE, character_folds
 from tablewash.functions.quoting import identifier, literal
 
 COLLATION = "UNICODE_CI_AI"
 
-# Code point ranges on which the key agrees with the collation. Other characters are only lower-cased,
-# which is all that ordinary Chinese and Korean text needs.
-FOLDED_RANGES = (
-    (0x0000, 0x024F),  # Latin
-    (0x0300, 0x0362),  # combining accents
-    (0x0370, 0x05FF),  # Greek, Cyrillic, Armenian, Hebrew
-    (0x0600, 0x0673),  # Arabic
-    (0x0679, 0x06FF),  # further letters of the Arabic script
-    (0x0900, 0x0E7F),  # Indic scripts, Thai
-    (0x1E00, 0x1FFF),  # Vietnamese, further Latin and Greek
-    (0x2000, 0x217F),  # spaces, punctuation, raised and lowered signs, letter-like signs, numerals
-    (0x3000, 0x3000),  # ideographic space
-    (0x3040, 0x30FF),  # kana
-    (0xFB00, 0xFB06),  # Latin ligatures
-    (0xFF00, 0xFF9F),  # full-width and half-width forms
-)
-
-# Letters and signs that the collation treats as variants of others although Unicode does not decompose them.
-_VARIANTS = str.maketrans({
-    "æ": "ae", "ð": "d", "ø": "o", "đ": "d", "ħ": "h", "ł": "l", "œ": "oe",
-    "ƍ": "zw", "ƾ": "ts", "ȸ": "db", "ȹ": "qp", "ỻ": "ll",
-    "ͺ": "ι", "΄": "´", "᾽": "᾿", "ϗ": "και", "ґ": "г",
-    "ך": "כ", "ם": "מ", "ן": "נ", "ף": "פ", "ץ": "צ", "װ": "וו", "ױ": "וי", "ײ": "יי",
-    "׳": "'", "״": '"',
-    "ۥ": "و", "ۦ": "ي", "۽": "ء", "۾": "م",
-    "ৎ": "ত্", "ೝ": "ನ್", "\u0d3b": "\u0d4d", "\u0d3c": "\u0d4d", "ൎ": "ര്",
-    "ൔ": "മ്", "ൕ": "യ്", "ൖ": "ഴ്", "ൺ": "ണ്", "ൻ": "ന്", "ർ": "ര്", "ൽ": "ല്", "ൾ": "ള്", "ൿ": "ക്",
-    "౸": "0", "౹": "1", "౺": "2", "౻": "3", "౼": "1", "౽": "2", "౾": "3",
-    "‘": "'", "’": "'", "‚": "'", "‛": "'", "“": '"', "”": '"', "„": '"', "‟": '"',
-    "₧": "pts", "⅍": "a/s",
-})
-
-# Accents, vowel points, tone marks and selectors, unless the mark makes a letter of its own (Cyrillic
-# short i, Arabic letters with hamza or madda, Thai sara am); then the Catalan dot after an l.
-_ACCENT = (
-    r"[\u0300-\u0362\u0483-\u0489\u0591-\u05bd\u05bf\u05c1\u05c2\u05c4\u05c5\u05c7\u0610-\u061a\u0640"
-    r"\u064b-\u065f\u0670\u06d6-\u06dc\u06df-\u06e4\u06e7\u06e8\u06ea-\u06ed\u0900-\u0903\u093c\u0951-\u0954"
-    r"\u0981-\u0983\u09bc\u09fe-\u0a03\u0a3c\u0a70\u0a71\u0a81-\u0a83\u0abc\u0afa-\u0b03\u0b3c\u0b55\u0b82"
-    r"\u0c00-\u0c04\u0c3c\u0c81-\u0c83\u0cbc\u0cf3-\u0d03\u0d81-\u0d83\u0e47-\u0e4c\u0e4e"
-    r"\u20d0-\u20f0\u3099\u309a\ufe00-\ufe0f\uff9e\uff9f]"
-    r"(?<!\u0438\u0306|\u0627[\u0653-\u0655]|[\u0648\u064a]\u0654)"
-    r"|\u0e4d(?!\u0e32)"
-    r"|[\u00b7\u0387](?<=l.)"
-)
-# Control characters other than white space, and format characters such as the soft hyphen.
-_INVISIBLE = r"[\x00-\x08\x0e-\x1f\x7f-\x84\x86-\x9f\p{Cf}]"
-
 # Control characters, which no key contains, mark the column boundaries and the nulls of a row key.
 _SEPARATOR, _NULL = "\x1f", "\x1a"
 
 
-def _fold_character(char: str) -> str:
-    decomposed = unicodedata.normalize("NFKD", char)
-    if decomposed[0] == " " and len(decomposed) > 1:
-        # A free-standing accent is a sign of its own, not a space.
-        decomposed = unicodedata.normalize("NFD", char)
-    bare = re.sub(_ACCENT, "", decomposed.lower()).casefold().translate(_VARIANTS)
-    return "".join(_base_form(part) for part in bare)
-
-
-def _base_form(char: str) -> str:
-    """Digits of any script as ASCII digits, and kana as full-size hiragana."""
-    if char.isdecimal():
-        return str(int(char))
-    kana = re.fullmatch(r"(?:HIRAGANA|KATAKANA) LETTER (?:SMALL )?(\w+)", unicodedata.name(char, ""))
-    return unicodedata.lookup(f"HIRAGANA LETTER {kana[1]}") if kana else char
-
-
-@cache
-def _character_folds() -> dict[str, str]:
-    chars = (chr(point) for first, last in FOLDED_RANGES for point in range(first, last + 1))
-    return {char: _fold_character(char) for char in chars}
-
-
+@lru_cache(maxsize=256)
 def _key_sql(text: str) -> str:
     """The key of a SQL expression: ASCII is lower-cased, Latin-1 translated, and only the rest takes every step."""
-    folds = _character_folds()
+    folds = character_folds()
     latin = {char: fold for char, fold in folds.items() if len(fold) == 1 and (char <= "~" or "À" <= char <= "ÿ")}
-    ligatures = {char: fold for char, fold in folds.items() if len(fold) > 1 and char == char.lower()}
+    accented_latin = "".join(char for char in latin if char > "~")
     letters = {char: fold for char, fold in folds.items() if len(fold) == 1 and char == char.lower()}
+    ligatures = {char: fold for char, fold in folds.items() if len(fold) > 1 and char == char.lower()}
 
     # The look-aheads let common letters skip the long character classes.
+    ignored = literal(f"(?![ -~À-ɏ])(?:{ACCENT}|{INVISIBLE})")
+    ligature = literal(f"(?![ -~])[{''.join(ligatures)}]")
     spelled_out = f"""aggregate(
-        array_distinct(regexp_extract_all(lower({text}), {literal(f"(?![ -~])[{''.join(ligatures)}]")}, 0)),
-        regexp_replace(lower({text}), {literal(f"(?![ -~À-ɏ])(?:{_ACCENT}|{_INVISIBLE})")}, ''),
-        (so_far, ligature) -> replace(so_far, ligature, {_map_sql(ligatures)}[ligature]))"""
+        array_distinct(regexp_extract_all(lower({text}), {ligature}, 0)),
+        regexp_replace(lower({text}), {ignored}, ''),
+        (_so_far, _ligature) -> replace(_so_far, _ligature, {_map_sql(ligatures)}[_ligature]))"""
     return f"""CASE
         WHEN {_consists_sql(text)} THEN lower({text})
-        WHEN {_consists_sql(text, "".join(char for char in latin if char > "~"))} THEN {_translate_sql(text, latin)}
+        WHEN {_consists_sql(text, accented_latin)} THEN {_translate_sql(text, latin)}
         ELSE {_translate_sql(spelled_out, letters)} END"""
 
 
@@ -140,6 +73,7 @@ def row_key(df: DataFrame, columns: Sequence[str]) -> Column:
     types = dict(df.dtypes)
     texts = ", ".join(identifier(name) for name in columns if types[name] == "string")
     others = ", ".join(f"cast({identifier(name)} AS string)" for name in columns if types[name] != "string")
+    # One key expression in a loop. A copy per column would make a method too long for the JVM to compile.
     keys = f"transform(cast(array({texts}) AS array<string>), _text -> {_key_sql('_text')})"
     return F.expr(f"array_join({keys} || array({others}), {literal(_SEPARATOR)}, {literal(_NULL)})")
 

@@ -49,7 +49,7 @@ def stage_like_source(spark: SparkSession, source: str, target: str, table: str)
 def stage_numbered(spark: SparkSession, source: str, target: str) -> Store:
     """Fill the declared table ``layoffs_numbered`` with every imported row and its number among its duplicates."""
     raw = read_checked(spark, source, "layoffs_raw")
-    numbered = number_duplicates(raw, DUPLICATE_KEYS, ROW_ID).selectExpr("id", *EVENT_COLUMNS)
+    numbered = number_duplicates(raw, DUPLICATE_KEYS, ROW_ID).selectExpr("copy_no", *EVENT_COLUMNS)
     store = Store(spark, target)
     with store.update() as update:
         stored = insert_typed(update, NUMBERED_TABLE, NUMBERED_COLUMNS, numbered)

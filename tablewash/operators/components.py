@@ -21,9 +21,10 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the lowest node that it reaches within any one batch of edges: its ``component``.
 
     That covers all its neighbours without bringing a hub's edges together, and usually much more.
+    A node is ``disputed`` if its batches name different nodes; once none is, every component is whole.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def roots_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             src, dst, src_rank, dst_rank = (column.to_numpy() for column in batch.columns)
             nodes, first_seen, ends = np.unique(np.concatenate([src, dst]), return_index=True, return_inverse=True)
@@ -39,8 +40,8 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
             yield pa.record_batch({"node": nodes, "root": nodes[root], "root_rank": ranks[root]})
 
     ranked = edges.selectExpr("src", "dst", f"xxhash64({seed}, src) AS src_rank", f"xxhash64({seed}, dst) AS dst_rank")
-    roots = ranked.mapInArrow(contract, "node bigint, root bigint, root_rank bigint")
-    return aggregate(roots, ["node"], "min_by(root, root_rank) AS component")
+    roots = ranked.mapInArrow(roots_per_batch, "node bigint, root bigint, root_rank bigint")
+    return aggregate(roots, ["node"], "min_by(root, root_rank) AS component", "min(root) <> max(root) AS disputed")
 
 
 def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -57,11 +58,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.toDF("src", "dst").hint("rebalance"))
     passes = []
     for seed in itertools.count():
-        passes.append(materialize(_representatives(edges, seed)))
+        nodes = materialize(_representatives(edges, seed))
+        passes.append(nodes.drop("disputed"))
+        if nodes.where("disputed").isEmpty():
+            break
         contracted = _relabel(_relabel(edges, "src", passes[-1]), "dst", passes[-1]).where("src <> dst")
         edges = materialize(contracted.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
-        if edges.isEmpty():
-            break
     # Later passes are smaller, so composing from the last costs little more than the first pass did.
     labels = passes.pop()
     while passes:

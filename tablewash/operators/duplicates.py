@@ -30,6 +30,7 @@ def group_key(df: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
 
 
 def with_group(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the column ``GROUP``."""
     return spread(df).withColumns(group_key(df, keys))
 
 
@@ -40,7 +41,7 @@ def drop_duplicates(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFram
 
 
 def number_duplicates(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Add ``id``, the row's number in its group from 1, and ``first_id``, the ``row_id`` of the group's first row.
+    """Add ``copy_no``, the row's number in its group from 1, and ``first_copy``, the group's lowest ``row_id``.
 
     Hot groups are cut into slices of ``row_id``. Each slice is numbered by itself and shifted by the
     group's rows in earlier slices.
@@ -53,8 +54,8 @@ def number_duplicates(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFr
         sliced = _slice_hot_groups(rows, hot, row_id)
     window = f"OVER (PARTITION BY {GROUP}, _slice ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
     return sliced.selectExpr(
-        f"coalesce(_before, 0L) + row_number() {window} AS id",
-        f"coalesce(_first, min({order}) {window}) AS first_id",
+        f"coalesce(_before, 0L) + row_number() {window} AS copy_no",
+        f"coalesce(_first, min({order}) {window}) AS first_copy",
         *map(identifier, df.columns),
     )
 

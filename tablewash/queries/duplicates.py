@@ -14,8 +14,8 @@ def _raw(spark: SparkSession, source: str) -> DataFrame:
 
 def find_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """The surplus copies that duplicate removal would delete, each with the id of the row that stays."""
-    numbered = duplicates.number_duplicates(_raw(spark, source), DUPLICATE_KEYS, ROW_ID)
-    return numbered.where("id > 1").selectExpr("id", ROW_ID, "first_id AS kept_src_id", *LAYOFF_FIELDS)
+    surplus = duplicates.number_duplicates(_raw(spark, source), DUPLICATE_KEYS, ROW_ID).where("copy_no > 1")
+    return surplus.selectExpr("copy_no AS id", ROW_ID, "first_copy AS kept_src_id", *LAYOFF_FIELDS)
 
 
 def drop_duplicates(spark: SparkSession, source: str) -> DataFrame:

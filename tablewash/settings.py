@@ -17,5 +17,5 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.tablewash.broadcastBytes", 64 * 1024 * 1024)
 """The largest measured size at which a lookup table is broadcast."""
 
-HOT_KEY_ROWS = Setting("spark.tablewash.hotKeyRows", 100_000)
+HOT_KEY_ROWS = Setting("spark.tablewash.hotKeyRows", 25_000)
 """From about this many rows, a join key or a group of duplicates is split over many tasks."""

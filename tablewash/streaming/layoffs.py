@@ -20,7 +20,10 @@ from tablewash.streaming.runner import run_stream
 def standardize_stream(
     raw: DataFrame, target: str, corrections: rules.Corrections, interval: str | None = None
 ) -> Store:
-    """Append standardized, corrected rows to ``layoffs_standardized``, setting some aside in ``without_measure``."""
+    """Append standardized, corrected rows to ``layoffs_standardized``.
+
+    Rows with neither a head count nor a percentage are set aside in ``without_measure``.
+    """
 
     def write_batch(update: Update, batch: DataFrame) -> None:
         measured = drop_rows_all_null(batch, rules.MEASURES).drop("loaded_at")
@@ -77,6 +80,20 @@ _OFFERS = MergedTable("industry_offers", _smallest_offers)
 _FILLS = MergedTable("fill_changes", _smallest_fills)
 
 
+def _backfill_batch(update: Update, batch: DataFrame) -> None:
+    keys = rules.INDUSTRY_DONOR_KEYS
+    rows = with_group(trim_columns(batch, [*keys, "industry"]), keys)
+    donors = rows.where(f"industry <> '' AND {all_known(keys)}").selectExpr(GROUP, "industry AS offer")
+    new_offers = update.merge(_OFFERS, _smallest_offers(donors))
+
+    arrived = rows.where("industry IS NULL OR industry = ''").select(*_FILL_KEY)
+    on_offer = lookup(update.read(_OFFERS.name), arrived.select(GROUP).distinct(), [GROUP], "left_semi")
+    fills = join_spread(arrived, _smallest_offers(on_offer), [GROUP])
+    if _FILLS.name in update.names:
+        fills = fills.unionByName(_revisions(update.read(_FILLS.name), new_offers))
+    update.merge(_FILLS, fills.withColumnRenamed("offer", "filled_industry"))
+
+
 def backfill_industry_stream(raw: DataFrame, target: str, interval: str | None = None) -> Store:
     """Give each row without an industry the smallest one at its company and location. Read with ``industry_fills``.
 
@@ -84,23 +101,7 @@ def backfill_industry_stream(raw: DataFrame, target: str, interval: str | None =
     where the rows of one large company would pile up in a single value. A batch picks the stored rows
     of its own keys, and writes only what changes.
     """
-
-    def write_batch(update: Update, batch: DataFrame) -> None:
-        keys = rules.INDUSTRY_DONOR_KEYS
-        rows = with_group(trim_columns(batch, [*keys, "industry"]), keys)
-        donors = rows.where(f"industry <> '' AND {all_known(keys)}").selectExpr(GROUP, "industry AS offer")
-        offers = update.merge(_OFFERS, _smallest_offers(donors))
-
-        arrived = rows.where("industry IS NULL OR industry = ''")
-        wanted = lookup(update.read(_OFFERS.name), arrived.select(GROUP).distinct(), [GROUP], "left_semi")
-        fills = join_spread(arrived, _smallest_offers(wanted), [GROUP]).selectExpr(
-            *_FILL_KEY, "offer AS filled_industry"
-        )
-        if _FILLS.name in update.names:
-            fills = fills.union(_revisions(update.read(_FILLS.name), offers))
-        update.merge(_FILLS, fills)
-
-    return run_stream(raw, target, write_batch, interval=interval)
+    return run_stream(raw, target, _backfill_batch, interval=interval)
 
 
 def industry_fills(store: Store) -> DataFrame:

@@ -125,7 +125,7 @@ def test_corrections_report_the_rows_they_change(spark, source, target):
 
 def test_a_staging_table_that_lost_rows_is_not_published(spark, source, target, monkeypatch):
     number_duplicates = staging.number_duplicates
-    monkeypatch.setattr(staging, "number_duplicates", lambda *args: number_duplicates(*args).where("id = 1"))
+    monkeypatch.setattr(staging, "number_duplicates", lambda *args: number_duplicates(*args).where("copy_no = 1"))
     with pytest.raises(staging.CopyError, match="has 8 rows but its source has 11"):
         staging.stage_numbered(spark, source, target)
     assert Store(spark, target).names == []

@@ -6,7 +6,8 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tablewash.functions.matching import FOLDED_RANGES, dictionary_order, match_key, row_key, starts_with
+from tablewash.functions.characters import FOLDED_RANGES
+from tablewash.functions.matching import dictionary_order, match_key, row_key, starts_with
 from tests.rows import ACUTE
 
 COVERED = [
