@@ -7,10 +7,41 @@ of the names and of the result. Signatures travel as hashes, and every pair is c
 
 from pyspark.sql import DataFrame
 
+from tablewash.operators.grouping import aggregate, with_scalar
 from tablewash.operators.joins import join_spread
 from tablewash.operators.parallelism import spread
 from tablewash.sources.scratch import materialize
 
+# Hashing every signature afresh takes the square of a name's length. Beyond this many characters, as in
+# a pasted note, a way that is dearer per character but close to linear is taken instead.
+LONG_NAME = 200
+
+
+def _without(name: str) -> str:
+    return f"overlay({name} PLACING '' FROM place FOR 1)"
+
+
+def _rests(names: DataFrame) -> DataFrame:
+    """The hash of each name's ``rest`` after deleting the character at ``place``; place 0 deletes nothing.
+
+    A long name's hash is the XOR of its characters' hashes, each taken with its position, so running
+    XORs give all its rests. Names right at the limit are hashed both ways, to meet partners on either side.
+    """
+    short = (
+        spread(names.where(f"length(name) <= {LONG_NAME}"))
+        .selectExpr("name_id", "name", "explode(sequence(0, length(name))) AS place")
+        .selectExpr("name_id", "place", f"xxhash64(if(place = 0, name, {_without('name')})) AS rest")
+    )
+    # A leading filler gives place 0 a row.
+    characters = (
+        names.where(f"length(name) >= {LONG_NAME}")
+        .selectExpr("name_id", "posexplode(split(' ' || name, '')) AS (place, char)")
+        .selectExpr("name_id", "place", "xxhash64(char, place - 1) AS moved", "xxhash64(char, place) AS in_place")
+    )
+    so_far, overall = "OVER (PARTITION BY name_id ORDER BY place)", "OVER (PARTITION BY name_id)"
+    rest = f"bit_xor(in_place ^ moved) {so_far} ^ in_place ^ bit_xor(moved) {overall}"
+    return short.union(characters.selectExpr("name_id", "place", f"if(place = 0, bit_xor(in_place) {overall}, {rest})"))
+
 
 def one_edit_pairs(names: DataFrame) -> DataFrame:
     """All pairs that differ by inserting, deleting or replacing one code point.
@@ -19,20 +50,18 @@ def one_edit_pairs(names: DataFrame) -> DataFrame:
     the name itself and its rest after each single deletion. A rest is shared by at most one name per
     position and character of the alphabet, so no group can grow with the table.
     """
-    rests = spread(names).selectExpr("name_id", "name", "explode(sequence(0, length(name))) AS place").selectExpr(
-        "name_id", "place", "xxhash64(if(place = 0, name, overlay(name PLACING '' FROM place FOR 1))) AS rest"
-    )
-    shared = materialize(rests.selectExpr("*", "count(*) OVER (PARTITION BY rest) AS sharers").where("sharers > 1"))
+    rests = _rests(names).selectExpr("*", "count(*) OVER (PARTITION BY rest) AS sharers")
+    shared = materialize(rests.where("sharers > 1"))
     deletions = shared.where("place > 0").selectExpr("name_id AS id_a", "rest", "place")
     others = shared.selectExpr("name_id AS id_b", "rest", "place")
     # A replacement leaves the same rest at the same place; after a deletion, the rest is the other name.
     replaced = deletions.join(others, ["rest", "place"]).where("id_a < id_b")
-    shortened = deletions.join(others.where("place = 0"), "rest")
+    shortened = deletions.join(others.where("place = 0").drop("place"), "rest")
+    candidates = aggregate(replaced.unionByName(shortened), ["id_a", "id_b"], "min(place) AS place")
 
-    candidates = replaced.select("id_a", "id_b").union(shortened.select("id_a", "id_b")).distinct()
     rows = names.selectExpr("name_id", "struct(*)").hint("merge")
     pairs = candidates.join(rows.toDF("id_a", "x"), "id_a").join(rows.toDF("id_b", "y"), "id_b")
-    return pairs.where("levenshtein(x.name, y.name, 1) = 1").selectExpr(
+    return pairs.where(f"{_without('x.name')} IN (y.name, {_without('y.name')})").selectExpr(
         "if(x.name < y.name, x, y) AS a", "if(x.name < y.name, y, x) AS b"
     )
 
@@ -41,11 +70,15 @@ def word_extension_pairs(names: DataFrame) -> DataFrame:
     """All pairs in which one name is the other followed by a space and more.
 
     The result has the two rows as structs: ``a`` is the short name and ``b`` the long one. Very many
-    names may start with the same word, so hot prefixes are split.
+    names may start with the same word, so hot prefixes are split. A long prefix is hashed only if
+    some name has its length.
     """
-    spaces = "filter(transform(split(name, ''), (char, before) -> if(char = ' ', before, 0)), size -> size > 0)"
-    prefixes = names.where("contains(name, ' ')").selectExpr("name_id", "name", f"explode({spaces}) AS size")
-    prefixes = prefixes.selectExpr("name_id", "xxhash64(left(name, size)) AS prefix")
+    long_sizes = names.where(f"length(name) > {LONG_NAME}").selectExpr("collect_set(length(name)) AS long_sizes")
+    spaces = "transform(split(name, ''), (char, before) -> if(char = ' ', before, 0))"
+    sizes = f"filter({spaces}, size -> size > 0 AND (size <= {LONG_NAME} OR array_contains(long_sizes, size)))"
+    prefixes = with_scalar(names.where("contains(name, ' ')"), long_sizes).selectExpr(
+        "name_id", f"explode(transform({sizes}, size -> xxhash64(left(name, size)))) AS prefix"
+    )
     wholes = names.selectExpr("xxhash64(name) AS prefix", "struct(*) AS a")
     candidates = join_spread(prefixes, wholes, ["prefix"], "inner")
     pairs = candidates.join(names.selectExpr("name_id", "struct(*) AS b").hint("merge"), "name_id")

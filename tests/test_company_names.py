@@ -1,6 +1,7 @@
 import random
 from itertools import combinations, permutations
 
+from tablewash.operators.similarity import LONG_NAME
 from tablewash.plans import company_identity, company_names
 from tablewash.queries import company_names as queries
 
@@ -20,6 +21,8 @@ def test_name_pairs_equal_a_comparison_of_all_pairs(spark):
     chance = random.Random(0)
     names = {"".join(chance.choices("ab 😀", k=chance.randint(1, 6))).strip() for _ in range(400)} - {""}
     names |= {"x" * 2000, "x" * 1999 + "y", "x" * 1999 + "yy", "cd", "dc"}
+    stem = "".join(chance.choices("ab😀", k=LONG_NAME - 2))
+    names |= {head + stem + tail for head in ("", "a", "b") for tail in ("", "a", "b", "ab", "aab", "aab c", "a c")}
     rows = events(spark, [(name, None, None, None) for name in names])
 
     slips = sorted(row[:2] for row in company_names.misspelled_companies(rows).collect())
