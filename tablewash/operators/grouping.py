@@ -74,14 +74,15 @@ def with_distinct_count(
     Distinct counts do not add up over spellings, so they take their own pass. It shuffles on group and
     value together, which spreads a large group over the cluster.
     """
-    counts = df.groupBy(*exact, *_keys(text)).agg(F.count_distinct(match_key(of)).alias(name))
-    return join_groups(summary, counts, [*exact, *map(key_of, text)])
+    group = [*exact, *map(key_of, text)]
+    keyed = df.select(*map(identifier, exact), *_keys(text), match_key(of).alias("_counted"))
+    return join_groups(summary, aggregate(keyed, group, f"count(DISTINCT _counted) AS {identifier(name)}"), group)
 
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join two aggregates on their grouping columns, where null is a group like any other."""
     group = f"struct({', '.join(map(identifier, keys))}) AS _group"
-    return left.selectExpr("*", group).join(right.selectExpr("*", group).drop(*keys), "_group", how).drop("_group")
+    return left.selectExpr("*", group).join(right.selectExpr("*", group).drop(*keys), "_group").drop("_group")
 
 
 def with_scalar(df: DataFrame, value: DataFrame) -> DataFrame:

@@ -43,17 +43,22 @@ def _rests(names: DataFrame) -> DataFrame:
     return short.union(characters.selectExpr("name_id", "place", f"if(place = 0, bit_xor(in_place) {overall}, {rest})"))
 
 
-def one_edit_pairs(names: DataFrame) -> DataFrame:
+def one_edit_pairs(names: DataFrame, spanning: bool = False) -> DataFrame:
     """All pairs that differ by inserting, deleting or replacing one code point.
 
     The result has the two rows as structs ``a`` and ``b``, the smaller name first. The signatures are
     the name itself and its rest after each single deletion. A rest is shared by at most one name per
     position and character of the alphabet, so no group can grow with the table.
+
+    With ``spanning``, names that differ at the same place are paired with just one of them. That
+    connects the same names with far fewer pairs.
     """
     rests = _rests(names).selectExpr("*", "count(*) OVER (PARTITION BY rest) AS sharers")
     shared = materialize(rests.where("sharers > 1"))
     deletions = shared.where("place > 0").selectExpr("name_id AS id_a", "rest", "place")
     others = shared.selectExpr("name_id AS id_b", "rest", "place")
+    if spanning:
+        others = aggregate(others, ["rest", "place"], "max(id_b) AS id_b")
     # A replacement leaves the same rest at the same place; after a deletion, the rest is the other name.
     replaced = deletions.join(others, ["rest", "place"]).where("id_a < id_b")
     shortened = deletions.join(others.where("place = 0").drop("place"), "rest")

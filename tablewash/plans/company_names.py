@@ -98,6 +98,7 @@ def cluster_names(names: DataFrame, links: DataFrame) -> DataFrame:
 def company_name_clusters(events: DataFrame) -> DataFrame:
     """Every name with the spelling proposed for all names that chains of one-character slips link it to."""
     names = distinct_names(name_profiles(events))
-    return cluster_names(names, one_edit_pairs(names).selectExpr("a.name_id", "b.name_id")).selectExpr(
+    links = one_edit_pairs(names, spanning=True).selectExpr("a.name_id", "b.name_id")
+    return cluster_names(names, links).selectExpr(
         "name AS company_name", "row_count", "leader.name AS proposed_name", "cluster_size", "cluster_rows"
     )

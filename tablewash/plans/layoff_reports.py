@@ -50,7 +50,7 @@ def layoff_share_by_month(events: DataFrame) -> DataFrame:
 
 def total_companies(events: DataFrame) -> DataFrame:
     """The exact number of different companies."""
-    return events.agg(F.count_distinct(match_key("company")).alias("total_companies"))
+    return events.select(match_key("company").alias("company")).selectExpr("count(DISTINCT company) AS total_companies")
 
 
 def total_layoffs(events: DataFrame) -> DataFrame:

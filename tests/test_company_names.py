@@ -1,7 +1,8 @@
 import random
+import string
 from itertools import combinations, permutations
 
-from tablewash.operators.similarity import LONG_NAME
+from tablewash.operators.similarity import LONG_NAME, one_edit_pairs
 from tablewash.plans import company_identity, company_names
 from tablewash.queries import company_names as queries
 
@@ -31,6 +32,13 @@ def test_name_pairs_equal_a_comparison_of_all_pairs(spark):
     assert extensions == [(a, b) for a, b in permutations(sorted(names), 2) if b.startswith(a + " ")]
 
 
+def test_spanning_pairs_connect_a_family_of_names_without_pairing_them_all(spark):
+    rows = events(spark, [(f"Depot {letter}", None, None, None) for letter in string.ascii_uppercase + "Q"])
+    names = company_names.distinct_names(company_names.name_profiles(rows))
+    assert one_edit_pairs(names, spanning=True).count() == 25
+    assert {row[2:] for row in company_names.company_name_clusters(rows).collect()} == {("depot q", 26, 27)}
+
+
 def test_identity_needs_more_than_a_similar_name(spark):
     # Made-up companies; the first name of each group is the one it should go by.
     groups = [
