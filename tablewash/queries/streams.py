@@ -41,7 +41,7 @@ def stream_layoff_share_by_month(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_check_product(spark: SparkSession, source: str) -> DataFrame:
     """The tally of checked, unchecked and wrong totals per day of arrival."""
-    return retail.DAILY_TALLY.read(retail.check_totals_stream(_retail(spark, source), scratch_path(spark)))
+    return retail.check_totals_stream(_retail(spark, source), scratch_path(spark)).read("daily_tally")
 
 
 def stream_repeat_buyers(spark: SparkSession, source: str) -> DataFrame:

@@ -87,18 +87,32 @@ class Update(_Tables):
     def merge(self, table: "MergedTable", rows: DataFrame) -> DataFrame:
         """Add rows that are already merged among themselves, and return the stored rows of the new folder.
 
-        Once the table has ``max_parts`` folders, the newest are merged with the rows. An older folder
-        joins in only when the newer ones together have reached half its size, so a small load never
-        rewrites a large table.
+        Once the table has ``max_parts`` folders, its newest ones are merged into the new folder too.
         """
-        parts = self._parts(table.name)
-        if len(parts) < table.max_parts:
-            return self._write(table.name, rows, parts)
-        sizes, keep = [self._folder.bytes_in(part) for part in parts], table.max_parts - 1
+        kept = self._parts(table.name)
+        if len(kept) >= table.max_parts:
+            kept, newest = self._split_off_newest(table.name, table.max_parts)
+            rows = table.merge(newest.unionByName(rows))
+        return self._write(table.name, rows, kept)
+
+    def compact(self, max_parts: int = 64) -> None:
+        """Join up the newest folders of any table that appends have left with more than ``max_parts``."""
+        for name in self.names:
+            if len(self._parts(name)) > max_parts:
+                kept, newest = self._split_off_newest(name, max_parts)
+                self._write(name, newest, kept)
+
+    def _split_off_newest(self, name: str, max_parts: int) -> tuple[list[str], DataFrame]:
+        """Fewer than ``max_parts`` old folders to leave alone, and the rows of the others.
+
+        An older folder is given up only once the newer ones have reached half its size, so a small load
+        never rewrites a large table.
+        """
+        parts, keep = self._parts(name), max_parts - 1
+        sizes = [self._folder.bytes_in(part) for part in parts]
         while keep and sizes[keep - 1] <= 2 * sum(sizes[keep:]):
             keep -= 1
-        newest = self._spark.read.schema(self._schema(table.name)).parquet(*self.paths(table.name)[keep:])
-        return self._write(table.name, table.merge(newest.unionByName(rows)), parts[:keep])
+        return parts[:keep], self._spark.read.schema(self._schema(name)).parquet(*self.paths(name)[keep:])
 
     def _write(self, name: str, df: DataFrame, kept: list[str]) -> DataFrame:
         if kept and df.schema.simpleString() != self._schema(name).simpleString():
@@ -148,7 +162,6 @@ class MergedTable:
     merge: Callable[[DataFrame], DataFrame]
     max_parts: int = 16
 
-    def read(self, tables: Store | Update) -> DataFrame:
+    def read(self, store: Store) -> DataFrame:
         """The current row of each key."""
-        rows = tables.read(self.name)
-        return self.merge(rows) if len(tables.paths(self.name)) > 1 else rows
+        return self.merge(store.read(self.name))

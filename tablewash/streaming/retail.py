@@ -18,7 +18,7 @@ def _sum_days(tallies: DataFrame) -> DataFrame:
     return aggregate(tallies, ["load_date"], *counts, "cast(sum(net_difference) AS decimal(38, 2)) AS net_difference")
 
 
-DAILY_TALLY = MergedTable("daily_tally", _sum_days, max_parts=1)
+_DAILY_TALLY = MergedTable("daily_tally", _sum_days, max_parts=1)
 
 
 def check_totals_stream(raw: DataFrame, target: str, interval: str | None = None) -> Store:
@@ -32,7 +32,7 @@ def check_totals_stream(raw: DataFrame, target: str, interval: str | None = None
             f"if({MISMATCHED}, 1, 0) AS mismatched",
             f"if({MISMATCHED}, {DIFFERENCE}, 0) AS net_difference",
         )
-        update.merge(DAILY_TALLY, _sum_days(checked))
+        update.merge(_DAILY_TALLY, _sum_days(checked))
         update.append("mismatched_totals", batch.where(MISMATCHED))
 
     return run_stream(raw, target, write_batch, interval=interval)

@@ -78,6 +78,7 @@ def run_stream(
             return
         with store.update() as update:
             write_batch(update, batch)
+            update.compact()
             update.notes["last_batch"] = batch_id
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{target}/checkpoint")

@@ -69,6 +69,16 @@ def test_small_loads_are_merged_without_rewriting_a_large_table(spark, target):
     assert bag(counts.read(store).groupBy("n").count()) == {(6, 3): 1, (1, 99_997): 1}
 
 
+def test_compaction_bounds_the_folders_of_an_appended_table(spark, target):
+    store = Store(spark, target)
+    for _ in range(7):
+        with store.update() as update:
+            update.append("log", spark.range(2))
+            update.compact(max_parts=2)
+        assert len(store.paths("log")) <= 2
+    assert bag(store.read("log")) == {(0,): 7, (1,): 7}
+
+
 def test_declared_tables_are_filled_by_position_and_leave_no_catalog_entry(spark, target):
     with Store(spark, target).update() as update:
         stored = insert_typed(
