@@ -1,5 +1,7 @@
 """Loading delivered CSV files into a raw table, setting broken lines aside."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.operators.grouping import aggregate
@@ -9,8 +11,11 @@ from tablewash.sources.csv_files import LOADED, CsvLayout, check_headers, parse_
 from tablewash.sources.store import Store
 from tablewash.sources.tables import LAYOFF_FIELDS, RETAIL_FIELDS
 
-LAYOFFS_CSV = CsvLayout(tuple("date" if name == "date_text" else name for name in LAYOFF_FIELDS), LAYOFF_FIELDS)
+LAYOFFS_CSV = CsvLayout(
+    "layoffs", tuple("date" if name == "date_text" else name for name in LAYOFF_FIELDS), LAYOFF_FIELDS
+)
 RETAIL_CSV = CsvLayout(
+    "retail",
     (
         "Transaction ID",
         "Date",
@@ -25,33 +30,45 @@ RETAIL_CSV = CsvLayout(
     RETAIL_FIELDS,
 )
 
-RAW_TABLE, QUARANTINE_TABLE, FILES_TABLE = "raw", "quarantine", "files"
+
+class DeliveryTables(NamedTuple):
+    raw: str
+    quarantine: str
+    files: str
+
+
+def tables_of(layout: CsvLayout) -> DeliveryTables:
+    """The tables that a kind of delivery is loaded into, like ``layoffs_raw``."""
+    return DeliveryTables(*(f"{layout.name}_{table}" for table in DeliveryTables._fields))
 
 
 def ingest_lines(store: Store, lines: DataFrame, layout: CsvLayout) -> None:
-    """Load a table of lines: good rows into ``raw``, the others into ``quarantine``, counts into ``files``.
+    """Load a table of lines: good rows into the raw table, the others into quarantine, and counts per file.
 
-    A file is known by its name and loaded once. The three tables change together, so a load that stops
-    midway can simply be repeated.
+    A line's id becomes its row's ``src_id``. A file is known by its name and loaded once. The three
+    tables change together, so a load that stops midway can simply be repeated.
     """
-    if FILES_TABLE in store.names:
-        lines = lookup(lines, store.read(FILES_TABLE).select("file_name"), ["file_name"], "left_anti")
+    tables = tables_of(layout)
+    if tables.files in store.names:
+        lines = lookup(lines, store.read(tables.files).select("file_name"), ["file_name"], "left_anti")
         if lines.isEmpty():
             return
-    parsed = parse_lines(lines, layout)
-    origin = ["line_id", "file_name", "bigint(line_no) AS line_no"]
-    good = parsed.where(f"status = '{LOADED}'").selectExpr(*origin, *layout.columns, "localtimestamp() AS loaded_at")
-    bad = parsed.where(f"status <> '{LOADED}'").selectExpr(*origin, "line_text", "status AS reason")
+    parsed, place = parse_lines(lines, layout), ["file_name", "bigint(line_no) AS line_no"]
+    good = parsed.where(f"status = '{LOADED}'").selectExpr(
+        "line_id AS src_id", *layout.columns, "localtimestamp() AS loaded_at", *place
+    )
+    bad = parsed.where(f"status <> '{LOADED}'").selectExpr("line_id", *place, "line_text", "status AS reason")
     with store.update() as update:
-        loaded, rejected = update.append_all({RAW_TABLE: good, QUARANTINE_TABLE: bad})
-        update.append(FILES_TABLE, _file_report(check_headers(lines, layout), loaded, rejected))
+        loaded, rejected = update.append_all({tables.raw: good, tables.quarantine: bad})
+        update.append(tables.files, _file_report(check_headers(lines, layout), loaded, rejected))
+        update.compact()
 
 
 def _file_report(headers: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
     kinds = {
         "good_header": headers.where("header_ok"),
         "bad_header": headers.where("NOT header_ok"),
-        "loaded": loaded,
+        "loaded": loaded.withColumnRenamed("src_id", "line_id"),
         "rejected": rejected,
     }
     return aggregate(
@@ -66,12 +83,12 @@ def _file_report(headers: DataFrame, loaded: DataFrame, rejected: DataFrame) ->
 
 def ingest_folder(spark: SparkSession, source: str, target: str, layout: CsvLayout) -> Store:
     """Load the CSV files of a folder that the target has not seen. Their lines are numbered on from the last."""
-    store = Store(spark, target)
+    store, files = Store(spark, target), tables_of(layout).files
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv*").load(source)
     new_files, last_line_id = listing.selectExpr("_metadata.file_path AS file_name"), 0
-    if FILES_TABLE in store.names:
-        new_files = new_files.join(store.read(FILES_TABLE), "file_name", "left_anti")
-        last_line_id = store.read(FILES_TABLE).selectExpr("coalesce(max(last_line_id), 0)").first()[0]
+    if files in store.names:
+        new_files = new_files.join(store.read(files), "file_name", "left_anti")
+        last_line_id = store.read(files).selectExpr("coalesce(max(last_line_id), 0)").first()[0]
     if uris := [row.file_name for row in new_files.collect()]:
         ingest_lines(store, read_lines(spark, uris, last_line_id + 1), layout)
     return store
@@ -89,6 +106,7 @@ def ingest_retail(spark: SparkSession, source: str, target: str) -> Store:
 
 def line_outcomes(store: Store, layout: CsvLayout) -> DataFrame:
     """What became of each stored line: its ``status``, and its values if it was loaded."""
-    loaded = store.read(RAW_TABLE).selectExpr("line_id", f"'{LOADED}' AS status", *layout.columns)
-    rejected = store.read(QUARANTINE_TABLE).selectExpr("line_id", "reason AS status")
+    tables = tables_of(layout)
+    loaded = store.read(tables.raw).selectExpr("src_id AS line_id", f"'{LOADED}' AS status", *layout.columns)
+    rejected = store.read(tables.quarantine).selectExpr("line_id", "reason AS status")
     return loaded.unionByName(rejected, allowMissingColumns=True)

@@ -13,7 +13,7 @@ from tablewash.plans import layoff_cleaning as rules
 from tablewash.sources.files import Folder
 from tablewash.sources.scratch import materialize
 from tablewash.sources.store import Store, Update
-from tablewash.sources.tables import read_checked, table_path
+from tablewash.sources.tables import read_checked, table_paths
 
 CLEAN_TABLE = "layoffs_clean"
 _CLEANING_INPUTS = ("layoffs_raw", "industry_overrides", "location_fixes")
@@ -32,7 +32,7 @@ def _write_clean(update: Update, raw: DataFrame, corrections: rules.Corrections,
     update.replace_all({
         CLEAN_TABLE: rules.finish(rules.fill_industries(standardized, corrections), corrections),
         "row_counts": stack({step: rows.selectExpr("count(*) AS row_count") for step, rows in counts.items()}, "step"),
-        "unreadable_dates": rules.unreadable_dates(staged),
+        "layoffs_unreadable_dates": rules.unreadable_dates(staged),
         "missing_profile": missing_profile(standardized, rules.profiled_columns("event_date")),
     })
     return update.read(CLEAN_TABLE)
@@ -105,7 +105,7 @@ def clean_in_stages(spark: SparkSession, source: str, target: str, stop_after: s
         "imputed": lambda standardized: rules.fill_industries(standardized, corrections),
         "published": lambda imputed: rules.finish(imputed, corrections),
     }
-    stamps = [Folder(spark, table_path(source, name)).stamp() for name in _CLEANING_INPUTS]
+    stamps = [Folder(spark, path).stamp() for name in _CLEANING_INPUTS for path in table_paths(spark, source, name)]
     inputs = hashlib.sha256(repr(stamps).encode()).hexdigest()
 
     store = Store(spark, target)

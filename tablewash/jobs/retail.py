@@ -14,7 +14,7 @@ CURRENT_TRANSACTIONS = MergedTable("transaction_versions", rules.latest_versions
 
 
 def _write_prepared(update: Update, raw: DataFrame) -> DataFrame:
-    update.replace_all({PREPARED_TABLE: rules.prepare(raw), "unreadable_dates": rules.unreadable_dates(raw)})
+    update.replace_all({PREPARED_TABLE: rules.prepare(raw), "retail_unreadable_dates": rules.unreadable_dates(raw)})
     return update.read(PREPARED_TABLE)
 
 

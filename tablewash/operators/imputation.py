@@ -9,10 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tablewash.functions.conditions import all_known
 from tablewash.functions.quoting import identifier
 from tablewash.operators.duplicates import GROUP, group_key, with_group
 from tablewash.operators.grouping import ROWS, aggregate, summarize
-from tablewash.operators.joins import all_known, join_spread
+from tablewash.operators.joins import join_spread
 
 
 def _offer(df: DataFrame, keys: Sequence[str], column: str, offers: DataFrame, how: str = "left") -> DataFrame:

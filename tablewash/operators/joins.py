@@ -105,8 +105,3 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") ->
     if fits_broadcast(table):
         return _join(_with_keys(rows, keys), table.hint("broadcast"), keys, how)
     return join_spread(rows, table, keys, how)
-
-
-def all_known(columns: Sequence[str]) -> str:
-    """A SQL condition for rows without a null in the columns: those that can match under plain equality."""
-    return "(" + " AND ".join(f"{identifier(name)} IS NOT NULL" for name in columns) + ")"

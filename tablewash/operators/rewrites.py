@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.functions.conditions import all_null
 from tablewash.functions.matching import match_key
 from tablewash.functions.quoting import identifier
 from tablewash.operators.grouping import aggregate
@@ -23,11 +24,6 @@ def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     return df.where(~condition.eqNullSafe(True))
 
 
-def all_null(columns: Sequence[str]) -> str:
-    """A SQL condition for rows in which every one of the columns is null."""
-    return "(" + " AND ".join(f"{identifier(name)} IS NULL" for name in columns) + ")"
-
-
 def drop_rows_all_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     require_columns(df, columns)
     return df.where(f"NOT {all_null(columns)}")

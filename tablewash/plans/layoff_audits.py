@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tablewash.functions.conditions import all_null
 from tablewash.functions.dates import parse_date_us
 from tablewash.functions.matching import dictionary_order, match_key
 from tablewash.functions.numbers import percent
@@ -12,7 +13,6 @@ from tablewash.operators.imputation import donor_counts, donor_values
 from tablewash.operators.joins import lookup
 from tablewash.operators.profiling import scorecard
 from tablewash.operators.reshaping import rows_from
-from tablewash.operators.rewrites import all_null
 from tablewash.plans import layoff_cleaning as rules
 from tablewash.sources.scratch import materialize
 from tablewash.sources.tables import TYPED_LAYOFF_FIELDS

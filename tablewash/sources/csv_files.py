@@ -30,8 +30,9 @@ _AMOUNT = r"\A-?[0-9]++(?:\.[0-9]{1,2})?\z"
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The fields of a delivery in order: their names in its header, and the typed columns they become."""
+    """A kind of delivery: its fields in order, as named in its header, and the typed columns they become."""
 
+    name: str
     header: tuple[str, ...]
     columns: Columns
 

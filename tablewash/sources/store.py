@@ -13,6 +13,7 @@ a target at a time.
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ from pyspark.sql.types import StructType
 from tablewash.operators.parallelism import concurrently
 from tablewash.sources.files import Folder
 
+_MANIFEST = re.compile(r"([0-9]{10})\.json")
+
 
 class _Tables:
     """The tables and notes of one manifest."""
@@ -127,7 +130,7 @@ class Store(_Tables):
 
     def __init__(self, spark: SparkSession, target: str):
         folder = Folder(spark, target)
-        versions = [int(name.removesuffix(".json")) for name in folder.names_in("manifests") if name.endswith(".json")]
+        versions = [int(found[1]) for name in folder.names_in("manifests") if (found := _MANIFEST.fullmatch(name))]
         self._version = max(versions, default=0)
         manifest = json.loads(folder.read_text(self._manifest_name(self._version))) if versions else {}
         super().__init__(spark, folder, {"tables": {}, "notes": {}, **manifest})

@@ -1,11 +1,13 @@
 """The input tables: their declared columns, and how they are read from a source folder.
 
 A source folder holds each table as ``NAME.parquet``, which may be one file or a folder of files.
+It may also be the target of earlier jobs; a table that they have published there comes first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.operators.schema import Columns, as_ddl, check_columns
+from tablewash.sources.store import Store
 
 LAYOFF_FIELDS: Columns = {
     "company": "string",
@@ -49,14 +51,20 @@ def table_path(source: str, name: str) -> str:
     return f"{source}/{name}.parquet"
 
 
+def table_paths(spark: SparkSession, source: str, name: str) -> list[str]:
+    """The files or folders that hold the table now."""
+    published = Store(spark, source)
+    return published.paths(name) if name in published.names else [table_path(source, name)]
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The table under its declared schema. No file is opened until the result is used."""
-    return spark.read.schema(as_ddl(TABLES[name])).parquet(table_path(source, name))
+    """The table under its declared schema. No data file is opened until the result is used."""
+    return spark.read.schema(as_ddl(TABLES[name])).parquet(*table_paths(spark, source, name))
 
 
 def read_as_stored(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The table with whatever columns its files have."""
-    return spark.read.parquet(table_path(source, name))
+    return spark.read.parquet(*table_paths(spark, source, name))
 
 
 def read_checked(spark: SparkSession, source: str, name: str) -> DataFrame:

@@ -6,12 +6,13 @@ Each takes a stream of ``layoffs_raw`` and a target folder; see ``runner.run_str
 
 from pyspark.sql import DataFrame
 
+from tablewash.functions.conditions import all_known, all_null
 from tablewash.functions.dates import month_key, parse_date_us
 from tablewash.functions.numbers import percent_of_total
 from tablewash.operators.duplicates import GROUP, with_group
 from tablewash.operators.grouping import aggregate
-from tablewash.operators.joins import all_known, join_spread, lookup
-from tablewash.operators.rewrites import all_null, drop_rows_all_null, trim_columns
+from tablewash.operators.joins import join_spread, lookup
+from tablewash.operators.rewrites import drop_rows_all_null, trim_columns
 from tablewash.plans import layoff_cleaning as rules
 from tablewash.sources.store import MergedTable, Store, Update
 from tablewash.streaming.runner import run_stream

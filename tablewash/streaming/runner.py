@@ -12,7 +12,7 @@ from tablewash.session import single_machine_defaults
 from tablewash.sources.files import Folder
 from tablewash.sources.scratch import scratch_path
 from tablewash.sources.store import Store, Update
-from tablewash.sources.tables import TABLES, read_table, table_path
+from tablewash.sources.tables import TABLES, read_table, table_path, table_paths
 
 # Rows may come any time late, so state is never evicted and has to live on disk rather than on the heap.
 _STATE_SETTINGS = {
@@ -31,10 +31,13 @@ def watch_table(spark: SparkSession, source: str, name: str, files_per_batch: in
 
 
 def replay_table(spark: SparkSession, source: str, name: str, batches: int) -> DataFrame:
-    """A stored table as a stream of about that many batches. One of too few files is first split in scratch space."""
+    """A stored table as a stream of about that many batches.
+
+    Unless the table is one folder of enough files, it is first split into such a folder in scratch space.
+    """
     table = read_table(spark, source, name)
     files = len(table.inputFiles())
-    if files < max(batches, 2):
+    if files < max(batches, 2) or table_paths(spark, source, name) != [table_path(source, name)]:
         source, files = scratch_path(spark), batches * spark.sparkContext.defaultParallelism
         table.repartition(files).write.parquet(table_path(source, name))
     return watch_table(spark, source, name, math.ceil(files / batches))

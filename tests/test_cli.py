@@ -4,7 +4,9 @@ import json
 import pytest
 
 from tablewash import cli
-from tests.rows import add_file, sale, write_source
+from tablewash.jobs.ingest import LAYOFFS_CSV
+from tablewash.sources.store import Store
+from tests.rows import add_file, layoff, sale, write_source
 
 
 @pytest.fixture
@@ -30,6 +32,19 @@ def test_a_job_prints_what_it_published(run, tmp_path, target):
     assert "C2" in current and "C1" not in current
 
 
+def test_jobs_chain_through_one_folder_from_csv_to_reports(spark, run, tmp_path):
+    project, inbox = write_source(tmp_path / "project", layoffs_history=[layoff(0, company="Old")]), tmp_path / "inbox"
+    inbox.mkdir()
+    event = "Acme,Oslo,Travel,7,0.1,3/6/2023,Seed,Norway.,50"
+    (inbox / "monday.csv").write_text("\n".join([",".join(LAYOFFS_CSV.header), event, event]))
+
+    run("ingest-layoffs", str(inbox), project)
+    run("merge-import", project, project)
+    run("report-layoffs", project, project)
+    assert Store(spark, project).read("total_layoffs").collect() == [(107,)]
+    assert "|       2023-03|            2|" in run("query", "stream_layoff_share_by_month", project)
+
+
 def test_a_stream_picks_up_new_files_on_each_run(run, tmp_path, target):
     for transaction_id in (1, 2):
         add_file(tmp_path, "retail_raw", [sale(transaction_id)])

@@ -55,11 +55,12 @@ def test_a_folder_is_loaded_file_by_file_and_only_once(spark, tmp_path, target):
     ingest.ingest_retail(spark, str(delivery), target)
     store = ingest.ingest_retail(spark, str(delivery), target)
 
-    assert [row[1:] for row in store.read("files").orderBy("file_name").collect()] == [
+    assert [row[1:] for row in store.read("retail_files").orderBy("file_name").collect()] == [
         (2, 1, True, 5), (1, 0, False, 7)
     ]
-    assert sorted(store.read("raw").select("line_id", "line_no").collect()) == [(2, 2), (5, 5), (7, 2)]
-    assert store.read("quarantine").select("line_no", "line_text", "reason").collect() == [(4, "cut,off", "bad_shape")]
+    assert sorted(store.read("retail_raw").select("src_id", "line_no").collect()) == [(2, 2), (5, 5), (7, 2)]
+    quarantine = store.read("retail_quarantine")
+    assert quarantine.select("line_no", "line_text", "reason").collect() == [(4, "cut,off", "bad_shape")]
 
 
 def test_a_table_of_lines_is_loaded_only_once(spark, small_source, target):
@@ -88,4 +89,4 @@ def test_odd_rows_survive_a_round_trip_through_csv(spark, odd_source, tmp_path,
     rows = rows.where("date_text IS NULL OR NOT contains(date_text, '\n')")
     write_csv(rows, ingest.LAYOFFS_CSV, str(tmp_path / "csv"))
     store = ingest.ingest_layoffs(spark, str(tmp_path / "csv"), target)
-    assert bag(store.read("raw").select(*LAYOFF_FIELDS)) == bag(rows)
+    assert bag(store.read("layoffs_raw").select(*LAYOFF_FIELDS)) == bag(rows)

@@ -59,7 +59,7 @@ def test_cleaning_applies_the_rules_in_order_and_reports_on_itself(spark, source
     assert bag(store.read("layoffs_clean")) == CLEAN
     assert store.read("layoffs_staging").count() == len(IMPORT)
     assert dict(store.read("row_counts").collect()) == {"staged": 11, "deduplicated": 8}
-    assert [row.src_id for row in store.read("unreadable_dates").collect()] == [8]
+    assert [row.src_id for row in store.read("layoffs_unreadable_dates").collect()] == [8]
     profile = {row.column_name: row.missing_percentage for row in store.read("missing_profile").collect()}
     assert (profile["total_laid_off"], profile["event_date"]) == (12.5, 25.0)
     assert contents(source) == before

@@ -26,7 +26,7 @@ def test_the_retail_job_writes_its_checks_beside_the_reports(spark, tmp_path, ta
 
     assert len(STANDARD_REPORTS) == 13 and set(STANDARD_REPORTS) < set(store.names)
     assert store.read("retail_prepared").count() == 5
-    for check in ("mismatched_totals", "unreadable_dates"):
+    for check in ("mismatched_totals", "retail_unreadable_dates"):
         assert [row.transaction_id for row in store.read(check).collect()] == [2]
     assert {row.column_value for row in store.read("distinct_values").collect()} == {"FEMALE", "Male", "Toys"}
     assert {row[:2] for row in store.read("gender_avg_share").collect()} == {("FEMALE", 20.02), ("Male", 1.01)}
