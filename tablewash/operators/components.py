@@ -6,6 +6,7 @@ a chain of any length takes a logarithmic number of passes.
 """
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from tablewash.operators.grouping import aggregate
 from tablewash.operators.joins import lookup
+from tablewash.settings import EDGES_PER_TASK
 from tablewash.sources.scratch import materialize
 
 
@@ -23,9 +25,20 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     That covers all its neighbours without bringing a hub's edges together, and usually much more.
     A node is ``disputed`` if its batches name different nodes; once none is, every component is whole.
     """
+    batch_edges = EDGES_PER_TASK.get(edges.sparkSession)
 
-    def roots_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        waiting = []
         for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= batch_edges:
+                yield pa.Table.from_batches(waiting)
+                waiting = []
+        if waiting:
+            yield pa.Table.from_batches(waiting)
+
+    def roots_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in enlarged(batches):
             src, dst, src_rank, dst_rank = (column.to_numpy() for column in batch.columns)
             nodes, first_seen, ends = np.unique(np.concatenate([src, dst]), return_index=True, return_inverse=True)
             ranks = np.concatenate([src_rank, dst_rank])[first_seen]
@@ -39,6 +52,7 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
                     root = root[root]
             yield pa.record_batch({"node": nodes, "root": nodes[root], "root_rank": ranks[root]})
 
+    edges = edges.coalesce(max(1, math.ceil(edges.count() / batch_edges)))
     ranked = edges.selectExpr("src", "dst", f"xxhash64({seed}, src) AS src_rank", f"xxhash64({seed}, dst) AS dst_rank")
     roots = ranked.mapInArrow(roots_per_batch, "node bigint, root bigint, root_rank bigint")
     return aggregate(roots, ["node"], "min_by(root, root_rank) AS component", "min(root) <> max(root) AS disputed")
@@ -55,7 +69,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass is stored, so the lineage stays short and a lost executor repeats one pass at most.
     """
-    edges = materialize(edges.toDF("src", "dst").hint("rebalance"))
+    edges = materialize(edges.toDF("src", "dst"))
     passes = []
     for seed in itertools.count():
         nodes = materialize(_representatives(edges, seed))

@@ -74,15 +74,18 @@ def find_hot_keys(rows: DataFrame, keys: Keys) -> HotKeys | None:
     return HotKeys(hash_sql, pieces) if pieces else None
 
 
-def join_spread(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
+def join_spread(
+    rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join in which the rows of a hot key go to many tasks, each with a copy of its table rows.
 
     The salt is the input partition's number. A hash of the row would keep exact copies together, and a
-    random number would not be repeated by a retried task.
+    random number would not be repeated by a retried task. Where the rows are costly to compute, hot keys are
+    sampled from ``like``, a stored table that has the same keys about as often.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied rows")
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows if like is None else like, keys)
     if hot is None:
         return _join(_with_keys(rows, keys), table.hint("merge"), keys, how)
     salted = _with_keys(rows, keys).selectExpr("*", f"spark_partition_id() % {hot.pieces_sql} AS _salt")
@@ -97,11 +100,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.selectExpr(f"coalesce({size}, 0)").first()[0] <= BROADCAST_BYTES.get(table.sparkSession)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left", like: DataFrame | None = None) -> DataFrame:
     """Join by broadcast if the table measures small enough, and by ``join_spread`` otherwise.
 
     The table is read twice, so it should be stored or cheap to compute.
     """
     if fits_broadcast(table):
         return _join(_with_keys(rows, keys), table.hint("broadcast"), keys, how)
-    return join_spread(rows, table, keys, how)
+    return join_spread(rows, table, keys, how, like)

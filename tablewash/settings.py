@@ -19,3 +19,6 @@ BROADCAST_BYTES = Setting("spark.tablewash.broadcastBytes", 64 * 1024 * 1024)
 
 HOT_KEY_ROWS = Setting("spark.tablewash.hotKeyRows", 25_000)
 """From about this many rows, a join key or a group of duplicates is split over many tasks."""
+
+EDGES_PER_TASK = Setting("spark.tablewash.edgesPerTask", 250_000)
+"""About how many edges of a graph a task contracts at a time."""

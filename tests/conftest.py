@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tablewash.session import build_session
-from tablewash.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from tablewash.settings import BROADCAST_BYTES, EDGES_PER_TASK, HOT_KEY_ROWS
 from tests.rows import odd_tables, write_source
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -36,20 +36,27 @@ def large_scale(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES.key, 0)
     session.conf.set(HOT_KEY_ROWS.key, 3)
+    session.conf.set(EDGES_PER_TASK.key, 4)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
     return session
 
 
+def supplied_source(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_source() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied_source("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_source() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied_source("sf0.01")
 
 
 @pytest.fixture(scope="session")
