@@ -8,4 +8,7 @@ import sys
 
 from pyspark import cloudpickle
 
+from tablewash.functions import quoting
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(quoting)

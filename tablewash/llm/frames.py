@@ -100,3 +100,26 @@ def once_per_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     repeated = stored(repeated)
     copies = lookup(rows, repeated, ["key"], "left_semi")
     return lookup(rows, repeated, ["key"], "left_anti").unionByName(copies.dropDuplicates(["key"]))
+
+
+def map_sorted_groups(
+    rows: DataFrame, key: str, function: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Shuffle by a bigint key, and apply a function to sorted tables that each hold many whole groups.
+
+    Unlike ``applyInArrow`` this costs nothing per group. The caller must have bounded the groups' size.
+    """
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in filter(len, batches):
+            keys = batch[key].to_numpy()
+            last_group = int(keys.searchsorted(keys[-1]))
+            if last_group or (waiting and waiting[-1][key][-1].as_py() != keys[0]):
+                yield from function(pa.Table.from_batches([*waiting, batch[:last_group]]).combine_chunks())
+                waiting = []
+            waiting.append(batch[last_group:])
+        if waiting:
+            yield from function(pa.Table.from_batches(waiting).combine_chunks())
+
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(apply, schema)

@@ -1,19 +1,36 @@
 """Each corpus operator applied to a whole table of a source folder, with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.llm.bpe import BytePairCodec
+from tablewash.llm.language import fit_language_model
+from tablewash.llm.licences import fit_licence_model, scan_licences
+from tablewash.llm.near_duplicates import near_duplicate_classes
+from tablewash.llm.neighbour_graph import build_neighbour_graph
+from tablewash.llm.neighbour_search import search
 from tablewash.llm.packing import cut_pieces, place_pieces
+from tablewash.llm.repeats import remove_repeats
+from tablewash.llm.shingles import Similarity
 from tablewash.llm.tables import read_corpus_table
 from tablewash.llm.token_counts import count_tokens
+from tablewash.llm.toxicity import fit_toxicity_model
 from tablewash.llm.vocabulary import tokenizer_file
 from tablewash.operators.parallelism import spread
 from tablewash.sources.scratch import scratch_path
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 TOKEN_LIMIT = 512
+QUERY_EVERY, NEIGHBOURS = 50, 5
+TOXIC_FROM = 0.5
 SEQUENCE_TOKENS, END_ID = 1024, 2
+NEAR_COPIES = Similarity(words=3, threshold=0.85)
+REPEATED_BYTES = 400
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is held out from training. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold).alias("held_out")
 
 
 def token_counts(spark: SparkSession, source: str, cache: str | None = None) -> DataFrame:
@@ -23,6 +40,28 @@ def token_counts(spark: SparkSession, source: str, cache: str | None = None) ->
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """The five nearest of all embeddings, for each one whose id is a multiple of 50."""
+    vectors = read_corpus_table(spark, source, "embeddings")
+    return search(build_neighbour_graph(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def language_predictions(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's language by a model that has not seen the third that is ``held_out``."""
+    docs, held_out = read_corpus_table(spark, source, "documents"), _in_fold(1, 3)
+    model = fit_language_model(docs.where(~held_out))
+    predicted = spread(docs).select("doc_id", held_out, model.predict("text").alias("prediction"))
+    return predicted.selectExpr("doc_id", "held_out", "prediction.lang AS lang_pred", "prediction.score")
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity by a model that has not seen the labels of the fifth that is ``held_out``."""
+    docs, held_out = read_corpus_table(spark, source, "documents"), _in_fold(0, 5)
+    model = fit_toxicity_model(docs, read_corpus_table(spark, source, "labels").where(~held_out))
+    scored = spread(docs).select("doc_id", held_out, model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes in the training sequences, with a checksum of its ids."""
     pieces = cut_pieces(docs, tokenizer_file(BYTE_TOKENIZER), SEQUENCE_TOKENS, END_ID)
@@ -34,6 +73,22 @@ def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
     return packing_plan(read_corpus_table(spark, source, "documents"))
 
 
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(read_corpus_table(spark, source, "documents"), NEAR_COPIES)
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each document lies in long strings that occur twice, and a digest of the rest."""
+    return remove_repeats(read_corpus_table(spark, source, "documents"), REPEATED_BYTES).selectExpr(
+        "document.doc_id",
+        "bigint(coalesce(octet_length(document.text), 0)) AS n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def bpe_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Each document's number of ids, with digests of the ids and of the text that they decode to."""
     docs, codec = spread(read_corpus_table(spark, source, "documents")), BytePairCodec(tokenizer_file(WORD_TOKENIZER))
@@ -43,3 +98,16 @@ def bpe_round_trip(spark: SparkSession, source: str) -> DataFrame:
         "sha2(coded.ids, 256) AS ids_sha256",
         "sha2(coded.decoded, 256) AS decoded_sha256",
     )
+
+
+def licence_scan(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's licence, with its confirmed families and the paragraphs that are left for review."""
+    docs = read_corpus_table(spark, source, "documents")
+    return scan_licences(docs, fit_licence_model(docs)).selectExpr(
+        "doc_id",
+        "licence",
+        "array_join(families, ',') AS families",
+        "array_max(filter(findings, finding -> finding.confirmed).probability) AS probability",
+        "size(filter(findings, finding -> finding.confirmed)) AS n_confirmed",
+        "size(filter(findings, finding -> NOT finding.confirmed)) AS n_unconfirmed",
+    )
