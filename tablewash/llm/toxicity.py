@@ -1,7 +1,7 @@
 """Toxicity scores from character n-grams, scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
-A text is the set of its hashed n-grams. Spark counts in how many toxic and clean texts each occurs, the
-most telling ones become features with their log-count ratio as value, and logistic regression weighs them.
+Spark counts in how many toxic and clean texts each hashed n-gram occurs. The most telling ones become
+features that are scaled by their log-count ratio, and logistic regression weighs them.
 """
 
 from collections.abc import Iterator
@@ -12,19 +12,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.llm.frames import map_blocks, named, stored, whole_text
+from tablewash.llm.frames import map_blocks, named, stored_with_sum, whole_text
 from tablewash.llm.logistic import LinearModel, softmax
 from tablewash.llm.ragged import Ragged
 from tablewash.llm.sampling import sample_by_label
 
 _SHORTEST, _LONGEST = 4, 8
-_SLOT_BITS = 21
+_SLOT_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 1 << 17
 _BLOCK_BYTES = 4 << 20
 _COUNTING_TASKS, _COUNT_SHARDS = 8, 16
 _SMOOTHING = 2.0
-_LEAST_Z_SCORE = 3.0
+_LEAST_Z_SCORE = 3.5
+_CHANCE_DISCOUNT = 20
 # ASCII characters other than letters and digits all read as a space.
 _ASCII_FOLD = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
 
@@ -42,15 +43,29 @@ def _gram_slots(text: str) -> Iterator[np.ndarray]:
         yield np.concatenate(found) >> (32 - _SLOT_BITS)
 
 
-def _features(texts: pa.Array, feature_of_slot: np.ndarray) -> Ragged:
-    """The distinct features of each text."""
-    rows = []
-    for text in texts.to_pylist():
-        found = np.empty(0, np.int32)
-        for features in map(feature_of_slot.take, _gram_slots(text)):
-            found = np.union1d(found, features[features >= 0])
-        rows.append(found)
-    return Ragged.from_arrays(rows, np.int32)
+@dataclass(frozen=True)
+class _Features:
+    """The telling n-grams, each with its log-count ratio and its rate per character of clean text."""
+
+    number_of_slot: np.ndarray
+    ratios: np.ndarray
+    clean_rates: np.ndarray
+
+    def of(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """The distinct features of each text, and their values.
+
+        A value is the ratio times the root of the count. The count is discounted by how often a clean text
+        of that length has the n-gram by chance, so length dilutes ambiguous n-grams but never hides an insult.
+        """
+        rows, weights = [], [np.empty(0)]
+        for text in texts.to_pylist():
+            stretches = map(self.number_of_slot.take, _gram_slots(text))
+            counts = sum(np.bincount(numbers[numbers >= 0], minlength=len(self.ratios)) for numbers in stretches)
+            found = np.flatnonzero(counts)
+            rows.append(found)
+            weights.append(np.sqrt(counts[found] / (1 + _CHANCE_DISCOUNT * len(text) * self.clean_rates[found])))
+        features = Ragged.from_arrays(rows, np.int64)
+        return features, self.ratios[features.values] * np.concatenate(weights)
 
 
 def _text_counts(labelled: DataFrame) -> np.ndarray:
@@ -83,19 +98,19 @@ def _text_counts(labelled: DataFrame) -> np.ndarray:
 
 def _telling_slots(counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The slots with the largest log-count ratios that chance does not explain, and those ratios."""
-    totals = counts.sum(axis=1, keepdims=True) + 1.0
+    totals, seen = counts.sum(axis=1, keepdims=True) + 1.0, np.flatnonzero(counts[0] + counts[1] > 1)
+    counts = counts[:, seen]
     # Smoothing in proportion to the totals gives an unseen slot the ratio zero, however rare toxic texts are.
     clean, toxic = np.log(counts / totals + _SMOOTHING / totals.sum())
     ratios = toxic - clean
     certain = np.flatnonzero(np.abs(ratios) >= _LEAST_Z_SCORE * np.sqrt((1 / (counts + 1)).sum(axis=0)))
-    slots = certain[np.argsort(-np.abs(ratios[certain]), kind="stable")[:most]]
-    return slots, ratios[slots]
+    best = certain[np.argsort(-np.abs(ratios[certain]), kind="stable")[:most]]
+    return seen[best], ratios[best]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    feature_of_slot: np.ndarray
-    ratios: np.ndarray
+    features: _Features
     classifier: LinearModel
 
     def score(self, text: Column | str) -> Column:
@@ -105,8 +120,7 @@ class ToxicityModel:
         """
 
         def score_block(texts: pa.Array) -> pa.Array:
-            features = _features(texts, self.feature_of_slot)
-            return pa.array(softmax(self.classifier.logits(features, self.ratios[features.values]))[1])
+            return pa.array(softmax(self.classifier.logits(*self.features.of(texts)))[1])
 
         return map_blocks(score_block, whole_text(text), "double", _BLOCK_BYTES)
 
@@ -119,33 +133,41 @@ def fit_toxicity_model(
     label_col: str = "toxic",
     max_rows: int = 20_000,
     max_features: int = 4096,
-    penalty: float = 10.0,
+    penalty: float = 20.0,
+    toxic_weight: float = 2.0,
 ) -> ToxicityModel:
     """Train on the whole texts of at most ``max_rows`` labelled ids, half of them toxic if there are so many.
 
     An id with several labels is toxic if any is 1. Null ids, labels other than 0 and 1, and labels without a
     document teach nothing. Repeated rows count once, and other columns are ignored. One empty text is always
-    learned as clean, so without any toxic example every score is below one half.
+    learned as clean, so without any toxic example every score is below one half. ``toxic_weight`` is how much
+    worse a missed toxic text is than a false alarm.
     """
     marks = labels.select(named(id_col).alias("id"), named(label_col).cast("int").alias("label"))
     marks = marks.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
     sample, full_counts = sample_by_label(marks, max_rows)
     texts = docs.select(named(id_col).alias("id"), named(text_col).alias("text")).join(F.broadcast(sample), "id")
-    labelled = stored(texts.select("label", whole_text("text").alias("text")).distinct())
+    labelled = texts.select("label", whole_text("text").alias("text")).distinct()
+    labelled, clean_characters = stored_with_sum(labelled, F.expr("if(label = 0, length(text), 0)"))
 
-    slots, ratios = _telling_slots(_text_counts(labelled), max_features)
-    feature_of_slot = np.full(1 << _SLOT_BITS, -1, np.min_scalar_type(-max_features))
-    feature_of_slot[slots] = np.arange(len(slots))
+    counts = _text_counts(labelled)
+    slots, ratios = _telling_slots(counts, max_features)
+    number_of_slot = np.full(1 << _SLOT_BITS, -1, np.min_scalar_type(-max_features))
+    number_of_slot[slots] = np.arange(len(slots))
+    telling = _Features(number_of_slot, ratios, counts[0, slots] / max(1, clean_characters))
 
     def features_of(block: pa.Array) -> pa.Array:
-        return _features(block, feature_of_slot).to_binary()
-
-    # Many texts have the same few features, so equal rows are counted before they are collected.
-    rows = labelled.select("label", map_blocks(features_of, F.col("text"), "binary", _BLOCK_BYTES).alias("features"))
-    classes, packed, repeats = zip((0, b"", 1), *sorted(rows.groupBy("label", "features").count().collect()))
-    classes, features = np.array(classes), Ragged.from_arrays([np.frombuffer(row, "<i4") for row in packed], np.int32)
+        found, values = telling.of(block)
+        columns = [found.values.astype(np.int32), values.astype(np.float32)]
+        return pa.StructArray.from_arrays([Ragged(c, found.offsets).to_lists() for c in columns], ["features", "values"])
+
+    vector = map_blocks(features_of, F.col("text"), "features array<int>, values array<float>", _BLOCK_BYTES)
+    examples = labelled.union(docs.sparkSession.sql("SELECT 0, ''"))
+    rows = examples.select("label", F.xxhash64("text").alias("order"), vector.alias("vector"))
+    table = rows.select("label", "order", "vector.*").toArrow().sort_by([("label", "ascending"), ("order", "ascending")])
+    classes, (features, values) = table["label"].to_numpy(), map(Ragged.from_arrow, table.columns[2:])
     # A label that was thinned more for the sample weighs more, which restores the base rate.
     thinning = np.array([max(1, 2 * full_counts.get(label, 0) / max_rows) for label in (0, 1)])
-    weights = np.array(repeats) * (thinning / thinning.min())[classes]
-    classifier = LinearModel.fit(features, ratios[features.values], classes, (2, len(slots)), penalty, weights)
-    return ToxicityModel(feature_of_slot, ratios, classifier)
+    weights = (thinning / thinning.min() * [1, toxic_weight])[classes]
+    classifier = LinearModel.fit(features, values.values, classes, (2, len(slots)), penalty, weights)
+    return ToxicityModel(telling, classifier)
