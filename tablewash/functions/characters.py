@@ -1,28 +1,13 @@
 """Which characters count as the same when case and accents are ignored, derived from the Unicode database.
 
-The tests hold every rule here against Spark's ``UNICODE_CI_AI`` collation.
+One set of rules covers all code points. The tests hold it against Spark's ``UNICODE_CI_AI`` collation.
 """
 
 import re
 import unicodedata
+from collections.abc import Iterable
 from functools import cache
-
-# Code point ranges on which folding agrees with the collation. Other characters are only lower-cased,
-# which is all that ordinary Chinese and Korean text needs.
-FOLDED_RANGES = (
-    (0x0000, 0x024F),  # Latin
-    (0x0300, 0x0362),  # combining accents
-    (0x0370, 0x05FF),  # Greek, Cyrillic, Armenian, Hebrew
-    (0x0600, 0x0673),  # Arabic
-    (0x0679, 0x06FF),  # further letters of the Arabic script
-    (0x0900, 0x0E7F),  # Indic scripts, Thai
-    (0x1E00, 0x1FFF),  # Vietnamese, further Latin and Greek
-    (0x2000, 0x217F),  # spaces, punctuation, raised and lowered signs, letter-like signs, numerals
-    (0x3000, 0x3000),  # ideographic space
-    (0x3040, 0x30FF),  # kana
-    (0xFB00, 0xFB06),  # Latin ligatures
-    (0xFF00, 0xFF9F),  # full-width and half-width forms
-)
+from itertools import chain, groupby
 
 # Letters and signs that the collation treats as variants of others although Unicode does not decompose them.
 _VARIANTS = str.maketrans({
@@ -34,46 +19,90 @@ _VARIANTS = str.maketrans({
     "ۥ": "و", "ۦ": "ي", "۽": "ء", "۾": "م",
     "ৎ": "ত্", "ೝ": "ನ್", "\u0d3b": "\u0d4d", "\u0d3c": "\u0d4d", "ൎ": "ര്",
     "ൔ": "മ്", "ൕ": "യ്", "ൖ": "ഴ്", "ൺ": "ണ്", "ൻ": "ന്", "ർ": "ര്", "ൽ": "ല്", "ൾ": "ള്", "ൿ": "ക്",
-    "ౝ": "న్", "౸": "0", "౹": "1", "౺": "2", "౻": "3", "౼": "1", "౽": "2", "౾": "3",
+    "ౝ": "న్",
     "‘": "'", "’": "'", "‚": "'", "‛": "'", "“": '"', "”": '"', "„": '"', "‟": '"',
     "₧": "pts", "⅍": "a/s",
 })
 
-# Accents, vowel points, tone marks and selectors, unless the mark makes a letter of its own (Cyrillic
-# short i, Arabic letters with hamza or madda, Thai sara am); then the Catalan dot after an l.
-ACCENT = (
-    r"[\u0300-\u0362\u0483-\u0489\u0591-\u05bd\u05bf\u05c1\u05c2\u05c4\u05c5\u05c7\u0610-\u061a\u0640"
-    r"\u064b-\u065f\u0670\u06d6-\u06dc\u06df-\u06e4\u06e7\u06e8\u06ea-\u06ed\u0900-\u0903\u093c\u0951-\u0954"
-    r"\u0981-\u0983\u09bc\u09fe-\u0a03\u0a3c\u0a70\u0a71\u0a81-\u0a83\u0abc\u0afa-\u0b03\u0b3c\u0b55\u0b82"
-    r"\u0c00-\u0c04\u0c3c\u0c81-\u0c83\u0cbc\u0cf3-\u0d03\u0d81-\u0d83\u0e47-\u0e4c\u0e4e"
-    r"\u20d0-\u20f0\u3099\u309a\ufe00-\ufe0f\uff9e\uff9f]"
-    r"(?<!\u0438\u0306|\u0627[\u0653-\u0655]|[\u0648\u064a]\u0654)"
-    r"|\u0e4d(?!\u0e32)"
-    r"|[\u00b7\u0387](?<=l.)"
-)
 # Control characters other than white space, and format characters such as the soft hyphen.
 INVISIBLE = r"[\x00-\x08\x0e-\x1f\x7f-\x84\x86-\x9f\p{Cf}]"
+HANGUL_SYLLABLE = "[가-힣]"
+_HANGUL_LETTERS = range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3)
+# The words by which Unicode names a mark that spells a sound, and so is no accent.
+_SOUND = re.compile(
+    "(?<!ARABIC )VOWEL(?! MARK| MODIFIER| LENGTH| INHERENT)|CONSONANT SIGN|MEDIAL|SUBJOINED|(?<!VOWEL )LENGTH MARK"
+    "|(?<!DEVANAGARI )(?<!GRANTHA )LETTER(?! SELECTOR| SUPERSCRIPT)"
+    "|SARA |VIET MAI K|HAN-AKAT|UDAAT|YAKASH|^THAANA|^MIAO|^MYANMAR.*TONE"
+)
+
+
+@cache
+def _characters() -> list[str]:
+    """The assigned characters, less Hangul syllables, private use and the planes that hold only plain ideographs."""
+    points = chain(range(0xAC00), range(0xF900, 0x20000), range(0x2F800, 0x30000), range(0xE0000, 0xE1000))
+    return [char for char in map(chr, points) if unicodedata.category(char) != "Cn"]
+
+
+def character_class(chars: Iterable[str]) -> str:
+    """A regular expression for any one of these characters, which lie beyond ASCII."""
+    runs = (list(run) for _, run in groupby(enumerate(sorted(chars)), lambda entry: ord(entry[1]) - entry[0]))
+    return f"[{''.join(f'{run[0][1]}-{run[-1][1]}' for run in runs)}]"
+
+
+@cache
+def accent_pattern() -> str:
+    """Accents, vowel points, tone marks, selectors and the Arabic stretching stroke.
+
+    Left out are marks that make a letter of their own: Cyrillic short i, Arabic letters with hamza or madda,
+    Thai and Lao am. The Catalan dot after an l is added.
+    """
+    marks = (char for char in _characters() if unicodedata.category(char)[0] == "M")
+    viramas = 9
+    accents = [m for m in marks if unicodedata.combining(m) != viramas and not _SOUND.search(unicodedata.name(m))]
+    return (
+        rf"(?!\u0e4d\u0e32|\u0ecd\u0eb2){character_class([*accents, '\N{ARABIC TATWEEL}'])}"
+        r"(?<!\u0438\u0306|\u0627[\u0653-\u0655]|[\u0648\u064a]\u0654)|[\u00b7\u0387](?<=l.)"
+    )
 
 
 def _fold_character(char: str) -> str:
     decomposed = unicodedata.normalize("NFKD", char)
     if decomposed[0] == " " and len(decomposed) > 1:
-        # A free-standing accent is a sign of its own, not a space.
-        decomposed = unicodedata.normalize("NFD", char)
-    bare = re.sub(ACCENT, "", decomposed.lower()).casefold().translate(_VARIANTS)
-    return "".join(_base_form(part) for part in bare)
+        # A free-standing accent is a sign of its own, not a space; a free-standing Arabic vowel point is a point.
+        decomposed = decomposed[1:] if unicodedata.category(char) == "Lo" else unicodedata.normalize("NFD", char)
+    bare = re.sub(accent_pattern(), "", decomposed.lower()).casefold()
+    return "".join(map(_base_form, bare)).translate(_VARIANTS)
 
 
 def _base_form(char: str) -> str:
-    """Digits of any script as ASCII digits, and kana as full-size hiragana."""
-    if char.isdecimal():
-        return str(int(char))
-    kana = re.fullmatch(r"(?:HIRAGANA|KATAKANA) LETTER (?:SMALL )?(\w+)", unicodedata.name(char, ""))
-    return unicodedata.lookup(f"HIRAGANA LETTER {kana[1]}") if kana else char
+    """Digits of any script as ASCII digits, kana as full-size hiragana, and raised or boxed letters as letters."""
+    if unicodedata.category(char) in ("Nd", "No") and unicodedata.numeric(char) in range(10):
+        return str(int(unicodedata.numeric(char)))
+    name = unicodedata.name(char, "")
+    if not name.startswith(("HIRAGANA", "KATAKANA", "COMBINING", "NEGATIVE")):
+        return char
+    name = re.sub("^(HIRAGANA|KATAKANA) LETTER (SMALL )?", "HIRAGANA LETTER ", name)
+    try:
+        return unicodedata.lookup(re.sub(r"^(COMBINING|NEGATIVE \w+) (?=.*LETTER)", "", name)).lower()
+    except KeyError:
+        return char
+
+
+def hangul_letters() -> tuple[str, str, str]:
+    """The initials, vowels and finals. The syllables list their combinations in order, each first without a final."""
+    return tuple("".join(map(chr, points)) for points in _HANGUL_LETTERS)
 
 
 @cache
 def character_folds() -> dict[str, str]:
-    """What each covered character counts as: itself, another one, several, or nothing."""
-    chars = (chr(point) for first, last in FOLDED_RANGES for point in range(first, last + 1))
-    return {char: _fold_character(char) for char in chars}
+    """What each character counts as, unless that is itself: another one, several, or nothing."""
+    # Letters without case, symbols and punctuation can change only by a decomposition, a variant or their name.
+    changing = (
+        char
+        for char in _characters()
+        if unicodedata.category(char) not in ("Lo", "So", "Sm", "Po")
+        or unicodedata.decomposition(char)
+        or ord(char) in _VARIANTS
+        or _base_form(char) != char
+    )
+    return {char: fold for char in changing if (fold := _fold_character(char)) != char}

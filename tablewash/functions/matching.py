@@ -6,37 +6,54 @@ is folded once into a plain string that is grouped and joined like any other. So
 order and not just equality, uses the collation itself.
 """
 
+import re
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.functions.characters import ACCENT, INVISIBLE, character_folds
+from tablewash.functions.characters import (
+    HANGUL_SYLLABLE,
+    INVISIBLE,
+    accent_pattern,
+    character_class,
+    character_folds,
+    hangul_letters,
+)
 from tablewash.functions.quoting import identifier, literal
 
 COLLATION = "UNICODE_CI_AI"
 
 # Control characters, which no key contains, mark the column boundaries and the nulls of a row key.
 _SEPARATOR, _NULL = "\x1f", "\x1a"
+_TEXT = "<text>"
 
 
-@lru_cache(maxsize=256)
 def _key_sql(text: str) -> str:
-    """The key of a SQL expression: ASCII is lower-cased, Latin-1 translated, and only the rest takes every step."""
-    folds = character_folds()
-    latin = {char: fold for char, fold in folds.items() if len(fold) == 1 and (char <= "~" or "À" <= char <= "ÿ")}
+    """The key of a SQL expression."""
+    return _key_template().replace(_TEXT, text)
+
+
+@cache
+def _key_template() -> str:
+    """ASCII is lower-cased, Latin-1 translated, and only the rest takes every step."""
+    folds, text = character_folds(), _TEXT
+    latin = {char: folds.get(char, char) for char in map(chr, [*range(0x7F), *range(0xC0, 0x100)])}
+    latin = {char: fold for char, fold in latin.items() if len(fold) == 1}
     accented_latin = "".join(char for char in latin if char > "~")
     letters = {char: fold for char, fold in folds.items() if len(fold) == 1 and char == char.lower()}
-    ligatures = {char: fold for char, fold in folds.items() if len(fold) > 1 and char == char.lower()}
+    uneven = (char for char, fold in folds.items() if len(fold) != 1 and char == char.lower())
+    ligatures = {char: folds[char] for char in uneven if not re.match(accent_pattern(), char)}
 
     # The look-aheads let common letters skip the long character classes.
-    ignored = literal(f"(?![ -~À-ɏ])(?:{ACCENT}|{INVISIBLE})")
-    ligature = literal(f"(?![ -~])[{''.join(ligatures)}]")
+    ignored = literal(f"(?![ -~À-ɏ])(?:{accent_pattern()}|{INVISIBLE})")
+    ligature = literal(f"(?![ -~])(?:{HANGUL_SYLLABLE}|{character_class(ligatures)})")
+    spelling = f"coalesce({_map_sql(ligatures)}[_ligature], {_hangul_sql('_ligature')})"
     spelled_out = f"""aggregate(
         array_distinct(regexp_extract_all(lower({text}), {ligature}, 0)),
         regexp_replace(lower({text}), {ignored}, ''),
-        (_so_far, _ligature) -> replace(_so_far, _ligature, {_map_sql(ligatures)}[_ligature]))"""
+        (_so_far, _ligature) -> replace(_so_far, _ligature, {spelling}))"""
     return f"""CASE
         WHEN {_consists_sql(text)} THEN lower({text})
         WHEN {_consists_sql(text, accented_latin)} THEN {_translate_sql(text, latin)}
@@ -53,8 +70,17 @@ def _translate_sql(text: str, folds: dict[str, str]) -> str:
 
 
 def _map_sql(folds: dict[str, str]) -> str:
-    entries = ",".join(f"{char}:{fold}" for char, fold in folds.items())
-    return f"str_to_map({literal(entries)})"
+    entries = "#".join(f"{char}@{fold}" for char, fold in folds.items())
+    return f"str_to_map({literal(entries)}, '#', '@')"
+
+
+def _hangul_sql(syllable: str) -> str:
+    initials, vowels, finals = hangul_letters()
+    number, endings = f"(ascii({syllable}) - ascii('가'))", len(finals) + 1
+    return f"""concat(
+        substr('{initials}', int({number} DIV {endings * len(vowels)}) + 1, 1),
+        substr('{vowels}', int({number} DIV {endings}) % {len(vowels)} + 1, 1),
+        trim(substr(' {finals}', {number} % {endings} + 1, 1)))"""
 
 
 def match_key(column: str) -> Column:
@@ -73,9 +99,22 @@ def row_key(df: DataFrame, columns: Sequence[str]) -> Column:
     types = dict(df.dtypes)
     texts = ", ".join(identifier(name) for name in columns if types[name] == "string")
     others = ", ".join(f"cast({identifier(name)} AS string)" for name in columns if types[name] != "string")
-    # One key expression in a loop. A copy per column would make a method too long for the JVM to compile.
-    keys = f"transform(cast(array({texts}) AS array<string>), _text -> {_key_sql('_text')})"
-    return F.expr(f"array_join({keys} || array({others}), {literal(_SEPARATOR)}, {literal(_NULL)})")
+    texts = f"cast(array({texts}) AS array<string>)"
+
+    def joined(values: str) -> str:
+        return f"array_join({values}, {literal(_SEPARATOR)}, {literal(_NULL)})"
+
+    # Rows beyond ASCII run one key expression in a loop: a copy per column would be too long for the JVM to compile.
+    folded = joined(f"transform({texts}, _text -> {_key_sql('_text')})")
+    keys = f"if({_consists_sql(f'concat_ws({literal("")}, {texts})')}, lower({joined(texts)}), {folded})"
+    return F.expr(f"concat({keys}, {literal(_SEPARATOR)}, {joined(f'cast(array({others}) AS array<string>)')})")
+
+
+def is_among(column: str, texts: Sequence[str]) -> Column:
+    """Whether the text is one of the listed ones, ignoring case and accents."""
+    listed = f"transform(cast(array({', '.join(map(literal, texts))}) AS array<string>), _text -> {_key_sql('_text')})"
+    # As a subquery the list is folded once, not once per row.
+    return F.expr(f"array_contains((SELECT max({listed})), {_key_sql(identifier(column))})")
 
 
 def starts_with(column: str, prefix: str) -> Column:

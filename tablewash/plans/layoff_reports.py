@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.dates import month_key
-from tablewash.functions.matching import match_key
+from tablewash.functions.matching import dictionary_order, match_key
 from tablewash.functions.numbers import exact_ratio, percent, percent_of_total
 from tablewash.operators.grouping import (
     ROWS,
@@ -50,7 +50,8 @@ def layoff_share_by_month(events: DataFrame) -> DataFrame:
 
 def total_companies(events: DataFrame) -> DataFrame:
     """The exact number of different companies."""
-    return events.select(match_key("company").alias("company")).selectExpr("count(DISTINCT company) AS total_companies")
+    spellings = events.select("company").distinct()
+    return spellings.select(F.count_distinct(dictionary_order("company")).alias("total_companies"))
 
 
 def total_layoffs(events: DataFrame) -> DataFrame:

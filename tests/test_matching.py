@@ -1,20 +1,26 @@
 import random
+import re
 import string
+import sys
 import unicodedata
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablewash.functions.characters import FOLDED_RANGES
 from tablewash.functions.matching import dictionary_order, match_key, row_key, starts_with
+from tablewash.plans import layoff_reports
+from tablewash.plans.company_names import sorted_company_list
 from tests.rows import ACUTE
 
-COVERED = [
-    chr(point) for first, last in FOLDED_RANGES for point in range(first, last + 1) if unicodedata.category(
-        chr(point)
-    ) != "Cn"
-]
+ASSIGNED = [char for char in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(char) not in ("Cn", "Cs", "Co")]
+# The collation also equates some historic and minority letters that the Unicode data does not relate.
+# On the blocks of everyday text, the key has to agree in those as well.
+EVERYDAY = re.compile(
+    "[\u0000-\u024f\u0300-\u05ff\u0600-\u0673\u0679-\u06ff\u0900-\u0e7f\u1e00-\u217f\u3000\u3040-\u30ff"
+    "\ufb00-\ufb06\uff00-\uff9f]"
+)
+COVERED = list(filter(EVERYDAY.match, ASSIGNED))
 
 
 def disagreements(spark, texts):
@@ -32,6 +38,29 @@ def test_key_agrees_with_the_collation_on_every_covered_character(spark):
     assert disagreements(spark, COVERED + decomposed + spelled_out) == []
 
 
+def test_key_agrees_with_the_collation_on_every_case_and_form_of_every_character(spark):
+    pairs = {
+        (char, variant)
+        for char in ASSIGNED
+        for variant in (char.upper(), char.lower(), *(unicodedata.normalize(form, char) for form in ("NFD", "NFKD")))
+        if variant != char
+    }
+    pairs |= {("e" + mark, "e") for mark in ASSIGNED if unicodedata.name(mark, "").startswith("COMBINING")}
+    df = spark.createDataFrame(list(pairs), "a string, b string")
+    differing = df.where((match_key("a") == match_key("b")) != (dictionary_order("a") == dictionary_order("b")))
+    # For these eight the collation departs from the Unicode data, which the key follows.
+    departures = {0x0675, 0x0676, 0x0677, 0x0678, 0x1D4C, 0x1DD2, 0x2D6F, 0xFBDD}
+    assert {ord(row.a[-1]) for row in differing.collect()} == departures
+
+
+def test_companies_are_counted_and_listed_alike_in_any_form(spark):
+    names = ["삼성", unicodedata.normalize("NFD", "삼성"), "cafe", "cafe\u1dc4"]
+    events = spark.createDataFrame([(name, "Korea") for name in names], "company string, country string")
+    assert layoff_reports.total_companies(events).collect() == [(2,)]
+    assert layoff_reports.company_share_by_country(events).collect() == [("Korea", 2, 100)]
+    assert sorted_company_list(events).collect() == [(1, "cafe", 2), (2, names[1], 2)]
+
+
 def test_key_agrees_with_the_collation_on_consonants_without_their_vowel(spark):
     viramas = [char for char in COVERED if unicodedata.name(char, "").endswith("SIGN VIRAMA")]
     closed = [char + virama for virama in viramas for char in COVERED if ord(char) // 128 == ord(virama) // 128]
@@ -60,6 +89,7 @@ def test_key_agrees_with_the_collation_on_variants_of_random_words(spark):
         ("Łódź", "lodz", True),
         ("O’Neil", "o'neil", True),
         ("co\N{SOFT HYPHEN}op", "coop", True),
+        ("① 𝐀cme ㈱", "1 Acme (株)", True),
         ("мой", "мои", False),
         ("株式会社", "株式会", False),
         ("Acme ", "Acme", False),
