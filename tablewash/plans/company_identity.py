@@ -2,7 +2,8 @@
 
 A similar name alone proves little: a company and its namesake with one more word are often unrelated,
 even in the same town and industry. So each candidate pair is scored on how the names are related and on
-what their events agree in, pairs with a positive score are linked, and linked names share an identity.
+what their events agree in. A pair with a positive score is linked if they agree in anything, and linked
+names share an identity. A name that agrees with none joins only its best neighbour, so it bridges nothing.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.quoting import literal
 from tablewash.functions.text import canonicalize_prefix, redecoded
-from tablewash.operators.grouping import Measure
+from tablewash.operators.grouping import Measure, aggregate
+from tablewash.operators.joins import join_spread
 from tablewash.operators.parallelism import spread
 from tablewash.operators.similarity import one_edit_pairs, word_extension_pairs
 from tablewash.plans.company_names import cluster_names, distinct_names, name_profiles, with_shared_traits
@@ -61,7 +63,7 @@ def _profiles(events: DataFrame) -> tuple[DataFrame, DataFrame]:
         "industry": canonicalize_prefix("industry", INDUSTRY_PREFIXES),
         "funding": F.expr("if(funds_raised_millions > 0, string(funds_raised_millions), NULL)"),
     })
-    profiles = materialize(name_profiles(traits, _TRAITS))
+    profiles = materialize(name_profiles(traits, ["location", "industry"], exact=["funding"]))
     names = distinct_names(
         profiles,
         has_location=Measure("bool_or(location <> '')", "bool_or"),
@@ -72,6 +74,31 @@ def _profiles(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return names, profiles
 
 
+def _standing(name: str) -> str:
+    """SQL that orders names by how much is known of them."""
+    known = " + ".join(f"int({name}.{fact} IS TRUE)" for fact in ("has_location", "has_industry", "most_funds > 0"))
+    return f"struct({known} AS known, {name}.row_count, {name}.name, {name}.name_id)"
+
+
+def _decide(scored: DataFrame) -> DataFrame:
+    """Add ``same_company`` to the stored pairs.
+
+    A name that no evidence backs takes one link, to a name that is backed or better known. Such links form
+    trees that each hang on one cluster.
+    """
+    agreeing = "(location = 'same' OR industry = 'same' OR funding IN ('same', 'close')) IS TRUE"
+    sides = "stack(2, standing_a, standing_b, standing_b, standing_a) AS (own, other)"
+    offers = scored.where("score > 0").selectExpr("id_a", "id_b", "score", f"{agreeing} AS agreeing", sides)
+    backed = offers.where("agreeing").selectExpr("other", "true AS backed").distinct()
+    upwards = join_spread(offers, backed, ["other"]).where("backed OR other > own")
+    best = "max(struct(score, other, id_a, id_b)) AS best"
+    chosen = aggregate(upwards, ["own"], best, "bool_or(agreeing) AS backed").where("NOT backed")
+    chosen = chosen.selectExpr("best.id_a", "best.id_b", "true AS chosen")
+    return scored.join(chosen, ["id_a", "id_b"], "left").selectExpr(
+        "* EXCEPT (standing_a, standing_b, chosen)", f"score > 0 AND ({agreeing} OR chosen IS TRUE) AS same_company"
+    )
+
+
 def _score_pairs(names: DataFrame, profiles: DataFrame, weights: MatchWeights) -> DataFrame:
     slips = one_edit_pairs(names).selectExpr(
         "*", f"if(least(length(a.name), length(b.name)) < {weights.short_name}, 'short_slip', 'slip') AS relation"
@@ -83,6 +110,8 @@ def _score_pairs(names: DataFrame, profiles: DataFrame, weights: MatchWeights) -
         "b.name AS name_b",
         "a.name_id AS id_a",
         "b.name_id AS id_b",
+        f"{_standing('a')} AS standing_a",
+        f"{_standing('b')} AS standing_b",
         "relation",
         "a.has_location AND b.has_location AS both_located",
         "a.has_industry AND b.has_industry AS both_labelled",
@@ -95,6 +124,8 @@ def _score_pairs(names: DataFrame, profiles: DataFrame, weights: MatchWeights) -
         "name_b",
         "id_a",
         "id_b",
+        "standing_a",
+        "standing_b",
         "relation",
         "CASE WHEN same_location THEN 'same' WHEN both_located THEN 'other' END AS location",
         "CASE WHEN same_industry THEN 'same' WHEN both_labelled THEN 'other' END AS industry",
@@ -103,7 +134,7 @@ def _score_pairs(names: DataFrame, profiles: DataFrame, weights: MatchWeights) -
     )
     weight_of = f"map({', '.join(f'{literal(name)}, double({value})' for name, value in vars(weights).items())})"
     terms = [f"{weight_of}[relation]", *[f"coalesce({weight_of}[{trait} || '_{trait}'], 0)" for trait in _TRAITS]]
-    return findings.selectExpr("*", f"{' + '.join(terms)} AS score").selectExpr("*", "score > 0 AS same_company")
+    return _decide(materialize(findings.selectExpr("*", f"{' + '.join(terms)} AS score")))
 
 
 def match_evidence(events: DataFrame, weights: MatchWeights = MatchWeights()) -> DataFrame:

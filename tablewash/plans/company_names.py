@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tablewash.functions.matching import dictionary_order
 from tablewash.functions.text import plain_form
 from tablewash.operators.components import connected_components
-from tablewash.operators.grouping import ROWS, Measure, aggregate, combined_results, partial_results, summarize, total
+from tablewash.operators.grouping import Measure, aggregate, combined_results, partial_results, total
 from tablewash.operators.joins import join_spread
 from tablewash.operators.ranking import number_rows
 from tablewash.operators.similarity import one_edit_pairs, word_extension_pairs
@@ -19,16 +19,17 @@ from tablewash.sources.scratch import materialize
 
 def sorted_company_list(events: DataFrame) -> DataFrame:
     """All companies numbered in dictionary order, so that misspellings stand next to each other."""
-    companies = summarize(events.where("company IS NOT NULL"), ["company"], row_count=ROWS)
+    spellings = events.where("company IS NOT NULL").groupBy("company").count()
+    same = dictionary_order("company").alias("collated")
+    companies = aggregate(spellings, [same], "min(company) AS company", "sum(count) AS row_count")
     companies = companies.selectExpr("company", "row_count")
     return number_rows(companies, "position", dictionary_order("company"), "company").orderBy("position")
 
 
-def name_profiles(events: DataFrame, traits: Sequence[str] = ()) -> DataFrame:
-    """Rows per trimmed ``spelling`` and combination of text traits, with ``name`` and traits in plain form."""
-    spelled = aggregate(
-        events.selectExpr("trim(company) AS spelling", *traits), ["spelling", *traits], "count(*) AS row_count"
-    )
+def name_profiles(events: DataFrame, traits: Sequence[str] = (), exact: Sequence[str] = ()) -> DataFrame:
+    """Rows per trimmed ``spelling``, text traits and ``exact`` ones, with ``name`` and the text traits in plain form."""
+    described = events.selectExpr("trim(company) AS spelling", *traits, *exact)
+    spelled = aggregate(described, described.columns, "count(*) AS row_count")
     return spelled.withColumns({"name": plain_form("spelling"), **{trait: plain_form(trait) for trait in traits}})
 
 
@@ -44,17 +45,31 @@ def distinct_names(profiles: DataFrame, **measures: Measure) -> DataFrame:
 def with_shared_traits(pairs: DataFrame, profiles: DataFrame, traits: Sequence[str]) -> DataFrame:
     """Add to distinct pairs of ``name_a`` and ``name_b`` a column ``same_TRAIT``: whether they share a non-empty value.
 
-    Each value of ``name_b`` is looked up for ``name_a``, so ``name_a`` may be in any number of pairs.
+    The values of the name that has fewer are looked up for the other, and every join splits its hot names. So
+    a name may have any number of values and be in any number of pairs.
     """
     pairs = materialize(pairs)
     paired = pairs.selectExpr("explode(array(name_a, name_b)) AS name").distinct()
     values = profiles.join(paired, "name", "left_semi").unpivot(["name"], list(traits), "trait", "value")
     values = materialize(values.where("value <> ''").distinct())
 
-    probes = pairs.join(values.toDF("name_b", "trait", "value").hint("merge"), "name_b", "left")
-    known = values.selectExpr("name AS name_a", "trait", "value", "trait AS shared")
-    found = join_spread(probes, known, ["name_a", "trait", "value"])
-    return aggregate(found, pairs.columns, *[f"bool_or(shared <=> '{trait}') AS same_{trait}" for trait in traits])
+    known = values.withColumnRenamed("name", "answering")
+    shared = join_spread(materialize(trait_probes(pairs, values)), known, ["answering", "trait", "value"], "left_semi")
+    found = pairs.unionByName(shared.select(*pairs.columns, "trait"), allowMissingColumns=True)
+    return aggregate(found, pairs.columns, *[f"bool_or(trait <=> '{trait}') AS same_{trait}" for trait in traits])
+
+
+def trait_probes(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Each stored pair with every value of whichever name has fewer, and with the other name as ``answering``."""
+    counts, sized = values.groupBy("name").count(), pairs
+    for side in "ab":
+        sized = join_spread(sized, counts.toDF(f"name_{side}", f"values_{side}"), [f"name_{side}"], "inner", pairs)
+    asking = sized.selectExpr(
+        *pairs.columns,
+        "if(values_a < values_b, name_a, name_b) AS name",
+        "if(values_a < values_b, name_b, name_a) AS answering",
+    )
+    return join_spread(values, asking, ["name"], "inner")
 
 
 def lookalike_companies(events: DataFrame) -> DataFrame:

@@ -67,6 +67,24 @@ def test_identity_needs_more_than_a_similar_name(spark):
     assert len(resolved) == len(expected) and len({row.company_id for row in resolved}) == len(groups)
 
 
+def test_a_name_without_evidence_does_not_bridge_two_companies(spark):
+    rows = [("Nordvik Freight", "Oslo", "Shipping", 40)] * 2 + [("Nordvik Bright", "Lima", "Film", 900)]
+    resolved = company_identity.resolve_identities(events(spark, rows + [("Nordvik Fright", None, None, None)] * 3))
+    identity = {row.company_name: row.company_id for row in resolved.collect()}
+    assert identity["nordvik freight"] == identity["nordvik fright"] != identity["nordvik bright"]
+
+
+def test_a_hub_name_is_not_multiplied_by_its_pairs(large_scale):
+    spokes = [f"hub{number}" for number in range(30)]
+    pairs = [pair for spoke in spokes for pair in [("hub", spoke), (spoke, "hub")]]
+    pairs = large_scale.createDataFrame(pairs, "name_a string, name_b string")
+    places = [("hub", str(town)) for town in range(200)] + [(spoke, str(190 + n)) for n, spoke in enumerate(spokes)]
+    profiles = large_scale.createDataFrame(places, "name string, location string")
+    assert company_names.trait_probes(pairs, profiles.withColumnRenamed("location", "value")).count() == 60
+    shared = company_names.with_shared_traits(pairs, profiles, ["location"])
+    assert dict(shared.groupBy("same_location").count().collect()) == {True: 20, False: 40}
+
+
 def test_identities_follow_the_published_evidence(spark, small_source):
     identity = {
         row.company_name: row.company_id for row in queries.resolve_company_identity(spark, small_source).collect()
