@@ -23,10 +23,11 @@ def suggest_industries(spark: SparkSession, source: str, target: str) -> Store:
 
 def model_missing_headcounts(spark: SparkSession, source: str, target: str) -> Store:
     """Estimate how likely each row of ``layoffs_raw`` is to lack its head count, and how well that can be told."""
-    raw = read_checked(spark, source, "layoffs_raw")
+    fit = headcount.fit_missing(read_checked(spark, source, "layoffs_raw"))
     store = Store(spark, target)
     with store.update() as update:
-        predictions = update.replace("headcount_predictions", headcount.predict_missing(raw))
+        predictions = update.replace("headcount_predictions", fit.predictions)
+        update.notes["headcount_fit"] = fit.convergence._asdict()
         update.replace("headcount_accuracy", headcount.evaluate(predictions))
     return store
 

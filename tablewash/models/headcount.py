@@ -5,8 +5,11 @@ understate some groups more than others. All evidence is categorical, so the row
 per combination of it, and the iterations of the fit run over those counts, not over the table.
 """
 
+from dataclasses import dataclass
+from typing import NamedTuple
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,39 +18,65 @@ from tablewash.functions.matching import match_key
 from tablewash.models.holdout import held_out
 from tablewash.operators.grouping import aggregate
 from tablewash.operators.joins import lookup
+from tablewash.operators.ranking import number_rows, running_total
 from tablewash.sources.scratch import materialize
 
 _TEXT_EVIDENCE = ["stage", "industry", "country"]
+_EVIDENCE = [*_TEXT_EVIDENCE, "funding"]
 _FUNDING_BAND = "coalesce(string(floor(log10(funds_raised_millions))), 'none') AS funding"
-_FEATURES = 1 << 12
 _REGULARIZATION = 0.002
-_ITERATIONS = 15
-# Probabilities are compared at this many places when the curve is drawn, which bounds its points.
-_CURVE_PLACES = 5
+_TOLERANCE = 1e-6
+# Spark wants a number. The tolerance ends the fit long before, and ``converged`` would tell if not.
+_ITERATION_LIMIT = 10_000
+
+
+class Convergence(NamedTuple):
+    iterations: int
+    converged: bool
+
+
+@dataclass(frozen=True)
+class HeadcountFit:
+    predictions: DataFrame
+    """Each row's ``is_missing``, whether it is ``held_out`` of training, and the modelled ``probability``."""
+
+    convergence: Convergence
 
 
 def _with_features(cells: DataFrame) -> DataFrame:
-    """Hash the evidence. Spellings and padding of a value share a feature, and null is a value of its own."""
+    """One feature per value of the evidence. Its spellings and padding share it, and null is a value of its own."""
     values = cells.selectExpr("*", "evidence.*")
     values = values.withColumns({name: F.coalesce(F.trim(match_key(name)), F.lit("NULL")) for name in _TEXT_EVIDENCE})
-    hasher = FeatureHasher(inputCols=[*_TEXT_EVIDENCE, "funding"], outputCol="features", numFeatures=_FEATURES)
-    return hasher.transform(values)
+    numbered = values = materialize(values)
+    levels = values.unpivot([], _EVIDENCE, "name", "value").distinct()
+    levels = materialize(number_rows(levels, "number", "name", "value"))
+    numbers, flags = ([f"{name}_{kind}" for name in _EVIDENCE] for kind in ("number", "flags"))
+    for name, number in zip(_EVIDENCE, numbers):
+        own = levels.where(F.col("name") == name).selectExpr(f"value AS {name}", f"number AS {number}")
+        numbered = lookup(numbered, own, [name], like=values)
+    numbered = materialize(numbered)
+    flagged = OneHotEncoder(inputCols=numbers, outputCols=flags, dropLast=False).fit(numbered).transform(numbered)
+    return VectorAssembler(inputCols=flags, outputCol="features").transform(flagged)
 
 
-def _probabilities(cells: DataFrame) -> DataFrame:
+def _probabilities(cells: DataFrame) -> tuple[DataFrame, Convergence]:
     """Fit on the counts of ``missing`` and ``present`` training rows, and score every ``evidence``."""
     missing, present = cells.selectExpr("coalesce(sum(missing), 0)", "coalesce(sum(present), 0)").first()
     if not missing or not present:
-        return cells.selectExpr("evidence", f"double({(missing + 1) / (missing + present + 2)}) AS probability")
+        rate = (missing + 1) / (missing + present + 2)
+        return cells.selectExpr("evidence", f"double({rate}) AS probability"), Convergence(0, True)
     featured = _with_features(cells)
     outcomes = featured.selectExpr("features", "stack(2, 1D, missing, 0D, present) AS (label, weight)")
-    regression = LogisticRegression(weightCol="weight", regParam=_REGULARIZATION, maxIter=_ITERATIONS, tol=1e-4)
-    scored = regression.fit(outcomes.where("weight > 0")).transform(featured)
-    return scored.select("evidence", vector_to_array(F.col("probability"))[1].alias("probability"))
+    model = LogisticRegression(
+        weightCol="weight", regParam=_REGULARIZATION, maxIter=_ITERATION_LIMIT, tol=_TOLERANCE
+    ).fit(outcomes.where("weight > 0"))
+    scored = model.transform(featured).select("evidence", vector_to_array(F.col("probability"))[1].alias("probability"))
+    iterations = model.summary.totalIterations
+    return scored, Convergence(iterations, iterations < _ITERATION_LIMIT)
 
 
-def predict_missing(raw: DataFrame, seed: int = 0) -> DataFrame:
-    """Each row's ``is_missing``, whether it is ``held_out`` of training, and the modelled ``probability``."""
+def fit_missing(raw: DataFrame, seed: int = 0) -> HeadcountFit:
+    """Learn from the rows that are not held out, and score all rows."""
     rows = raw.selectExpr(
         "src_id",
         "total_laid_off IS NULL AS is_missing",
@@ -60,21 +89,23 @@ def predict_missing(raw: DataFrame, seed: int = 0) -> DataFrame:
         "count_if(is_missing AND NOT held_out) AS missing",
         "count_if(NOT is_missing AND NOT held_out) AS present",
     )
-    return lookup(rows, materialize(_probabilities(materialize(cells))), ["evidence"]).drop("evidence")
+    scored, convergence = _probabilities(materialize(cells))
+    return HeadcountFit(lookup(rows, materialize(scored), ["evidence"]).drop("evidence"), convergence)
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
     """One row on the held-out rows: the area under the ROC curve, and the mean probability beside the true rate."""
     points = aggregate(
         predictions.where("held_out"),
-        [F.expr(f"round(probability, {_CURVE_PLACES}) AS score")],
+        ["probability"],
         "count_if(is_missing) AS missing",
         "count_if(NOT is_missing) AS present",
         "sum(probability) AS expected",
     )
-    return points.selectExpr("*", "sum(present) OVER (ORDER BY score) - present / 2 AS outranked").selectExpr(
+    return running_total(points, "present", "present_so_far", "probability").selectExpr(
         "coalesce(sum(missing + present), 0) AS held_out_rows",
-        "try_divide(sum(missing * outranked), double(sum(missing)) * sum(present)) AS area_under_curve",
+        """try_divide(sum(missing * (present_so_far - present / 2)), double(sum(missing)) * sum(present))
+           AS area_under_curve""",
         "sum(expected) / sum(missing + present) AS mean_probability",
         "sum(missing) / sum(missing + present) AS missing_rate",
     )

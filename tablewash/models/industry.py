@@ -70,6 +70,18 @@ def _weights(training: DataFrame, priors: DataFrame) -> DataFrame:
     )
 
 
+def likeliest_industries(evidence: DataFrame) -> DataFrame:
+    """Each company's best industry and its probability, from rows of ``industry``, ``prior`` and ``weight``."""
+    odds = aggregate(evidence, ["company_hash", "industry", "prior"], "ln(prior) + sum(weight) AS log_odds")
+    # Odds are taken relative to the company's largest, which keeps them finite however strong the evidence is.
+    return aggregate(
+        odds.selectExpr("*", "max(log_odds) OVER (PARTITION BY company_hash) AS top"),
+        ["company_hash"],
+        "min(struct(-log_odds, industry)).industry AS best_industry",
+        "1 / (sum(exp(log_odds - top)) + greatest(0, 1 - sum(prior)) * exp(-max(top))) AS best_confidence",
+    )
+
+
 def predict_industries(events: DataFrame, seed: int = 0) -> DataFrame:
     """One row per company with its ``known_industry``, ``predicted_industry`` and ``confidence``.
 
@@ -86,18 +98,7 @@ def predict_industries(events: DataFrame, seed: int = 0) -> DataFrame:
     priors = materialize(industries.selectExpr("industry", "count / sum(count) OVER () AS prior"))
     weights = materialize(_weights(features.join(labelled.hint("merge"), "company_hash"), priors))
 
-    # The evidence is capped where the outcome is certain anyway, to keep the exponential finite.
-    odds = aggregate(
-        lookup(features, weights, ["feature"], "inner"),
-        ["company_hash", "industry", "prior"],
-        "prior * exp(least(sum(weight), 600)) AS odds",
-    )
-    best = aggregate(
-        odds,
-        ["company_hash"],
-        "min(struct(-odds, industry)).industry AS best_industry",
-        "max(odds) / (sum(odds) + greatest(0, 1 - sum(prior))) AS best_confidence",
-    )
+    best = likeliest_industries(lookup(features, weights, ["feature"], "inner"))
     commonest = priors.selectExpr("min(struct(-prior, industry, prior))").scalar()
     return (
         companies.join(best, "company_hash", "left")

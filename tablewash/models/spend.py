@@ -3,27 +3,24 @@
 Plain averages mislead when groups buy different things; the effects show who pays more for the same mix.
 
 Spark reduces the transactions to one cell per combination and eliminates the category effects, of which
-there may be any number, by centring within each category (the Frisch-Waugh-Lovell theorem). Only the
-equations of the age groups and genders, one each, are solved in one place.
+there may be any number, by centring within each category (the Frisch-Waugh-Lovell theorem). The
+equations of the age groups and genders, again any number, are solved by iterating over the stored cells.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewash.functions.quoting import literal
 from tablewash.operators.grouping import ROWS, aggregate, key_of, summarize, total
+from tablewash.operators.joins import lookup
 from tablewash.operators.reshaping import rows_from
 from tablewash.plans.retail_preparation import CATEGORY
 from tablewash.sources.scratch import materialize
 
-MAX_LEVELS = 1000
-"""The most age groups and genders together. More means that the gender column holds something else."""
-
 _IN_CATEGORY = f"OVER (PARTITION BY {key_of(CATEGORY)})"
-# The scaled equations have eigenvalues between 0 and 2; smaller ones than this are rounding noise.
-_NOISE = 1e-12
+# What may be left of the equations, relative to the amounts. It lies well above rounding noise.
+_TOLERANCE = 1e-11
 
 
 @dataclass(frozen=True)
@@ -47,42 +44,44 @@ def _cells(prepared: DataFrame) -> DataFrame:
     )
 
 
-def _level_effects(cells: DataFrame) -> dict[str, float]:
-    """The effect of each age and gender level. Where several solutions fit equally, one of them."""
-    entries = cells.selectExpr("*", "explode(array(age_level, gender_level)) AS level")
-    totals = aggregate(entries, ["level"], "sum(n) AS n", "sum(amount - n * category_mean) AS excess")
-    levels = totals.take(MAX_LEVELS + 1)
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"more than {MAX_LEVELS} age groups and genders; clean the gender column first")
-    place = {row.level: number for number, row in enumerate(levels)}
-
-    # The rows that two levels share, less those they would share if they were independent in each category.
-    shared = entries.selectExpr("level", "explode(array(age_level, gender_level)) AS other", "n")
-    by_chance = (
-        aggregate(entries, [key_of(CATEGORY), "category_n", "level"], "sum(n) AS n")
-        .selectExpr("*", f"collect_list(struct(level AS other, n / category_n AS share)) {_IN_CATEGORY} AS mix")
-        .selectExpr("level", "n", "inline(mix)")
-        .selectExpr("level", "other", "-n * share")
-    )
-    equations = np.zeros((len(levels), len(levels)))
-    for level, other, n in aggregate(shared.union(by_chance), ["level", "other"], "sum(n)").collect():
-        equations[place[level], place[other]] = n
+def _with_response(levels: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add each level's ``response``: the left side of its equation if the effects were ``direction``."""
+    in_cell = f"OVER (PARTITION BY {key_of(CATEGORY)}, age_level, gender_level)"
+    centred = f"n * (sum(direction) {in_cell} - sum(n * direction) {_IN_CATEGORY} / category_n) AS response"
+    parts = lookup(entries, levels.select("level", "direction"), ["level"]).selectExpr("level", centred)
+    return materialize(levels.join(aggregate(parts, ["level"], "sum(response) AS response"), "level"))
 
-    scale = np.array([row.n for row in levels], dtype=float) ** -0.5
-    values, vectors = np.linalg.eigh(equations * np.outer(scale, scale))
-    values, vectors = values[values > _NOISE], vectors[:, values > _NOISE]
-    effects = scale * (vectors @ (vectors.T @ (scale * [row.excess for row in levels]) / values))
-    return dict(zip(place, effects.tolist()))
+
+def _level_effects(cells: DataFrame) -> DataFrame:
+    """The ``effect`` of each age and gender ``level``. Where several solutions fit equally, one of them.
+
+    These are conjugate gradients, with each equation scaled by its level's rows. Every step is stored.
+    """
+    entries = cells.selectExpr("*", "explode(array(age_level, gender_level)) AS level")
+    totals = aggregate(entries, ["level"], "sum(n) AS n", "sum(amount - n * category_mean) AS residual")
+    levels = materialize(totals).selectExpr("*", "0D AS effect", "residual / n AS direction")
+    unexplained = "coalesce(sum(residual * residual / n), 0)"
+    (error,) = levels.selectExpr(unexplained).first()
+    (negligible,) = cells.selectExpr(f"coalesce(sum(amount * amount / n), 0) * {_TOLERANCE**2!r}D").first()
+    while error > negligible:
+        levels = _with_response(levels, entries)
+        step = f"{error / levels.selectExpr('sum(direction * response)').first()[0]!r}D"
+        levels = levels.withColumns(
+            {"effect": F.expr(f"effect + {step} * direction"), "residual": F.expr(f"residual - {step} * response")}
+        )
+        before, (error,) = error, levels.selectExpr(unexplained).first()
+        direction = F.expr(f"residual / n + {error / before!r}D * direction")
+        levels = levels.withColumn("direction", direction).drop("response")
+    return levels.select("level", "effect")
 
 
 def fit_spend(prepared: DataFrame) -> SpendFit:
     """Fit the transactions whose total, gender and category are known, each weighing the same."""
-    cells = materialize(_cells(prepared))
-    entries = ", ".join(f"{literal(level)}, {effect!r}D" for level, effect in _level_effects(cells).items())
-    effect_of = f"cast(map({entries}) AS map<string, double>)"
+    stored = materialize(_cells(prepared))
+    cells, effects = stored, _level_effects(stored)
+    for factor in ("age", "gender"):
+        cells = lookup(cells, effects.toDF(f"{factor}_level", f"{factor}_effect"), [f"{factor}_level"], like=stored)
     cells = cells.selectExpr(
-        "*", f"{effect_of}[age_level] AS age_effect", f"{effect_of}[gender_level] AS gender_effect"
-    ).selectExpr(
         "*", f"category_mean - sum(n * (age_effect + gender_effect)) {_IN_CATEGORY} / category_n AS category_effect"
     )
     fitted = cells.selectExpr(

@@ -1,6 +1,6 @@
 """Numbering and ranking a whole table without passing it through one task."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.quoting import identifier
@@ -25,6 +25,15 @@ def number_rows(df: DataFrame, name: str, *order: Column | str) -> DataFrame:
     return placed.join(shifts, "_range").selectExpr(numbered, *map(identifier, df.columns))
 
 
+def running_total(df: DataFrame, column: str, name: str, *order: Column | str) -> DataFrame:
+    """Add the sum of a column up to and including each row, in an order that has no ties, range by range."""
+    placed = materialize(df.orderBy(*order).selectExpr("*", "spark_partition_id() AS _range"))
+    sums = aggregate(placed, ["_range"], f"sum({identifier(column)}) AS own")
+    shifts = sums.selectExpr("_range", "sum(own) OVER (ORDER BY _range) - own AS _shift").hint("broadcast")
+    within = F.sum(identifier(column)).over(Window.partitionBy("_range").orderBy(*order))
+    return placed.join(shifts, "_range").withColumn(name, within + F.col("_shift")).drop("_range", "_shift")
+
+
 def dense_rank_desc(df: DataFrame, column: str, name: str) -> DataFrame:
     """Add a rank from 1 for the largest value. Ties share a rank, none is skipped, and null ranks last.
 

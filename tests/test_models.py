@@ -1,3 +1,4 @@
+import random
 from decimal import Decimal
 from statistics import mean
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.matching import match_key
 from tablewash.jobs import modelling
-from tablewash.models import headcount, industry, spend
+from tablewash.models import headcount, industry
 from tablewash.models.holdout import held_out
 from tablewash.queries import estimates
 from tablewash.queries.common_sql import AGE_GROUP, key
@@ -68,14 +69,15 @@ def test_missing_head_counts_are_told_better_than_by_chance(spark, medium_source
     assert rows.src_id.is_unique and len(rows) == read_table(spark, medium_source, "layoffs_raw").count()
     assert 0.1 <= rows.held_out.mean() <= 0.3 and area >= 0.6
     assert tested.probability.mean() == pytest.approx(tested.is_missing.mean(), abs=0.04)
-    assert store.read("headcount_accuracy").first().area_under_curve == pytest.approx(area, abs=1e-4)
+    assert store.read("headcount_accuracy").first().area_under_curve == pytest.approx(area, abs=1e-12)
+    assert store.notes["headcount_fit"]["converged"]
 
 
 def test_head_count_model_sees_only_the_evidence_of_training_rows(spark, odd_source):
     raw = read_table(spark, odd_source, "layoffs_raw")
     flipped = f"if({held_out('src_id')}, if(total_laid_off IS NULL, 1, NULL), total_laid_off)"
     honest, tampered = (
-        dict(headcount.predict_missing(df).select("src_id", "probability").collect())
+        dict(headcount.fit_missing(df).predictions.select("src_id", "probability").collect())
         for df in (raw, raw.withColumn("total_laid_off", F.expr(flipped)))
     )
     assert honest == pytest.approx(tampered) and all(0 <= probability <= 1 for probability in honest.values())
@@ -92,7 +94,23 @@ def test_head_count_model_without_any_gap_to_learn_from(spark, tmp_path, rows):
     assert [row.probability < 0.1 for row in predictions] == [True] * rows
 
 
-@pytest.mark.parametrize("source_name", ["small_source", "odd_source"])
+@pytest.fixture
+def free_text_genders(tmp_path) -> str:
+    chance = random.Random(0)
+    rows = [
+        sale(
+            n,
+            gender=f"g{n % 1100}",
+            age=chance.randrange(10, 80),
+            product_category=chance.choice("abcdefgh"),
+            total_amount=Decimal(chance.randrange(1, 500)),
+        )
+        for n in range(3300)
+    ]
+    return write_source(tmp_path / "source", retail_raw=rows)
+
+
+@pytest.mark.parametrize("source_name", ["small_source", "odd_source", "free_text_genders"])
 def test_spend_fit_equals_least_squares_on_the_single_rows(spark, request, target, source_name):
     source = request.getfixturevalue(source_name)
     connection = connect(source)
@@ -137,7 +155,6 @@ def test_spend_fit_when_the_factors_cannot_be_told_apart(spark, tmp_path, count)
     assert sorted(row.fitted_spending for row in fitted) == pytest.approx([7 * n for n in range(count)], abs=1e-9)
 
 
-def test_spend_fit_refuses_a_gender_column_of_free_text(spark, odd_source, monkeypatch):
-    monkeypatch.setattr(spend, "MAX_LEVELS", 6)
-    with pytest.raises(ValueError, match="clean the gender column"):
-        estimates.spend_effects_model(spark, odd_source)
+def test_overwhelming_evidence_still_beats_a_larger_prior(spark):
+    evidence = "VALUES (1, 'a', 0.9D, 800D), (1, 'b', 0.1D, 900D) AS t(company_hash, industry, prior, weight)"
+    assert industry.likeliest_industries(spark.sql(evidence)).collect() == [(1, "b", 1.0)]
