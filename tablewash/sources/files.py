@@ -53,10 +53,14 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all, and fail if the name is taken."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        with closing(self._fs.create(draft, False)) as stream:
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        with closing(self._fs.create(self._child(draft), False)) as stream:
             stream.write(text.encode())
-        if self.exists(name) or not self._fs.rename(draft, self._child(name)):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished draft its name, and fail if the name is taken."""
+        if self.exists(name) or not self._fs.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
     def temporary_subfolder(self, prefix: str) -> str:

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tablewash.sources.files import Folder
 
@@ -37,3 +37,13 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_path(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_apart(df: DataFrame, condition: Column) -> DataFrame:
+    """Like ``materialize``, but the rows that meet a condition get files of their own.
+
+    A later filter for either kind of row then skips the other kind by Parquet's statistics.
+    """
+    path = scratch_path(df.sparkSession)
+    df.withColumn("apart", condition).write.partitionBy("apart").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path, recursiveFileLookup=True)

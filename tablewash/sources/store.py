@@ -5,29 +5,35 @@ overwrite what it is reading. Instead, every write goes to a new folder, and one
 the folders that are current::
 
     TARGET/data/TABLE-ID/part-*.parquet
+    TARGET/data/TABLE-ID/partition=VALUE/part-*.parquet
     TARGET/manifests/0000000007.json
 
 Readers see the old tables until the next manifest exists. Nothing is ever deleted. One job writes to
 a target at a time.
 """
 
+import bisect
 import copy
 import json
-import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewash.operators.parallelism import concurrently
 from tablewash.sources.files import Folder
 
-_MANIFEST = re.compile(r"([0-9]{10})\.json")
+_PARTITION = "partition"
+
+
+def _partition_of(folder: str) -> str | None:
+    name, _, value = folder.rpartition("/")[2].partition("=")
+    return value if name == _PARTITION else None
 
 
 class _Tables:
@@ -51,8 +57,13 @@ class _Tables:
             raise KeyError(f"no table {name!r} in {self._folder.path}; it has {self.names}")
         return [f"{self._folder.path}/{part}" for part in self._parts(name)]
 
-    def read(self, name: str) -> DataFrame:
-        paths = self.paths(name)
+    def partitions(self, name: str) -> list[str | None]:
+        """The partition of each of the table's folders."""
+        return list(map(_partition_of, self._parts(name)))
+
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or only the given partitions of it; the folders of the others are not even listed."""
+        paths = [path for path in self.paths(name) if partitions is None or _partition_of(path) in partitions]
         return self._spark.read.schema(self._schema(name)).parquet(*paths)
 
     def _parts(self, name: str) -> list[str]:
@@ -81,6 +92,15 @@ class Update(_Tables):
         """Append to independent tables side by side, and return the added rows of each."""
         return concurrently(self._spark, *[partial(self.append, name, df) for name, df in tables.items()])
 
+    def write_partitions(self, name: str, df: DataFrame, by: Column, replacing: Collection[str | None] = ()) -> None:
+        """Add the rows, partitioned by a short plain text, and let go of the partitions that they are ``replacing``."""
+        folder = f"data/{name}-{uuid.uuid4().hex}"
+        partitioned = df.withColumn(_PARTITION, by).hint("rebalance", _PARTITION)
+        partitioned.write.partitionBy(_PARTITION).parquet(f"{self._folder.path}/{folder}")
+        parts = [part for part in self._parts(name) if _partition_of(part) not in replacing]
+        parts += [f"{folder}/{child}" for child in sorted(self._folder.names_in(folder)) if _partition_of(child)]
+        self._manifest["tables"][name] = {"schema": df.schema.jsonValue(), "parts": parts}
+
     def new_location(self, name: str, schema: StructType, kept: list[str] | None = None) -> str:
         """A new folder for the table's rows, for the caller to fill."""
         part = f"data/{name}-{uuid.uuid4().hex}"
@@ -99,9 +119,9 @@ class Update(_Tables):
         return self._write(table.name, rows, kept)
 
     def compact(self, max_parts: int = 64) -> None:
-        """Join up the newest folders of any table that appends have left with more than ``max_parts``."""
+        """Join up the newest folders of any unpartitioned table that has come to more than ``max_parts``."""
         for name in self.names:
-            if len(self._parts(name)) > max_parts:
+            if len(self._parts(name)) > max_parts and not any(self.partitions(name)):
                 kept, newest = self._split_off_newest(name, max_parts)
                 self._write(name, newest, kept)
 
@@ -130,9 +150,8 @@ class Store(_Tables):
 
     def __init__(self, spark: SparkSession, target: str):
         folder = Folder(spark, target)
-        versions = [int(found[1]) for name in folder.names_in("manifests") if (found := _MANIFEST.fullmatch(name))]
-        self._version = max(versions, default=0)
-        manifest = json.loads(folder.read_text(self._manifest_name(self._version))) if versions else {}
+        self._version = self._latest_version(folder)
+        manifest = json.loads(folder.read_text(self._manifest_name(self._version))) if self._version else {}
         super().__init__(spark, folder, {"tables": {}, "notes": {}, **manifest})
 
     @contextmanager
@@ -148,6 +167,14 @@ class Store(_Tables):
         current = {path for name in self.names for path in self.paths(name)}
         return sorted({f"{self._folder.path}/data/{name}" for name in self._folder.names_in("data")} - current)
 
+    @classmethod
+    def _latest_version(cls, folder: Folder) -> int:
+        """Manifests are numbered from 1 without gaps, so a few probes find the last of any number."""
+        beyond = 1
+        while folder.exists(cls._manifest_name(beyond)):
+            beyond *= 2
+        return bisect.bisect(range(1, beyond), False, key=lambda n: not folder.exists(cls._manifest_name(n)))
+
     @staticmethod
     def _manifest_name(version: int) -> str:
         return f"manifests/{version:010d}.json"
@@ -166,5 +193,6 @@ class MergedTable:
     max_parts: int = 16
 
     def read(self, store: Store) -> DataFrame:
-        """The current row of each key."""
-        return self.merge(store.read(self.name))
+        """The current row of each key. The rows of a single folder are merged already."""
+        rows = store.read(self.name)
+        return self.merge(rows) if len(store.paths(self.name)) > 1 else rows

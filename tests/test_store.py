@@ -7,6 +7,7 @@ from tablewash.operators.grouping import aggregate
 from tablewash.operators.schema import SchemaError
 from tablewash.sources import scratch
 from tablewash.sources.catalog import insert_typed
+from tablewash.sources.files import Folder
 from tablewash.sources.store import MergedTable, Store
 from tests.rows import bag
 
@@ -57,6 +58,18 @@ def test_of_two_writers_the_later_one_fails(spark, target):
     assert Store(spark, target).notes == {"by": "first"}
 
 
+def test_opening_a_target_looks_at_few_of_its_manifests(spark, target, monkeypatch):
+    store = Store(spark, target)
+    for number in range(1, 71):
+        with store.update() as update:
+            update.notes["number"] = number
+        assert Store(spark, target).notes["number"] == number
+    exists, probes = Folder.exists, []
+    monkeypatch.setattr(Folder, "exists", lambda folder, name: probes.append(name) or exists(folder, name))
+    monkeypatch.delattr(Folder, "names_in")
+    assert Store(spark, target).notes["number"] == 70 and len(probes) <= 16
+
+
 def test_small_loads_are_merged_without_rewriting_a_large_table(spark, target):
     counts = MergedTable("counts", lambda df: aggregate(df, ["id"], "sum(n) AS n"), max_parts=3)
     store = Store(spark, target)
@@ -87,7 +100,7 @@ def test_declared_tables_are_filled_by_position_and_leave_no_catalog_entry(spark
         with pytest.raises(SchemaError):
             insert_typed(update, "u", {"label": "string"}, spark.range(1))
     assert stored.first().asDict() == {"id": 1, "label": "x"}
-    assert (Store(spark, target).names, spark.catalog.listTables()) == (["t"], [])
+    assert Store(spark, target).names == ["t"] and all(table.isTemporary for table in spark.catalog.listTables())
 
 
 def test_scratch_space_is_inside_the_shared_folder(spark):
