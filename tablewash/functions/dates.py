@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from tablewash.functions.quoting import identifier, literal
 
 _US_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
-_ISO_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+_ISO_DAY = "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+_ISO_SHAPE = rf"\A{_ISO_DAY}\z"
+_TIME_OF_DAY = r"[ T](?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]++)?)?"
+DAY_OR_MOMENT = rf"\A *+{_ISO_DAY}(?:{_TIME_OF_DAY})? *+\z"
+"""What may be cast to a date. Spark's cast alone also completes ``2023`` and overlooks trailing words."""
 
 
 def _parse(text: str, shape: str, year_first: str, strict: bool) -> Column:

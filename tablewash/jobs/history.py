@@ -1,10 +1,16 @@
-"""Maintaining the stored table of layoff events. The first job on a target starts it from ``layoffs_history``."""
+"""Maintaining the stored table of layoff events. The first job on a target starts it from ``layoffs_history``.
 
-from pyspark.sql import SparkSession
+The table is partitioned by the month of the event. An event's date is part of its identity, so a merge reads
+and rewrites only the months that the import has.
+"""
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewash.functions.dates import month_key
 from tablewash.jobs.layoffs import read_corrections
-from tablewash.operators.parallelism import spread
-from tablewash.plans.layoff_cleaning import clean
+from tablewash.operators.parallelism import concurrently
+from tablewash.plans.layoff_cleaning import Corrections, clean
 from tablewash.plans.layoff_history import correct_events, merge_events
 from tablewash.sources.scratch import materialize
 from tablewash.sources.store import Store
@@ -13,31 +19,68 @@ from tablewash.sources.tables import read_checked
 HISTORY_TABLE = "layoffs_history"
 
 
-def _open_history(spark: SparkSession, source: str, target: str) -> Store:
+def _month() -> Column:
+    return F.coalesce(month_key("event_date"), F.lit("undated"))
+
+
+def _rows_by_month(events: DataFrame) -> dict[str, int]:
+    return dict(events.groupBy(_month()).count().collect())
+
+
+def open_history(spark: SparkSession, source: str, target: str) -> Store:
+    """The target, with the stored table in it."""
     store = Store(spark, target)
-    if HISTORY_TABLE not in store.names:
+    if "history_rows" not in store.notes:
+        events = read_checked(spark, target if HISTORY_TABLE in store.names else source, HISTORY_TABLE)
         with store.update() as update:
-            update.replace(HISTORY_TABLE, spread(read_checked(spark, source, "layoffs_history")))
+            update.write_partitions(HISTORY_TABLE, events, _month(), replacing=store.partitions(HISTORY_TABLE))
+            update.notes["history_rows"] = events.count()
     return store
 
 
-def merge_import(spark: SparkSession, source: str, target: str) -> Store:
-    """Clean ``layoffs_raw`` and merge it into the stored table, noting the rows kept, removed and added."""
+def open_with_import(spark: SparkSession, source: str, target: str) -> tuple[Store, DataFrame]:
+    """``open_history``, and beside it the cleaned ``layoffs_raw`` in scratch space."""
     raw, corrections = read_checked(spark, source, "layoffs_raw"), read_corrections(spark, source)
-    store = _open_history(spark, source, target)
-    history = store.read(HISTORY_TABLE)
+    store, incoming = concurrently(
+        spark, lambda: open_history(spark, source, target), lambda: materialize(clean(raw, corrections))
+    )
+    return store, incoming
+
+
+def merge_into(store: Store, incoming: DataFrame) -> DataFrame:
+    """Publish the merge of clean, stored events. Returns the whole new table with each row's ``origin``."""
+    months = _rows_by_month(incoming)
+    merged, removed = merge_events(store.read(HISTORY_TABLE, months), incoming)
+    merged = materialize(merged)
+    kept, added = store.notes["history_rows"] - removed, sum(months.values())
     with store.update() as update:
-        merged = update.replace(HISTORY_TABLE, merge_events(history, materialize(clean(raw, corrections))))
-        kept, added = merged.selectExpr("count_if(origin = 'kept')", "count_if(origin <> 'kept')").first()
-        update.notes["last_merge"] = {"kept": kept, "removed": history.count() - kept, "added": added}
+        update.write_partitions(HISTORY_TABLE, merged.drop("origin"), _month(), replacing=months)
+        update.notes.update(history_rows=kept + added, last_merge={"kept": kept, "removed": removed, "added": added})
+    others = store.read(HISTORY_TABLE, set(store.partitions(HISTORY_TABLE)) - set(months))
+    return merged.union(others.withColumn("origin", F.lit("kept")))
+
+
+def correct(store: Store, corrections: Corrections) -> DataFrame:
+    """Publish the months in which the corrections change a row. Returns the whole new table with ``changed``."""
+    corrected = correct_events(store.read(HISTORY_TABLE), corrections)
+    months = _rows_by_month(corrected.where("changed"))
+    with store.update() as update:
+        rewritten = corrections.apply(store.read(HISTORY_TABLE, months))
+        update.write_partitions(HISTORY_TABLE, rewritten, _month(), replacing=months)
+        update.notes["last_correction"] = {"changed": sum(months.values())}
+    return corrected
+
+
+def merge_import(spark: SparkSession, source: str, target: str) -> Store:
+    """Clean ``layoffs_raw`` and merge it into the stored table, noting the rows kept, removed and added."""
+    store, incoming = open_with_import(spark, source, target)
+    merge_into(store, incoming)
     return store
 
 
 def apply_corrections(spark: SparkSession, source: str, target: str) -> Store:
     """Update the stored table from the industry overrides and location repairs, noting the rows changed."""
     corrections = read_corrections(spark, source)
-    store = _open_history(spark, source, target)
-    with store.update() as update:
-        corrected = update.replace(HISTORY_TABLE, correct_events(store.read(HISTORY_TABLE), corrections))
-        update.notes["last_correction"] = {"changed": corrected.where("changed").count()}
+    store = open_history(spark, source, target)
+    correct(store, corrections)
     return store

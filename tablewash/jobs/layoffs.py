@@ -1,17 +1,19 @@
 """Cleaning a layoff import and reporting on it."""
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from tablewash.operators.grouping import partial_results
 from tablewash.operators.parallelism import spread
-from tablewash.operators.profiling import missing_profile
+from tablewash.operators.profiling import null_counts, profile_of_counts
 from tablewash.operators.reshaping import stack
+from tablewash.operators.schema import refuse_unreadable
 from tablewash.plans import layoff_audits, layoff_reports
 from tablewash.plans import layoff_cleaning as rules
 from tablewash.sources.files import Folder
-from tablewash.sources.scratch import materialize
 from tablewash.sources.store import Store, Update
 from tablewash.sources.tables import read_checked, table_paths
 
@@ -25,29 +27,49 @@ def read_corrections(spark: SparkSession, source: str) -> rules.Corrections:
     )
 
 
-def _write_clean(update: Update, raw: DataFrame, corrections: rules.Corrections, date_in_key: bool) -> DataFrame:
-    staged = update.replace("layoffs_staging", spread(raw))
-    standardized = materialize(rules.standardize(rules.deduplicate(staged, date_in_key)))
-    counts = {"staged": staged, "deduplicated": standardized}
+def _observed(spark: SparkSession, observation: Observation, names: Iterable[str]) -> DataFrame:
+    """Observed counts as one row. Spark observes nothing in a plan that it finds to be empty."""
+    return spark.sql(f"SELECT {', '.join(f'{observation.get.get(name, 0)}L AS {name}' for name in names)}")
+
+
+def _write_clean(
+    update: Update, raw: DataFrame, corrections: rules.Corrections, date_in_key: bool, strict_dates: bool
+) -> DataFrame:
+    """Counts and null rates are observed while the rows are written, not by further scans."""
+    spark, staging, deduplication = raw.sparkSession, Observation(), Observation()
+    staged = update.replace("layoffs_staging", spread(raw).observe(staging, F.count("*").alias("total_rows")))
+    unreadable = rules.unreadable_dates(staged)
+    if strict_dates:
+        refuse_unreadable(unreadable, "date_text")
+
+    profiled = rules.profiled_columns("event_date")
+    measures = map(F.expr, partial_results(null_counts(profiled)))
+    standardized = rules.standardize(rules.deduplicate(staged, date_in_key)).observe(deduplication, *measures)
+    standardized = rules.store_standardized(standardized)
+    nulls = _observed(spark, deduplication, null_counts(profiled))
+    counts = {"staged": _observed(spark, staging, ["total_rows"]), "deduplicated": nulls.select("total_rows")}
     update.replace_all({
-        CLEAN_TABLE: rules.finish(rules.fill_industries(standardized, corrections), corrections),
-        "row_counts": stack({step: rows.selectExpr("count(*) AS row_count") for step, rows in counts.items()}, "step"),
-        "layoffs_unreadable_dates": rules.unreadable_dates(staged),
-        "missing_profile": missing_profile(standardized, rules.profiled_columns("event_date")),
+        CLEAN_TABLE: rules.complete(standardized, corrections),
+        "row_counts": stack(counts, "step").withColumnRenamed("total_rows", "row_count"),
+        "layoffs_unreadable_dates": unreadable,
+        "missing_profile": profile_of_counts(nulls, profiled),
     })
     return update.read(CLEAN_TABLE)
 
 
-def clean_layoffs(spark: SparkSession, source: str, target: str, date_in_key: bool = False) -> Store:
+def clean_layoffs(
+    spark: SparkSession, source: str, target: str, date_in_key: bool = False, strict_dates: bool = False
+) -> Store:
     """Clean ``layoffs_raw`` into ``layoffs_clean``.
 
     Beside it go a staging copy, the row counts around duplicate removal, the rows with unreadable dates,
-    and the share of nulls per column before the rows without a measure are dropped.
+    and the share of nulls per column before the rows without a measure are dropped. With ``strict_dates``,
+    an unreadable date fails the job and nothing is published.
     """
     raw, corrections = read_checked(spark, source, "layoffs_raw"), read_corrections(spark, source)
     store = Store(spark, target)
     with store.update() as update:
-        _write_clean(update, raw, corrections, date_in_key)
+        _write_clean(update, raw, corrections, date_in_key, strict_dates)
     return store
 
 
@@ -60,12 +82,14 @@ def report_layoffs(spark: SparkSession, source: str, target: str) -> Store:
     return store
 
 
-def clean_and_report(spark: SparkSession, source: str, target: str, date_in_key: bool = False) -> Store:
+def clean_and_report(
+    spark: SparkSession, source: str, target: str, date_in_key: bool = False, strict_dates: bool = False
+) -> Store:
     """Clean ``layoffs_raw`` and write the eight standard reports on it. Table and reports appear together."""
     raw, corrections = read_checked(spark, source, "layoffs_raw"), read_corrections(spark, source)
     store = Store(spark, target)
     with store.update() as update:
-        clean = _write_clean(update, raw, corrections, date_in_key)
+        clean = _write_clean(update, raw, corrections, date_in_key, strict_dates)
         update.replace_all(layoff_reports.standard_reports(clean))
     return store
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.operators.profiling import distinct_values
-from tablewash.operators.schema import check_columns
+from tablewash.operators.schema import check_columns, refuse_unreadable
 from tablewash.plans import retail_audits, retail_reports
 from tablewash.plans import retail_preparation as rules
 from tablewash.sources.store import MergedTable, Store, Update
@@ -13,26 +13,31 @@ PREPARED_TABLE = "retail_prepared"
 CURRENT_TRANSACTIONS = MergedTable("transaction_versions", rules.latest_versions)
 
 
-def _write_prepared(update: Update, raw: DataFrame) -> DataFrame:
+def _write_prepared(update: Update, raw: DataFrame, strict_dates: bool) -> DataFrame:
+    if strict_dates:
+        refuse_unreadable(rules.unreadable_dates(raw), "date_text")
     update.replace_all({PREPARED_TABLE: rules.prepare(raw), "retail_unreadable_dates": rules.unreadable_dates(raw)})
     return update.read(PREPARED_TABLE)
 
 
-def prepare_retail(spark: SparkSession, source: str, target: str) -> Store:
-    """Prepare ``retail_raw`` into ``retail_prepared``, and list the rows with unreadable dates."""
+def prepare_retail(spark: SparkSession, source: str, target: str, strict_dates: bool = False) -> Store:
+    """Prepare ``retail_raw`` into ``retail_prepared``, and list the rows with unreadable dates.
+
+    With ``strict_dates``, one such row fails the job and nothing is published.
+    """
     raw = read_checked(spark, source, "retail_raw")
     store = Store(spark, target)
     with store.update() as update:
-        _write_prepared(update, raw)
+        _write_prepared(update, raw, strict_dates)
     return store
 
 
-def report_retail(spark: SparkSession, source: str, target: str) -> Store:
+def report_retail(spark: SparkSession, source: str, target: str, strict_dates: bool = False) -> Store:
     """Prepare ``retail_raw``, list its labels and wrong totals, and write the thirteen standard reports."""
     raw = read_checked(spark, source, "retail_raw")
     store = Store(spark, target)
     with store.update() as update:
-        prepared = _write_prepared(update, raw)
+        prepared = _write_prepared(update, raw, strict_dates)
         update.replace_all({
             "distinct_values": distinct_values(prepared, ["gender", rules.CATEGORY]),
             "mismatched_totals": retail_audits.mismatched_totals(prepared),
@@ -62,6 +67,7 @@ def upsert_load(store: Store, load: DataFrame, load_id: str) -> None:
     with store.update() as update:
         update.merge(CURRENT_TRANSACTIONS, rules.latest_versions(load))
         update.append("without_id", load.where("transaction_id IS NULL"))
+        update.compact()
         update.notes.setdefault("loads", []).append(load_id)
 
 

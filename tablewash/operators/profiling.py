@@ -49,9 +49,21 @@ def missing_profile(
     ``is_sparse`` is true when the unrounded percentage is above ``sparse_percent``.
     """
     require_columns(df, [*columns, *by])
+    return profile_of_counts(summarize(df, by, **null_counts(columns)), columns, by, sparse_percent)
+
+
+def null_counts(columns: Sequence[str]) -> dict[str, Measure]:
+    """What a missing profile counts, for callers that take the counts during a pass that they make anyway."""
     nulls = {f"_nulls_{place}": Measure(f"count_if({identifier(name)} IS NULL)") for place, name in enumerate(columns)}
-    counts = summarize(df, by, total_rows=ROWS, **nulls)
-    per_column = rows_from({name: [count] for name, count in zip(columns, nulls)}, "column_name", "missing_rows")
+    return {**nulls, "total_rows": ROWS}
+
+
+def profile_of_counts(
+    counts: DataFrame, columns: Sequence[str], by: Sequence[str] = (), sparse_percent: int = SPARSE_PERCENT
+) -> DataFrame:
+    """The ``missing_profile`` for rows of ``null_counts``."""
+    fields = {name: [count] for name, count in zip(columns, null_counts(columns))}
+    per_column = rows_from(fields, "column_name", "missing_rows")
     return (
         counts.selectExpr(*map(identifier, by), "total_rows", per_column)
         .withColumn("missing_percentage", percent("missing_rows", "total_rows", 4))

@@ -35,15 +35,18 @@ def trim_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({name: F.expr(f"trim({identifier(name)})") for name in columns})
 
 
-def override_by_key(df: DataFrame, key: str, column: str, entries: DataFrame) -> DataFrame:
+def override_by_key(
+    df: DataFrame, key: str, column: str, entries: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Set ``column`` from a list of corrections wherever the text in ``key`` is listed.
 
     ``entries`` has three columns: an id, the text to match ignoring case and accents, and the new,
     non-null value. Of several entries for one text the highest id wins, so the list never multiplies rows.
+    For ``like``, see ``join_spread``.
     """
     require_columns(df, [key, column])
     listed = entries.toDF("entry_id", "listed", "new_value")
     newest = aggregate(listed, [match_key("listed").alias("_listed")], "max_by(new_value, entry_id) AS _new_value")
-    found = lookup(df, newest, {"_listed": match_key(key)})
+    found = lookup(df, newest, {"_listed": match_key(key)}, like=like)
     corrected = f"coalesce(_new_value, {identifier(column)}) AS {identifier(column)}"
     return found.selectExpr(*[corrected if name == column else identifier(name) for name in df.columns])

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
+from tablewash.functions.dates import DAY_OR_MOMENT
 from tablewash.functions.matching import dictionary_order
 from tablewash.functions.quoting import identifier, literal
 
@@ -66,10 +67,15 @@ def rename_columns(df: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
 
 
 def retype_column(df: DataFrame, name: str, data_type: str, strict: bool = False) -> DataFrame:
-    """Change a column's type in place. A value that does not convert gives null, or fails if ``strict``."""
+    """Change a column's type in place. A value that does not convert gives null, or fails if ``strict``.
+
+    Text converts to a date only if it is a whole year-month-day, with or without a time of day.
+    """
     require_columns(df, [name])
     column = identifier(name)
     converted = f"try_cast({column} AS {data_type})"
+    if data_type.strip().lower() == "date" and dict(df.dtypes)[name].startswith("string"):
+        converted = f"if({column} RLIKE {literal(DAY_OR_MOMENT)}, {converted}, NULL)"
     if strict:
         message = literal(f"{name} is not {data_type}: ")
         converted = f"if({column} IS NULL, NULL, coalesce({converted}, raise_error({message} || {column})))"
@@ -89,3 +95,9 @@ def describe_columns(df: DataFrame) -> DataFrame:
     """One row per column: ``position`` from 1, ``column_name`` and ``data_type``."""
     rows = [f"({place}, {literal(name)}, {literal(kind)})" for place, (name, kind) in enumerate(df.dtypes, 1)]
     return df.sparkSession.sql(f"VALUES {', '.join(rows)} AS columns(position, column_name, data_type)")
+
+
+def refuse_unreadable(unreadable: DataFrame, column: str) -> None:
+    """Fail, quoting a few values of the column, if there are any of these rows."""
+    if examples := [value for (value,) in unreadable.select(identifier(column)).take(3)]:
+        raise SchemaError(f"{column} cannot be read in {unreadable.count()} rows, such as {examples}")

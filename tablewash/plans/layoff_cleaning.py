@@ -18,7 +18,7 @@ from tablewash.operators.duplicates import drop_duplicates
 from tablewash.operators.imputation import impute_from_peers
 from tablewash.operators.rewrites import drop_rows_all_null, override_by_key
 from tablewash.operators.schema import rename_columns
-from tablewash.sources.scratch import materialize
+from tablewash.sources.scratch import materialize_apart
 from tablewash.sources.tables import LAYOFF_FIELDS
 
 ROW_ID = "src_id"
@@ -49,16 +49,16 @@ class Corrections:
     industry_overrides: DataFrame
     location_fixes: DataFrame
 
-    def override_industries(self, events: DataFrame) -> DataFrame:
+    def override_industries(self, events: DataFrame, like: DataFrame | None = None) -> DataFrame:
         entries = self.industry_overrides.selectExpr("override_id", "company", "industry")
-        return override_by_key(events, "company", "industry", entries)
+        return override_by_key(events, "company", "industry", entries, like)
 
-    def repair_locations(self, events: DataFrame) -> DataFrame:
+    def repair_locations(self, events: DataFrame, like: DataFrame | None = None) -> DataFrame:
         entries = self.location_fixes.selectExpr("fix_id", "old_value", "new_value")
-        return override_by_key(events, "location", "location", entries)
+        return override_by_key(events, "location", "location", entries, like)
 
     def apply(self, events: DataFrame) -> DataFrame:
-        return self.repair_locations(self.override_industries(events))
+        return self.repair_locations(self.override_industries(events), like=events)
 
 
 def deduplicate(raw: DataFrame, date_in_key: bool = False) -> DataFrame:
@@ -82,18 +82,28 @@ def standardize(events: DataFrame) -> DataFrame:
 
 def fill_industries(standardized: DataFrame, corrections: Corrections) -> DataFrame:
     """Fill null industries from the same company and location, then apply the overrides. The input should be stored."""
-    return corrections.override_industries(impute_from_peers(standardized, INDUSTRY_DONOR_KEYS, "industry"))
+    filled = impute_from_peers(standardized, INDUSTRY_DONOR_KEYS, "industry")
+    return corrections.override_industries(filled, like=standardized)
 
 
-def finish(filled: DataFrame, corrections: Corrections) -> DataFrame:
+def finish(filled: DataFrame, corrections: Corrections, like: DataFrame | None = None) -> DataFrame:
     """Drop the rows that have neither measure, and repair locations."""
-    return corrections.repair_locations(drop_rows_all_null(filled, MEASURES))
+    return corrections.repair_locations(drop_rows_all_null(filled, MEASURES), like)
+
+
+def store_standardized(standardized: DataFrame) -> DataFrame:
+    """Store the rows so that those without an industry and their donors can each be read alone."""
+    return materialize_apart(standardized, F.isnull("industry"))
+
+
+def complete(standardized: DataFrame, corrections: Corrections) -> DataFrame:
+    """All the rules that follow ``store_standardized``."""
+    return finish(fill_industries(standardized, corrections), corrections, like=standardized)
 
 
 def clean(raw: DataFrame, corrections: Corrections, date_in_key: bool = False) -> DataFrame:
     """All the rules in order. The deduplicated rows are stored in scratch space when this is called."""
-    standardized = materialize(standardize(deduplicate(raw, date_in_key)))
-    return finish(fill_industries(standardized, corrections), corrections)
+    return complete(store_standardized(standardize(deduplicate(raw, date_in_key))), corrections)
 
 
 def unreadable_dates(raw: DataFrame) -> DataFrame:

@@ -12,21 +12,23 @@ from tablewash.sources.tables import TYPED_LAYOFF_FIELDS
 EVENT_KEYS = ["company", "location", "event_date"]
 
 
-def merge_events(history: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_events(history: DataFrame, incoming: DataFrame) -> tuple[DataFrame, int]:
     """Replace all stored rows of each event that is reported again, and add the new events.
 
     Either side may hold several rows of one event. ``origin`` is ``kept``, ``revised`` or ``new``. The
     events on both sides are found from the keys alone; when they are few, no whole row is shuffled.
-    Both inputs are read twice, so they should be stored.
+    Both inputs are read twice, so they should be stored. Returns the rows, and how many were replaced.
     """
     rows = history.selectExpr(*TYPED_LAYOFF_FIELDS, "false AS is_incoming")
     rows = rows.union(incoming.selectExpr(*TYPED_LAYOFF_FIELDS, "true"))
-    sides = aggregate(with_group(rows, EVENT_KEYS), [GROUP], "min(is_incoming) < max(is_incoming) AS on_both_sides")
-    marked = lookup(rows, materialize(sides.where("on_both_sides")), group_key(rows, EVENT_KEYS))
-    return marked.where("is_incoming OR on_both_sides IS NULL").selectExpr(
+    sides = ["min(is_incoming) < max(is_incoming) AS on_both_sides", "count_if(NOT is_incoming) AS stored_rows"]
+    again = materialize(aggregate(with_group(rows, EVENT_KEYS), [GROUP], *sides).where("on_both_sides"))
+    marked = lookup(rows, again.drop("stored_rows"), group_key(rows, EVENT_KEYS))
+    merged = marked.where("is_incoming OR on_both_sides IS NULL").selectExpr(
         *TYPED_LAYOFF_FIELDS,
         "CASE WHEN NOT is_incoming THEN 'kept' WHEN on_both_sides THEN 'revised' ELSE 'new' END AS origin",
     )
+    return merged, again.selectExpr("coalesce(sum(stored_rows), 0)").first()[0]
 
 
 def correct_events(history: DataFrame, corrections: Corrections) -> DataFrame:

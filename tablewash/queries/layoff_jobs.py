@@ -40,12 +40,13 @@ def layoffs_import_to_reports(spark: SparkSession, source: str) -> DataFrame:
 
 def merge_layoffs_history(spark: SparkSession, source: str) -> DataFrame:
     """The stored layoff table after the cleaned import is merged into it."""
-    return history.merge_import(spark, source, scratch_path(spark)).read(history.HISTORY_TABLE)
+    return history.merge_into(*history.open_with_import(spark, source, scratch_path(spark)))
 
 
 def apply_corrections(spark: SparkSession, source: str) -> DataFrame:
     """The stored layoff table after the hand-entered corrections are applied."""
-    return history.apply_corrections(spark, source, scratch_path(spark)).read(history.HISTORY_TABLE)
+    store = history.open_history(spark, source, scratch_path(spark))
+    return history.correct(store, layoffs.read_corrections(spark, source))
 
 
 def cleaning_change_log(spark: SparkSession, source: str) -> DataFrame:

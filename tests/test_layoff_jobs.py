@@ -4,12 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from tablewash.jobs import history, layoffs, staging
+from tablewash.jobs import history, layoffs, retail, staging
 from tablewash.operators.schema import SchemaError
 from tablewash.plans.layoff_reports import STANDARD_REPORTS
 from tablewash.sources.store import Store
+from tablewash.sources.tables import TYPED_LAYOFF_FIELDS, read_as_stored
 from tests.faults import stop_at_publication
-from tests.rows import add_file, bag, layoff, write_source
+from tests.rows import add_file, bag, layoff, sale, write_source
 
 MARCH_6 = date(2023, 3, 6)
 
@@ -109,18 +110,51 @@ def test_merging_is_all_or_nothing_and_can_be_repeated(spark, source, target):
         history.merge_import(spark, source, target)
     assert Store(spark, target).read("layoffs_history").count() == 3
 
-    first = history.merge_import(spark, source, target)
+    first, incoming = history.open_with_import(spark, source, target)
+    merged = history.merge_into(first, incoming)
     assert first.notes["last_merge"] == {"kept": 1, "removed": 2, "added": 7}
-    assert dict(first.read("layoffs_history").groupBy("origin").count().collect()) == {
-        "kept": 1, "revised": 3, "new": 4
-    }
+    assert dict(merged.groupBy("origin").count().collect()) == {"kept": 1, "revised": 3, "new": 4}
     again = history.merge_import(spark, source, target)
-    assert bag(again.read("layoffs_history").drop("origin")) == bag(first.read("layoffs_history").drop("origin"))
+    assert bag(again.read("layoffs_history")) == bag(first.read("layoffs_history")) == bag(merged.drop("origin"))
+
+
+def test_an_import_of_one_month_neither_reads_nor_changes_the_others(spark, tmp_path, target):
+    days = [None, MARCH_6, date(2023, 3, 7), date(2023, 4, 6), date(2022, 3, 6)]
+    events = [layoff(0, event_date=day) for day in days]
+    source = write_source(tmp_path / "source", layoffs_history=events, layoffs_raw=[layoff(1, total_laid_off=7)])
+    paths = history.open_history(spark, source, target).paths("layoffs_history")
+    others = [path for path in paths if not path.endswith("2023-03")]
+    files = {file: data for path in others for file, data in contents(path.removeprefix("file:")).items()}
+
+    # The other months are spoiled on purpose during the merge, so that reading one would fail it.
+    for file in files:
+        file.write_bytes(b"spoiled")
+    store = history.merge_import(spark, source, target)
+    assert {file.read_bytes() for file in files} == {b"spoiled"}
+    for file, data in files.items():
+        file.write_bytes(data)
+
+    assert store.paths("layoffs_history")[:-1] == others and len(others) == 3
+    assert store.notes["last_merge"] == {"kept": 4, "removed": 1, "added": 1}
+    stored = read_as_stored(spark, target, "layoffs_history")
+    assert stored.columns == list(TYPED_LAYOFF_FIELDS)
+    assert dict(stored.select("event_date", "total_laid_off").collect()) == dict.fromkeys(days, 100) | {MARCH_6: 7}
+
+
+@pytest.mark.parametrize(
+    "job", [layoffs.clean_layoffs, layoffs.clean_and_report, retail.prepare_retail, retail.report_retail]
+)
+def test_a_strict_job_publishes_nothing_if_a_date_is_unreadable(spark, source, target, job):
+    add_file(source, "retail_raw", [sale(1), sale(2, date_text=None), sale(3, date_text="2023-05")])
+    with pytest.raises(SchemaError, match="date_text cannot be read in 1 rows"):
+        job(spark, source, target, strict_dates=True)
+    assert Store(spark, target).names == []
 
 
 def test_corrections_report_the_rows_they_change(spark, source, target):
     changed = [history.apply_corrections(spark, source, target).notes["last_correction"]["changed"] for _ in range(2)]
     assert changed == [1, 0]
+    assert bag(Store(spark, target).read("layoffs_history").select("industry")) == {("Travel",): 2, ("Gaming",): 1}
 
 
 def test_a_staging_table_that_lost_rows_is_not_published(spark, source, target, monkeypatch):

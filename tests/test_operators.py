@@ -143,6 +143,16 @@ def test_columns_with_spaces_can_swap_names_and_change_type(spark):
         schema.retype_column(rows, "note", "int", strict=True).first()
 
 
+def test_only_a_whole_day_is_retyped_to_a_date(spark):
+    days = ["2023-01-05", "2023-1-5", "2023-01-05 10:30", "2023-01-05T10:30:15.25"]
+    others = ["2023", "2023-05", "2023-01-05 junk", "20230-01-05", "2023-02-30", "2023-01-05 25:00"]
+    rows = spark.createDataFrame([(text, text) for text in days + others], "text string, day string")
+    found = {text: str(day) for text, day in schema.retype_column(rows, "day", "date").collect() if day}
+    assert found == dict.fromkeys(days, "2023-01-05")
+    with pytest.raises(Exception, match="day is not date: 2023"):
+        schema.retype_column(rows.where("text = '2023'"), "day", "date", strict=True).collect()
+
+
 def test_only_an_input_that_leaves_cores_idle_is_repartitioned(spark):
     def stored(rows, files):
         return materialize(spark.range(rows, numPartitions=files).selectExpr("xxhash64(id) AS noise"))
