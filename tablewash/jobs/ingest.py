@@ -3,13 +3,23 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewash.operators.grouping import aggregate
 from tablewash.operators.joins import lookup
-from tablewash.operators.reshaping import stack
-from tablewash.sources.csv_files import LOADED, CsvLayout, check_headers, parse_lines, read_lines
-from tablewash.sources.store import Store
-from tablewash.sources.tables import LAYOFF_FIELDS, RETAIL_FIELDS
+from tablewash.sources.csv_files import (
+    FILE_COLUMNS,
+    LOADED,
+    CsvLayout,
+    list_files,
+    parse_lines,
+    read_headers,
+    read_lines,
+)
+from tablewash.sources.files import Folder
+from tablewash.sources.scratch import materialize
+from tablewash.sources.store import Store, Update
+from tablewash.sources.tables import LAYOFF_FIELDS, RETAIL_FIELDS, read_checked, table_path
 
 LAYOFFS_CSV = CsvLayout(
     "layoffs", tuple("date" if name == "date_text" else name for name in LAYOFF_FIELDS), LAYOFF_FIELDS
@@ -35,6 +45,7 @@ class DeliveryTables(NamedTuple):
     raw: str
     quarantine: str
     files: str
+    skipped: str
 
 
 def tables_of(layout: CsvLayout) -> DeliveryTables:
@@ -42,55 +53,83 @@ def tables_of(layout: CsvLayout) -> DeliveryTables:
     return DeliveryTables(*(f"{layout.name}_{table}" for table in DeliveryTables._fields))
 
 
+def _load(update: Update, lines: DataFrame, layout: CsvLayout, files: DataFrame | None) -> None:
+    """Parse the lines once and append them by outcome. Of ``files`` from a folder, the header must be known."""
+    tables, place = tables_of(layout), ["file_name", "bigint(line_no) AS line_no"]
+    headers = materialize(read_headers(lines, layout))
+    unusual = headers.where("positions IS NOT NULL" + ("" if files is None else " OR NOT header_ok"))
+    rejected_text = F.expr(f"if(status = '{LOADED}', NULL, line_text)")
+    parsed = materialize(parse_lines(lines, layout, unusual).withColumn("line_text", rejected_text))
+
+    report = aggregate(
+        parsed.select("file_name", "line_id", "status").unionByName(headers, allowMissingColumns=True),
+        ["file_name"],
+        f"count_if(status = '{LOADED}') AS loaded_rows",
+        f"count_if(status <> '{LOADED}') AS rejected_rows",
+        "bool_or(header_ok IS TRUE) AS header_ok",
+        "max(line_id) AS last_line_id",
+    )
+    unmeasured = report.selectExpr("*", "bigint(NULL) AS file_bytes", "timestamp(NULL) AS file_changed_at")
+    good, bad = parsed.where(f"status = '{LOADED}'"), parsed.where(f"status <> '{LOADED}'")
+    update.append_all({
+        tables.raw: good.selectExpr("line_id AS src_id", *layout.columns, "localtimestamp() AS loaded_at", *place),
+        tables.quarantine: bad.selectExpr("line_id", *place, "line_text", "status AS reason"),
+        tables.files: unmeasured if files is None else report.join(files.select(*FILE_COLUMNS), "file_name"),
+    })
+    update.compact()
+
+
 def ingest_lines(store: Store, lines: DataFrame, layout: CsvLayout) -> None:
     """Load a table of lines: good rows into the raw table, the others into quarantine, and counts per file.
 
     A line's id becomes its row's ``src_id``. A file is known by its name and loaded once. The three
     tables change together, so a load that stops midway can simply be repeated.
     """
-    tables = tables_of(layout)
-    if tables.files in store.names:
-        lines = lookup(lines, store.read(tables.files).select("file_name"), ["file_name"], "left_anti")
+    files = tables_of(layout).files
+    if files in store.names:
+        lines = lookup(lines, store.read(files).select("file_name"), ["file_name"], "left_anti")
         if lines.isEmpty():
             return
-    parsed, place = parse_lines(lines, layout), ["file_name", "bigint(line_no) AS line_no"]
-    good = parsed.where(f"status = '{LOADED}'").selectExpr(
-        "line_id AS src_id", *layout.columns, "localtimestamp() AS loaded_at", *place
-    )
-    bad = parsed.where(f"status <> '{LOADED}'").selectExpr("line_id", *place, "line_text", "status AS reason")
     with store.update() as update:
-        loaded, rejected = update.append_all({tables.raw: good, tables.quarantine: bad})
-        update.append(tables.files, _file_report(check_headers(lines, layout), loaded, rejected))
-        update.compact()
-
-
-def _file_report(headers: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
-    kinds = {
-        "good_header": headers.where("header_ok"),
-        "bad_header": headers.where("NOT header_ok"),
-        "loaded": loaded.withColumnRenamed("src_id", "line_id"),
-        "rejected": rejected,
-    }
-    return aggregate(
-        stack({kind: lines.selectExpr("file_name", "line_id") for kind, lines in kinds.items()}, "kind"),
-        ["file_name"],
-        "count_if(kind = 'loaded') AS loaded_rows",
-        "count_if(kind = 'rejected') AS rejected_rows",
-        "bool_or(kind = 'good_header') AS header_ok",
-        "max(line_id) AS last_line_id",
-    )
+        _load(update, lines, layout, files=None)
+
+
+def _take_over(spark: SparkSession, update: Update, target: str, layout: CsvLayout) -> None:
+    """Start the raw table with the rows of a plain table of that name in the target, which it is about to hide."""
+    raw = tables_of(layout).raw
+    if raw not in update.names and Folder(spark, table_path(target, raw)).exists(""):
+        rows = read_checked(spark, target, raw)
+        src_id = "src_id" if "src_id" in rows.columns else "bigint(NULL) AS src_id"
+        place = ["string(NULL) AS file_name", "bigint(NULL) AS line_no"]
+        update.append(raw, rows.selectExpr(src_id, *layout.columns, "loaded_at", *place))
+
+
+def _last_line_id(update: Update, tables: DeliveryTables) -> int:
+    for table, column in [(tables.files, "last_line_id"), (tables.raw, "src_id")]:
+        if table in update.names and (last := update.read(table).agg(F.max(column)).first()[0]) is not None:
+            return last
+    return 0
 
 
 def ingest_folder(spark: SparkSession, source: str, target: str, layout: CsvLayout) -> Store:
-    """Load the CSV files of a folder that the target has not seen. Their lines are numbered on from the last."""
-    store, files = Store(spark, target), tables_of(layout).files
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv*").load(source)
-    new_files, last_line_id = listing.selectExpr("_metadata.file_path AS file_name"), 0
-    if files in store.names:
-        new_files = new_files.join(store.read(files), "file_name", "left_anti")
-        last_line_id = store.read(files).selectExpr("coalesce(max(last_line_id), 0)").first()[0]
-    if uris := [row.file_name for row in new_files.collect()]:
-        ingest_lines(store, read_lines(spark, uris, last_line_id + 1), layout)
+    """Load the CSV files of a folder that the target has not seen. Their lines are numbered on from the last.
+
+    The ``skipped`` table lists the files that are ``not_csv``, and those that have ``changed`` since they were
+    loaded: nobody can tell which of their lines are new, so those have to be delivered under a new name.
+    """
+    store, tables = Store(spark, target), tables_of(layout)
+    listing = list_files(spark, source).withColumn("version", F.struct(*FILE_COLUMNS))
+    known = store.read(tables.files) if tables.files in store.names else listing.limit(0)
+    listing = listing.join(known.select("file_name", F.struct(*FILE_COLUMNS).alias("loaded")), "file_name", "left")
+    reason = "CASE WHEN NOT is_csv THEN 'not_csv' WHEN loaded <> version THEN 'changed' END AS reason"
+    listing = materialize(listing.selectExpr(*FILE_COLUMNS, reason, "is_csv AND loaded IS NULL AS is_new"))
+
+    new_files, skipped = listing.where("is_new"), listing.where("reason IS NOT NULL").drop("is_new")
+    with store.update() as update:
+        update.notes[tables.skipped] = update.replace(tables.skipped, skipped).count()
+        if not new_files.isEmpty():
+            _take_over(spark, update, target, layout)
+            _load(update, read_lines(source, new_files, _last_line_id(update, tables) + 1), layout, new_files)
     return store
 
 

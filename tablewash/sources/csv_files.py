@@ -5,10 +5,7 @@ must show what was delivered, so files are read as lines and each line is checke
 A record is one line. A field is wholly double-quoted, inner quotes doubled, or holds no quote or comma.
 """
 
-import re
-from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +17,16 @@ from tablewash.operators.schema import Columns
 from tablewash.sources.scratch import materialize
 
 NULL_TEXT = "NULL"
-LOADED, BAD_SHAPE, BAD_NUMBER = "loaded", "bad_shape", "bad_number"
+LOADED, BAD_HEADER, BAD_SHAPE, BAD_NUMBER = "loaded", "bad_header", "bad_shape", "bad_number"
+
+FILE_COLUMNS = ["file_name", "file_bytes", "file_changed_at"]
+_FILE_FACTS = [
+    "_metadata.file_path AS file_name",
+    "_metadata.file_size AS file_bytes",
+    "_metadata.file_modification_time AS file_changed_at",
+]
+# Spark knows a compression only by its suffix in small letters.
+_IS_CSV = "_metadata.file_name RLIKE " + literal(r"\.(?i:csv)(?:\.(?:gz|bz2|deflate|lz4|snappy|zst))?\z")
 
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -41,22 +47,28 @@ class CsvLayout:
             raise ValueError(f"{len(self.header)} header names for {len(self.columns)} columns")
 
 
-def read_lines(spark: SparkSession, uris: Sequence[str], first_line_id: int = 1) -> DataFrame:
-    """The files as a table of ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``FILE_COLUMNS`` of each file in the folder that is not empty, and whether its name says that it ``is_csv``."""
+    files = spark.read.format("binaryFile").load(folder).where("length > 0")
+    return files.selectExpr(*_FILE_FACTS, f"{_IS_CSV} AS is_csv")
+
+
+def read_lines(folder: str, files: DataFrame, first_line_id: int = 1) -> DataFrame:
+    """Some of ``list_files``, stored, as a table of ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
 
+    Files older than all of those are not opened, and one that has changed since it was listed gives no lines.
     A large file is read in splits by many tasks. Each numbers its own lines, and the numbers are then
     shifted by the lines of the splits before it, so only one row per split is ever sorted together.
     """
-    # Spark would take brackets and stars in a file name for a pattern.
-    paths = [re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
-    lines = materialize(
-        spark.read.text(paths).selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
-        )
+    (oldest,) = files.selectExpr("coalesce(unix_micros(min(file_changed_at)), 0)").first()
+    recent = f"{_IS_CSV} AND _metadata.file_modification_time >= timestamp_micros({oldest})"
+    lines = files.sparkSession.read.text(folder).where(recent).selectExpr(
+        *_FILE_FACTS,
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS serial",
+        "value AS line_text",
     )
+    lines = materialize(lookup(lines, files.select(*FILE_COLUMNS), FILE_COLUMNS, "left_semi"))
     split = ["file_name", "split_start"]
     sizes = aggregate(lines, split, "count(*) AS lines", "max(serial) AS last_serial")
     shifts = sizes.selectExpr(
@@ -83,36 +95,58 @@ def _fields_sql(count: int) -> str:
         WHEN line_text RLIKE {well_formed} THEN transform({quoted_fields}, field -> {unquote}) END"""
 
 
-def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+def parse_lines(lines: DataFrame, layout: CsvLayout, headers: DataFrame | None = None) -> DataFrame:
     """Every line but headers and empty ones, with a ``status`` and the layout's typed columns.
 
     ``NULL`` is null, an empty number is null and empty text stays ``''``. A line is ``bad_shape`` unless
     it has exactly the layout's fields, and ``bad_number`` if a number is malformed or does not fit its
     type. The columns of a rejected line are all null.
+
+    Fields are taken by position, except in the files that stored ``headers`` list: there they are taken by
+    name, and if the header is not known, every line is a ``bad_header``.
     """
     values, faults = [], ["false"]
     for position, (name, data_type) in enumerate(layout.columns.items()):
-        field, column = f"_fields[{position}]", identifier(name)
+        field, column = f"_fields[coalesce(positions[{position}], {position})]", identifier(name)
         if data_type == "string":
             values.append(f"nullif({field}, '{NULL_TEXT}') AS {column}")
         else:
             shape = literal(_AMOUNT if data_type.startswith("decimal") else _INTEGER)
             values.append(f"if({field} RLIKE {shape}, try_cast({field} AS {data_type}), NULL) AS {column}")
             faults.append(f"({column} IS NULL AND {field} NOT IN ('', '{NULL_TEXT}'))")
-    status = f"CASE WHEN _fields IS NULL THEN '{BAD_SHAPE}' WHEN {' OR '.join(faults)} THEN '{BAD_NUMBER}'"
-
+    status = f"""CASE WHEN NOT header_ok THEN '{BAD_HEADER}' WHEN _fields IS NULL THEN '{BAD_SHAPE}'
+        WHEN {' OR '.join(faults)} THEN '{BAD_NUMBER}'"""
+
+    records = spread(lines.where("line_text <> ''"))
+    if headers is None or headers.isEmpty():
+        records = records.selectExpr("*", "true AS header_ok", "cast(NULL AS array<int>) AS positions")
+    else:
+        records = lookup(records, headers.select("file_name", "header_ok", "positions"), ["file_name"])
+    # A first line that is no known header may be a record, so it is kept with the rest.
+    records = records.where("line_no <> 1 OR NOT header_ok")
     # As a generator, the split runs once per line; a later filter would copy a plain column's expression.
-    records = spread(lines.where("line_no <> 1 AND line_text <> ''"))
     split = records.selectExpr("*", f"explode(array({_fields_sql(len(layout.columns))})) AS _fields")
     typed = split.selectExpr("*", *values).selectExpr("*", f"{status} ELSE '{LOADED}' END AS status")
     kept = [f"if(status = '{LOADED}', {column}, NULL) AS {column}" for column in map(identifier, layout.columns)]
     return typed.selectExpr(*lines.columns, "status", *kept)
 
 
-def check_headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Each file's first line, with ``header_ok``: whether it names the layout's fields in order."""
-    names = f"array({', '.join(map(literal, layout.header))})"
-    return lines.where("line_no = 1").selectExpr("*", f"{_fields_sql(len(layout.header))} <=> {names} AS header_ok")
+def read_headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Each file's first ``line_id``, and ``header_ok``: whether that line names just the layout's fields.
+
+    Their order, case and padding are free. ``positions`` tells where each stands, unless all are in their places.
+    """
+    count = len(layout.header)
+    names = f"transform({_fields_sql(count)}, name -> lower(trim(name))) AS names"
+    found = f"array({', '.join(f'int(array_position(names, {literal(name.lower())})) - 1' for name in layout.header)})"
+    first_lines = lines.where("line_no = 1").selectExpr("file_name", "line_id", names)
+    headers = aggregate(first_lines, ["file_name"], "min(line_id) AS line_id", f"min_by({found}, line_id) AS found")
+    return headers.selectExpr(
+        "file_name",
+        "line_id",
+        "(array_min(found) >= 0) IS TRUE AS header_ok",
+        f"if(header_ok, nullif(found, sequence(0, {count - 1})), NULL) AS positions",
+    )
 
 
 def write_csv(df: DataFrame, layout: CsvLayout, folder: str) -> None:

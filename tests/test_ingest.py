@@ -1,14 +1,15 @@
 import gzip
+import os
 from decimal import Decimal
 
 import pytest
 
 from tablewash.jobs import ingest
-from tablewash.sources.csv_files import parse_lines, read_lines, write_csv
+from tablewash.sources.csv_files import list_files, parse_lines, read_lines, write_csv
 from tablewash.sources.store import Store
 from tablewash.sources.tables import LAYOFF_FIELDS, read_table
 from tests.faults import stop_at_publication
-from tests.rows import bag
+from tests.rows import add_file, bag, layoff
 
 HEADER = ",".join(ingest.RETAIL_CSV.header)
 GOOD = "1,2023-01-05, C1 ,,30,NULL,2,10.5,21.00"
@@ -51,18 +52,64 @@ def test_a_folder_is_loaded_file_by_file_and_only_once(spark, tmp_path, target):
     with stop_at_publication(1):
         ingest.ingest_retail(spark, str(delivery), target)
     ingest.ingest_retail(spark, str(delivery), target)
-    (delivery / "week2.csv.gz").write_bytes(gzip.compress(f"id,day\n{GOOD}\n".encode()))
+    (delivery / "week2.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{GOOD}\n".encode()))
     ingest.ingest_retail(spark, str(delivery), target)
     store = ingest.ingest_retail(spark, str(delivery), target)
 
-    assert [row[1:] for row in store.read("retail_files").orderBy("file_name").collect()] == [
-        (2, 1, True, 5), (1, 0, False, 7)
+    assert [row[1:5] for row in store.read("retail_files").orderBy("file_name").collect()] == [
+        (2, 1, True, 5), (1, 0, True, 7)
     ]
     assert sorted(store.read("retail_raw").select("src_id", "line_no").collect()) == [(2, 2), (5, 5), (7, 2)]
     quarantine = store.read("retail_quarantine")
     assert quarantine.select("line_no", "line_text", "reason").collect() == [(4, "cut,off", "bad_shape")]
 
 
+def deliver(folder, files: dict[str, str]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, text in files.items():
+        (folder / name).write_text(text)
+    return str(folder)
+
+
+def by_file(table, *columns: str) -> list[tuple]:
+    return sorted(map(tuple, table.selectExpr("substring_index(file_name, '/', -1)", *columns).collect()))
+
+
+def test_files_that_are_not_loaded_are_reported(spark, tmp_path, target):
+    text = f"{HEADER}\n{GOOD}\n"
+    inbox = deliver(tmp_path / "inbox", dict.fromkeys(["a.csv", "B.CSV", "a.csv.bak"], text))
+    ingest.ingest_retail(spark, inbox, target)
+    deliver(tmp_path / "inbox", {"a.csv": text + GOOD, "old.csv": text})
+    os.utime(tmp_path / "inbox" / "old.csv", (0, 0))
+    store = ingest.ingest_retail(spark, inbox, target)
+
+    assert by_file(store.read("retail_raw"), "src_id") == [("B.CSV", 2), ("a.csv", 4), ("old.csv", 6)]
+    assert by_file(store.read("retail_skipped"), "reason") == [("a.csv", "changed"), ("a.csv.bak", "not_csv")]
+    assert store.notes["retail_skipped"] == 2
+
+
+def test_fields_follow_the_header_and_an_unknown_header_is_quarantined(spark, tmp_path, target):
+    swapped = HEADER.replace("Age,Product Category,Quantity", 'QUANTITY,Product Category," Age"')
+    files = {
+        "swapped.csv": f"{swapped}\n{line(age='2', quantity='30')}",
+        "unknown.csv": f"{HEADER.replace('Age', 'Shoe Size')}\n{GOOD}",
+        "none.csv": GOOD,
+    }
+    store = ingest.ingest_retail(spark, deliver(tmp_path / "inbox", files), target)
+    assert by_file(store.read("retail_raw"), "age", "quantity") == [("swapped.csv", 30, 2)]
+    assert by_file(store.read("retail_quarantine"), "line_no", "reason") == [
+        ("none.csv", 1, "bad_header"), ("unknown.csv", 1, "bad_header"), ("unknown.csv", 2, "bad_header")
+    ]
+    assert [ok for _, ok in by_file(store.read("retail_files"), "header_ok")] == [False, True, False]
+
+
+def test_a_first_load_keeps_the_rows_that_the_folder_already_has(spark, tmp_path, target):
+    add_file(target, "layoffs_raw", [layoff(40)])
+    text = ",".join(ingest.LAYOFFS_CSV.header) + "\nNew,Oslo,Travel,7,0.1,3/6/2023,Seed,Norway,50"
+    ingest.ingest_layoffs(spark, deliver(tmp_path / "inbox", {"a.csv": text}), target)
+    assert sorted(row[:2] for row in read_table(spark, target, "layoffs_raw").collect()) == [(40, "Acme"), (42, "New")]
+
+
 def test_a_table_of_lines_is_loaded_only_once(spark, small_source, target):
     lines, store = read_table(spark, small_source, "layoffs_lines"), Store(spark, target)
     for _ in range(2):
@@ -77,7 +124,7 @@ def test_lines_of_a_file_that_is_read_in_splits_keep_their_numbers(spark, tmp_pa
     files = [tmp_path / name for name in ("a.csv", "b.csv")]
     for file in files:
         file.write_text("".join(f"{number}\n" for number in range(1, 1001)))
-    lines = read_lines(session, [file.as_uri() for file in files], first_line_id=11).collect()
+    lines = read_lines(str(tmp_path), list_files(session, str(tmp_path)), first_line_id=11).collect()
     assert all(row.line_text == str(row.line_no) for row in lines)
     assert sorted(row.line_id for row in lines) == list(range(11, 2011))
 
