@@ -4,16 +4,22 @@ No job drops a row for being late, and no result depends on arrival order, batch
 Each takes a stream of ``layoffs_raw`` and a target folder; see ``runner.run_stream`` for ``interval``.
 """
 
+from collections import Counter
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewash.functions.conditions import all_known, all_null
 from tablewash.functions.dates import month_key, parse_date_us
 from tablewash.functions.numbers import percent_of_total
+from tablewash.functions.text import blank_to_null
 from tablewash.operators.duplicates import GROUP, with_group
 from tablewash.operators.grouping import aggregate
-from tablewash.operators.joins import join_spread, lookup
+from tablewash.operators.joins import lookup
 from tablewash.operators.rewrites import drop_rows_all_null, trim_columns
 from tablewash.plans import layoff_cleaning as rules
+from tablewash.sources.scratch import materialize
 from tablewash.sources.store import MergedTable, Store, Update
 from tablewash.streaming.runner import run_stream
 
@@ -58,56 +64,58 @@ def unique_events(store: Store) -> DataFrame:
     return _GROUPS.read(store).selectExpr("first.*", "copies")
 
 
+FILLS_TABLE = "industry_fills"
 _FILL_KEY = [GROUP, "src_id", "company", "location"]
+_FOLDERS_PER_BUCKET = 8
 
 
-def _smallest_offers(offers: DataFrame) -> DataFrame:
-    return aggregate(offers, [GROUP], "min(offer) AS offer")
-
-
-def _smallest_fills(fills: DataFrame) -> DataFrame:
-    return aggregate(fills, _FILL_KEY, "min(filled_industry) AS filled_industry")
+def _offers_and_arrivals(raw: DataFrame) -> DataFrame:
+    """One stream of the rows that lack an industry, and of each touched key's smallest ``offer`` from keyed state.
 
-
-def _revisions(fills: DataFrame, offers: DataFrame) -> DataFrame:
-    """The earlier fills that the new offers improve on."""
-    offered = aggregate(
-        lookup(fills, offers, [GROUP], "inner"), [*_FILL_KEY, "offer"], "min(filled_industry) AS filled_industry"
+    An offer ``revises`` if this very batch brought it and the key has rows that wait for one.
+    """
+    keys = rules.INDUSTRY_DONOR_KEYS
+    rows = with_group(trim_columns(raw, [*keys, "industry"]), keys).withColumn("industry", blank_to_null("industry"))
+    keyed = rows.where(all_known(keys)).withColumn("since", F.current_timestamp())
+    best = "min(struct(industry, since)) FILTER (WHERE industry IS NOT NULL) AS best"
+    state = aggregate(keyed, [GROUP], best, "bool_or(industry IS NULL) AS awaited")
+    offers = state.selectExpr(
+        GROUP, "best.industry AS offer", "(awaited AND best.since = current_timestamp()) IS TRUE AS revises", "awaited"
     )
-    return offered.where("filled_industry IS NULL OR offer < filled_industry").drop("filled_industry")
-
+    arrivals = rows.where("industry IS NULL").select(*_FILL_KEY)
+    return arrivals.unionByName(offers.where("awaited").drop("awaited"), allowMissingColumns=True)
 
-_OFFERS = MergedTable("industry_offers", _smallest_offers)
-_FILLS = MergedTable("fill_changes", _smallest_fills)
 
+def _backfill_batch(update: Update, batch: DataFrame, buckets: int) -> None:
+    bucket = F.pmod(F.xxhash64(GROUP), F.lit(update.notes.setdefault("buckets", buckets))).cast("string")
+    batch = materialize(batch)
+    offers = batch.where("offer IS NOT NULL")
+    waiting = batch.where("revises IS NULL").selectExpr(*_FILL_KEY, "string(NULL) AS filled_industry")
 
-def _backfill_batch(update: Update, batch: DataFrame) -> None:
-    keys = rules.INDUSTRY_DONOR_KEYS
-    rows = with_group(trim_columns(batch, [*keys, "industry"]), keys)
-    donors = rows.where(f"industry <> '' AND {all_known(keys)}").selectExpr(GROUP, "industry AS offer")
-    new_offers = update.merge(_OFFERS, _smallest_offers(donors))
-
-    arrived = rows.where("industry IS NULL OR industry = ''").select(*_FILL_KEY)
-    on_offer = lookup(update.read(_OFFERS.name), arrived.select(GROUP).distinct(), [GROUP], "left_semi")
-    fills = join_spread(arrived, _smallest_offers(on_offer), [GROUP])
-    if _FILLS.name in update.names:
-        fills = fills.unionByName(_revisions(update.read(_FILLS.name), new_offers))
-    update.merge(_FILLS, fills.withColumnRenamed("offer", "filled_industry"))
+    folders = Counter(update.partitions(FILLS_TABLE))
+    revised = {name for (name,) in offers.where("revises").select(bucket).distinct().collect()}
+    rewritten = {name for name, count in folders.items() if name in revised or count >= _FOLDERS_PER_BUCKET}
+    if rewritten:
+        waiting = waiting.union(update.read(FILLS_TABLE, rewritten))
+    fills = lookup(waiting, offers.select(GROUP, "offer"), [GROUP])
+    fills = fills.selectExpr(*_FILL_KEY, "coalesce(offer, filled_industry) AS filled_industry")
+    update.write_partitions(FILLS_TABLE, fills, bucket, replacing=rewritten)
 
 
-def backfill_industry_stream(raw: DataFrame, target: str, interval: str | None = None) -> Store:
+def backfill_industry_stream(raw: DataFrame, target: str, interval: str | None = None, buckets: int = 32) -> Store:
     """Give each row without an industry the smallest one at its company and location. Read with ``industry_fills``.
 
-    A donor that comes later revises the earlier rows. Those wait in a table and not in per-key state,
-    where the rows of one large company would pile up in a single value. A batch picks the stored rows
-    of its own keys, and writes only what changes.
+    The smallest offer per key lives in Spark's state. The rows wait in a table instead, or those of one large
+    company would pile up in a single value. That table is partitioned by a hash of the key, and a batch reads
+    only the buckets in which a later donor revises rows. A target keeps the ``buckets`` that it started with;
+    choose them by the size that the table will reach.
     """
-    return run_stream(raw, target, _backfill_batch, interval=interval)
+    return run_stream(_offers_and_arrivals(raw), target, partial(_backfill_batch, buckets=buckets), "update", interval)
 
 
 def industry_fills(store: Store) -> DataFrame:
     """The current fill of every row that ``backfill_industry_stream`` has seen without an industry."""
-    return _FILLS.read(store).drop(GROUP)
+    return store.read(FILLS_TABLE).drop(GROUP)
 
 
 def monthly_share_stream(raw: DataFrame, target: str, late_after_days: int = 7, interval: str | None = None) -> Store:

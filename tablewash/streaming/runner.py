@@ -24,10 +24,15 @@ _STATE_SETTINGS = {
 _SETTINGS_LOCK = threading.Lock()
 
 
-def watch_table(spark: SparkSession, source: str, name: str, files_per_batch: int) -> DataFrame:
-    """The rows of the Parquet files that arrive in a table's folder, under its declared schema."""
+def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
+    """The rows of the Parquet files that arrive anywhere under a folder, with the declared schema of a table."""
     reader = spark.readStream.schema(as_ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(source, name))
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
+def watch_table(spark: SparkSession, source: str, name: str, files_per_batch: int) -> DataFrame:
+    """The rows of the files that arrive in a table's own folder."""
+    return watch_folder(spark, table_path(source, name), name, files_per_batch)
 
 
 def replay_table(spark: SparkSession, source: str, name: str, batches: int) -> DataFrame:

@@ -6,12 +6,12 @@ import pytest
 
 from tablewash.jobs.layoffs import read_corrections
 from tablewash.queries import streams_sql
-from tablewash.sources.store import Store
+from tablewash.sources.store import Store, Update
 from tablewash.streaming import layoffs, retail
 from tablewash.streaming.runner import replay_table, run_stream, watch_table
 from tests.comparison import assert_matches_sql
 from tests.faults import stop_at_publication
-from tests.rows import add_file, layoff, odd_tables, write_source
+from tests.rows import add_file, bag, layoff, odd_tables, write_source
 
 
 class Job(NamedTuple):
@@ -78,11 +78,33 @@ def test_streams_stay_current_and_lose_or_double_nothing_when_stopped(spark, tmp
 
 
 def test_a_later_donor_revises_a_fill_only_if_it_is_smaller(spark, tmp_path, target):
+    fills, rewrites = [], set()
     for src_id, industry in enumerate([None, "Retail", "Travel", "Energy"]):
         add_file(tmp_path, "layoffs_raw", [layoff(src_id, industry=industry)])
         store = layoffs.backfill_industry_stream(watch_table(spark, str(tmp_path), "layoffs_raw", 1), target)
-    assert layoffs.industry_fills(store).collect() == [(0, "Acme", "Oslo", "Energy")]
-    assert sorted(row.filled_industry or "" for row in store.read("fill_changes").collect()) == ["", "Energy", "Retail"]
+        fills += layoffs.industry_fills(store).collect()
+        rewrites.update(store.paths(layoffs.FILLS_TABLE))
+    assert fills == [(0, "Acme", "Oslo", industry) for industry in (None, "Retail", "Retail", "Energy")]
+    assert len(rewrites) == 3
+
+
+def test_a_small_batch_reads_a_small_part_of_the_stored_fills(spark, tmp_path, target, monkeypatch):
+    def run(rows: list[dict]) -> Store:
+        add_file(tmp_path, "layoffs_raw", rows)
+        return layoffs.backfill_industry_stream(watch_table(spark, str(tmp_path), "layoffs_raw", 1), target)
+
+    def counted_read(update: Update, *args):
+        rows = read(update, *args)
+        rows_read.append(rows.count())
+        return rows
+
+    run([layoff(n, company=f"c{n}", industry=None) for n in range(3000)])
+    read, rows_read = Update.read, []
+    monkeypatch.setattr(Update, "read", counted_read)
+    newcomers = [layoff(3001 + n, company=f"new{n}", industry="Film" if n % 2 else None) for n in range(9)]
+    store = run([layoff(3000, company="c7"), *newcomers])
+    assert 0 < sum(rows_read) < 150
+    assert bag(layoffs.industry_fills(store).select("filled_industry")) == {("Travel",): 1, (None,): 3004}
 
 
 def test_a_target_that_has_lost_its_checkpoint_is_refused(spark, odd_source, target):
