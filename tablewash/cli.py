@@ -1,21 +1,23 @@
-"""The command line: run a job, a stream or a query, or look at what a target holds."""
+"""The command line: run a job, a stream, a query or SQL, or look at what a target holds."""
 
 import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tablewash import queries
+from tablewash import queries, views
 from tablewash.jobs import history, ingest, layoffs, modelling, retail, staging
 from tablewash.session import build_session
 from tablewash.sources.store import Store
 from tablewash.streaming import layoffs as layoff_streams
 from tablewash.streaming import retail as retail_streams
-from tablewash.streaming.runner import watch_table
+from tablewash.streaming.following import follow_table
 
 _DATE_IN_KEY = {"date_in_key": {"action": "store_true", "help": "keep like events that have different dates"}}
+_STRICT_DATES = {"strict_dates": {"action": "store_true", "help": "fail on an unreadable date, publishing nothing"}}
 _TABLE = {"table": {"required": True, "help": "name of the source table"}}
 
 # Each job with its options beyond source and target.
@@ -25,15 +27,15 @@ JOBS: dict[str, tuple[Callable[..., Store], dict[str, dict]]] = {
     "back-up": (staging.back_up_table, _TABLE),
     "stage": (staging.stage_like_source, _TABLE),
     "number-duplicates": (staging.stage_numbered, {}),
-    "clean-layoffs": (layoffs.clean_layoffs, _DATE_IN_KEY),
+    "clean-layoffs": (layoffs.clean_layoffs, _DATE_IN_KEY | _STRICT_DATES),
     "clean-in-stages": (layoffs.clean_in_stages, {"stop_after": {"choices": list(layoffs.STAGE_TABLES)}}),
-    "clean-and-report": (layoffs.clean_and_report, _DATE_IN_KEY),
+    "clean-and-report": (layoffs.clean_and_report, _DATE_IN_KEY | _STRICT_DATES),
     "report-layoffs": (layoffs.report_layoffs, {}),
     "log-changes": (layoffs.log_changes, {}),
     "merge-import": (history.merge_import, {}),
     "apply-corrections": (history.apply_corrections, {}),
-    "prepare-retail": (retail.prepare_retail, {}),
-    "report-retail": (retail.report_retail, {}),
+    "prepare-retail": (retail.prepare_retail, _STRICT_DATES),
+    "report-retail": (retail.report_retail, _STRICT_DATES),
     "restrict-age-groups": (retail.restrict_age_groups, {"strict": {"action": "store_true"}}),
     "upsert-transactions": (retail.upsert_transactions, {"load_id": {"required": True, "help": "name of this load"}}),
     "suggest-industries": (modelling.suggest_industries, {}),
@@ -51,12 +53,12 @@ STREAMS: dict[str, tuple[Callable[..., Store], str]] = {
     "repeat-buyers": (retail_streams.repeat_buyers_stream, "retail_raw"),
 }
 
-# The current rows of the tables that are stored as changes.
-VIEWS = {
-    "current_transactions": retail.CURRENT_TRANSACTIONS.read,
-    "unique_events": layoff_streams.unique_events,
-    "industry_fills": layoff_streams.industry_fills,
-    "current_repeat_buyers": retail_streams.current_repeat_buyers,
+# The arguments that some queries take.
+QUERY_OPTIONS = {
+    "prefix": {"help": "the start of the company names, for filter_prefix"},
+    "names": {"nargs": "+", "help": "the companies, for filter_in"},
+    "columns": {"nargs": "+", "help": "the columns to check, for missing_rows, missing_profile and trim_audit"},
+    "strict": {"action": "store_const", "const": True, "help": "fail on an unreadable date, for date_parse_audit"},
 }
 
 
@@ -71,13 +73,17 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job, table = STREAMS[args.name]
-    lists = [layoffs.read_corrections(spark, args.source)] if job is layoff_streams.standardize_stream else []
-    stream = watch_table(spark, args.source, table, args.files_per_batch)
-    _describe(job(stream, args.target, *lists, interval=args.interval))
+    if job is layoff_streams.standardize_stream:
+        job = partial(job, corrections=layoffs.read_corrections(spark, args.source))
+    _describe(follow_table(spark, args.source, table, args.target, job, args.files_per_batch, args.interval))
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = queries.by_name()[args.name](spark, args.source)
+    query = queries.by_name()[args.name]
+    given = {name: value for name in QUERY_OPTIONS if (value := getattr(args, name)) is not None}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} does not take {', '.join(f'--{name}' for name in sorted(unknown))}")
+    result = query(spark, args.source, **given)
     if args.target is None:
         result.show(args.rows, truncate=40)
         return
@@ -92,7 +98,12 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.table is None:
         _describe(store)
     else:
-        (VIEWS[args.table](store) if args.table in VIEWS else store.read(args.table)).show(args.rows, truncate=40)
+        views.read_named(store, args.table).show(args.rows, truncate=40)
+
+
+def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    views.register_views(spark, args.folder)
+    spark.sql(args.statement).show(args.rows, truncate=40)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -108,7 +119,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option.replace('_', '-')}", **settings)
         command.set_defaults(run=_run_job)
 
-    stream = commands.add_parser("stream", help="Keep a table current as files arrive in a source table's folder.")
+    stream = commands.add_parser("stream", help="Keep a table current as rows arrive in a source table.")
     stream.add_argument("name", choices=list(STREAMS))
     stream.add_argument("source")
     stream.add_argument("target")
@@ -121,11 +132,19 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("source")
     query.add_argument("target", nargs="?")
     query.add_argument("--rows", type=int, default=20)
+    for option, settings in QUERY_OPTIONS.items():
+        query.add_argument(f"--{option}", **settings)
     query.set_defaults(run=_run_query)
 
+    sql = commands.add_parser("sql", help="Print the result of Spark SQL over the tables of a source or target.")
+    sql.add_argument("folder")
+    sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=20)
+    sql.set_defaults(run=_run_sql)
+
     show = commands.add_parser("show", help="List the tables of a target, or print the first rows of one.")
     show.add_argument("target")
-    show.add_argument("table", nargs="?", help=f"a table of the target, or one of {', '.join(VIEWS)}")
+    show.add_argument("table", nargs="?", help=f"a table of the target, or one of {', '.join(views.CURRENT_ROWS)}")
     show.add_argument("--rows", type=int, default=20)
     show.set_defaults(run=_show)
     return parser

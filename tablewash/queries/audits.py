@@ -1,9 +1,11 @@
 """Looking at the tables before cleaning: types, values, gaps and inconsistencies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.functions.dates import parse_date_iso, parse_date_us
-from tablewash.functions.matching import starts_with
+from tablewash.functions.matching import is_among, starts_with
 from tablewash.operators import profiling, schema
 from tablewash.operators.imputation import impute_where_agreed
 from tablewash.operators.reshaping import stack
@@ -48,9 +50,9 @@ def date_parse_audit(spark: SparkSession, source: str, strict: bool = False) ->
     return stack(audits, "table_name")
 
 
-def trim_audit(spark: SparkSession, source: str) -> DataFrame:
+def trim_audit(spark: SparkSession, source: str, columns: Sequence[str] = ()) -> DataFrame:
     """Each imported text value beside its trimmed form."""
-    return profiling.trim_audit(_imported(spark, source), rules.TEXT_COLUMNS)
+    return profiling.trim_audit(_imported(spark, source), columns or rules.TEXT_COLUMNS)
 
 
 def preview(spark: SparkSession, source: str, rows: int = 10) -> DataFrame:
@@ -63,19 +65,20 @@ def filter_prefix(spark: SparkSession, source: str, prefix: str = "Ada") -> Data
     return _imported(spark, source).where(starts_with("company", prefix))
 
 
-def filter_in(spark: SparkSession, source: str) -> DataFrame:
-    """All imported rows of the companies that lack an industry somewhere."""
-    return layoff_audits.companies_lacking_industry(_imported(spark, source))
+def filter_in(spark: SparkSession, source: str, names: Sequence[str] | None = None) -> DataFrame:
+    """All imported rows of the named companies, ignoring case and accents; by default, those that lack an industry."""
+    rows = _imported(spark, source)
+    return layoff_audits.companies_lacking_industry(rows) if names is None else rows.where(is_among("company", names))
 
 
-def missing_rows(spark: SparkSession, source: str) -> DataFrame:
-    """For each column, the imported rows in which it is null, empty or zero."""
-    return profiling.missing_rows(_imported(spark, source), list(LAYOFF_FIELDS))
+def missing_rows(spark: SparkSession, source: str, columns: Sequence[str] = ()) -> DataFrame:
+    """For each of the columns, by default all, the imported rows in which it is null, empty or zero."""
+    return profiling.missing_rows(_imported(spark, source), columns or list(LAYOFF_FIELDS))
 
 
-def missing_profile(spark: SparkSession, source: str) -> DataFrame:
-    """The share of nulls in the imported columns that cleaning cannot fill."""
-    return profiling.missing_profile(_imported(spark, source), rules.profiled_columns("date_text"))
+def missing_profile(spark: SparkSession, source: str, columns: Sequence[str] = ()) -> DataFrame:
+    """The share of nulls in imported columns, by default those that cleaning cannot fill."""
+    return profiling.missing_profile(_imported(spark, source), columns or rules.profiled_columns("date_text"))
 
 
 def sparse_columns(spark: SparkSession, source: str) -> DataFrame:

@@ -4,8 +4,11 @@ import json
 import pytest
 
 from tablewash import cli
+from tablewash.jobs import retail
 from tablewash.jobs.ingest import LAYOFFS_CSV
 from tablewash.sources.store import Store
+from tablewash.views import register_views
+from tests.faults import stop_at_publication
 from tests.rows import add_file, layoff, sale, write_source
 
 
@@ -56,3 +59,40 @@ def test_a_query_is_printed_or_published(run, small_source, target):
     printed = run("query", "total_layoffs", small_source)
     run("query", "total_layoffs", small_source, target)
     assert run("show", target, "total_layoffs") == printed
+
+
+def test_a_stream_follows_what_loads_publish_and_nothing_else(run, tmp_path, target):
+    inbox, project = tmp_path / "inbox", str(tmp_path / "project")
+    inbox.mkdir()
+    for day in ("monday", "tuesday"):
+        event = "Acme,Oslo,Travel,7,0.1,3/6/2023,Seed,Norway,50"
+        (inbox / f"{day}.csv").write_text(f"{','.join(LAYOFFS_CSV.header)}\n{event}")
+        with stop_at_publication(1):
+            run("ingest-layoffs", str(inbox), project)
+        run("ingest-layoffs", str(inbox), project)
+        run("stream", "deduplicate-layoffs", project, target)
+    assert "|Acme|  2|" in run("sql", target, "SELECT company AS c, copies AS n FROM unique_events")
+
+
+def test_queries_take_a_prefix_columns_or_names(spark, run, tmp_path, target):
+    rows = [layoff(1, company="Café, Inc", stage=None), layoff(2, company="Bolt", country=""), layoff(3, company="Bol")]
+    source = write_source(tmp_path / "source", layoffs_raw=rows)
+
+    def found(name: str, *options: str) -> list[int]:
+        run("query", name, source, target, *options)
+        return sorted(row.src_id for row in Store(spark, target).read(name).collect())
+
+    assert found("filter_prefix", "--prefix", "BOL") == [2, 3]
+    assert found("filter_in", "--names", "cafe, inc", "BÓL", "O'Neil") == [1, 3]
+    assert found("missing_rows", "--columns", "stage") == [1]
+    with pytest.raises(SystemExit, match="total_layoffs does not take --prefix"):
+        found("total_layoffs", "--prefix", "A")
+
+
+def test_input_and_published_tables_become_views(spark, tmp_path):
+    session, project = spark.newSession(), str(tmp_path)
+    add_file(project, "retail_raw", [sale(1), sale(1, customer_id="C2")])
+    retail.upsert_transactions(session, project, project, "monday")
+    tables = ["current_transactions", "retail_raw", "transaction_versions", "without_id"]
+    assert register_views(session, project, "shop_") == [f"shop_{name}" for name in tables]
+    assert session.sql("SELECT customer_id FROM shop_current_transactions").collect() == [("C2",)]
