@@ -23,7 +23,7 @@ ODD_TEXTS = [
     "one",
     "two  words ",
     "It's <|endoftext|>they'LL<|startoftext|> <|ENDOFTEXT|>, 12345.6 x'y !'s",
-    "Ünï cödé İstanbul ΟΔΟΣ ß    x  y\u0085 z\x1c w\x00v é\n\né 日本語 🙂🙂 ﻿한국어",
+    "Ünï cöde\u0301 İstanbul ΟΔΟΣ ß\u00a0 \u2003 x\u2029 y\u0085 z\x1c w\x00v é\n\né 日本語 🙂🙂 \ufeff한국어",
     "a" * 5000,
     "ab" * 3000,
     prose(1, 2000).replace(" ", ""),

@@ -10,7 +10,7 @@ from tablewash.llm.vocabulary import Vocabulary, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, as_rows, documents, in_order
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
-FRAGMENTS = [*" \n\t\r'.,|<>!aZ9séß́ \u0085  　\x1cя語", "'ll", "<|endoftext|>", "  "]
+FRAGMENTS = [*" \n\t\r'.,|<>!aZ9séß\u0301\u00a0\u0085\u2003\u2029\u3000\x1cя語", "'ll", "<|endoftext|>", "  "]
 
 
 def library_count(name: str):
