@@ -1,14 +1,16 @@
 """Greedy search of a neighbour graph, for all queries at once.
 
 Each query holds a beam of the best nodes that it has seen. A step scores the neighbours of all nodes that
-are new in the beam, and the search ends when no beam takes a new node.
+are new in the beam, and the search ends when no beam takes a new node. A wider beam finds more, and
+larger graphs need one, so recall is measured by brute force on a sample and the beam grows until it suffices.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.llm.frames import stored, stored_with_sum
@@ -16,6 +18,19 @@ from tablewash.llm.neighbour_graph import NeighbourGraph, by_block, dot, matrix,
 from tablewash.llm.ragged import Ragged, changes
 from tablewash.operators.joins import join_spread
 
+# How far two single-precision cosines of the same vectors can differ.
+_ROUNDING = 1e-6
+
+
+class SearchResult(NamedTuple):
+    neighbours: DataFrame
+    """``query_id``, ``rank`` from 1, the neighbour's id and its ``score``."""
+
+    recall: float
+    """The share of their true nearest distinct vectors that the sampled queries found."""
+
+    beam: int
+
 
 def _scored(frontiers: DataFrame, graph: NeighbourGraph, beam: int) -> DataFrame:
     """Send each query to the blocks of its ``frontier``, and get the best nodes there that beat its ``floor``."""
@@ -49,25 +64,67 @@ def _scored(frontiers: DataFrame, graph: NeighbourGraph, beam: int) -> DataFrame
     return together.applyInArrow(score, "query bigint, node bigint, score float")
 
 
-def _beams(queries: DataFrame, graph: NeighbourGraph, beam: int) -> DataFrame:
-    """The ``query`` and ``node`` of the final beams. They start at the first nodes, and at a query's ``own``."""
-    starts = queries.join(graph.edges.withColumnRenamed("node", "own"), "own", "left")
-    entries = f"concat(sequence(0L, {beam - 1}L), array_compact(array(own)), coalesce(others, array()))"
-    frontiers, beams = starts.selectExpr("query", "unit", "-2F AS floor", f"{entries} AS frontier"), None
+def _neighbours_of(beams: DataFrame, queries: DataFrame, graph: NeighbourGraph) -> DataFrame:
+    """Each query's next ``frontier``: the neighbours of these nodes of its beam."""
+    reached = join_spread(beams, graph.edges, ["node"], "inner").groupBy("query")
+    reached = reached.agg(F.max("floor").alias("floor"), F.flatten(F.collect_list("others")).alias("frontier"))
+    return reached.join(queries.select("query", "unit"), "query")
+
+
+def _settled(queries: DataFrame, graph: NeighbourGraph, beam: int, beams: DataFrame | None) -> DataFrame:
+    """The final beams. They go on from narrower ``beams``, or start at arbitrary nodes and at a query's ``own``."""
+    if beams is None:
+        starts = join_spread(queries, graph.edges.withColumnRenamed("node", "own"), ["own"])
+        # Each query enters at other nodes, or the blocks of the entries would have to serve them all.
+        entry = f"pmod(xxhash64(vector), {graph.blocks})"
+        entries = f"concat(sequence({entry}, {entry} + {beam - 1}), array_compact(array(own)), nvl(others, array()))"
+        frontiers = starts.selectExpr("query", "unit", "-2F AS floor", f"{entries} AS frontier")
+    else:
+        frontiers = _neighbours_of(beams.withColumn("floor", F.expr("-2F")), queries, graph)
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "node"))
+    floor = F.expr(f"max(if(rank = {beam}, score, -2F)) OVER (PARTITION BY query)")
     while True:
         seen = _scored(frontiers, graph, beam).withColumn("new", F.lit(True))
         if beams is not None:
             seen = seen.union(beams.select("query", "node", "score", F.lit(False)))
         seen = seen.repartition("query").groupBy("query", "node")
         seen = seen.agg(F.max("score").alias("score"), F.bool_and("new").alias("new")).withColumn("rank", rank)
-        floor = F.expr(f"max(if(rank = {beam}, score, -2F)) OVER (PARTITION BY query)")
         beams, new = stored_with_sum(seen.where(F.col("rank") <= beam).withColumn("floor", floor), F.col("new"))
         if not new:
-            return beams.select("query", "node")
-        reached = join_spread(beams.where("new"), graph.edges, ["node"], "inner").groupBy("query")
-        reached = reached.agg(F.max("floor").alias("floor"), F.flatten(F.collect_list("others")).alias("frontier"))
-        frontiers = reached.join(queries.select("query", "unit"), "query")
+            return beams
+        frontiers = _neighbours_of(beams.where("new"), queries, graph)
+
+
+def _first(rows: DataFrame, count: int, group: str, *order: Column | str) -> DataFrame:
+    """The first rows of each group, with their ``rank``. Spark drops most of the others before the shuffle."""
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return ranked.where(F.col("rank") <= count)
+
+
+def _exact_bars(queries: DataFrame, graph: NeighbourGraph, k: int, sample_size: int) -> DataFrame:
+    """For a sample of queries, by brute force: how many nearest nodes are ``wanted``, and the lowest of their scores."""
+    sample = queries.orderBy(F.xxhash64("vector")).limit(sample_size)
+    sample = sample.selectExpr("query", "coalesce(own, -1) AS own", "unit").toArrow()
+    asked, own = sample["query"].to_numpy(), sample["own"].to_numpy()
+    units = Ragged.from_arrow(sample["unit"]).values.reshape(len(sample), graph.dimensions)
+
+    def best_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.empty((len(units), 0), np.float32)
+        for batch in batches:
+            scores = np.where(batch["node"].to_numpy() == own[:, None], -np.inf, units @ matrix(batch["unit"]).T)
+            best = np.sort(np.hstack([best, scores]))[:, -k:]
+        rows, places = np.nonzero(np.isfinite(best))
+        yield pa.record_batch({"query": asked[rows], "own": own[rows], "score": best[rows, places]})
+
+    scores = graph.nodes.select("node", "unit").mapInArrow(best_scores, "query bigint, own bigint, score float")
+    nearest = _first(scores, k, "query", F.desc("score")).groupBy("query", "own")
+    return stored(nearest.agg(F.count("*").alias("wanted"), F.min("score").alias("bar")))
+
+
+def _recall(beams: DataFrame, bars: DataFrame) -> float:
+    hits = F.expr(f"count_if(node <> own AND score >= bar - {_ROUNDING})").alias("hits")
+    found = beams.join(F.broadcast(bars), "query").groupBy("query", "wanted").agg(hits)
+    return found.selectExpr("coalesce(sum(least(hits, wanted)) / sum(wanted), 1)").first()[0]
 
 
 def search(
@@ -77,31 +134,35 @@ def search(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     beam: int = 96,
-) -> DataFrame:
-    """Each query's ``k`` nearest rows found, but for its own id: ``query_id``, ``rank``, the id and ``score``.
-
-    The score is the cosine of the original vectors in double precision, and ties go to the lower id. A wider
-    ``beam`` raises recall. Queries with equal vectors are searched once, and those that the graph would not
-    take get no rows. An id with several vectors counts once, by the nearest.
+    least_recall: float = 0.92,
+    sample_size: int = 256,
+) -> SearchResult:
+    """Find each query's ``k`` nearest rows, apart from those with its own id.
+
+    The ``beam`` is doubled until ``sample_size`` of the queries reach ``least_recall``, or it holds all that they
+    can reach. The score is the cosine of the original vectors in double precision, and ties go to the lower id.
+    Queries with equal vectors are searched once, and those that the graph would not take get no rows. An id
+    with several vectors counts once, by the nearest.
     """
     asked = usable_vectors(queries, id_col, vector_col).where(F.size("vector") == graph.dimensions)
     distinct = asked.select("vector").distinct().join(graph.nodes.selectExpr("vector", "node AS own"), "vector", "left")
     distinct = stored(with_unit(distinct).withColumn("query", F.monotonically_increasing_id()))
-    beams = _beams(distinct, graph, max(beam, k + 1))
-
-    def first(rows: DataFrame, count: int, group: str, *order) -> DataFrame:
-        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
-        return ranked.where(F.col("rank") <= count)
+    bars, beam = _exact_bars(distinct, graph, k, sample_size), max(beam, k + 1)
+    beams = _settled(distinct, graph, beam, None)
+    while (recall := _recall(beams, bars)) < least_recall and not beams.where(F.col("rank") == beam).isEmpty():
+        beam *= 2
+        beams = _settled(distinct, graph, beam, beams)
 
     # Of any number of equal vectors, only the lowest ids can be answers; one more stands in for the query's own.
-    lowest = first(graph.rows.distinct(), k + 1, "vector", "id").join(graph.nodes, "vector")
+    lowest = _first(graph.rows.distinct(), k + 1, "vector", "id").join(graph.nodes, "vector")
     answers = lowest.selectExpr("node", "id AS answer", "vector AS other", "norm AS other_norm")
     cosine = dot(F.col("vector"), F.col("other")) / (F.col("norm") * F.col("other_norm"))
-    scored = join_spread(beams, answers, ["node"], "inner").join(distinct, "query")
+    scored = join_spread(beams.select("query", "node"), answers, ["node"], "inner").join(distinct, "query")
     scored = scored.groupBy("query", "vector", "answer").agg(F.max(cosine).alias("score"))
-    nearest = first(scored, k + 1, "query", F.desc("score"), "answer").select("vector", "answer", "score")
+    nearest = _first(scored, k + 1, "query", F.desc("score"), "answer").select("vector", "answer", "score")
 
     pairs = join_spread(asked, nearest, ["vector"], "inner").where("id <> answer")
     pairs = pairs.groupBy("id", "answer").agg(F.max("score").alias("score"))
-    ranked = first(pairs, k, "id", F.desc("score"), "answer")
-    return ranked.select(F.col("id").alias("query_id"), "rank", F.col("answer").alias(id_col), "score")
+    ranked = _first(pairs, k, "id", F.desc("score"), "answer")
+    neighbours = ranked.select(F.col("id").alias("query_id"), "rank", F.col("answer").alias(id_col), "score")
+    return SearchResult(neighbours, recall, beam)

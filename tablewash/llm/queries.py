@@ -43,7 +43,8 @@ def token_counts(spark: SparkSession, source: str, cache: str | None = None) ->
 def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
     """The five nearest of all embeddings, for each one whose id is a multiple of 50."""
     vectors = read_corpus_table(spark, source, "embeddings")
-    return search(build_neighbour_graph(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return search(build_neighbour_graph(vectors), asked, NEIGHBOURS).neighbours
 
 
 def language_predictions(spark: SparkSession, source: str) -> DataFrame:

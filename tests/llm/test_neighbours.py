@@ -20,7 +20,7 @@ def test_recall_against_brute_force_when_a_third_of_the_rows_are_one_vector(spar
     points[1::30] = points[1] + rng.normal(0, 0.02, (80, 16))
     vectors = vectors_of(spark, list(enumerate(points.tolist())))
     graph = build_neighbour_graph(vectors, degree=10, block_size=400)
-    found = search(graph, vectors.where("vec_id % 20 = 0"), 5, beam=16).collect()
+    found = search(graph, vectors.where("vec_id % 20 = 0"), 5, beam=16).neighbours.collect()
     assert graph.blocks > 1 and graph.edges.count() == 1601
 
     units = points / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
@@ -31,8 +31,9 @@ def test_recall_against_brute_force_when_a_third_of_the_rows_are_one_vector(spar
     assert [row.vec_id for row in sorted(found) if row.query_id == 0] == [3, 6, 9, 12, 15]
 
     strangers = rng.normal(size=(40, 16))
-    found = search(graph, vectors_of(spark, list(enumerate(strangers.tolist(), 5000))), 1, beam=32).collect()
-    assert np.mean([row.vec_id == (units @ strangers[row.query_id - 5000]).argmax() for row in found]) > 0.9
+    result = search(graph, vectors_of(spark, list(enumerate(strangers.tolist(), 5000))), 1, beam=2)
+    hits = [row.vec_id == (units @ strangers[row.query_id - 5000]).argmax() for row in result.neighbours.collect()]
+    assert result.beam > 2 and result.recall == pytest.approx(np.mean(hits)) and result.recall > 0.9
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
@@ -40,10 +41,10 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [0.0, 2.0]), (2, [0.0, 1e-30]), (1, [-3e38, 0.0]), (None, [1.0, 0.0])]
     vectors = vectors_of(spark, [*rows, *enumerate(unusable, 10)])
     found = search(build_neighbour_graph(vectors), vectors.where("vec_id NOT IN (1, 2, 3)"), 5)
-    assert sorted(found.collect()) == [(0, 1, 2, 0.0), (0, 2, 3, 0.0), (0, 3, 1, -1.0)]
+    assert sorted(found.neighbours.collect()) == [(0, 1, 2, 0.0), (0, 2, 3, 0.0), (0, 3, 1, -1.0)]
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])
 def test_without_other_rows_there_are_no_neighbours(spark, rows):
     vectors = vectors_of(spark, rows)
-    assert search(build_neighbour_graph(vectors), vectors, 5).collect() == []
+    assert search(build_neighbour_graph(vectors), vectors, 5).neighbours.collect() == []
