@@ -15,8 +15,8 @@ from tablewash.llm.ragged import Ragged, ranges
 from tablewash.llm.sampling import sample_by_label
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 
-_LETTER = r"\p{L}"
 # Texts are read in windows that overlap by a margin, so that many step together whatever their lengths.
 _WINDOW, _MARGIN, _WINDOWS_AT_ONCE = 240, 8, 768
 _BLOCK_BYTES = 4 << 20
@@ -58,7 +58,7 @@ class LanguageModel:
         def predict_block(texts: pa.Array) -> pa.Array:
             labels, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
             if self.languages:
-                lettered = np.flatnonzero([bool(regex.search(_LETTER, value)) for value in texts.to_pylist()])
+                lettered = np.flatnonzero([bool(regex.search(LETTER, value)) for value in texts.to_pylist()])
                 pooled = self._pooled(Ragged.from_arrow(texts.take(lettered)))
                 labels[lettered] = np.array(self.languages, object)[pooled.argmax(axis=1)]
                 scores[lettered] = pooled.max(axis=1).clip(0, 1)
@@ -86,7 +86,7 @@ def fit_language_model(
     room = F.greatest(F.octet_length("text") - _EXCERPT_BYTES, F.lit(0)) + 1
     starts = [F.pmod(F.xxhash64(F.lit(place), "text"), room).cast("int") + 1 for place in range(_EXCERPTS)]
     cuts = F.array(*[F.substr(F.col("text").cast("binary"), start, F.lit(_EXCERPT_BYTES)) for start in starts])
-    table = sample.where(F.col("text").rlike(_LETTER)).select("label", F.explode(cuts).alias("excerpt")).toArrow()
+    table = sample.where(F.col("text").rlike(LETTER)).select("label", F.explode(cuts).alias("excerpt")).toArrow()
     table = table.sort_by([("label", "ascending"), ("excerpt", "ascending")])
 
     excerpts = Ragged.from_arrow(table["excerpt"])

@@ -1,6 +1,8 @@
 """The stages that take raw documents to packed training sequences.
 
-Each takes a session, the documents that the stage before it kept, and the source folder.
+Each takes a session, the documents that the stage before it kept, and the source folder. All but the
+last pass on every column, whatever its name, and an empty table gives an empty one. Texts of any length are
+judged whole. Nulls in other columns than ``text`` never cost a document its place.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.llm.frames import stored
-from tablewash.llm.language import fit_language_model
+from tablewash.llm.language import LETTER, fit_language_model
 from tablewash.llm.near_duplicates import drop_near_duplicates
 from tablewash.llm.queries import TOXIC_FROM, packing_plan
 from tablewash.llm.repeats import WORDS, remove_repeats
@@ -26,23 +28,39 @@ REPEATED_WORDS = 50
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop documents that have no letters, or that are not mostly in any one of the corpus's labelled languages."""
-    return spread(docs).where(fit_language_model(docs).predict("text")["score"] >= LEAST_LANGUAGE_SCORE)
+    """Drop documents that have no letters, or that are not mostly in any one of the corpus's labelled languages.
+
+    So null and empty texts go, and repeated rows go or stay together. If no row has a ``lang``, a letter is enough.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
+    return spread(docs).where(model.predict("text")["score"] >= LEAST_LANGUAGE_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop the documents that a model, trained on the source's ``labels``, takes for toxic."""
+    """Drop the documents that a model, trained on the source's ``labels``, takes for toxic.
+
+    A score right at the threshold goes. A null text is scored as empty, and repeated rows go or stay together.
+    """
     model = fit_toxicity_model(docs, read_corpus_table(spark, source, "labels"))
     return spread(docs).where(model.score("text") < TOXIC_FROM)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    Of repeated rows one stays. Null and empty texts are like no other, so they stay.
+    """
     return drop_near_duplicates(docs, NEAR_COPIES)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Cut every passage of 50 words or more that occurs twice, and drop the documents of which that leaves no word."""
+    """Cut every passage of 50 words or more that occurs twice, and drop the documents of which that leaves no word.
+
+    Every occurrence is cut, so long repeated rows all go. Null, empty and shorter texts stay as they are, and
+    ``n_chars`` is counted anew for the texts that were cut.
+    """
     cut = remove_repeats(docs, REPEATED_WORDS, WORDS).withColumn("text", F.col("kept").cast("string"))
     shortened = F.col("document").withField("text", F.col("text"))
     shortened = shortened.withField("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
@@ -52,7 +70,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Place the pieces of all documents in training sequences."""
+    """Place the pieces of all documents in training sequences.
+
+    A null or empty text is one end token, and repeated rows are each placed.
+    """
     return packing_plan(docs)
 
 

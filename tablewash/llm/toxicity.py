@@ -138,15 +138,16 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Train on the whole texts of at most ``max_rows`` labelled ids, half of them toxic if there are so many.
 
-    An id with several labels is toxic if any is 1. Null ids, labels other than 0 and 1, and labels without a
-    document teach nothing. Repeated rows count once, and other columns are ignored. One empty text is always
-    learned as clean, so without any toxic example every score is below one half. ``toxic_weight`` is how much
-    worse a missed toxic text is than a false alarm.
+    An id with several labels is toxic if any is 1, and of several texts the one that sorts last stands for it.
+    Null ids, labels other than 0 and 1, and labels without a document teach nothing. Repeated rows count once,
+    and other columns are ignored. One empty text is always learned as clean, so with empty tables every score
+    is below one half. ``toxic_weight`` is how much worse a missed toxic text is than a false alarm.
     """
     marks = labels.select(named(id_col).alias("id"), named(label_col).cast("int").alias("label"))
     marks = marks.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
     sample, full_counts = sample_by_label(marks, max_rows)
     texts = docs.select(named(id_col).alias("id"), named(text_col).alias("text")).join(F.broadcast(sample), "id")
+    texts = texts.groupBy("id", "label").agg(F.max("text").alias("text"))
     labelled = texts.select("label", whole_text("text").alias("text")).distinct()
     labelled, clean_characters = stored_with_sum(labelled, F.expr("if(label = 0, length(text), 0)"))
 
