@@ -60,8 +60,8 @@ def _describe(text: Column, similarity: Similarity) -> Column:
 
 
 def _members_of_shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each ``bucket`` and ``node`` with the bucket's number of ``nodes``. Of buckets with equal members, one stays."""
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
+    """Each ``node`` of each ``bucket`` that has several ``nodes``. Of buckets with equal members, one stays."""
+    members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     totals = [F.count("*").alias("nodes"), F.min("node").alias("lowest"), F.bit_xor(F.xxhash64("node")).alias("all")]
     shared = members.groupBy("bucket").agg(*totals).where("nodes > 1")
     distinct = shared.groupBy("nodes", "lowest", "all").agg(F.min("bucket").alias("bucket"))
@@ -91,14 +91,14 @@ def _covering_cells(members: DataFrame) -> DataFrame:
     )
     unsettled = join_spread(members, stored(buckets.where("components > 1")), ["bucket"], "inner")
 
-    def cells(rows: DataFrame, asks: bool) -> DataFrame:
-        own, other = ("asking", "answering") if asks else ("answering", "asking")
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("bucket", "node"), F.col(f"{own}_parts")))
-        placed = placed.withColumn(other, F.expr(f"explode(sequence(0, {other}_parts - 1))"))
-        cell = F.xxhash64("bucket", "asking", "answering").alias("cell")
-        return placed.select(cell, "node", "component", F.lit(asks).alias("asks"), F.lit(not asks).alias("answers"))
-
-    return cells(unsettled.where("component <> largest"), asks=True).unionByName(cells(unsettled, asks=False))
+    roles = unsettled.withColumn("asks", F.expr("explode(if(component = largest, array(false), array(false, true)))"))
+    placed = roles.selectExpr(
+        "*",
+        "pmod(xxhash64(bucket, node), if(asks, asking_parts, answering_parts)) AS own_part",
+        "explode(sequence(0, if(asks, answering_parts, asking_parts) - 1)) AS other_part",
+    )
+    cell = "if(asks, xxhash64(bucket, own_part, other_part), xxhash64(bucket, other_part, own_part)) AS cell"
+    return placed.selectExpr(cell, "node", "component", "asks", "NOT asks AS answers")
 
 
 def _open_pairs(table: pa.Table, similarity: Similarity) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -180,19 +180,21 @@ def _components(members: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     pairs = stored(_nominations(_first_cells(members), nodes, similarity, _FIRST_NOMINATIONS))
     components = connected_components(stored(_confirmed(pairs, nodes, similarity)))
     while True:
-        labelled = members.join(nodes.select("node", "size"), "node").join(components, "node", "left")
+        labelled = members.join(components, "node", "left")
         labelled = stored(labelled.selectExpr("bucket", "node", "size", "coalesce(component, node) AS component"))
         nominations = _nominations(_covering_cells(labelled), nodes, similarity, _NOMINATIONS)
         pairs, crowded = stored_with_sum(nominations, F.col("rank") == _NOMINATIONS)
         links, found = stored_with_sum(_confirmed(pairs, nodes, similarity), F.lit(1))
-        if crowded and not found:
-            doubtful = labelled.join(pairs.where(F.col("rank") == _NOMINATIONS), "node").select("bucket").distinct()
-            rest = stored(join_spread(labelled, doubtful, ["bucket"], "left_semi"))
-            links = stored(_spanning_links(_covering_cells(rest), nodes, similarity))
-        if crowded or found:
+        if found:
             components = connected_components(links.union(components))
-        if not (crowded and found):
+        if not crowded:
             return components
+        # Only the buckets of nodes that ran out of nominations can hold a pair that has not been tried.
+        doubtful = labelled.join(pairs.where(F.col("rank") == _NOMINATIONS), "node", "left_semi").select("bucket")
+        rest = stored(join_spread(labelled, doubtful.distinct(), ["bucket"], "left_semi"))
+        if not found:
+            return connected_components(_spanning_links(_covering_cells(rest), nodes, similarity).union(components))
+        members = rest.drop("component")
 
 
 def _classified(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
