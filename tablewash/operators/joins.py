@@ -100,7 +100,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.selectExpr(f"coalesce({size}, 0)").first()[0] <= BROADCAST_BYTES.get(table.sparkSession)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left", like: DataFrame | None = None) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
     """Join by broadcast if the table measures small enough, and by ``join_spread`` otherwise.
 
     The table is read twice, so it should be stored or cheap to compute.

@@ -27,7 +27,7 @@ def sorted_company_list(events: DataFrame) -> DataFrame:
 
 
 def name_profiles(events: DataFrame, traits: Sequence[str] = (), exact: Sequence[str] = ()) -> DataFrame:
-    """Rows per trimmed ``spelling``, text traits and ``exact`` ones, with ``name`` and the text traits in plain form."""
+    """Rows per trimmed ``spelling``, text traits and ``exact`` ones, with ``name`` and text traits in plain form."""
     described = events.selectExpr("trim(company) AS spelling", *traits, *exact)
     spelled = aggregate(described, described.columns, "count(*) AS row_count")
     return spelled.withColumns({"name": plain_form("spelling"), **{trait: plain_form(trait) for trait in traits}})

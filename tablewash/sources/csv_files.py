@@ -48,7 +48,7 @@ class CsvLayout:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``FILE_COLUMNS`` of each file in the folder that is not empty, and whether its name says that it ``is_csv``."""
+    """The ``FILE_COLUMNS`` of each file in the folder that is not empty, and whether by its name it ``is_csv``."""
     files = spark.read.format("binaryFile").load(folder).where("length > 0")
     return files.selectExpr(*_FILE_FACTS, f"{_IS_CSV} AS is_csv")
 

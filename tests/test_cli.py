@@ -75,8 +75,8 @@ def test_a_stream_follows_what_loads_publish_and_nothing_else(run, tmp_path, tar
 
 
 def test_queries_take_a_prefix_columns_or_names(spark, run, tmp_path, target):
-    rows = [layoff(1, company="Café, Inc", stage=None), layoff(2, company="Bolt", country=""), layoff(3, company="Bol")]
-    source = write_source(tmp_path / "source", layoffs_raw=rows)
+    rows = [layoff(1, company="Café, Inc", stage=None), layoff(2, company="Bolt", country="")]
+    source = write_source(tmp_path / "source", layoffs_raw=[*rows, layoff(3, company="Bol")])
 
     def found(name: str, *options: str) -> list[int]:
         run("query", name, source, target, *options)

@@ -13,7 +13,9 @@ from tablewash.plans import layoff_reports
 from tablewash.plans.company_names import sorted_company_list
 from tests.rows import ACUTE
 
-ASSIGNED = [char for char in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(char) not in ("Cn", "Cs", "Co")]
+ASSIGNED = [
+    char for char in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(char) not in ("Cn", "Cs", "Co")
+]
 # The collation also equates some historic and minority letters that the Unicode data does not relate.
 # On the blocks of everyday text, the key has to agree in those as well.
 EVERYDAY = re.compile(
