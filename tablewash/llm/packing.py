@@ -20,6 +20,7 @@ from tablewash.llm.vocabulary import TOKENIZED_BLOCK_BYTES, Vocabulary
 from tablewash.operators.parallelism import spread
 
 _ID_BYTES = 4
+_PLACEMENTS = "item bigint, bin bigint, offset bigint, fill bigint"
 # A round that leaves more than this share of its items has met bins that do not fit together.
 _STALLED = 0.9
 
@@ -88,8 +89,8 @@ def _rounds(items: DataFrame, count: int, capacity: int, nearly_full: float, gro
     for seed in itertools.count():
         groups = max(1, math.ceil(count / group_size))
         grouped = items.groupBy(F.pmod(F.xxhash64(F.lit(seed), "item"), F.lit(groups)))
-        schema = "item bigint, bin bigint, offset bigint, fill bigint"
-        placed, left = stored_with_sum(grouped.applyInArrow(lambda group: _best_fit(group, capacity), schema), underfull)
+        packed = grouped.applyInArrow(lambda group: _best_fit(group, capacity), _PLACEMENTS)
+        placed, left = stored_with_sum(packed, underfull)
         rounds.append(placed)
         if groups == 1 or left < 2 or (seed and left > _STALLED * count):
             return rounds

@@ -160,12 +160,13 @@ def fit_toxicity_model(
     def features_of(block: pa.Array) -> pa.Array:
         found, values = telling.of(block)
         columns = [found.values.astype(np.int32), values.astype(np.float32)]
-        return pa.StructArray.from_arrays([Ragged(c, found.offsets).to_lists() for c in columns], ["features", "values"])
+        lists = [Ragged(column, found.offsets).to_lists() for column in columns]
+        return pa.StructArray.from_arrays(lists, ["features", "values"])
 
     vector = map_blocks(features_of, F.col("text"), "features array<int>, values array<float>", _BLOCK_BYTES)
     examples = labelled.union(docs.sparkSession.sql("SELECT 0, ''"))
-    rows = examples.select("label", F.xxhash64("text").alias("order"), vector.alias("vector"))
-    table = rows.select("label", "order", "vector.*").toArrow().sort_by([("label", "ascending"), ("order", "ascending")])
+    rows = examples.select("label", F.xxhash64("label", "text").alias("order"), vector.alias("vector"))
+    table = rows.select("label", "order", "vector.*").toArrow().sort_by("order")
     classes, (features, values) = table["label"].to_numpy(), map(Ragged.from_arrow, table.columns[2:])
     # A label that was thinned more for the sample weighs more, which restores the base rate.
     thinning = np.array([max(1, 2 * full_counts.get(label, 0) / max_rows) for label in (0, 1)])

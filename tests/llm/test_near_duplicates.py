@@ -61,7 +61,7 @@ def test_sketches_never_overstate_a_difference_and_intersections_are_exact():
 def test_odd_rows_chains_and_the_threshold_itself(spark):
     rows = [*ODD_ROWS, (60, "ONE"), (61, "É"), (62, "é"), (63, mutated(prose(2, 40_000), 300, random.Random(0)))]
     # 17 of 20 shingles is just enough, and 16 of 19 is not.
-    rows += enumerate([numbered_words(0, 22), numbered_words(0, 19), numbered_words(30, 51), numbered_words(30, 48)], 70)
+    rows += enumerate([numbered_words(*bounds) for bounds in [(0, 22), (0, 19), (30, 51), (30, 48)]], 70)
     rows += [(200 - step, numbered_words(100 + 6 * step, 200 + 6 * step)) for step in range(25)]
     assert as_rows(near_duplicate_classes(documents(spark, rows), THREE_WORDS)) == compare_all_pairs(rows)
 
@@ -81,7 +81,8 @@ def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays_when_a_third_are_copies(large_scale):
     rng = random.Random(2)
-    texts = [prose(8, 150)] * 30 + [mutated(prose(9, 150), 1, rng) for _ in range(8)] + [prose(n, 30) for n in range(50)]
+    texts = [prose(8, 150)] * 30 + [mutated(prose(9, 150), 1, rng) for _ in range(8)]
+    texts += [prose(n, 30) for n in range(50)]
     rows = [*enumerate(texts), (500, None), (501, "")]
     docs = documents(large_scale, rows + [rows[0], rows[40]] * 5)
     kept = drop_near_duplicates(docs)

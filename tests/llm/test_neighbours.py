@@ -38,8 +38,8 @@ def test_recall_against_brute_force_when_a_third_of_the_rows_are_one_vector(spar
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
-    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [0.0, 2.0]), (2, [0.0, 1e-30]), (1, [-3e38, 0.0]), (None, [1.0, 0.0])]
-    vectors = vectors_of(spark, [*rows, *enumerate(unusable, 10)])
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [0.0, 2.0]), (2, [0.0, 1e-30]), (1, [-3e38, 0.0])]
+    vectors = vectors_of(spark, [*rows, (None, [1.0, 0.0]), *enumerate(unusable, 10)])
     found = search(build_neighbour_graph(vectors), vectors.where("vec_id NOT IN (1, 2, 3)"), 5)
     assert sorted(found.neighbours.collect()) == [(0, 1, 2, 0.0), (0, 2, 3, 0.0), (0, 3, 1, -1.0)]
 
