@@ -13,18 +13,29 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tablewash.llm.frames import named, stored, stored_with_sum
 from tablewash.llm.ragged import Ragged, changes, places_in_runs, ranges
 
-_EDGE_LISTS = "block int, node bigint, others array<bigint>, scores array<float>, fresh array<boolean>"
+_EDGE_PARCELS = "block int, node array<bigint>, other array<bigint>, score array<float>, fresh array<boolean>"
+_PARCEL_NODES = 2048
 _INTRODUCTIONS = 4
 _NEIGHBOURHOODS_AT_ONCE = 32
 _UNWANTED = np.float32(-4)
 
 
+def _parcels(columns: dict[str, np.ndarray], blocks: int) -> pa.Table:
+    """The values in rows of arrays, by the ``block`` of their ``node``: a shuffle pays mostly by the row."""
+    homes = (columns["node"] % blocks).astype(np.int32)
+    order = np.argsort(homes, kind="stable")
+    firsts = np.flatnonzero(places_in_runs(changes(homes[order])) % _PARCEL_NODES == 0)
+    lists = {name: Ragged(values[order], np.append(firsts, len(order))).to_lists() for name, values in columns.items()}
+    return pa.table({"block": homes[order[firsts]], **lists})
+
+
 class _Edges(NamedTuple):
     """Directed edges. One is ``fresh`` in the round after it was found; two stale ones have already met."""
 
@@ -34,9 +45,11 @@ class _Edges(NamedTuple):
     fresh: np.ndarray
 
     @classmethod
-    def from_lists(cls, lists: pa.Table | pa.RecordBatch) -> "_Edges":
-        others, scores, fresh = (Ragged.from_arrow(lists[name]) for name in ("others", "scores", "fresh"))
-        return cls(np.repeat(lists["node"].to_numpy(), others.lengths), others.values, scores.values, fresh.values)
+    def unpack(cls, parcels: pa.Table | pa.RecordBatch) -> "_Edges":
+        return cls(*(Ragged.from_arrow(parcels[name]).values for name in cls._fields))
+
+    def pack(self, blocks: int) -> pa.Table:
+        return _parcels(self._asdict(), blocks)
 
     def take(self, rows: np.ndarray) -> "_Edges":
         return _Edges(*(column[rows] for column in self))
@@ -48,12 +61,6 @@ class _Edges(NamedTuple):
         order = np.lexsort((-edges.score, edges.node))
         return edges.take(order[places_in_runs(changes(edges.node)) < most])
 
-    def to_lists(self, blocks: int) -> pa.Table:
-        firsts = np.flatnonzero(changes(self.node))
-        lists = [Ragged(column, np.append(firsts, len(column))).to_lists() for column in self[1:]]
-        columns = [(self.node[firsts] % blocks).astype(np.int32), self.node[firsts], *lists]
-        return pa.table(columns, names=["block", "node", "others", "scores", "fresh"])
-
 
 @dataclass(frozen=True)
 class NeighbourGraph:
@@ -86,8 +93,10 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
     return rows.where(F.col("id").isNotNull() & (squares > 0) & (squares < math.inf))
 
 
-def by_block(rows: DataFrame, blocks: int) -> GroupedData:
-    """Blocks dealt to partitions in turn, which is more even than by hash."""
+def by_block(rows: DataFrame, blocks: int, *columns: str) -> GroupedData:
+    """These columns grouped by ``block``. Blocks are dealt to partitions in turn, which is more even than by hash."""
+    # New names keep the two sides of a cogroup apart where both come from one table.
+    rows = rows.select(*[F.col(name).alias(name) for name in ("block", *columns)])
     partitions = min(blocks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartitionById(partitions, "block").groupBy("block")
 
@@ -98,12 +107,12 @@ def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 def _introduce(neighbourhoods: pa.Table, members: pa.Table, degree: int) -> _Edges:
     """The edges between members of each neighbourhood that beat the ``floor`` of what a member already has."""
-    members = members.sort_by("node")
-    nodes, units, floors = members["node"].to_numpy(), matrix(members["unit"]), members["floor"].to_numpy()
+    nodes, units, floors = (Ragged.from_arrow(members[name]).values for name in ("node", "unit", "floor"))
+    units, order = units.reshape(len(nodes), -1), np.argsort(nodes)
     lists = Ragged.from_arrow(neighbourhoods["others"])
     cells = lists.rows, ranges(0, lists.lengths)
     places = np.zeros((len(lists), lists.lengths.max()), np.int64)
-    places[cells] = nodes.searchsorted(lists.values)
+    places[cells] = order[nodes[order].searchsorted(lists.values)]
     # Padding is 0, a stale member 1 and a fresh one 2: a pair is worth trying if its product is 2 or more.
     ages = np.zeros(places.shape, np.int8)
     ages[cells] = 1 + Ragged.from_arrow(neighbourhoods["fresh"]).values
@@ -126,36 +135,60 @@ def _introduce(neighbourhoods: pa.Table, members: pa.Table, degree: int) -> _Edg
     return _Edges(nodes[own], nodes[other], score, np.ones(len(own), bool)).take(own != other).best(degree)
 
 
+def _members(hoods: DataFrame, nodes: DataFrame, blocks: int) -> DataFrame:
+    """Join the members of each block's neighbourhoods to their vectors and floors, parcel by parcel."""
+
+    def request(own: pa.Table) -> pa.Table:
+        wanted = _parcels({"node": pc.unique(pc.list_flatten(own["others"])).to_numpy()}, blocks)
+        return wanted.append_column("asking", pa.repeat(own["block"][0], len(wanted)))
+
+    def reply(requests: pa.Table, held: pa.Table) -> pa.Table:
+        held, wanted = held.sort_by("node"), Ragged.from_arrow(requests["node"])
+        units, floors = (values[wanted.values // blocks] for values in (matrix(held["unit"]), held["floor"].to_numpy()))
+        lists = [wanted, Ragged(units.ravel(), wanted.offsets * units.shape[1]), Ragged(floors, wanted.offsets)]
+        return pa.table([requests["asking"], *map(Ragged.to_lists, lists)], names=["block", "node", "unit", "floor"])
+
+    requests = by_block(hoods, blocks, "others").applyInArrow(request, "block int, node array<bigint>, asking int")
+    held = by_block(nodes.join(hoods.select("node", "floor"), "node"), blocks, "node", "unit", "floor")
+    schema = "block int, node array<bigint>, unit array<float>, floor array<float>"
+    return by_block(requests, blocks, "node", "asking").cogroup(held).applyInArrow(reply, schema)
+
+
 def _improved(graph: DataFrame | None, hoods: DataFrame, nodes: DataFrame, blocks: int, degree: int) -> DataFrame:
     """One round: the graph after every node has met its neighbours' neighbours."""
-    wanted = hoods.select("block", F.explode("others").alias("node")).distinct()
-    members = wanted.join(nodes.select("node", "unit").join(hoods.select("node", "floor"), "node"), "node")
 
-    def propose(own: pa.Table, met: pa.Table) -> pa.Table:
-        return _introduce(own.sort_by("node"), met, degree).to_lists(blocks)
+    def propose(own: pa.Table, members: pa.Table) -> pa.Table:
+        return _introduce(own.sort_by("node"), members, degree).pack(blocks)
 
-    def merge(lists: pa.Table) -> pa.Table:
-        return _Edges.from_lists(lists).best(degree).to_lists(blocks)
+    def merge(parcels: pa.Table) -> pa.Table:
+        return _Edges.unpack(parcels).best(degree).pack(blocks)
 
-    own = hoods.select(*[F.col(name).alias(name) for name in hoods.columns])
-    proposals = by_block(own, blocks).cogroup(by_block(members, blocks)).applyInArrow(propose, _EDGE_LISTS)
+    members = by_block(_members(hoods, nodes, blocks), blocks, "node", "unit", "floor")
+    proposals = by_block(hoods, blocks, "node", "others", "fresh").cogroup(members).applyInArrow(propose, _EDGE_PARCELS)
     if graph is not None:
-        proposals = proposals.union(graph.withColumn("fresh", F.expr("array_repeat(false, size(others))")))
-    return by_block(proposals, blocks).applyInArrow(merge, _EDGE_LISTS)
+        proposals = proposals.union(graph.withColumn("fresh", F.expr("array_repeat(false, size(fresh))")))
+    return by_block(proposals, blocks, *_Edges._fields).applyInArrow(merge, _EDGE_PARCELS)
 
 
 def _neighbourhoods(graph: DataFrame, blocks: int, degree: int) -> DataFrame:
     """Each node's neighbours and its closest reverse neighbours, which are cut down before they are shuffled."""
 
     def reverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for edges in map(_Edges.from_lists, batches):
-            yield from edges._replace(node=edges.other, other=edges.node).best(degree).to_lists(blocks).to_batches()
-
-    def merge(lists: pa.Table) -> pa.Table:
-        return _Edges.from_lists(lists).best(2 * degree).to_lists(blocks)
-
-    merged = by_block(graph.union(graph.mapInArrow(reverse, _EDGE_LISTS)), blocks).applyInArrow(merge, _EDGE_LISTS)
-    return merged.withColumn("floor", F.expr(f"coalesce(get(scores, {degree - 1}), -2F)")).drop("scores")
+        for batch in batches:
+            for edges in (_Edges.unpack(batch[row : row + 1]) for row in range(len(batch))):
+                yield from edges._replace(node=edges.other, other=edges.node).best(degree).pack(blocks).to_batches()
+
+    def merge(parcels: pa.Table) -> pa.Table:
+        edges = _Edges.unpack(parcels).best(2 * degree)
+        firsts = np.flatnonzero(changes(edges.node))
+        lists = [Ragged(column, np.append(firsts, len(column))).to_lists() for column in edges[1:]]
+        return pa.table([edges.node[firsts], *lists], names=["node", "others", "scores", "fresh"])
+
+    both_ways = by_block(graph.union(graph.mapInArrow(reverse, _EDGE_PARCELS)), blocks, *_Edges._fields)
+    schema = "node bigint, others array<bigint>, scores array<float>, fresh array<boolean>"
+    hoods = both_ways.applyInArrow(merge, schema)
+    floor = f"coalesce(get(scores, {degree - 1}), -2F) AS floor"
+    return hoods.selectExpr(f"int(node % {blocks}) AS block", "node", "others", "fresh", floor)
 
 
 def _random_neighbourhoods(nodes: DataFrame, blocks: int, degree: int) -> DataFrame:

@@ -1,10 +1,11 @@
 """Greedy search of a neighbour graph, for all queries at once.
 
-Each query holds a beam of the best nodes that it has seen. A step scores the neighbours of all nodes that
+Each query holds a beam of the best nodes that it has seen. A step scores the neighbours of the nodes that
 are new in the beam, and the search ends when no beam takes a new node. A wider beam finds more, and
 larger graphs need one, so recall is measured by brute force on a sample and the beam grows until it suffices.
 """
 
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,6 +19,8 @@ from tablewash.llm.neighbour_graph import NeighbourGraph, by_block, dot, matrix,
 from tablewash.llm.ragged import Ragged, changes
 from tablewash.operators.joins import join_spread
 
+# The best few nodes go first, so that the floor of the beam has risen by the time that all of it is expanded.
+_FIRST_EXPANDED, _EXPANSION_GROWTH = 6, 4
 # How far two single-precision cosines of the same vectors can differ.
 _ROUNDING = 1e-6
 
@@ -60,14 +63,17 @@ def _scored(frontiers: DataFrame, graph: NeighbourGraph, beam: int) -> DataFrame
         return pa.table(list(map(np.concatenate, zip(*found))), names=["query", "node", "score"])
 
     probes = frontiers.mapInArrow(route, "query bigint, unit array<float>, floor float, block int, places array<int>")
-    together = by_block(probes, blocks).cogroup(by_block(graph.nodes.select("block", "node", "unit"), blocks))
+    held = by_block(graph.nodes, blocks, "node", "unit")
+    together = by_block(probes, blocks, "query", "unit", "floor", "places").cogroup(held)
     return together.applyInArrow(score, "query bigint, node bigint, score float")
 
 
-def _neighbours_of(beams: DataFrame, queries: DataFrame, graph: NeighbourGraph) -> DataFrame:
-    """Each query's next ``frontier``: the neighbours of these nodes of its beam."""
-    reached = join_spread(beams, graph.edges, ["node"], "inner").groupBy("query")
-    reached = reached.agg(F.max("floor").alias("floor"), F.flatten(F.collect_list("others")).alias("frontier"))
+def _neighbours_of(beams: DataFrame, chosen: Column, queries: DataFrame, graph: NeighbourGraph) -> DataFrame:
+    """Each query's next ``frontier``: the neighbours of the chosen nodes of its beam that are not in the beam."""
+    reached = join_spread(beams.where(chosen), graph.edges, ["node"], "inner")
+    frontier = F.array_except(F.flatten(F.collect_list("others")), F.collect_set("node")).alias("frontier")
+    reached = reached.unionByName(beams, allowMissingColumns=True).groupBy("query")
+    reached = reached.agg(F.max("floor").alias("floor"), frontier).where(F.size("frontier") > 0)
     return reached.join(queries.select("query", "unit"), "query")
 
 
@@ -80,19 +86,21 @@ def _settled(queries: DataFrame, graph: NeighbourGraph, beam: int, beams: DataFr
         entries = f"concat(sequence({entry}, {entry} + {beam - 1}), array_compact(array(own)), nvl(others, array()))"
         frontiers = starts.selectExpr("query", "unit", "-2F AS floor", f"{entries} AS frontier")
     else:
-        frontiers = _neighbours_of(beams.withColumn("floor", F.expr("-2F")), queries, graph)
+        frontiers = _neighbours_of(beams.withColumn("floor", F.expr("-2F")), F.lit(True), queries, graph)
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "node"))
     floor = F.expr(f"max(if(rank = {beam}, score, -2F)) OVER (PARTITION BY query)")
-    while True:
+    waiting = F.lit(False)
+    for step in itertools.count():
         seen = _scored(frontiers, graph, beam).withColumn("new", F.lit(True))
         if beams is not None:
-            seen = seen.union(beams.select("query", "node", "score", F.lit(False)))
+            seen = seen.union(beams.select("query", "node", "score", waiting))
         seen = seen.repartition("query").groupBy("query", "node")
         seen = seen.agg(F.max("score").alias("score"), F.bool_and("new").alias("new")).withColumn("rank", rank)
         beams, new = stored_with_sum(seen.where(F.col("rank") <= beam).withColumn("floor", floor), F.col("new"))
         if not new:
             return beams
-        frontiers = _neighbours_of(beams.where("new"), queries, graph)
+        within = F.col("rank") <= min(beam, _FIRST_EXPANDED * _EXPANSION_GROWTH**step)
+        frontiers, waiting = _neighbours_of(beams, F.col("new") & within, queries, graph), F.col("new") & ~within
 
 
 def _first(rows: DataFrame, count: int, group: str, *order: Column | str) -> DataFrame:
@@ -102,7 +110,7 @@ def _first(rows: DataFrame, count: int, group: str, *order: Column | str) -> Dat
 
 
 def _exact_bars(queries: DataFrame, graph: NeighbourGraph, k: int, sample_size: int) -> DataFrame:
-    """For a sample of queries, by brute force: how many nearest nodes are ``wanted``, and the lowest of their scores."""
+    """For a sample of queries, by brute force: how many nearest nodes are ``wanted``, and their lowest score."""
     sample = queries.orderBy(F.xxhash64("vector")).limit(sample_size)
     sample = sample.selectExpr("query", "coalesce(own, -1) AS own", "unit").toArrow()
     asked, own = sample["query"].to_numpy(), sample["own"].to_numpy()
