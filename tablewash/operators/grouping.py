@@ -38,6 +38,11 @@ def key_of(column: str) -> str:
     return f"_{column}_key"
 
 
+def key_in(df: DataFrame, column: str) -> Column:
+    """A text column's match key, which is folded only if the table does not keep it already."""
+    return F.col(identifier(key_of(column))) if key_of(column) in df.columns else match_key(column)
+
+
 def _keys(columns: Sequence[str]) -> list[Column]:
     return [match_key(name).alias(key_of(name)) for name in columns]
 
@@ -75,7 +80,7 @@ def with_distinct_count(
     value together, which spreads a large group over the cluster.
     """
     group = [*exact, *map(key_of, text)]
-    keyed = df.select(*map(identifier, exact), *_keys(text), match_key(of).alias("_counted"))
+    keyed = df.select(*map(identifier, exact), *_keys(text), key_in(df, of).alias("_counted"))
     return join_groups(summary, aggregate(keyed, group, f"count(DISTINCT _counted) AS {identifier(name)}"), group)
 
 

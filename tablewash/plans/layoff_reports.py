@@ -16,6 +16,7 @@ from tablewash.operators.grouping import (
     ROWS,
     aggregate,
     join_groups,
+    key_in,
     key_of,
     summarize,
     total,
@@ -73,7 +74,7 @@ def _company_share(events: DataFrame, by: str) -> DataFrame:
     """A company counts in each of its groups but once in the divisor, so shares may add up to over 100."""
     key = key_of(by)
     counts = (
-        events.select(match_key(by).alias(key), match_key("company").alias("company"))
+        events.select(match_key(by).alias(key), key_in(events, "company").alias("company"))
         .rollup(key)
         .agg(F.expr("count(DISTINCT company) AS num_of_companies"), F.expr("grouping_id() = 1 AS is_total"))
         .selectExpr("*", "max(if(is_total, num_of_companies, NULL)) OVER () AS total_companies")
@@ -166,12 +167,12 @@ def standard_reports(events: DataFrame) -> dict[str, DataFrame]:
     """The eight standard reports, by name.
 
     Sums and distinct counts do not change when rows are first summed by finer groups, so the table is
-    reduced to two stored summaries and the reports read those.
+    reduced to two stored summaries and the reports read those. Companies are only counted, so they are folded once.
     """
     by_day = aggregate(events, ["event_date", "industry"], "sum(total_laid_off) AS total_laid_off")
-    by_company = aggregate(
-        events, ["company", "country", "industry"], "sum(funds_raised_millions) AS funds_raised_millions"
-    )
+    company = [match_key("company").alias("company"), "country", "industry"]
+    by_company = aggregate(events, company, "sum(funds_raised_millions) AS funds_raised_millions")
+    by_company = by_company.withColumn(key_of("company"), F.col("company"))
     summaries = concurrently(events.sparkSession, lambda: materialize(by_day), lambda: materialize(by_company))
     inputs = zip(summaries, [HEAD_COUNT_REPORTS, COMPANY_REPORTS])
     return {report.__name__: report(summary) for summary, reports in inputs for report in reports}
