@@ -11,6 +11,7 @@ import codecs
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from heapq import heappop, heappush
 from itertools import islice, pairwise
 
 import numpy as np
@@ -22,7 +23,6 @@ from tablewash.llm.frames import map_blocks, named, per_worker, whole_text
 from tablewash.llm.ragged import Ragged
 from tablewash.llm.vocabulary import TOKENIZED_BLOCK_BYTES, Vocabulary, WordCache
 
-_NO_MERGE = 1 << 29
 _REMEMBERED_WORDS, _REMEMBERED_LENGTH = 1 << 16, 32
 _IDS_PER_STEP = 1 << 16
 
@@ -53,22 +53,26 @@ class Transducer:
 
     def __init__(self, ids: dict[str, int], merges: Sequence[tuple[str, str]], word_end: str = ""):
         self._ids, self._word_end = ids, word_end
-        self._rank = {pair: rank for rank, pair in enumerate(merges)}
+        self._rank = {pair: rank for rank, pair in enumerate(merges, 1)}
         # The last symbol read is in doubt too: it is marked if the word ends there.
         self.lookahead = sufficient_lookahead(merges) + 1
 
-    def _merge(self, tokens: list[str]) -> list[str]:
-        rank_of = self._rank.get
-        ranks = [rank_of(pair, _NO_MERGE) for pair in pairwise(tokens)]
-        while ranks and (best := min(ranks)) != _NO_MERGE:
-            at = ranks.index(best)
-            del ranks[at]
-            tokens[at] = merged = tokens[at] + tokens.pop(at + 1)
-            if at:
-                ranks[at - 1] = rank_of((tokens[at - 1], merged), _NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank_of((merged, tokens[at + 1]), _NO_MERGE)
-        return tokens
+    def _merge(self, symbols: list[str]) -> Iterator[str]:
+        """Apply the merges by rank, and equal ones from the left. Tokens form a ring that a None closes."""
+        rank_of, tokens = self._rank.get, [*symbols, None]
+        before, after = list(range(-1, len(symbols))), list(range(1, len(tokens)))
+        queue = sorted((rank, at) for at, rank in enumerate(map(rank_of, pairwise(symbols))) if rank)
+        while queue:
+            rank, at = heappop(queue)
+            right = after[at]
+            if rank_of((tokens[at], tokens[right])) == rank:
+                tokens[at], tokens[right] = tokens[at] + tokens[right], None
+                after[at], before[after[right]] = after[right], at
+                if rank := rank_of((tokens[before[at]], tokens[at])):
+                    heappush(queue, (rank, before[at]))
+                if rank := rank_of((tokens[at], tokens[after[at]])):
+                    heappush(queue, (rank, at))
+        return filter(None, tokens)
 
     def encode(self, word: Iterable[str]) -> Iterator[int]:
         """Read the word's symbols as they are needed, and yield each id once it is stable."""
@@ -76,7 +80,7 @@ class Transducer:
         buffer = list(islice(unread, capacity))
         while len(buffer) == capacity:
             emitted = 0
-            for token in self._merge(buffer.copy()):
+            for token in self._merge(buffer):
                 if emitted + len(token) > capacity - self.lookahead:
                     break
                 emitted += len(token)
