@@ -22,6 +22,9 @@ from tablewash.llm.ragged import Ragged, changes, places_in_runs, ranges
 
 _EDGE_PARCELS = "block int, node array<bigint>, other array<bigint>, score array<float>, fresh array<boolean>"
 _PARCEL_NODES = 2048
+# What the vectors that one block asks for may take. Long vectors make for smaller blocks.
+_MEMBER_BYTES = 128 << 20
+# A member takes only the best few of each neighbourhood that it is in, since it is in many.
 _INTRODUCTIONS = 4
 _NEIGHBOURHOODS_AT_ONCE = 32
 _UNWANTED = np.float32(-4)
@@ -144,7 +147,8 @@ def _members(hoods: DataFrame, nodes: DataFrame, blocks: int) -> DataFrame:
 
     def reply(requests: pa.Table, held: pa.Table) -> pa.Table:
         held, wanted = held.sort_by("node"), Ragged.from_arrow(requests["node"])
-        units, floors = (values[wanted.values // blocks] for values in (matrix(held["unit"]), held["floor"].to_numpy()))
+        rows = held["node"].to_numpy().searchsorted(wanted.values)
+        units, floors = matrix(held["unit"])[rows], held["floor"].to_numpy()[rows]
         lists = [wanted, Ragged(units.ravel(), wanted.offsets * units.shape[1]), Ragged(floors, wanted.offsets)]
         return pa.table([requests["asking"], *map(Ragged.to_lists, lists)], names=["block", "node", "unit", "floor"])
 
@@ -219,6 +223,7 @@ def build_neighbour_graph(
     rows = rows.where(F.size("vector") == dimensions)
 
     distinct, count = stored_with_sum(rows.select("vector").distinct(), F.lit(1))
+    block_size = min(block_size, _MEMBER_BYTES // (2 * degree * 4 * max(1, dimensions)))
     blocks = max(1, math.ceil(count / max(block_size, 4 * degree)))
     nodes = distinct.withColumn("block", F.pmod(F.xxhash64("vector"), F.lit(blocks)).cast("int"))
     row = F.row_number().over(Window.partitionBy("block").orderBy(F.xxhash64("vector"))).cast("long") - 1
