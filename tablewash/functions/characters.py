@@ -17,9 +17,8 @@ _VARIANTS = str.maketrans({
     "ך": "כ", "ם": "מ", "ן": "נ", "ף": "פ", "ץ": "צ", "װ": "וו", "ױ": "וי", "ײ": "יי",
     "׳": "'", "״": '"',
     "ۥ": "و", "ۦ": "ي", "۽": "ء", "۾": "م",
-    "ৎ": "ত্", "ೝ": "ನ್", "\u0d3b": "\u0d4d", "\u0d3c": "\u0d4d", "ൎ": "ര്",
+    "ৎ": "ত্", "ೝ": "ನ್", "ౝ": "న్", "\u0d3b": "\u0d4d", "\u0d3c": "\u0d4d", "ൎ": "ര്",
     "ൔ": "മ്", "ൕ": "യ്", "ൖ": "ഴ്", "ൺ": "ണ്", "ൻ": "ന്", "ർ": "ര്", "ൽ": "ല്", "ൾ": "ള്", "ൿ": "ക്",
-    "ౝ": "న్",
     "‘": "'", "’": "'", "‚": "'", "‛": "'", "“": '"', "”": '"', "„": '"', "‟": '"',
     "₧": "pts", "⅍": "a/s",
 })

@@ -45,5 +45,5 @@ def materialize_apart(df: DataFrame, condition: Column) -> DataFrame:
     A later filter for either kind of row then skips the other kind by Parquet's statistics.
     """
     path = scratch_path(df.sparkSession)
-    df.withColumn("apart", condition).write.partitionBy("apart").parquet(path)
+    df.withColumn("_apart", condition).write.partitionBy("_apart").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path, recursiveFileLookup=True)
