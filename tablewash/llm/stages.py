@@ -22,13 +22,14 @@ from tablewash.operators.parallelism import spread
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-LEAST_LANGUAGE_SCORE = 0.5
+# Below one half, so that a document in two of the languages stays.
+LEAST_LANGUAGE_SCORE = 0.4
 NEAR_COPIES = Similarity(words=5, threshold=0.8)
 REPEATED_WORDS = 50
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop documents that have no letters, or that are not mostly in any one of the corpus's labelled languages.
+    """Drop documents that have no letters, or in which none of the corpus's labelled languages stands out.
 
     So null and empty texts go, and repeated rows go or stay together. If no row has a ``lang``, a letter is enough.
     """
