@@ -1,13 +1,13 @@
 """Near-duplicate documents by min-max hashing, with every link confirmed on the full shingle sets.
 
-Documents with equal sets are one node, and nodes meet in the buckets of their signatures' bands. No bucket is
-expanded into its pairs. Instead, buckets are cut into cells of bounded size and settled in rounds:
+Documents with equal sets are one node, and nodes meet in the buckets of their signatures' bands. Buckets that
+overlap are pooled. No pool is expanded into its pairs; it is cut into cells of bounded size and settled in rounds:
 
 1. Each node nominates a few partners from small cells. That joins the bulk of any group of near copies.
-2. In buckets that still hold several components, each node outside the largest is held against all others.
+2. In pools that still hold several components, each node outside the largest is held against all others.
    Sketches rule out pairs that cannot be alike, and the node nominates the best of the rest. When no node
    has used all its nominations, every possible link has been tried.
-3. If some have, and yet no link was found, their buckets are compared exactly inside the cells.
+3. The pools of those that have are compared exactly, inside the cells.
 """
 
 from collections.abc import Iterator
@@ -33,8 +33,11 @@ from tablewash.llm.shingles import MinMaxHasher, Similarity, intersection_sizes,
 from tablewash.operators.components import connected_components
 from tablewash.operators.joins import join_spread, lookup
 
-_FIRST_CELL_NODES, _FIRST_NOMINATIONS = 64, 3
+_FIRST_CELL_NODES, _FIRST_DEALS, _FIRST_NOMINATIONS = 64, 3, 3
 _CELL_NODES, _NOMINATIONS = 512, 16
+# Partners this far above the threshold tie, and the lowest node wins. Taking the very closest ones instead would
+# leave a large group in many small cliques.
+_SAFE_MARGIN = 0.02
 # Cells of long documents hold fewer of them.
 _CELL_SHINGLES = 1 << 20
 _BLOCK_BYTES = 4 << 20
@@ -59,45 +62,48 @@ def _describe(text: Column, similarity: Similarity) -> Column:
     return map_blocks(describe_block, text.cast("binary"), schema, _BLOCK_BYTES)
 
 
-def _members_of_shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` of each ``bucket`` that has several ``nodes``. Of buckets with equal members, one stays."""
+def _pool_members(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` of each ``pool``: the union of the shared buckets that have the same lowest node.
+
+    A group of near copies fills a bucket in every band, but only a few pools.
+    """
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    totals = [F.count("*").alias("nodes"), F.min("node").alias("lowest"), F.bit_xor(F.xxhash64("node")).alias("all")]
-    shared = members.groupBy("bucket").agg(*totals).where("nodes > 1")
-    distinct = shared.groupBy("nodes", "lowest", "all").agg(F.min("bucket").alias("bucket"))
-    return stored(join_spread(members, distinct.select("bucket", "nodes"), ["bucket"], "inner"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("nodes"), F.min("node").alias("pool")).where("nodes > 1")
+    return stored(join_spread(members, shared, ["bucket"], "inner").select("pool", "node", "size").distinct())
 
 
 def _first_cells(members: DataFrame) -> DataFrame:
-    """Each bucket dealt at random into small cells, in which every node asks and answers."""
-    part = F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("nodes") / _FIRST_CELL_NODES))
-    cells = members.select(F.xxhash64("bucket", part).alias("cell"), "node")
-    return cells.withColumns({"component": F.col("node"), "asks": F.lit(True), "answers": F.lit(True)})
+    """Small cells in which every node asks and answers. A larger pool is dealt into them at random, a few times."""
+    large = members.groupBy("pool").agg(F.ceil(F.count("*") / _FIRST_CELL_NODES).alias("parts")).where("parts > 1")
+    deals = F.explode(F.sequence(F.lit(1), F.when(F.isnull("parts"), 1).otherwise(_FIRST_DEALS)))
+    dealt = join_spread(members, large, ["pool"]).withColumn("deal", deals)
+    cell = "xxhash64(pool, deal, pmod(xxhash64(pool, deal, node), parts)) AS cell"
+    return dealt.selectExpr(cell, "node", "node AS component", "true AS asks", "true AS answers")
 
 
 def _covering_cells(members: DataFrame) -> DataFrame:
-    """Cells in which each node outside its bucket's largest component asks every node of the bucket.
+    """Cells in which each node outside its pool's largest component asks every node of the pool.
 
     Askers and answerers are each cut into parts, and a cell is one part of each.
     """
     totals = [F.count("*").alias("nodes"), F.sum("size").alias("shingles")]
-    parts = members.groupBy("bucket", "component").agg(*totals)
+    parts = members.groupBy("pool", "component").agg(*totals)
     load = F.greatest(F.col("nodes") / _CELL_NODES, F.col("shingles") / _CELL_SHINGLES)
-    buckets = parts.groupBy("bucket").agg(
+    pools = parts.groupBy("pool").agg(
         F.count("*").alias("components"),
         F.max(F.struct(load, "component"))["component"].alias("largest"),
         F.ceil(F.sum(load) - F.max(load)).alias("asking_parts"),
         F.ceil(F.sum(load)).alias("answering_parts"),
     )
-    unsettled = join_spread(members, stored(buckets.where("components > 1")), ["bucket"], "inner")
+    unsettled = join_spread(members, stored(pools.where("components > 1")), ["pool"], "inner")
 
     roles = unsettled.withColumn("asks", F.expr("explode(if(component = largest, array(false), array(false, true)))"))
     placed = roles.selectExpr(
         "*",
-        "pmod(xxhash64(bucket, node), if(asks, asking_parts, answering_parts)) AS own_part",
+        "pmod(xxhash64(pool, node), if(asks, asking_parts, answering_parts)) AS own_part",
         "explode(sequence(0, if(asks, answering_parts, asking_parts) - 1)) AS other_part",
     )
-    cell = "if(asks, xxhash64(bucket, own_part, other_part), xxhash64(bucket, other_part, own_part)) AS cell"
+    cell = "if(asks, xxhash64(pool, own_part, other_part), xxhash64(pool, other_part, own_part)) AS cell"
     return placed.selectExpr(cell, "node", "component", "asks", "NOT asks AS answers")
 
 
@@ -124,7 +130,7 @@ def _nominations(cells: DataFrame, nodes: DataFrame, similarity: Similarity, mos
         found = []
         for rows, first, second in _open_pairs(table, similarity):
             total, apart = size[rows][first] + size[rows][second], least_differences(sketches[rows], first, second)
-            bound = (total - apart) / (total + apart)
+            bound = np.minimum((total - apart) / (total + apart), similarity.threshold + _SAFE_MARGIN)
             possible = np.flatnonzero(similarity.is_met(total - apart, total + apart))
             best = possible[np.lexsort((node[rows][second[possible]], -bound[possible], first[possible]))]
             best = best[places_in_runs(changes(first[best])) < most]
@@ -175,26 +181,29 @@ def _spanning_links(cells: DataFrame, nodes: DataFrame, similarity: Similarity)
     return map_sorted_groups(with_texts, "cell", link, "node bigint, partner bigint")
 
 
+def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows, stored with the ``component`` of their ``node``. One without links is its own."""
+    return stored(rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+
+
 def _components(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that has a link. ``nodes`` has the size, sketch and text of each member."""
     pairs = stored(_nominations(_first_cells(members), nodes, similarity, _FIRST_NOMINATIONS))
     components = connected_components(stored(_confirmed(pairs, nodes, similarity)))
-    while True:
-        labelled = members.join(components, "node", "left")
-        labelled = stored(labelled.selectExpr("bucket", "node", "size", "coalesce(component, node) AS component"))
-        nominations = _nominations(_covering_cells(labelled), nodes, similarity, _NOMINATIONS)
-        pairs, crowded = stored_with_sum(nominations, F.col("rank") == _NOMINATIONS)
-        links, found = stored_with_sum(_confirmed(pairs, nodes, similarity), F.lit(1))
-        if found:
-            components = connected_components(links.union(components))
-        if not crowded:
-            return components
-        # Only the buckets of nodes that ran out of nominations can hold a pair that has not been tried.
-        doubtful = labelled.join(pairs.where(F.col("rank") == _NOMINATIONS), "node", "left_semi").select("bucket")
-        rest = stored(join_spread(labelled, doubtful.distinct(), ["bucket"], "left_semi"))
-        if not found:
-            return connected_components(_spanning_links(_covering_cells(rest), nodes, similarity).union(components))
-        members = rest.drop("component")
+
+    labelled = _with_components(members, components)
+    nominations = _nominations(_covering_cells(labelled), nodes, similarity, _NOMINATIONS)
+    pairs, crowded = stored_with_sum(nominations, F.col("rank") == _NOMINATIONS)
+    links, found = stored_with_sum(_confirmed(pairs, nodes, similarity), F.lit(1))
+    if found:
+        components = connected_components(links.union(components))
+    if not crowded:
+        return components
+
+    # Only the pools of nodes that ran out of nominations can hold a pair that has not been tried.
+    doubtful = members.join(pairs.where(F.col("rank") == _NOMINATIONS), "node", "left_semi").select("pool").distinct()
+    rest = _with_components(join_spread(members, doubtful, ["pool"], "left_semi"), components)
+    return connected_components(_spanning_links(_covering_cells(rest), nodes, similarity).union(components))
 
 
 def _classified(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
@@ -206,16 +215,16 @@ def _classified(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
     nodes = rows.where("size > 0").groupBy("digest").agg(F.min(precedence).alias("lowest"), *described)
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    members = _members_of_shared_buckets(nodes)
+    members = _pool_members(nodes)
     wanted = stored(nodes.join(members, "node", "left_semi").select("lowest.key", "node"))
     fetched = lookup(once_per_key(texts, rows), wanted, ["key"], "inner").select("node", F.col("text").cast("binary"))
     components = _components(members, stored(fetched.join(nodes.select("node", "size", "sketch"), "node")), similarity)
 
-    labelled = nodes.join(components, "node", "left")
-    labelled = stored(labelled.selectExpr("digest", "lowest", "coalesce(component, node) AS component"))
+    labelled = _with_components(nodes.select("node", "digest", "lowest"), components)
     keepers = labelled.groupBy("component").agg(F.min("lowest")["key"].alias("keeper"))
     by_digest = join_spread(labelled, keepers, ["component"]).select("digest", "keeper")
-    return join_spread(rows, by_digest, ["digest"]).selectExpr("key", "size AS n_shingles", "nvl(keeper, key) AS keeper")
+    classified = join_spread(rows, by_digest, ["digest"])
+    return classified.selectExpr("key", "size AS n_shingles", "coalesce(keeper, key) AS keeper")
 
 
 def near_duplicate_classes(
@@ -242,4 +251,5 @@ def drop_near_duplicates(
     """
     classified = stored(_classified(docs, similarity, id_col, text_col))
     rows = once_per_key(keyed_rows(docs, id_col, text_col), classified)
-    return lookup(rows, classified.where("key <> keeper").select("key").distinct(), ["key"], "left_anti").select("row.*")
+    dropped = classified.where("key <> keeper").select("key").distinct()
+    return lookup(rows, dropped, ["key"], "left_anti").select("row.*")
