@@ -1,8 +1,8 @@
 """Removing every window of text that occurs twice in a corpus, by a depth-limited radix sort of its suffixes.
 
 Sending each suffix through a shuffle would cost many times the corpus. So suffixes are first dealt to
-buckets by anchor (see ``suffixes``), at one small row per fragment. A bucket that holds a single window per
-content has nothing to find. For the others, equal fragments are counted, one of each is fetched, and their
+buckets by anchor (see ``suffixes``), at one small row per fragment. An anchor that occurs once in the corpus
+has no repeated window. In the other buckets, equal fragments are counted, one of each is fetched, and their
 suffixes are sorted through ``width`` tokens. The groups that stay equal are exactly the repeated windows.
 
 A bucket with too many different fragments is dealt again by longer anchors. The last anchor is the whole
@@ -97,7 +97,8 @@ def _fetched(texts: DataFrame, kinds: DataFrame, unit: Unit, width: int) -> Data
 
     wanted = stored(kinds.groupBy("key").agg(F.collect_list(F.struct("start", "count", *carried)).alias("wanted")))
     schema = "anchor bigint, content bigint, copies bigint, crowded boolean, data binary"
-    return lookup(texts, wanted, ["key"], "inner").select("data", "wanted").mapInArrow(fetch, schema)
+    sources = lookup(texts, wanted.select("key"), ["key"], "left_semi").join(wanted.hint("merge"), "key")
+    return sources.select("data", "wanted").mapInArrow(fetch, schema)
 
 
 def _sorted_runs(kinds: DataFrame, token_bytes: int, width: int) -> DataFrame:
