@@ -8,7 +8,7 @@ per combination of it, and the iterations of the fit run over those counts, not
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from tablewash.models.holdout import held_out
 from tablewash.operators.grouping import aggregate
 from tablewash.operators.joins import lookup
 from tablewash.operators.ranking import number_rows, running_total
-from tablewash.sources.scratch import materialize
+from tablewash.sources.scratch import materialize, scratch_path
 
 _TEXT_EVIDENCE = ["stage", "industry", "country"]
 _EVIDENCE = [*_TEXT_EVIDENCE, "funding"]
@@ -70,8 +70,12 @@ def _probabilities(cells: DataFrame) -> tuple[DataFrame, Convergence]:
     model = LogisticRegression(
         weightCol="weight", regParam=_REGULARIZATION, maxIter=_ITERATION_LIMIT, tol=_TOLERANCE
     ).fit(outcomes.where("weight > 0"))
-    scored = model.transform(featured).select("evidence", vector_to_array(F.col("probability"))[1].alias("probability"))
-    iterations = model.summary.totalIterations
+    iterations, path = model.summary.totalIterations, scratch_path(cells.sparkSession)
+    # The training summary holds the session, which cannot be sent to tasks once it has observed any metrics.
+    # A stored model has no summary.
+    model.save(path)
+    scored = LogisticRegressionModel.load(path).transform(featured)
+    scored = scored.select("evidence", vector_to_array(F.col("probability"))[1].alias("probability"))
     return scored, Convergence(iterations, iterations < _ITERATION_LIMIT)
 
 

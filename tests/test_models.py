@@ -5,6 +5,7 @@ from statistics import mean
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tablewash.functions.matching import match_key
@@ -87,6 +88,11 @@ def test_head_count_model_sees_only_the_evidence_of_training_rows(spark, odd_sou
     assert all(len({honest[src_id] for src_id in group.ids}) == 1 for group in alike.collect())
 
 
+def test_head_count_model_runs_in_a_session_that_has_observed_metrics(spark, odd_source):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert estimates.missing_headcount_model(spark, odd_source).count() > 0
+
+
 @pytest.mark.parametrize("rows", [0, 20])
 def test_head_count_model_without_any_gap_to_learn_from(spark, tmp_path, rows):
     source = write_source(tmp_path, layoffs_raw=[layoff(src_id) for src_id in range(rows)])
