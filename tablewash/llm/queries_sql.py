@@ -31,11 +31,15 @@ LEFT JOIN sizes USING (doc_id)
 """
 
 REPEATED_PASSAGES = """
-WITH spelled AS (SELECT doc_id, hex(encode(coalesce(text, ''))) AS digits FROM documents),
+WITH spelled AS (SELECT doc_id, encode(coalesce(text, '')) AS content FROM documents),
+chunks AS MATERIALIZED (
+    SELECT doc_id, base, content[base + 1:base + 800] AS chunk
+    FROM (SELECT *, unnest(range(0, octet_length(content), 400)) AS base FROM spelled)
+),
 bytes AS (
-    SELECT doc_id, place, substr(digits, 2 * place + 1, 2) AS byte,
-           if(2 * place + 800 <= strlen(digits), md5_number(substr(digits, 2 * place + 1, 800)), NULL) AS passage
-    FROM (SELECT *, unnest(range(strlen(digits) // 2)) AS place FROM spelled)
+    SELECT doc_id, base + step AS place, hex(chunk[step + 1:step + 1]) AS byte,
+           if(step + 400 <= octet_length(chunk), md5_number(chunk[step + 1:step + 400]), NULL) AS passage
+    FROM (SELECT *, unnest(range(least(400, octet_length(chunk)))) AS step FROM chunks)
 ),
 starts AS (SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS repeated FROM bytes),
 covered AS (
@@ -49,7 +53,7 @@ totals AS (
     FROM (SELECT *, lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS follows FROM covered)
     GROUP BY doc_id
 )
-SELECT doc_id, strlen(digits) // 2 AS n_bytes, coalesce(n_removed, 0) AS n_removed, coalesce(n_spans, 0) AS n_spans,
+SELECT doc_id, octet_length(content) AS n_bytes, coalesce(n_removed, 0) AS n_removed, coalesce(n_spans, 0) AS n_spans,
        sha256(unhex(coalesce(kept, ''))) AS kept_sha256
 FROM spelled LEFT JOIN totals USING (doc_id)
 """
