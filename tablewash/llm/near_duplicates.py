@@ -33,7 +33,7 @@ from tablewash.llm.shingles import MinMaxHasher, Similarity, intersection_sizes,
 from tablewash.operators.components import connected_components
 from tablewash.operators.joins import join_spread, lookup
 
-_FIRST_CELL_NODES, _FIRST_DEALS, _FIRST_NOMINATIONS = 64, 3, 3
+_FIRST_CELL_NODES, _FIRST_DEALS, _FIRST_NOMINATIONS = 64, 2, 3
 _CELL_NODES, _NOMINATIONS = 512, 16
 # Partners this far above the threshold tie, and the lowest node wins. Taking the very closest ones instead would
 # leave a large group in many small cliques.
@@ -73,7 +73,7 @@ def _pool_members(nodes: DataFrame) -> DataFrame:
 
 
 def _first_cells(members: DataFrame) -> DataFrame:
-    """Small cells in which every node asks and answers. A larger pool is dealt into them at random, a few times."""
+    """Small cells in which every node asks and answers. A larger pool is dealt into them at random, and twice."""
     large = members.groupBy("pool").agg(F.ceil(F.count("*") / _FIRST_CELL_NODES).alias("parts")).where("parts > 1")
     deals = F.explode(F.sequence(F.lit(1), F.when(F.isnull("parts"), 1).otherwise(_FIRST_DEALS)))
     dealt = join_spread(members, large, ["pool"]).withColumn("deal", deals)
