@@ -5,7 +5,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tablewash.llm.ragged import Ragged
+from tablewash.llm.ragged import Ragged, block_bounds
+
+_ENTRIES_AT_ONCE = 1 << 16
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -57,10 +59,18 @@ class LinearModel:
     ) -> "LinearModel":
         """Minimize the summed log loss plus an L2 penalty. ``shape`` is classes by features."""
         model = cls(np.zeros(shape), np.zeros(shape[0]))
-        optimizer, rows = Adam([model.weights, model.bias], 0.3, steps), features.rows
+        optimizer = Adam([model.weights, model.bias], 0.3, steps)
         truth = labels == np.arange(shape[0])[:, None]
+        values, row_weights = np.broadcast_to(values, len(features.values)), np.broadcast_to(row_weights, len(features))
         for _ in range(steps):
-            errors = (softmax(model.logits(features, values)) - truth) * row_weights
-            gradient = np.stack([np.bincount(features.values, error[rows] * values, shape[1]) for error in errors])
-            optimizer.step([gradient + penalty * model.weights, errors.sum(axis=1)])
+            d_weights, d_bias = penalty * model.weights, np.zeros(shape[0])
+            # A few rows at a time, so that working memory stays small beside the sample itself.
+            for first, end in block_bounds(features.offsets, _ENTRIES_AT_ONCE):
+                entries = slice(features.offsets[first], features.offsets[end])
+                offsets = features.offsets[first : end + 1] - entries.start
+                part, own = Ragged(features.values[entries].astype(np.intp), offsets), values[entries].astype(float)
+                errors = (softmax(model.logits(part, own)) - truth[:, first:end]) * row_weights[first:end]
+                d_weights += [np.bincount(part.values, error.repeat(part.lengths) * own, shape[1]) for error in errors]
+                d_bias += errors.sum(axis=1)
+            optimizer.step([d_weights, d_bias])
         return model

@@ -98,14 +98,16 @@ def _text_counts(labelled: DataFrame) -> np.ndarray:
 
 def _telling_slots(counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The slots with the largest log-count ratios that chance does not explain, and those ratios."""
-    totals, seen = counts.sum(axis=1, keepdims=True) + 1.0, np.flatnonzero(counts[0] + counts[1] > 1)
-    counts = counts[:, seen]
-    # Smoothing in proportion to the totals gives an unseen slot the ratio zero, however rare toxic texts are.
-    clean, toxic = np.log(counts / totals + _SMOOTHING / totals.sum())
-    ratios = toxic - clean
-    certain = np.flatnonzero(np.abs(ratios) >= _LEAST_Z_SCORE * np.sqrt((1 / (counts + 1)).sum(axis=0)))
-    best = certain[np.argsort(-np.abs(ratios[certain]), kind="stable")[:most]]
-    return seen[best], ratios[best]
+    totals, found, step = counts.sum(axis=1, keepdims=True) + 1.0, [], 1 << 16
+    for first in range(0, counts.shape[1], step):
+        seen = first + np.flatnonzero(counts[:, first : first + step].sum(axis=0) > 1)
+        # Smoothing in proportion to the totals gives an unseen slot the ratio zero, however rare toxic texts are.
+        clean, toxic = np.log(counts[:, seen] / totals + _SMOOTHING / totals.sum())
+        certain = np.abs(toxic - clean) >= _LEAST_Z_SCORE * np.sqrt((1 / (counts[:, seen] + 1)).sum(axis=0))
+        found.append((seen[certain], (toxic - clean)[certain]))
+    slots, ratios = map(np.concatenate, zip(*found))
+    best = np.argsort(-np.abs(ratios), kind="stable")[:most]
+    return slots[best], ratios[best]
 
 
 @dataclass(frozen=True)
@@ -156,18 +158,23 @@ def fit_toxicity_model(
     number_of_slot = np.full(1 << _SLOT_BITS, -1, np.min_scalar_type(-max_features))
     number_of_slot[slots] = np.arange(len(slots))
     telling = _Features(number_of_slot, ratios, counts[0, slots] / max(1, clean_characters))
+    del counts
+
+    # The sample is fitted in one place, so its entries are packed into as few bytes as will do.
+    types = number_of_slot.dtype, np.dtype(np.float16)
 
     def features_of(block: pa.Array) -> pa.Array:
         found, values = telling.of(block)
-        columns = [found.values.astype(np.int32), values.astype(np.float32)]
-        lists = [Ragged(column, found.offsets).to_lists() for column in columns]
-        return pa.StructArray.from_arrays(lists, ["features", "values"])
+        columns = [found.values, values.clip(np.finfo(types[1]).min, np.finfo(types[1]).max)]
+        packed = [Ragged(column.astype(kind), found.offsets).to_binary() for column, kind in zip(columns, types)]
+        return pa.StructArray.from_arrays(packed, ["features", "values"])
 
-    vector = map_blocks(features_of, F.col("text"), "features array<int>, values array<float>", _BLOCK_BYTES)
+    vector = map_blocks(features_of, F.col("text"), "features binary, values binary", _BLOCK_BYTES)
     examples = labelled.union(docs.sparkSession.sql("SELECT 0, ''"))
     rows = examples.select("label", F.xxhash64("label", "text").alias("order"), vector.alias("vector"))
     table = rows.select("label", "order", "vector.*").toArrow().sort_by("order")
-    classes, (features, values) = table["label"].to_numpy(), map(Ragged.from_arrow, table.columns[2:])
+    classes, parts = table["label"].to_numpy(), zip(map(Ragged.from_arrow, table.columns[2:]), types)
+    features, values = (Ragged(part.values.view(kind), part.offsets // kind.itemsize) for part, kind in parts)
     # A label that was thinned more for the sample weighs more, which restores the base rate.
     thinning = np.array([max(1, 2 * full_counts.get(label, 0) / max_rows) for label in (0, 1)])
     weights = (thinning / thinning.min() * [1, toxic_weight])[classes]
