@@ -24,7 +24,7 @@ _CHARACTERS_AT_ONCE = 1 << 17
 _BLOCK_BYTES = 4 << 20
 _COUNTING_TASKS, _COUNT_SHARDS = 8, 16
 _SMOOTHING = 2.0
-_LEAST_Z_SCORE = 3.5
+_LEAST_Z_SCORE, _LEAST_G_SCORE, _LARGE_RATIO = 3.5, 20.0, 2.5
 _CHANCE_DISCOUNT = 20
 # ASCII characters other than letters and digits all read as a space.
 _ASCII_FOLD = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
@@ -96,6 +96,17 @@ def _text_counts(labelled: DataFrame) -> np.ndarray:
     return counts.reshape(2, -1)
 
 
+def _beyond_chance(counts: np.ndarray, totals: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """Which slots' ratios chance does not explain, by their z-score or, for large ratios, by a G-test.
+
+    The z-score alone fails where one label has no text with the slot: it would need dozens under the other.
+    """
+    z_scores = np.abs(ratios) / np.sqrt((1 / (counts + 1)).sum(axis=0))
+    expected = counts.sum(axis=0) * totals / totals.sum()
+    g_scores = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
+    return (z_scores >= _LEAST_Z_SCORE) | ((np.abs(ratios) >= _LARGE_RATIO) & (g_scores >= _LEAST_G_SCORE))
+
+
 def _telling_slots(counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The slots with the largest log-count ratios that chance does not explain, and those ratios."""
     totals, found, step = counts.sum(axis=1, keepdims=True) + 1.0, [], 1 << 16
@@ -103,7 +114,7 @@ def _telling_slots(counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarra
         seen = first + np.flatnonzero(counts[:, first : first + step].sum(axis=0) > 1)
         # Smoothing in proportion to the totals gives an unseen slot the ratio zero, however rare toxic texts are.
         clean, toxic = np.log(counts[:, seen] / totals + _SMOOTHING / totals.sum())
-        certain = np.abs(toxic - clean) >= _LEAST_Z_SCORE * np.sqrt((1 / (counts[:, seen] + 1)).sum(axis=0))
+        certain = _beyond_chance(counts[:, seen], totals, toxic - clean)
         found.append((seen[certain], (toxic - clean)[certain]))
     slots, ratios = map(np.concatenate, zip(*found))
     best = np.argsort(-np.abs(ratios), kind="stable")[:most]

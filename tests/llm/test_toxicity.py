@@ -33,6 +33,13 @@ def test_odd_rows_are_clean(spark, model):
     assert found[None] == found[""] and all(0 <= score < 0.5 for score in found.values())
 
 
+def test_a_few_labels_of_which_half_are_toxic_are_enough(spark):
+    rows = [(n, f"{prose(n, 30)} {INSULTS[n % 3] if n % 2 else ''}") for n in range(240)]
+    model = fit_toxicity_model(documents(spark, rows), labels_of(spark, [(n, n % 2) for n in range(180)]))
+    found = scores(spark, model, rows[180:])
+    assert all((found[text] >= 0.5) == n % 2 for n, text in rows[180:])
+
+
 def test_empty_tables_give_a_model_that_flags_nothing(spark):
     untrained = fit_toxicity_model(documents(spark, []), labels_of(spark, []))
     assert scores(spark, untrained, [(1, "blorg")])["blorg"] < 0.5
