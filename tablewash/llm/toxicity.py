@@ -6,6 +6,7 @@ features that are scaled by their log-count ratio, and logistic regression weigh
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ _SLOT_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 1 << 17
 _BLOCK_BYTES = 4 << 20
-_COUNTING_TASKS, _COUNT_SHARDS = 8, 16
+_COUNTING_TASKS, _SHARD_SLOTS = 8, 1 << 16
+_SHARD_SCHEMA = "first_slot bigint, counts binary, totals array<bigint>"
 _SMOOTHING = 2.0
 _LEAST_Z_SCORE, _LEAST_G_SCORE, _LARGE_RATIO = 3.5, 20.0, 2.5
 _CHANCE_DISCOUNT = 20
@@ -47,10 +49,22 @@ def _gram_slots(text: str) -> Iterator[np.ndarray]:
 class _Features:
     """The telling n-grams, each with its log-count ratio and its rate per character of clean text."""
 
-    number_of_slot: np.ndarray
+    slots: np.ndarray
     ratios: np.ndarray
     clean_rates: np.ndarray
 
+    @property
+    def number_type(self) -> np.dtype:
+        """The narrowest type that holds every feature's number and -1."""
+        return np.min_scalar_type(-max(1, len(self.slots)))
+
+    @cached_property
+    def number_of_slot(self) -> np.ndarray:
+        """Each slot's feature, or -1. It takes megabytes, so tasks build it rather than have it sent."""
+        numbers = np.full(1 << _SLOT_BITS, -1, self.number_type)
+        numbers[self.slots] = np.arange(len(self.slots))
+        return numbers
+
     def of(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         """The distinct features of each text, and their values.
 
@@ -68,32 +82,21 @@ class _Features:
         return features, self.ratios[features.values] * np.concatenate(weights)
 
 
-def _text_counts(labelled: DataFrame) -> np.ndarray:
-    """Label by slot: the number of texts that have it. Each task counts its own, and shards are then added up."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << _SLOT_BITS), np.int32)
-        for batch in batches:
-            for label, text in zip(batch["label"].to_pylist(), batch["text"], strict=True):
-                stretches = _gram_slots(text.as_py())
-                slots = next(stretches)
-                for more in stretches:
-                    slots = np.union1d(slots, more)
-                # A slot that is named twice is still raised once.
-                counts[label][slots] += 1
-        shards = Ragged.from_lengths(counts.ravel(), np.full(_COUNT_SHARDS, counts.size // _COUNT_SHARDS))
-        yield pa.record_batch({"shard": np.arange(_COUNT_SHARDS), "counts": shards.to_binary()})
-
-    def add_up(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part, "<i4") for part in parts["counts"].to_pylist())
-        return pa.table({"shard": parts["shard"][:1], "counts": [total.astype("<i4").tobytes()]})
-
-    schema = "shard bigint, counts binary"
-    shards = labelled.coalesce(_COUNTING_TASKS).mapInArrow(count, schema).groupBy("shard").applyInArrow(add_up, schema)
-    counts = np.zeros((_COUNT_SHARDS, (2 << _SLOT_BITS) // _COUNT_SHARDS), np.int32)
-    for shard, values in shards.collect():
-        counts[shard] = np.frombuffer(values, "<i4")
-    return counts.reshape(2, -1)
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's texts each slot occurs, by label. Every shard of slots also carries the totals."""
+    counts = np.zeros((2, 1 << _SLOT_BITS), "<i4")
+    for batch in batches:
+        for label, text in zip(batch["label"].to_pylist(), batch["text"], strict=True):
+            stretches = _gram_slots(text.as_py())
+            slots = next(stretches)
+            for more in stretches:
+                slots = np.union1d(slots, more)
+            # A slot that is named twice is still raised once.
+            counts[label][slots] += 1
+    totals = counts.sum(axis=1).tolist()
+    for first in range(0, counts.shape[1], _SHARD_SLOTS):
+        shard = counts[:, first : first + _SHARD_SLOTS].tobytes()
+        yield pa.record_batch({"first_slot": [first], "counts": [shard], "totals": [totals]})
 
 
 def _beyond_chance(counts: np.ndarray, totals: np.ndarray, ratios: np.ndarray) -> np.ndarray:
@@ -107,18 +110,25 @@ def _beyond_chance(counts: np.ndarray, totals: np.ndarray, ratios: np.ndarray) -
     return (z_scores >= _LEAST_Z_SCORE) | ((np.abs(ratios) >= _LARGE_RATIO) & (g_scores >= _LEAST_G_SCORE))
 
 
-def _telling_slots(counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots with the largest log-count ratios that chance does not explain, and those ratios."""
-    totals, found, step = counts.sum(axis=1, keepdims=True) + 1.0, [], 1 << 16
-    for first in range(0, counts.shape[1], step):
-        seen = first + np.flatnonzero(counts[:, first : first + step].sum(axis=0) > 1)
-        # Smoothing in proportion to the totals gives an unseen slot the ratio zero, however rare toxic texts are.
-        clean, toxic = np.log(counts[:, seen] / totals + _SMOOTHING / totals.sum())
-        certain = _beyond_chance(counts[:, seen], totals, toxic - clean)
-        found.append((seen[certain], (toxic - clean)[certain]))
-    slots, ratios = map(np.concatenate, zip(*found))
-    best = np.argsort(-np.abs(ratios), kind="stable")[:most]
-    return slots[best], ratios[best]
+def _log_count_ratios(shard: pa.Table) -> pa.Table:
+    """Add up the tasks' counts of one shard, and give the slots whose ratio chance does not explain."""
+    counts = sum(np.frombuffer(part.as_py(), "<i4") for part in shard["counts"]).reshape(2, -1)
+    totals = np.sum(shard["totals"].to_pylist(), axis=0)[:, None] + 1.0
+    seen = np.flatnonzero(counts.sum(axis=0) > 1)
+    # Smoothing in proportion to the totals gives an unseen slot the ratio zero, however rare toxic texts are.
+    clean, toxic = np.log(counts[:, seen] / totals + _SMOOTHING / totals.sum())
+    certain = _beyond_chance(counts[:, seen], totals, toxic - clean)
+    slots = shard["first_slot"][0].as_py() + seen
+    return pa.table({"slot": slots, "ratio": toxic - clean, "clean_texts": counts[0, seen]}).filter(certain)
+
+
+def _telling_features(labelled: DataFrame, clean_characters: int, most: int) -> _Features:
+    """The n-grams with the largest log-count ratios, ties to the lower slot. Only these leave the executors."""
+    shards = labelled.coalesce(_COUNTING_TASKS).mapInArrow(_count_texts, _SHARD_SCHEMA)
+    ratios = shards.groupBy("first_slot").applyInArrow(_log_count_ratios, "slot bigint, ratio double, clean_texts int")
+    best = ratios.orderBy(F.abs("ratio").desc(), "slot").limit(most).toArrow()
+    clean_rates = best["clean_texts"].to_numpy() / max(1, clean_characters)
+    return _Features(best["slot"].to_numpy(), best["ratio"].to_numpy(), clean_rates)
 
 
 @dataclass(frozen=True)
@@ -163,16 +173,10 @@ def fit_toxicity_model(
     texts = texts.groupBy("id", "label").agg(F.max("text").alias("text"))
     labelled = texts.select("label", whole_text("text").alias("text")).distinct()
     labelled, clean_characters = stored_with_sum(labelled, F.expr("if(label = 0, length(text), 0)"))
-
-    counts = _text_counts(labelled)
-    slots, ratios = _telling_slots(counts, max_features)
-    number_of_slot = np.full(1 << _SLOT_BITS, -1, np.min_scalar_type(-max_features))
-    number_of_slot[slots] = np.arange(len(slots))
-    telling = _Features(number_of_slot, ratios, counts[0, slots] / max(1, clean_characters))
-    del counts
+    telling = _telling_features(labelled, clean_characters, max_features)
 
     # The sample is fitted in one place, so its entries are packed into as few bytes as will do.
-    types = number_of_slot.dtype, np.dtype(np.float16)
+    types = telling.number_type, np.dtype(np.float16)
 
     def features_of(block: pa.Array) -> pa.Array:
         found, values = telling.of(block)
@@ -189,5 +193,5 @@ def fit_toxicity_model(
     # A label that was thinned more for the sample weighs more, which restores the base rate.
     thinning = np.array([max(1, 2 * full_counts.get(label, 0) / max_rows) for label in (0, 1)])
     weights = (thinning / thinning.min() * [1, toxic_weight])[classes]
-    classifier = LinearModel.fit(features, values.values, classes, (2, len(slots)), penalty, weights)
+    classifier = LinearModel.fit(features, values.values, classes, (2, len(telling.slots)), penalty, weights)
     return ToxicityModel(telling, classifier)

@@ -1,3 +1,5 @@
+import pickle
+
 import pytest
 
 from tablewash.llm.sampling import sample_by_label
@@ -33,6 +35,20 @@ def test_odd_rows_are_clean(spark, model):
     assert found[None] == found[""] and all(0 <= score < 0.5 for score in found.values())
 
 
+def test_a_model_is_small_enough_to_travel_with_its_tasks(spark, model):
+    scores(spark, model, [(1, "blorg")])
+    assert len(pickle.dumps(model)) < 200_000
+
+
+def test_fewer_features_are_the_most_telling_ones_however_the_texts_are_split(spark, large_scale):
+    rows = [(n, f"{prose(n, 30)} {INSULTS[n % 3] if n % 2 else ''}") for n in range(200)]
+    labels = [(n, n % 2) for n in range(200)]
+    every = fit_toxicity_model(documents(spark, rows), labels_of(spark, labels)).features
+    few = fit_toxicity_model(documents(large_scale, rows), labels_of(large_scale, labels), max_features=7).features
+    ranked = sorted(zip(-abs(every.ratios), every.slots))
+    assert len(ranked) > 7 and list(zip(-abs(few.ratios), few.slots)) == ranked[:7]
+
+
 def test_a_few_labels_of_which_half_are_toxic_are_enough(spark):
     rows = [(n, f"{prose(n, 30)} {INSULTS[n % 3] if n % 2 else ''}") for n in range(240)]
     model = fit_toxicity_model(documents(spark, rows), labels_of(spark, [(n, n % 2) for n in range(180)]))
