@@ -9,11 +9,13 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tablewash import queries, views
-from tablewash.jobs import history, ingest, layoffs, modelling, retail, staging
+from tablewash.jobs import history, ingest, layoffs, modelling, publishing, refresh, repairs, retail, staging
 from tablewash.session import build_session
 from tablewash.sources.store import Store
+from tablewash.sources.tables import read_checked
 from tablewash.streaming import layoffs as layoff_streams
 from tablewash.streaming import retail as retail_streams
+from tablewash.streaming.deliveries import retail_deliveries_stream
 from tablewash.streaming.following import follow_table
 
 _DATE_IN_KEY = {"date_in_key": {"action": "store_true", "help": "keep like events that have different dates"}}
@@ -34,6 +36,11 @@ JOBS: dict[str, tuple[Callable[..., Store], dict[str, dict]]] = {
     "log-changes": (layoffs.log_changes, {}),
     "merge-import": (history.merge_import, {}),
     "apply-corrections": (history.apply_corrections, {}),
+    "refresh-layoffs": (refresh.refresh_layoffs, {}),
+    "type-percentages": (repairs.type_percentages, {}),
+    "repair-countries": (repairs.repair_countries, {}),
+    "report-by-identity": (repairs.report_by_identity, {}),
+    "publish-tables": (publishing.publish_tables, _DATE_IN_KEY | _STRICT_DATES),
     "prepare-retail": (retail.prepare_retail, _STRICT_DATES),
     "report-retail": (retail.report_retail, _STRICT_DATES),
     "restrict-age-groups": (retail.restrict_age_groups, {"strict": {"action": "store_true"}}),
@@ -51,12 +58,14 @@ STREAMS: dict[str, tuple[Callable[..., Store], str]] = {
     "monthly-share": (layoff_streams.monthly_share_stream, "layoffs_raw"),
     "check-totals": (retail_streams.check_totals_stream, "retail_raw"),
     "repeat-buyers": (retail_streams.repeat_buyers_stream, "retail_raw"),
+    "retail-deliveries": (retail_deliveries_stream, "retail_lines"),
 }
 
 # The arguments that some queries take.
 QUERY_OPTIONS = {
     "prefix": {"help": "the start of the company names, for filter_prefix"},
-    "names": {"nargs": "+", "help": "the companies, for filter_in"},
+    "names": {"nargs": "+", "help": "the companies, for filter_in and lookup_companies"},
+    "prefixes": {"nargs": "+", "help": "the starts of company names, for lookup_companies"},
     "columns": {"nargs": "+", "help": "the columns to check, for missing_rows, missing_profile and trim_audit"},
     "strict": {"action": "store_const", "const": True, "help": "fail on an unreadable date, for date_parse_audit"},
 }
@@ -75,6 +84,8 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job, table = STREAMS[args.name]
     if job is layoff_streams.standardize_stream:
         job = partial(job, corrections=layoffs.read_corrections(spark, args.source))
+    elif job is retail_deliveries_stream:
+        job = partial(job, stored=read_checked(spark, args.source, "retail_raw"))
     _describe(follow_table(spark, args.source, table, args.target, job, args.files_per_batch, args.interval))
 
 
@@ -102,7 +113,7 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    views.register_views(spark, args.folder)
+    views.register_views(spark, args.folder, exact_text=args.exact_text)
     spark.sql(args.statement).show(args.rows, truncate=40)
 
 
@@ -139,6 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", help="Print the result of Spark SQL over the tables of a source or target.")
     sql.add_argument("folder")
     sql.add_argument("statement")
+    sql.add_argument("--exact-text", action="store_true", help="let case and accents count; LIKE needs this")
     sql.add_argument("--rows", type=int, default=20)
     sql.set_defaults(run=_run_sql)
 

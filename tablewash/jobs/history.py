@@ -13,7 +13,7 @@ from tablewash.operators.parallelism import concurrently
 from tablewash.plans.layoff_cleaning import Corrections, clean
 from tablewash.plans.layoff_history import correct_events, merge_events
 from tablewash.sources.scratch import materialize
-from tablewash.sources.store import Store
+from tablewash.sources.store import Store, Update
 from tablewash.sources.tables import read_checked
 
 HISTORY_TABLE = "layoffs_history"
@@ -47,19 +47,24 @@ def open_with_import(spark: SparkSession, source: str, target: str) -> tuple[Sto
     return store, incoming
 
 
-def merge_into(store: Store, incoming: DataFrame) -> DataFrame:
-    """Publish the merge of clean, stored events. Returns the whole new table with each row's ``origin``."""
+def write_merge(update: Update, incoming: DataFrame) -> DataFrame:
+    """Write the merge of clean, stored events. Returns the whole new table with each row's ``origin``."""
     months = _rows_by_month(incoming)
-    merged, removed = merge_events(store.read(HISTORY_TABLE, months), incoming)
+    merged, removed = merge_events(update.read(HISTORY_TABLE, months), incoming)
     merged = materialize(merged)
-    kept, added = store.notes["history_rows"] - removed, sum(months.values())
-    with store.update() as update:
-        update.write_partitions(HISTORY_TABLE, merged.drop("origin"), _month(), replacing=months)
-        update.notes.update(history_rows=kept + added, last_merge={"kept": kept, "removed": removed, "added": added})
-    others = store.read(HISTORY_TABLE, set(store.partitions(HISTORY_TABLE)) - set(months))
+    kept, added = update.notes["history_rows"] - removed, sum(months.values())
+    update.write_partitions(HISTORY_TABLE, merged.drop("origin"), _month(), replacing=months)
+    update.notes.update(history_rows=kept + added, last_merge={"kept": kept, "removed": removed, "added": added})
+    others = update.read(HISTORY_TABLE, set(update.partitions(HISTORY_TABLE)) - set(months))
     return merged.union(others.withColumn("origin", F.lit("kept")))
 
 
+def merge_into(store: Store, incoming: DataFrame) -> DataFrame:
+    """Publish ``write_merge`` by itself."""
+    with store.update() as update:
+        return write_merge(update, incoming)
+
+
 def correct(store: Store, corrections: Corrections) -> DataFrame:
     """Publish the months in which the corrections change a row. Returns the whole new table with ``changed``."""
     corrected = correct_events(store.read(HISTORY_TABLE), corrections)

@@ -53,8 +53,13 @@ def tables_of(layout: CsvLayout) -> DeliveryTables:
     return DeliveryTables(*(f"{layout.name}_{table}" for table in DeliveryTables._fields))
 
 
-def _load(update: Update, lines: DataFrame, layout: CsvLayout, files: DataFrame | None) -> None:
-    """Parse the lines once and append them by outcome. Of ``files`` from a folder, the header must be known."""
+def write_lines(
+    update: Update, lines: DataFrame, layout: CsvLayout, files: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Parse the lines once and append them by outcome. Returns the loaded and the rejected ones, as stored.
+
+    Of ``files`` from a folder, the header must be known.
+    """
     tables, place = tables_of(layout), ["file_name", "bigint(line_no) AS line_no"]
     headers = materialize(read_headers(lines, layout))
     unusual = headers.where("positions IS NOT NULL" + ("" if files is None else " OR NOT header_ok"))
@@ -71,12 +76,22 @@ def _load(update: Update, lines: DataFrame, layout: CsvLayout, files: DataFrame
     )
     unmeasured = report.selectExpr("*", "bigint(NULL) AS file_bytes", "timestamp(NULL) AS file_changed_at")
     good, bad = parsed.where(f"status = '{LOADED}'"), parsed.where(f"status <> '{LOADED}'")
-    update.append_all({
+    loaded, rejected, _ = update.append_all({
         tables.raw: good.selectExpr("line_id AS src_id", *layout.columns, "localtimestamp() AS loaded_at", *place),
         tables.quarantine: bad.selectExpr("line_id", *place, "line_text", "status AS reason"),
         tables.files: unmeasured if files is None else report.join(files.select(*FILE_COLUMNS), "file_name"),
     })
     update.compact()
+    return loaded, rejected
+
+
+def unseen_lines(store: Store, lines: DataFrame, layout: CsvLayout) -> DataFrame | None:
+    """The lines of the files that the store has not loaded, or none if earlier loads have left nothing to do."""
+    files = tables_of(layout).files
+    if files not in store.names:
+        return lines
+    unseen = lookup(lines, store.read(files).select("file_name"), ["file_name"], "left_anti")
+    return None if unseen.isEmpty() else unseen
 
 
 def ingest_lines(store: Store, lines: DataFrame, layout: CsvLayout) -> None:
@@ -85,13 +100,9 @@ def ingest_lines(store: Store, lines: DataFrame, layout: CsvLayout) -> None:
     A line's id becomes its row's ``src_id``. A file is known by its name and loaded once. The three
     tables change together, so a load that stops midway can simply be repeated.
     """
-    files = tables_of(layout).files
-    if files in store.names:
-        lines = lookup(lines, store.read(files).select("file_name"), ["file_name"], "left_anti")
-        if lines.isEmpty():
-            return
-    with store.update() as update:
-        _load(update, lines, layout, files=None)
+    if (unseen := unseen_lines(store, lines, layout)) is not None:
+        with store.update() as update:
+            write_lines(update, unseen, layout)
 
 
 def _take_over(spark: SparkSession, update: Update, target: str, layout: CsvLayout) -> None:
@@ -129,7 +140,7 @@ def ingest_folder(spark: SparkSession, source: str, target: str, layout: CsvLayo
         update.notes[tables.skipped] = update.replace(tables.skipped, skipped).count()
         if not new_files.isEmpty():
             _take_over(spark, update, target, layout)
-            _load(update, read_lines(source, new_files, _last_line_id(update, tables) + 1), layout, new_files)
+            write_lines(update, read_lines(source, new_files, _last_line_id(update, tables) + 1), layout, new_files)
     return store
 
 

@@ -6,18 +6,21 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.functions.dates import parse_date_us
 from tablewash.operators.grouping import partial_results
 from tablewash.operators.parallelism import spread
 from tablewash.operators.profiling import null_counts, profile_of_counts
 from tablewash.operators.reshaping import stack
-from tablewash.operators.schema import refuse_unreadable
+from tablewash.operators.schema import require_readable
 from tablewash.plans import layoff_audits, layoff_reports
 from tablewash.plans import layoff_cleaning as rules
 from tablewash.sources.files import Folder
+from tablewash.sources.scratch import materialize
 from tablewash.sources.store import Store, Update
 from tablewash.sources.tables import read_checked, table_paths
 
 CLEAN_TABLE = "layoffs_clean"
+DATE_CHECK = "layoffs_date_check"
 _CLEANING_INPUTS = ("layoffs_raw", "industry_overrides", "location_fixes")
 
 
@@ -32,26 +35,31 @@ def _observed(spark: SparkSession, observation: Observation, names: Iterable[str
     return spark.sql(f"SELECT {', '.join(f'{observation.get.get(name, 0)}L AS {name}' for name in names)}")
 
 
-def _write_clean(
+def write_clean(
     update: Update, raw: DataFrame, corrections: rules.Corrections, date_in_key: bool, strict_dates: bool
 ) -> DataFrame:
-    """Counts and null rates are observed while the rows are written, not by further scans."""
+    """Write the tables of ``clean_layoffs``, and return the clean one.
+
+    Counts and null rates are observed while the rows are written, not by further scans.
+    """
     spark, staging, deduplication = raw.sparkSession, Observation(), Observation()
     staged = update.replace("layoffs_staging", spread(raw).observe(staging, F.count("*").alias("total_rows")))
-    unreadable = rules.unreadable_dates(staged)
+    unique = rules.deduplicate(staged, date_in_key)
+    update.notes.pop(DATE_CHECK, None)
     if strict_dates:
-        refuse_unreadable(unreadable, "date_text")
+        unique = materialize(unique)
+        update.notes[DATE_CHECK] = require_readable(unique, "date_text", parse_date_us("date_text"))._asdict()
 
     profiled = rules.profiled_columns("event_date")
     measures = map(F.expr, partial_results(null_counts(profiled)))
-    standardized = rules.standardize(rules.deduplicate(staged, date_in_key)).observe(deduplication, *measures)
+    standardized = rules.standardize(unique).observe(deduplication, *measures)
     standardized = rules.store_standardized(standardized)
     nulls = _observed(spark, deduplication, null_counts(profiled))
     counts = {"staged": _observed(spark, staging, ["total_rows"]), "deduplicated": nulls.select("total_rows")}
     update.replace_all({
         CLEAN_TABLE: rules.complete(standardized, corrections),
         "row_counts": stack(counts, "step").withColumnRenamed("total_rows", "row_count"),
-        "layoffs_unreadable_dates": unreadable,
+        "layoffs_unreadable_dates": rules.unreadable_dates(staged),
         "missing_profile": profile_of_counts(nulls, profiled),
     })
     return update.read(CLEAN_TABLE)
@@ -64,12 +72,12 @@ def clean_layoffs(
 
     Beside it go a staging copy, the row counts around duplicate removal, the rows with unreadable dates,
     and the share of nulls per column before the rows without a measure are dropped. With ``strict_dates``,
-    an unreadable date fails the job and nothing is published.
+    an unreadable date on a row that duplicate removal keeps fails the job, and nothing is published.
     """
     raw, corrections = read_checked(spark, source, "layoffs_raw"), read_corrections(spark, source)
     store = Store(spark, target)
     with store.update() as update:
-        _write_clean(update, raw, corrections, date_in_key, strict_dates)
+        write_clean(update, raw, corrections, date_in_key, strict_dates)
     return store
 
 
@@ -89,7 +97,7 @@ def clean_and_report(
     raw, corrections = read_checked(spark, source, "layoffs_raw"), read_corrections(spark, source)
     store = Store(spark, target)
     with store.update() as update:
-        clean = _write_clean(update, raw, corrections, date_in_key, strict_dates)
+        clean = write_clean(update, raw, corrections, date_in_key, strict_dates)
         update.replace_all(layoff_reports.standard_reports(clean))
     return store
 

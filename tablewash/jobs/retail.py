@@ -2,20 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewash.functions.dates import parse_date_iso
 from tablewash.operators.profiling import distinct_values
-from tablewash.operators.schema import check_columns, refuse_unreadable
+from tablewash.operators.schema import check_columns, require_readable
 from tablewash.plans import retail_audits, retail_reports
 from tablewash.plans import retail_preparation as rules
 from tablewash.sources.store import MergedTable, Store, Update
 from tablewash.sources.tables import TABLES, read_checked
 
 PREPARED_TABLE = "retail_prepared"
+DATE_CHECK = "retail_date_check"
 CURRENT_TRANSACTIONS = MergedTable("transaction_versions", rules.latest_versions)
 
 
-def _write_prepared(update: Update, raw: DataFrame, strict_dates: bool) -> DataFrame:
+def write_prepared(update: Update, raw: DataFrame, strict_dates: bool) -> DataFrame:
+    """Write the tables of ``prepare_retail``, and return the prepared one."""
+    update.notes.pop(DATE_CHECK, None)
     if strict_dates:
-        refuse_unreadable(rules.unreadable_dates(raw), "date_text")
+        update.notes[DATE_CHECK] = require_readable(raw, "date_text", parse_date_iso("date_text"))._asdict()
     update.replace_all({PREPARED_TABLE: rules.prepare(raw), "retail_unreadable_dates": rules.unreadable_dates(raw)})
     return update.read(PREPARED_TABLE)
 
@@ -28,7 +32,7 @@ def prepare_retail(spark: SparkSession, source: str, target: str, strict_dates:
     raw = read_checked(spark, source, "retail_raw")
     store = Store(spark, target)
     with store.update() as update:
-        _write_prepared(update, raw, strict_dates)
+        write_prepared(update, raw, strict_dates)
     return store
 
 
@@ -37,7 +41,7 @@ def report_retail(spark: SparkSession, source: str, target: str, strict_dates: b
     raw = read_checked(spark, source, "retail_raw")
     store = Store(spark, target)
     with store.update() as update:
-        prepared = _write_prepared(update, raw, strict_dates)
+        prepared = write_prepared(update, raw, strict_dates)
         update.replace_all({
             "distinct_values": distinct_values(prepared, ["gender", rules.CATEGORY]),
             "mismatched_totals": retail_audits.mismatched_totals(prepared),

@@ -4,8 +4,10 @@ Spark ignores unknown names when it drops or renames columns; these functions re
 """
 
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tablewash.functions.dates import DAY_OR_MOMENT
 from tablewash.functions.matching import dictionary_order
@@ -97,7 +99,26 @@ def describe_columns(df: DataFrame) -> DataFrame:
     return df.sparkSession.sql(f"VALUES {', '.join(rows)} AS columns(position, column_name, data_type)")
 
 
-def refuse_unreadable(unreadable: DataFrame, column: str) -> None:
-    """Fail, quoting a few values of the column, if there are any of these rows."""
-    if examples := [value for (value,) in unreadable.select(identifier(column)).take(3)]:
-        raise SchemaError(f"{column} cannot be read in {unreadable.count()} rows, such as {examples}")
+class Readability(NamedTuple):
+    """How many rows were checked, how many hold a text that cannot be read, and the smallest such text."""
+
+    rows_checked: int
+    unreadable_rows: int
+    example_text: str | None
+
+
+class UnreadableText(SchemaError):
+    """Typing a column would lose values. ``found`` tells how many."""
+
+    def __init__(self, column: str, found: Readability):
+        super().__init__(f"{column} cannot be read in {found.unreadable_rows} rows, such as {found.example_text!r}")
+        self.found = found
+
+
+def require_readable(df: DataFrame, column: str, typed: Column) -> Readability:
+    """Fail if ``typed`` is null for any text of the column that is not. Reads only that column, once."""
+    lost = df.select(F.when(typed.isNull(), F.col(identifier(column))).alias("text"))
+    found = Readability(*lost.selectExpr("count(*)", "count(text)", "min(text)").first())
+    if found.unreadable_rows:
+        raise UnreadableText(column, found)
+    return found

@@ -4,7 +4,7 @@ Text groups ignore case and accents and show their smallest spelling; null is a
 count. Column names, ``percentange`` included, are the ones that readers of these reports already use.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from tablewash.operators.grouping import (
 )
 from tablewash.operators.parallelism import concurrently
 from tablewash.operators.ranking import dense_rank_desc
-from tablewash.operators.reshaping import with_all_labels
+from tablewash.operators.reshaping import stack_reports, with_all_labels
 from tablewash.operators.sketches import distinct_sketch, summarize_sketches, with_match_keys
 from tablewash.sources.scratch import materialize
 
@@ -163,16 +163,54 @@ LABEL_COLUMNS = {"the_year", "the_month_year", "industry", "country"}
 """The columns that name a row of a standard report; the others hold its figures."""
 
 
+def head_count_reports(events: DataFrame) -> dict[str, DataFrame]:
+    """The four reports on people laid off, by name, from one stored summary."""
+    by_day = materialize(aggregate(events, ["event_date", "industry"], "sum(total_laid_off) AS total_laid_off"))
+    return {report.__name__: report(by_day) for report in HEAD_COUNT_REPORTS}
+
+
+def company_reports(events: DataFrame) -> dict[str, DataFrame]:
+    """The four reports on companies, by name, from one stored summary in which their names are folded once."""
+    company = [match_key("company").alias("company"), "country", "industry"]
+    by_company = aggregate(events, company, "sum(funds_raised_millions) AS funds_raised_millions")
+    by_company = materialize(by_company.withColumn(key_of("company"), F.col("company")))
+    return {report.__name__: report(by_company) for report in COMPANY_REPORTS}
+
+
 def standard_reports(events: DataFrame) -> dict[str, DataFrame]:
     """The eight standard reports, by name.
 
     Sums and distinct counts do not change when rows are first summed by finer groups, so the table is
-    reduced to two stored summaries and the reports read those. Companies are only counted, so they are folded once.
+    reduced to two stored summaries and the reports read those.
     """
-    by_day = aggregate(events, ["event_date", "industry"], "sum(total_laid_off) AS total_laid_off")
-    company = [match_key("company").alias("company"), "country", "industry"]
-    by_company = aggregate(events, company, "sum(funds_raised_millions) AS funds_raised_millions")
-    by_company = by_company.withColumn(key_of("company"), F.col("company"))
-    summaries = concurrently(events.sparkSession, lambda: materialize(by_day), lambda: materialize(by_company))
-    inputs = zip(summaries, [HEAD_COUNT_REPORTS, COMPANY_REPORTS])
-    return {report.__name__: report(summary) for summary, reports in inputs for report in reports}
+    spark = events.sparkSession
+    head_counts, companies = concurrently(spark, lambda: head_count_reports(events), lambda: company_reports(events))
+    return head_counts | companies
+
+
+def figures(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Standard reports as one table, with a row per figure: ``report``, ``label``, ``measure`` and ``amount``."""
+    return stack_reports(reports, LABEL_COLUMNS, ["label"], "bigint")
+
+
+def movements(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """Each figure of two editions of the reports, as ``amount_before`` and ``amount_after``; null where it is absent.
+
+    Labels match ignoring case and accents, and null matches null. The later spelling is shown.
+    """
+    earlier = figures(before).withColumnRenamed("amount", "amount_before").withColumn("edition", F.lit(1))
+    later = figures(after).withColumnRenamed("amount", "amount_after").withColumn("edition", F.lit(2))
+    paired = aggregate(
+        earlier.unionByName(later, allowMissingColumns=True),
+        ["report", match_key("label").alias(key_of("label")), "measure"],
+        "max_by(label, edition) AS label",
+        "max(amount_before) AS amount_before",
+        "max(amount_after) AS amount_after",
+    )
+    return paired.select("report", "label", "measure", "amount_before", "amount_after")
+
+
+def inflation(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``movements``, with the percentage by which each earlier figure exceeds the later one."""
+    excess = percent("(cast(amount_before AS decimal(20, 0)) - amount_after)", "amount_after", 2)
+    return movements(before, after).withColumn("inflation_percentage", excess)

@@ -44,11 +44,11 @@ def declared_age_groups(transactions: DataFrame, strict: bool = False) -> DataFr
     )
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
-    """The last loaded row of each transaction; among rows loaded together, the greatest column by column.
+def latest_versions(raw: DataFrame, by: str = "loaded_at") -> DataFrame:
+    """The last row of each transaction ``by`` a column, nulls first; among ties, the greatest column by column.
 
     The order is total, so the result does not depend on how rows are split into loads.
     """
-    version = f"max(struct(loaded_at, {', '.join(RETAIL_FIELDS)})) AS version"
+    version = f"max(struct({by}, {', '.join(RETAIL_FIELDS)})) AS version"
     versions = aggregate(raw.where("transaction_id IS NOT NULL"), ["transaction_id"], version)
-    return versions.selectExpr(*[f"version.{name}" for name in [*RETAIL_FIELDS, "loaded_at"]])
+    return versions.selectExpr(*[f"version.{name}" for name in [*RETAIL_FIELDS, by]])

@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewash.functions.dates import parse_date_iso, parse_date_us
 from tablewash.functions.matching import is_among, starts_with
 from tablewash.operators import profiling, schema
 from tablewash.operators.imputation import impute_where_agreed
 from tablewash.operators.reshaping import stack
+from tablewash.operators.searching import look_up
 from tablewash.plans import layoff_audits
 from tablewash.plans import layoff_cleaning as rules
 from tablewash.sources.tables import LAYOFF_FIELDS, read_as_stored, read_table
@@ -71,6 +73,24 @@ def filter_in(spark: SparkSession, source: str, names: Sequence[str] | None = No
     return layoff_audits.companies_lacking_industry(rows) if names is None else rows.where(is_among("company", names))
 
 
+def _typed_list(spark: SparkSession, texts: Sequence[str] | None) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(texts or ())).cast("array<string>")))
+
+
+def lookup_companies(
+    spark: SparkSession, source: str, names: Sequence[str] | None = None, prefixes: Sequence[str] | None = None
+) -> DataFrame:
+    """The imported rows that each listed name or prefix finds, and the entries that find nothing.
+
+    Without either list, it looks up the companies of the industry overrides and the prefix ``Ada``.
+    """
+    if names is None and prefixes is None:
+        listed, prefixes = read_table(spark, source, "industry_overrides").select("company"), ["Ada"]
+    else:
+        listed = _typed_list(spark, names)
+    return look_up(_imported(spark, source), "company", listed, _typed_list(spark, prefixes))
+
+
 def missing_rows(spark: SparkSession, source: str, columns: Sequence[str] = ()) -> DataFrame:
     """For each of the columns, by default all, the imported rows in which it is null, empty or zero."""
     return profiling.missing_rows(_imported(spark, source), columns or list(LAYOFF_FIELDS))

@@ -62,6 +62,14 @@ PREVIEW = f"SELECT {LAYOFF_ROW} FROM layoffs_raw ORDER BY src_id LIMIT 10"
 
 FILTER_PREFIX = f"SELECT {LAYOFF_ROW} FROM layoffs_raw WHERE {has_prefix('company', 'Ada')}"
 
+LOOKUP_COMPANIES = f"""
+SELECT 'name' AS kind, entry, {LAYOFF_ROW}
+FROM (SELECT min(company) AS entry FROM industry_overrides GROUP BY {key("company")})
+LEFT JOIN layoffs_raw ON {key("entry")} = {key("company")}
+UNION ALL
+SELECT 'prefix', entry, {LAYOFF_ROW} FROM (SELECT 'Ada' AS entry) LEFT JOIN ({FILTER_PREFIX}) ON true
+"""
+
 FILTER_IN = f"""
 SELECT {LAYOFF_ROW} FROM layoffs_raw
 WHERE {key("company")} IN (SELECT {key("company")} FROM layoffs_raw WHERE coalesce(industry, '') = '')

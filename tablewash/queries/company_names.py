@@ -2,18 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewash.jobs import repairs
 from tablewash.plans import company_identity, company_names
+from tablewash.sources.scratch import scratch_path
 from tablewash.sources.tables import read_table
 
 
-def _all_events(spark: SparkSession, source: str) -> DataFrame:
-    imported, stored = (
-        read_table(spark, source, name).selectExpr(*company_identity.EVIDENCE_COLUMNS)
-        for name in ("layoffs_raw", "layoffs_history")
-    )
-    return imported.union(stored)
-
-
 def sorted_company_list(spark: SparkSession, source: str) -> DataFrame:
     """The imported companies, numbered in dictionary order."""
     return company_names.sorted_company_list(read_table(spark, source, "layoffs_raw"))
@@ -36,9 +30,14 @@ def company_name_clusters(spark: SparkSession, source: str) -> DataFrame:
 
 def company_match_evidence(spark: SparkSession, source: str) -> DataFrame:
     """Why each pair of similar names, imported or stored, is or is not taken for one company."""
-    return company_identity.match_evidence(_all_events(spark, source))
+    return company_identity.match_evidence(repairs.read_name_evidence(spark, source))
 
 
 def resolve_company_identity(spark: SparkSession, source: str) -> DataFrame:
     """The identity of the company behind each imported or stored name."""
-    return company_identity.resolve_identities(_all_events(spark, source))
+    return company_identity.resolve_identities(repairs.read_name_evidence(spark, source))
+
+
+def layoffs_by_identity(spark: SparkSession, source: str) -> DataFrame:
+    """Each figure of the company reports before and after names are resolved, and how far misspellings inflate it."""
+    return repairs.report_by_identity(spark, source, scratch_path(spark)).read(repairs.INFLATION_TABLE)

@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewash.jobs import history, layoffs
-from tablewash.operators.reshaping import stack_reports
+from tablewash.jobs import history, layoffs, repairs
 from tablewash.plans import layoff_audits
 from tablewash.plans.layoff_cleaning import clean
-from tablewash.plans.layoff_reports import LABEL_COLUMNS, STANDARD_REPORTS
+from tablewash.plans.layoff_reports import STANDARD_REPORTS, figures
 from tablewash.sources.scratch import scratch_path
 from tablewash.sources.store import Store
 from tablewash.sources.tables import read_table
 
 
 def _report_figures(store: Store) -> DataFrame:
-    return stack_reports({name: store.read(name) for name in STANDARD_REPORTS}, LABEL_COLUMNS, ["label"], "bigint")
+    return figures({name: store.read(name) for name in STANDARD_REPORTS})
 
 
 def clean_layoffs(spark: SparkSession, source: str) -> DataFrame:
@@ -49,6 +48,16 @@ def apply_corrections(spark: SparkSession, source: str) -> DataFrame:
     return history.correct(store, layoffs.read_corrections(spark, source))
 
 
+def type_percentages(spark: SparkSession, source: str) -> DataFrame:
+    """The stored layoff table with its percentage text read as a fraction of the staff."""
+    return repairs.type_percentages(spark, source, scratch_path(spark)).read(repairs.FRACTIONS_TABLE)
+
+
+def repair_countries(spark: SparkSession, source: str) -> DataFrame:
+    """The stored layoff table with the usual country of each row's location."""
+    return repairs.repair_countries(spark, source, scratch_path(spark)).read(repairs.REPAIRED_TABLE)
+
+
 def cleaning_change_log(spark: SparkSession, source: str) -> DataFrame:
     """The stored audit trail of the cleaning job."""
     return layoffs.log_changes(spark, source, scratch_path(spark)).read("change_log")

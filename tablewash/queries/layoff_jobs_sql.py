@@ -130,3 +130,45 @@ SELECT min(src_id) AS first_src_id, max(src_id) AS last_src_id, count(*) AS copi
        first(company ORDER BY src_id) AS company, event_date, total_laid_off * (count(*) - 1) AS overcounted_layoffs
 FROM ({CLEAN_LAYOFFS}) GROUP BY {DUPLICATE_GROUP}, event_date HAVING count(*) > 1
 """
+
+# Digit strings, padded to one width on both sides of the dot, compare as their numbers do.
+TYPE_PERCENTAGES = rf"""
+WITH parts AS (
+    SELECT *, trim(percentage_laid_off, ' ') AS text, regexp_extract(text, '\d+') AS whole,
+           regexp_extract(text, '\.(\d+)', 1) AS places, if(text LIKE '%\%' ESCAPE '\', 2, 0) AS shift,
+           length(text)::INT + 8 AS width
+    FROM layoffs_history
+), judged AS (
+    SELECT *, lpad(whole, width + shift, '0') || rpad(places, width - shift, '0') AS digits,
+           CASE WHEN text IS NULL OR text = '' THEN 'missing'
+                WHEN NOT regexp_full_match(text, '-?\d+(\.\d+)?%?') THEN 'unreadable'
+                WHEN digits > lpad(if(text LIKE '-%', '0', '1'), width, '0') || repeat('0', width) THEN 'out_of_range'
+                WHEN shift = 2 THEN 'percent' ELSE 'fraction' END AS percentage_status
+    FROM parts
+)
+SELECT {EVENT_ROW},
+       (CASE WHEN percentage_status IN ('percent', 'fraction')
+             THEN (substr(digits, width, 8)::INT + 5) // 10 * 0.000001 END)::DECIMAL(7, 6) AS fraction_laid_off,
+       percentage_status
+FROM judged
+"""
+
+REPAIR_COUNTRIES = f"""
+WITH keyed AS (
+    SELECT *, if(location <> '' AND country <> '', {key("location")}, NULL) AS place, {key("country")} AS land
+    FROM layoffs_history
+), counted AS (
+    SELECT *, count(*) OVER (PARTITION BY place, land) AS votes, count(*) OVER (PARTITION BY place, country) AS uses
+    FROM keyed
+), judged AS (
+    SELECT *, first(country) OVER (PARTITION BY place ORDER BY votes DESC, uses DESC, country) AS usual,
+           first(land) OVER (PARTITION BY place ORDER BY votes DESC, land) AS first_leader,
+           first(land) OVER (PARTITION BY place ORDER BY votes DESC, land DESC) AS last_leader,
+           CASE WHEN place IS NULL THEN 'unchecked' WHEN first_leader <> last_leader THEN 'ambiguous'
+                WHEN land = first_leader THEN 'consistent' ELSE 'repaired' END AS country_status,
+           if(country_status = 'repaired', country, NULL) AS old_country
+    FROM counted
+)
+SELECT {EVENT_ROW}, old_country, country_status
+FROM (SELECT * REPLACE (if(country_status = 'repaired', usual, country) AS country) FROM judged)
+"""

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.functions.quoting import identifier
 from tablewash.jobs import retail
+from tablewash.operators.schema import with_collation
 from tablewash.sources.files import Folder
 from tablewash.sources.store import Store
 from tablewash.sources.tables import TABLES, read_as_stored, table_path
+from tablewash.streaming import deliveries
 from tablewash.streaming import layoffs as layoff_streams
 from tablewash.streaming import retail as retail_streams
 
@@ -15,6 +17,7 @@ CURRENT_ROWS = {
     "unique_events": ("group_changes", layoff_streams.unique_events),
     "industry_fills": (layoff_streams.FILLS_TABLE, layoff_streams.industry_fills),
     "current_repeat_buyers": ("customer_changes", retail_streams.current_repeat_buyers),
+    "delivered_transactions": (deliveries.TRANSACTIONS.name, deliveries.TRANSACTIONS.read),
 }
 """For tables that are stored as changes or with helper columns: the stored table, and how to read its current rows."""
 
@@ -24,13 +27,18 @@ def read_named(store: Store, name: str) -> DataFrame:
     return CURRENT_ROWS[name][1](store) if name in CURRENT_ROWS else store.read(name)
 
 
-def register_views(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
-    """Make each table of the folder, as it is now, a view of the session. Returns the names of the views."""
+def register_views(spark: SparkSession, folder: str, prefix: str = "", exact_text: bool = False) -> list[str]:
+    """Make each table of the folder, as it is now, a view of the session. Returns the names of the views.
+
+    Their text compares, groups and sorts ignoring case and accents. Spark refuses ``LIKE`` and regular
+    expressions on such text; with ``exact_text`` the views keep plain strings.
+    """
     store = Store(spark, folder)
     inputs = [name for name in TABLES if Folder(spark, table_path(folder, name)).exists("")]
     published = store.names + [name for name, (table, _) in CURRENT_ROWS.items() if table in store.names]
     views = {name: read_as_stored(spark, folder, name) for name in inputs}
     views |= {name: read_named(store, name) for name in published}
     for name, rows in views.items():
-        rows.createOrReplaceTempView(identifier(prefix + name))
+        texts = [] if exact_text else [column for column, data_type in rows.dtypes if data_type == "string"]
+        with_collation(rows, *texts).createOrReplaceTempView(identifier(prefix + name))
     return sorted(prefix + name for name in views)

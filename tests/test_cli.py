@@ -9,7 +9,7 @@ from tablewash.jobs.ingest import LAYOFFS_CSV
 from tablewash.sources.store import Store
 from tablewash.views import register_views
 from tests.faults import stop_at_publication
-from tests.rows import add_file, layoff, sale, write_source
+from tests.rows import add_file, bag, layoff, sale, write_source
 
 
 @pytest.fixture
@@ -96,3 +96,18 @@ def test_input_and_published_tables_become_views(spark, tmp_path):
     tables = ["current_transactions", "retail_raw", "transaction_versions", "without_id"]
     assert register_views(session, project, "shop_") == [f"shop_{name}" for name in tables]
     assert session.sql("SELECT customer_id FROM shop_current_transactions").collect() == [("C2",)]
+
+
+def test_a_typed_list_shows_what_each_entry_finds(spark, run, tmp_path, target):
+    companies = ["Café, Inc", "CAFE, INC", " Café", "100% Oat", "1000 Oats", None]
+    source = write_source(tmp_path / "source", layoffs_raw=[layoff(n, company=c) for n, c in enumerate(companies)])
+
+    def found(*options: str) -> dict[tuple, int]:
+        run("query", "lookup_companies", source, target, *options)
+        return bag(Store(spark, target).read("lookup_companies").select("kind", "entry", "src_id"))
+
+    by_name = [("name", "Cafe, inc", 0), ("name", "Cafe, inc", 1), ("name", "O'Neil", None)]
+    assert found("--names", "cafe, inc", "O'Neil", "Cafe, inc") == dict.fromkeys(by_name, 1)
+    by_prefix = [("c", 0), ("c", 1), ("cáfe", 0), ("cáfe", 1), ("100%", 3), ("_", None), ("cafe, inc.", None)]
+    prefixes = [entry for entry, _ in by_prefix]
+    assert found("--prefixes", *prefixes) == {("prefix", *pair): 1 for pair in by_prefix}

@@ -21,10 +21,13 @@ SIZE_DEPENDENT = [
     "find_duplicates",
     "hot_deck_dates",
     "lookalike_companies",
+    "lookup_companies",
     "merge_layoffs_history",
     "number_duplicates",
+    "repair_countries",
     "sorted_company_list",
     "stream_industry_backfill",
+    "stream_retail_deliveries",
 ]
 CASES = [
     *[(name, "spark", source) for source in ("small_source", "odd_source", "empty_source") for name in STATED],
