@@ -71,6 +71,27 @@ def combine_groups(
     return aggregate(parts, [*exact, *_keys(text)], *labels, *combined_results(measures))
 
 
+def first_mark(of: str, group: Sequence[str] = ()) -> str:
+    """The name of the column in which ``mark_firsts`` marks the values of ``of`` within a group."""
+    return "_".join(["_first", of, *sorted(group)])
+
+
+def mark_firsts(df: DataFrame, of: str, *orders: Sequence[str]) -> DataFrame:
+    """Turn distinct counts into sums, for the groups formed by each prefix of the orders, the empty one included.
+
+    A group's ``first_mark`` is 1 on one row for each non-null value of the column ``of``, and 0 on the others.
+    That takes one shuffle by the value and a sort per order, so a hot value's rows should be reduced before.
+    """
+    value, marks = identifier(of), {}
+    for order in orders:
+        window = f"OVER (PARTITION BY {value} ORDER BY {', '.join(map(identifier, order))})"
+        repeats = [f"lag({column}) {window} <=> {column}" for column in map(identifier, [of, *order])]
+        for size in range(len(order) + 1):
+            is_first = f"{value} IS NOT NULL AND NOT ({' AND '.join(repeats[: size + 1])})"
+            marks.setdefault(first_mark(of, order[:size]), is_first)
+    return df.selectExpr("*", *[f"int({is_first}) AS {identifier(name)}" for name, is_first in marks.items()])
+
+
 def with_distinct_count(
     summary: DataFrame, df: DataFrame, text: Sequence[str], exact: Sequence[str] = (), *, of: str, name: str
 ) -> DataFrame:

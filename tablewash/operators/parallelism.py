@@ -1,5 +1,6 @@
 """Keeping the cores busy when an input is small, or when a job has several independent outputs."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -7,6 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewash.settings import ROWS_PER_TASK
 from tablewash.sources.files import file_bytes
 
 T = TypeVar("T")
@@ -31,6 +33,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(wanted) if wanted > 2 * scan_tasks else df
 
 
+def deal_by(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """Repartition a table of at most ``rows`` by a key, so that more rows make more tasks and not larger ones."""
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK.get(spark))), key)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

@@ -18,7 +18,8 @@ from tablewash.functions.dates import month_key
 from tablewash.functions.labels import enum_position
 from tablewash.functions.matching import dictionary_order, match_key
 from tablewash.functions.numbers import exact_ratio, percent_of_total
-from tablewash.operators.grouping import ROWS, aggregate, join_groups, key_of, summarize, total
+from tablewash.operators.grouping import ROWS, aggregate, first_mark, join_groups, key_of, mark_firsts, summarize, total
+from tablewash.operators.parallelism import deal_by
 from tablewash.operators.sketches import quantile_sketch, summarize_sketches
 from tablewash.plans.retail_preparation import AGE_LABELS, CATEGORY
 from tablewash.sources.scratch import materialize
@@ -165,6 +166,25 @@ def _subtotals(dimensions: dict[str, list[str]]) -> str:
     return f"inline(array({', '.join(rows)}))"
 
 
+def _segment_customers(prepared: DataFrame) -> DataFrame:
+    """The distinct customers of every segment and subtotal. Only counts are copied to the subtotals, not customers."""
+    category, gender = key_of(CATEGORY), key_of("gender")
+    keys = {"customer": match_key("customer_id"), category: match_key(CATEGORY), gender: match_key("gender")}
+    visits = deal_by(prepared.withColumns(keys).select(*keys, "age_group").distinct(), "customer", prepared.count())
+
+    def columns(letters: str) -> list[str]:
+        return [{"c": category, "g": gender, "a": "age_group"}[letter] for letter in letters]
+
+    marked = mark_firsts(visits, "customer", columns("cga"), columns("ga"), columns("ac"))
+    counts = [
+        f"'{letters or 'all'}', sum({first_mark('customer', columns(letters))})"
+        for letters in ("cga", "cg", "ca", "ga", "c", "g", "a", "")
+    ]
+    finest = aggregate(marked, columns("cga"), f"map({', '.join(counts)}) AS counts")
+    parts = finest.selectExpr("counts", _subtotals({letter: columns(letter) for letter in "cga"}))
+    return aggregate(parts, ["grouped_by", *columns("cga")], "coalesce(sum(counts[grouped_by]), 0) AS num_of_customers")
+
+
 def segment_summary(prepared: DataFrame) -> DataFrame:
     """Transactions, customers and revenue by category (c), gender (g) and age group (a), with all subtotals.
 
@@ -185,13 +205,8 @@ def segment_summary(prepared: DataFrame) -> DataFrame:
         "cast(sum(revenue) AS decimal(38, 2)) AS total",
     )
 
-    keys = {"customer": match_key("customer_id"), category: match_key(CATEGORY), gender: match_key("gender")}
-    visits = prepared.withColumns(keys).select(*keys, "age_group").distinct().repartition("customer")
-    visits = visits.selectExpr("customer", _subtotals({"c": [category], "g": [gender], "a": ["age_group"]}))
-    customers = aggregate(visits.distinct(), segment, "count(customer) AS num_of_customers")
-
     return (
-        join_groups(sums, customers, segment)
+        join_groups(sums, _segment_customers(prepared), segment)
         .selectExpr(
             "grouped_by", "product_category", "gender", "age_group", "num_of_transactions", "num_of_customers", "total"
         )

@@ -22,3 +22,6 @@ HOT_KEY_ROWS = Setting("spark.tablewash.hotKeyRows", 25_000)
 
 EDGES_PER_TASK = Setting("spark.tablewash.edgesPerTask", 250_000)
 """About how many edges of a graph a task contracts at a time."""
+
+ROWS_PER_TASK = Setting("spark.tablewash.rowsPerTask", 500_000)
+"""About how many rows go to a task that sorts them several times."""

@@ -6,7 +6,9 @@ import pytest
 
 from tablewash.queries import by_name
 from tablewash.queries.common_sql import key
-from tests.comparison import connect, sql_of
+from tablewash.settings import ROWS_PER_TASK
+from tests.comparison import assert_matches_sql, connect, sql_of
+from tests.rows import sale, write_source
 
 QUERIES = by_name()
 _AGE_ORDER = "list_position(['Young Adult', 'Adult', 'Middle Age', 'Senior', 'N/A'], age_group)"
@@ -76,3 +78,27 @@ def test_duplicates_are_reduced_before_their_one_shuffle(plan_of):
 )
 def test_no_cross_join_and_no_python(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(name))
+
+
+@pytest.mark.parametrize("rows", [200, 400])
+def test_more_sales_are_counted_by_more_tasks_without_copying_customers_to_subtotals(spark, tmp_path, capsys, rows):
+    session, query = spark.newSession(), QUERIES["retail_segment_summary"]
+    session.conf.set(ROWS_PER_TASK.key, 20)
+    # Made-up customers who each buy in several segments.
+    sales = [
+        sale(
+            n,
+            customer_id=[f"c{n % 13}", f"C{n % 17}", "WALK-IN", f"c{n}", None][n % 5],
+            product_category=["Café", "CAFE", "Toys", "", None, "Books", "Toys "][n % 7],
+            gender=["Female", "Male", None][n % 3],
+            age=[20, 30, 70, None][n % 4],
+        )
+        for n in range(rows)
+    ]
+    source = write_source(tmp_path, retail_raw=sales)
+    summary = query(session, source)
+    summary.explain()
+    plan = capsys.readouterr().out
+    assert re.search(rf"hashpartitioning\(customer#\d+, {rows // 20}\)", plan)
+    assert not re.search(r"keys=\[customer#\d+, grouped_by", plan)
+    assert_matches_sql(summary, sql_of(query), source)
