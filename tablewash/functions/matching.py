@@ -25,6 +25,9 @@ from tablewash.functions.quoting import identifier, literal
 
 COLLATION = "UNICODE_CI_AI"
 
+BEYOND_BASIC = r"[^ -@\[-~]"
+"""A character that is not basic. The basic ones, printable ASCII without capitals, all differ under the collation."""
+
 # Control characters, which no key contains, mark the column boundaries and the nulls of a row key.
 _SEPARATOR, _NULL = "\x1f", "\x1a"
 _TEXT = "<text>"
@@ -125,3 +128,12 @@ def starts_with(column: str, prefix: str) -> Column:
 def dictionary_order(column: str) -> Column:
     """The text as a sort key for dictionary order, in which case and accents play no part."""
     return F.expr(f"{identifier(column)} COLLATE {COLLATION}")
+
+
+def collates_as_basic(column: str) -> Column:
+    """Whether the collation may ignore a character, or read it as starting with a basic one."""
+    basic = ", ".join(literal(char) for char in map(chr, range(0x80)) if not re.match(BEYOND_BASIC, char))
+    # Tried after an l, where a middle dot is ignored. U+FFFF sorts after every other character.
+    tried, last = f"('l' || {identifier(column)}) COLLATE {COLLATION}", literal("\uffff")
+    starts = f"exists(array({basic}), _char -> {tried} >= 'l' || _char AND {tried} <= 'l' || _char || {last})"
+    return F.expr(f"{tried} = 'l' OR {starts}")

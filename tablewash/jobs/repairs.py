@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewash.functions import fractions
 from tablewash.operators.parallelism import concurrently
 from tablewash.plans import company_identity, layoff_repairs, layoff_reports
+from tablewash.sources.scratch import materialize
 from tablewash.sources.store import Store
 from tablewash.sources.tables import read_checked
 
@@ -55,14 +56,19 @@ def report_by_identity(spark: SparkSession, source: str, target: str) -> Store:
     ``name_inflation`` tells by what percentage each figure is higher when names are taken as they stand.
     """
     events, evidence = read_checked(spark, source, "layoffs_history"), read_name_evidence(spark, source)
+
+    def report_as_named() -> tuple[DataFrame, dict[str, DataFrame]]:
+        summed = materialize(layoff_reports.company_totals(events))
+        return summed, layoff_reports.company_reports(summed)
+
     store = Store(spark, target)
     with store.update() as update:
-        as_named, identities = concurrently(
+        (totals, as_named), identities = concurrently(
             spark,
-            lambda: layoff_reports.company_reports(events),
+            report_as_named,
             lambda: update.replace("company_identities", company_identity.resolve_identities(evidence)),
         )
-        renamed = layoff_repairs.rename_companies(events, identities)
+        renamed = layoff_repairs.rename_companies(totals, identities)
         reports, ranks = concurrently(
             spark, lambda: layoff_reports.company_reports(renamed), lambda: layoff_reports.company_layoff_rank(renamed)
         )

@@ -1,12 +1,13 @@
 """Grouping and counting by text that ignores case and accents."""
 
+import sys
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.functions.matching import match_key
+from tablewash.functions.matching import BEYOND_BASIC, collates_as_basic, dictionary_order, match_key
 from tablewash.functions.quoting import identifier
 
 
@@ -47,6 +48,11 @@ def _keys(columns: Sequence[str]) -> list[Column]:
     return [match_key(name).alias(key_of(name)) for name in columns]
 
 
+def with_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep the match key of each text column beside it."""
+    return df.withColumns({key_of(name): key_in(df, name) for name in columns})
+
+
 def aggregate(df: DataFrame, keys: Sequence[Column | str], *aggregates: str) -> DataFrame:
     """``groupBy`` and ``agg``, with the aggregates written in SQL."""
     columns = [identifier(key) if isinstance(key, str) else key for key in keys]
@@ -92,6 +98,12 @@ def mark_firsts(df: DataFrame, of: str, *orders: Sequence[str]) -> DataFrame:
     return df.selectExpr("*", *[f"int({is_first}) AS {identifier(name)}" for name, is_first in marks.items()])
 
 
+def distinct_count(df: DataFrame, of: str, group: Sequence[str] = ()) -> str:
+    """A SQL aggregate for the distinct non-null values per group: a plain sum if the table keeps their marks."""
+    mark = first_mark(of, group)
+    return f"coalesce(sum({identifier(mark)}), 0)" if mark in df.columns else f"count(DISTINCT {identifier(of)})"
+
+
 def with_distinct_count(
     summary: DataFrame, df: DataFrame, text: Sequence[str], exact: Sequence[str] = (), *, of: str, name: str
 ) -> DataFrame:
@@ -101,8 +113,8 @@ def with_distinct_count(
     value together, which spreads a large group over the cluster.
     """
     group = [*exact, *map(key_of, text)]
-    keyed = df.select(*map(identifier, exact), *_keys(text), key_in(df, of).alias("_counted"))
-    return join_groups(summary, aggregate(keyed, group, f"count(DISTINCT _counted) AS {identifier(name)}"), group)
+    count = f"{distinct_count(df, key_of(of), group)} AS {identifier(name)}"
+    return join_groups(summary, aggregate(with_keys(df, [*text, of]), group, count), group)
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -114,3 +126,20 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 def with_scalar(df: DataFrame, value: DataFrame) -> DataFrame:
     """Add the single value of a one-row, one-column aggregate to every row, as a scalar subquery."""
     return df.withColumn(value.columns[0], value.scalar())
+
+
+def count_collated(keys: DataFrame, column: str, name: str) -> DataFrame:
+    """One row that tells how many of a table's distinct match keys also differ under the collation.
+
+    Sorting and hashing by the collation is slow. Keys of basic characters are just counted, unless some other
+    key has a character that could make it equal to one of them.
+    """
+    key = F.col(identifier(column))
+    unusual = key.rlike(BEYOND_BASIC)
+    characters = keys.where(unusual).select(F.explode(F.regexp_extract_all(key, F.lit(BEYOND_BASIC), 0)).alias("char"))
+    # Limited to all there can be, the characters are tested once each instead of wherever they occur.
+    characters = characters.distinct().limit(sys.maxunicode + 1)
+    ambiguous = characters.select(F.count_if(collates_as_basic("char")) > 0)
+    split = keys.withColumn("_collated", unusual | ambiguous.scalar())
+    compared = split.where("_collated").select(F.count_distinct(dictionary_order(column)).alias("count"))
+    return compared.union(split.where("NOT _collated").groupBy().count()).select(F.sum("count").alias(name))

@@ -79,7 +79,10 @@ def word_extension_pairs(names: DataFrame) -> DataFrame:
     some name has its length.
     """
     long_sizes = names.where(f"length(name) > {LONG_NAME}").selectExpr("collect_set(length(name)) AS long_sizes")
-    spaces = "transform(split(name, ''), (char, before) -> if(char = ' ', before, 0))"
+    by_character = "transform(split(name, ''), (char, before) -> if(char = ' ', before, 0))"
+    gaps = "sequence(0, length(name) - length(replace(name, ' ')))"
+    by_word = f"transform({gaps}, words -> length(substring_index(name, ' ', words)))"
+    spaces = f"if(length(name) > {LONG_NAME}, {by_character}, {by_word})"
     sizes = f"filter({spaces}, size -> size > 0 AND (size <= {LONG_NAME} OR array_contains(long_sizes, size)))"
     prefixes = with_scalar(names.where("contains(name, ' ')"), long_sizes).selectExpr(
         "name_id", f"explode(transform({sizes}, size -> xxhash64(left(name, size)))) AS prefix"

@@ -8,14 +8,14 @@ names share an identity. A name that agrees with none joins only its best neighb
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.quoting import literal
-from tablewash.functions.text import canonicalize_prefix, redecoded
+from tablewash.functions.text import canonicalize_prefix, plain_form, redecoded
 from tablewash.operators.grouping import Measure, aggregate
-from tablewash.operators.joins import join_spread
-from tablewash.operators.parallelism import spread
+from tablewash.operators.joins import join_spread, lookup
+from tablewash.operators.parallelism import concurrently, spread
 from tablewash.operators.similarity import one_edit_pairs, word_extension_pairs
 from tablewash.plans.company_names import cluster_names, distinct_names, name_profiles, with_shared_traits
 from tablewash.plans.layoff_cleaning import INDUSTRY_PREFIXES
@@ -56,14 +56,27 @@ class MatchWeights:
     funding_drift: float = 2.0
 
 
+def _plain_values(events: DataFrame, trait: str, repaired: Column) -> DataFrame:
+    """A stored table of a trait's distinct values, each repaired and put in plain form as ``plain_TRAIT``."""
+    values = events.select(trait).distinct().withColumn("repaired", repaired)
+    return materialize(values.select(trait, plain_form("repaired").alias(f"plain_{trait}")))
+
+
 def _profiles(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct names with what is known of each, and the stored profiles that they are made from."""
-    traits = spread(events).withColumns({
-        "location": F.coalesce(redecoded("location"), "location"),
-        "industry": canonicalize_prefix("industry", INDUSTRY_PREFIXES),
-        "funding": F.expr("if(funds_raised_millions > 0, string(funds_raised_millions), NULL)"),
-    })
-    profiles = materialize(name_profiles(traits, ["location", "industry"], exact=["funding"]))
+    locations, industries = concurrently(
+        events.sparkSession,
+        lambda: _plain_values(events, "location", F.coalesce(redecoded("location"), "location")),
+        lambda: _plain_values(events, "industry", canonicalize_prefix("industry", INDUSTRY_PREFIXES)),
+    )
+    located = lookup(spread(events), locations, ["location"])
+    traits = lookup(located, industries, ["industry"], like=events).selectExpr(
+        "company",
+        "plain_location AS location",
+        "plain_industry AS industry",
+        "if(funds_raised_millions > 0, funds_raised_millions, NULL) AS funding",
+    )
+    profiles = materialize(name_profiles(traits, exact=_TRAITS))
     names = distinct_names(
         profiles,
         has_location=Measure("bool_or(location <> '')", "bool_or"),
@@ -71,7 +84,7 @@ def _profiles(events: DataFrame) -> tuple[DataFrame, DataFrame]:
         least_funds=Measure("min(int(funding))", "min"),
         most_funds=Measure("max(int(funding))", "max"),
     )
-    return names, profiles
+    return names, profiles.withColumn("funding", F.col("funding").cast("string"))
 
 
 def _standing(name: str) -> str:

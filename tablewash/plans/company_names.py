@@ -53,10 +53,12 @@ def with_shared_traits(pairs: DataFrame, profiles: DataFrame, traits: Sequence[s
     values = profiles.join(paired, "name", "left_semi").unpivot(["name"], list(traits), "trait", "value")
     values = materialize(values.where("value <> ''").distinct())
 
-    known = values.withColumnRenamed("name", "answering")
-    shared = join_spread(materialize(trait_probes(pairs, values)), known, ["answering", "trait", "value"], "left_semi")
-    found = pairs.unionByName(shared.select(*pairs.columns, "trait"), allowMissingColumns=True)
-    return aggregate(found, pairs.columns, *[f"bool_or(trait <=> '{trait}') AS same_{trait}" for trait in traits])
+    names, known = ["name_a", "name_b"], values.withColumnRenamed("name", "answering")
+    probes = materialize(trait_probes(pairs.select(*names), values))
+    shared = join_spread(probes, known, ["answering", "trait", "value"], "left_semi")
+    found = aggregate(shared, names, *[f"bool_or(trait = '{trait}') AS same_{trait}" for trait in traits])
+    answers = [f"same_{trait} IS TRUE AS same_{trait}" for trait in traits]
+    return pairs.join(found.hint("merge"), names, "left").selectExpr(*pairs.columns, *answers)
 
 
 def trait_probes(pairs: DataFrame, values: DataFrame) -> DataFrame:

@@ -15,12 +15,16 @@ from tablewash.functions.numbers import exact_ratio, percent, percent_of_total
 from tablewash.operators.grouping import (
     ROWS,
     aggregate,
+    count_collated,
+    distinct_count,
+    first_mark,
     join_groups,
-    key_in,
     key_of,
+    mark_firsts,
     summarize,
     total,
     with_distinct_count,
+    with_keys,
     with_scalar,
 )
 from tablewash.operators.parallelism import concurrently
@@ -31,6 +35,8 @@ from tablewash.sources.scratch import materialize
 
 Report = Callable[[DataFrame], DataFrame]
 
+_COMPANY_KEY, _EVENT_COUNT = key_of("company"), "_event_count"
+
 
 def layoffs_per_year(events: DataFrame) -> DataFrame:
     """Layoffs per calendar year, earliest first. Undated events are left out."""
@@ -51,6 +57,8 @@ def layoff_share_by_month(events: DataFrame) -> DataFrame:
 
 def total_companies(events: DataFrame) -> DataFrame:
     """The exact number of different companies."""
+    if first_mark(_COMPANY_KEY) in events.columns:
+        return count_collated(events.where(f"{first_mark(_COMPANY_KEY)} = 1"), "company", "total_companies")
     spellings = events.select("company").distinct()
     return spellings.select(F.count_distinct(dictionary_order("company")).alias("total_companies"))
 
@@ -74,10 +82,14 @@ def _company_share(events: DataFrame, by: str) -> DataFrame:
     """A company counts in each of its groups but once in the divisor, so shares may add up to over 100."""
     key = key_of(by)
     counts = (
-        events.select(match_key(by).alias(key), key_in(events, "company").alias("company"))
+        with_keys(events, [by, "company"])
         .rollup(key)
-        .agg(F.expr("count(DISTINCT company) AS num_of_companies"), F.expr("grouping_id() = 1 AS is_total"))
-        .selectExpr("*", "max(if(is_total, num_of_companies, NULL)) OVER () AS total_companies")
+        .agg(
+            F.expr(f"{distinct_count(events, _COMPANY_KEY, [key])} AS num_of_companies"),
+            F.expr(f"{distinct_count(events, _COMPANY_KEY)} AS in_all"),
+            F.expr("grouping_id() = 1 AS is_total"),
+        )
+        .selectExpr("*", "max(if(is_total, in_all, NULL)) OVER () AS total_companies")
     )
     return (
         join_groups(summarize(events, [by], rows=ROWS), counts.where("NOT is_total"), [key])
@@ -108,9 +120,18 @@ def industry_funding_rank(events: DataFrame) -> DataFrame:
     )
 
 
+def company_totals(events: DataFrame) -> DataFrame:
+    """Events summed by company, country and industry as spelled, for ``company_reports`` and the layoff rank."""
+    if _EVENT_COUNT in events.columns:
+        return events
+    sums = [f"sum({name}) AS {name}" for name in ("total_laid_off", "funds_raised_millions") if name in events.columns]
+    return aggregate(events, ["company", "country", "industry"], f"count(*) AS {_EVENT_COUNT}", *sums)
+
+
 def company_layoff_rank(events: DataFrame) -> DataFrame:
     """Every company ranked by people laid off, with its share of the grand total."""
-    companies = summarize(events, ["company"], num_of_events=ROWS, total_layoffs=total("total_laid_off"))
+    count = total(_EVENT_COUNT) if _EVENT_COUNT in events.columns else ROWS
+    companies = summarize(events, ["company"], num_of_events=count, total_layoffs=total("total_laid_off"))
     companies = materialize(companies.selectExpr("company", "num_of_events", "total_layoffs"))
     ranked = dense_rank_desc(companies.where("company IS NOT NULL"), "total_layoffs", "layoff_rank")
     return (
@@ -170,10 +191,14 @@ def head_count_reports(events: DataFrame) -> dict[str, DataFrame]:
 
 
 def company_reports(events: DataFrame) -> dict[str, DataFrame]:
-    """The four reports on companies, by name, from one stored summary in which their names are folded once."""
-    company = [match_key("company").alias("company"), "country", "industry"]
-    by_company = aggregate(events, company, "sum(funds_raised_millions) AS funds_raised_millions")
-    by_company = materialize(by_company.withColumn(key_of("company"), F.col("company")))
+    """The four reports on companies, by name, from one stored summary in which their names are folded once.
+
+    It marks each company once per country, per industry and in all, so the reports count companies by summing.
+    """
+    keyed = with_keys(company_totals(events), ["company", "country", "industry"])
+    marked = mark_firsts(keyed, _COMPANY_KEY, [key_of("country")], [key_of("industry")])
+    by_company = materialize(marked.drop("company", "total_laid_off", _EVENT_COUNT))
+    by_company = by_company.withColumn("company", F.col(_COMPANY_KEY))
     return {report.__name__: report(by_company) for report in COMPANY_REPORTS}
 
 

@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from tablewash.functions.matching import dictionary_order
+from tablewash.operators.grouping import count_collated
+from tablewash.plans import layoff_reports
 from tablewash.queries import by_name
 from tablewash.queries.common_sql import key
 from tablewash.settings import ROWS_PER_TASK
 from tests.comparison import assert_matches_sql, connect, sql_of
-from tests.rows import sale, write_source
+from tests.rows import bag, sale, write_source
 
 QUERIES = by_name()
 _AGE_ORDER = "list_position(['Young Adult', 'Adult', 'Middle Age', 'Senior', 'N/A'], age_group)"
@@ -102,3 +105,30 @@ def test_more_sales_are_counted_by_more_tasks_without_copying_customers_to_subto
     assert re.search(rf"hashpartitioning\(customer#\d+, {rows // 20}\)", plan)
     assert not re.search(r"keys=\[customer#\d+, grouped_by", plan)
     assert_matches_sql(summary, sql_of(query), source)
+
+
+def test_company_reports_count_companies_without_shuffling_them_again(spark, capsys):
+    # Made-up companies, each in several countries and industries.
+    companies = ["Café", "CAFE", "Bolt", "Bolt ", "", None, "東京"]
+    countries, industries = ["Peru", "PERÚ", "Italy", "", None], ["Film", "film", "Travel", None]
+    rows = [(companies[n % 7], countries[n % 5], industries[n % 4], n, n % 3) for n in [*range(24), 0, 1]]
+    events = spark.createDataFrame(
+        [*rows, (None, "Chad", "Mining", None, None)],
+        "company string, country string, industry string, total_laid_off int, funds_raised_millions int",
+    )
+    reports = layoff_reports.company_reports(events)
+    for name in ("company_share_by_country", "company_share_by_industry", "industry_funding_rank"):
+        reports[name].explain()
+        assert not re.search(r"hashpartitioning\([^)]*(company|counted)", capsys.readouterr().out)
+    for report in layoff_reports.COMPANY_REPORTS:
+        assert bag(reports[report.__name__]) == bag(report(events))
+    rank = layoff_reports.company_layoff_rank
+    assert bag(rank(layoff_reports.company_totals(events))) == bag(rank(events))
+
+
+@pytest.mark.parametrize("odd", ["a’b", "ß", "é", "l·l", "a\u200b", "Ab", "a\tb", "㎏", "a😀", None])
+def test_basic_keys_are_counted_as_the_collation_counts_them(spark, odd):
+    texts = ["", " ", "a", "a ", "ab", "a'b", "a b", "e", "kg", "ll", "ss", "あ", "ア", odd]
+    keys = spark.createDataFrame([(text,) for text in texts], "key string")
+    expected = keys.dropna().select(dictionary_order("key")).distinct().count()
+    assert count_collated(keys, "key", "keys").collect() == [(expected,)]
