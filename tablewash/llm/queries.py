@@ -4,18 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.llm.bpe import BytePairCodec
+from tablewash.llm.frames import row_key, stored
 from tablewash.llm.language import fit_language_model
 from tablewash.llm.licences import fit_licence_model, scan_licences
 from tablewash.llm.near_duplicates import near_duplicate_classes
 from tablewash.llm.neighbour_graph import build_neighbour_graph
 from tablewash.llm.neighbour_search import search
 from tablewash.llm.packing import cut_pieces, place_pieces
-from tablewash.llm.repeats import remove_repeats
+from tablewash.llm.repeats import WORDS, count_repeats, remove_repeats
 from tablewash.llm.shingles import Similarity
 from tablewash.llm.tables import read_corpus_table
 from tablewash.llm.token_counts import count_tokens
 from tablewash.llm.toxicity import fit_toxicity_model
 from tablewash.llm.vocabulary import tokenizer_file
+from tablewash.operators.joins import lookup
 from tablewash.operators.parallelism import spread
 from tablewash.sources.scratch import scratch_path
 
@@ -25,7 +27,7 @@ QUERY_EVERY, NEIGHBOURS = 50, 5
 TOXIC_FROM = 0.5
 SEQUENCE_TOKENS, END_ID = 1024, 2
 NEAR_COPIES = Similarity(words=3, threshold=0.85)
-REPEATED_BYTES = 400
+REPEATED_BYTES, REPEATED_WORDS = 400, 50
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -80,14 +82,23 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
-    """How much of each document lies in long strings that occur twice, and a digest of the rest."""
-    return remove_repeats(read_corpus_table(spark, source, "documents"), REPEATED_BYTES).selectExpr(
-        "document.doc_id",
-        "bigint(coalesce(octet_length(document.text), 0)) AS n_bytes",
+    """How much of each document lies in long strings that occur twice, and a digest of the rest.
+
+    A passage of many words can be too short in bytes to be removed, or be spaced differently in each copy. So
+    ``n_repeated_words`` counts the words in passages of 50 words or more that occur twice, removed or not.
+    """
+    docs = read_corpus_table(spark, source, "documents")
+    cut = remove_repeats(docs, REPEATED_BYTES).select("document.doc_id", "document.text", "spans", "kept")
+    digests = cut.withColumn("key", row_key("doc_id", "text")).selectExpr(
+        "key",
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+    counted = lookup(stored(digests), count_repeats(docs, REPEATED_WORDS, WORDS), ["key"])
+    return counted.withColumn("n_repeated_words", F.coalesce("n_repeated", F.lit(0))).drop("key", "n_repeated")
 
 
 def bpe_round_trip(spark: SparkSession, source: str) -> DataFrame:

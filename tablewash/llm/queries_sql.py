@@ -30,7 +30,7 @@ JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) US
 LEFT JOIN sizes USING (doc_id)
 """
 
-REPEATED_PASSAGES = """
+REPEATED_PASSAGES = r"""
 WITH spelled AS (SELECT doc_id, encode(coalesce(text, '')) AS content FROM documents),
 chunks AS MATERIALIZED (
     SELECT doc_id, base, content[base + 1:base + 800] AS chunk
@@ -52,8 +52,22 @@ totals AS (
            string_agg(byte, '' ORDER BY place) FILTER (NOT removed) AS kept
     FROM (SELECT *, lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS follows FROM covered)
     GROUP BY doc_id
-)
+),
+words AS (
+    SELECT doc_id, unnest(found) AS word, unnest(range(len(found))) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS found FROM documents)
+),
+word_windows AS (
+    SELECT doc_id, place, if(count(*) OVER ahead = 50, md5_number(string_agg(word, ' ') OVER ahead), NULL) AS passage
+    FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+),
+word_starts AS (SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS repeated FROM word_windows),
+covered_words AS (
+    SELECT doc_id FROM word_starts
+    QUALIFY max(if(repeated, place, NULL)) OVER (PARTITION BY doc_id ORDER BY place) > place - 50
+),
+word_totals AS (SELECT doc_id, count(*) AS n_repeated_words FROM covered_words GROUP BY doc_id)
 SELECT doc_id, octet_length(content) AS n_bytes, coalesce(n_removed, 0) AS n_removed, coalesce(n_spans, 0) AS n_spans,
-       sha256(unhex(coalesce(kept, ''))) AS kept_sha256
-FROM spelled LEFT JOIN totals USING (doc_id)
+       sha256(unhex(coalesce(kept, ''))) AS kept_sha256, coalesce(n_repeated_words, 0) AS n_repeated_words
+FROM spelled LEFT JOIN totals USING (doc_id) LEFT JOIN word_totals USING (doc_id)
 """

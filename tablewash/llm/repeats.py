@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tablewash.llm.frames import (
     keyed_rows,
+    keyed_texts,
     map_blocks,
     map_sorted_groups,
     once_per_key,
@@ -36,6 +37,7 @@ from tablewash.operators.parallelism import spread
 _BLOCK_BYTES = 4 << 20
 _SUFFIXES_AT_ONCE = 1 << 16
 _SLACK_DIVISOR = 17
+_BUCKET_SIZE = 4096
 _RUNS = "array<struct<start bigint, count bigint>>"
 
 
@@ -170,6 +172,15 @@ def _covered(runs: Column, width: int) -> Column:
     return merge(F.sort_array(runs))
 
 
+def _repeated_stretches(texts: DataFrame, unit: Unit, width: int, bucket_size: int) -> DataFrame:
+    """The stretches of tokens ``covered`` by repeated windows, for each ``key`` whose ``text`` has any."""
+    if width < 1:
+        raise ValueError("a window needs at least one token")
+    texts = texts.select("key", F.col("text").cast("binary").alias("data"), F.lit(1).cast("long").alias("copies"))
+    runs = _repeated_runs(texts, unit, width, 2 * width // 3, bucket_size)
+    return runs.select("key", _covered(F.col("runs"), width).alias("covered"))
+
+
 def _cut(data: Column, covered: Column, unit: Unit) -> Column:
     """A struct of the removed byte ``spans`` and the bytes that are ``kept``."""
     span = pa.struct({"start": pa.int64(), "end": pa.int64()})
@@ -193,7 +204,7 @@ def remove_repeats(
     unit: Unit = BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
-    bucket_size: int = 4096,
+    bucket_size: int = _BUCKET_SIZE,
 ) -> DataFrame:
     """Remove every token inside a window of ``width`` tokens that also starts elsewhere, in any text or the same.
 
@@ -205,12 +216,26 @@ def remove_repeats(
     A null text is empty, and a text shorter than a window stays. Repeated rows repeat each other, so all of
     them lose their text. Ids may be null or shared. An empty table gives no rows.
     """
-    if width < 1:
-        raise ValueError("a window needs at least one token")
+    covered = stored(_repeated_stretches(keyed_texts(docs, id_col, text_col), unit, width, bucket_size))
     rows = keyed_rows(spread(docs), id_col, text_col)
     data = whole_text(F.col("row")[text_col]).cast("binary")
-    texts = rows.select("key", data.alias("data"), F.lit(1).cast("long").alias("copies"))
-    runs = _repeated_runs(texts, unit, width, 2 * width // 3, bucket_size)
-    covered = stored(runs.select("key", _covered(F.col("runs"), width).alias("covered")))
     cut = lookup(rows, covered, ["key"]).select("row", _cut(data, F.col("covered"), unit).alias("cut"))
     return cut.select(F.col("row").alias("document"), "cut.spans", F.coalesce("cut.kept", data).alias("kept"))
+
+
+def count_repeats(
+    docs: DataFrame,
+    width: int,
+    unit: Unit = BYTES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    bucket_size: int = _BUCKET_SIZE,
+) -> DataFrame:
+    """Count the tokens that ``remove_repeats`` would remove, without cutting any text.
+
+    Gives a stored table of ``key`` (see ``frames.row_key``) and ``n_repeated``. Documents without a repeated
+    window have no row, and repeated rows share one.
+    """
+    stretches = _repeated_stretches(keyed_texts(docs, id_col, text_col), unit, width, bucket_size)
+    lengths = "aggregate(sequence(1, size(covered), 2), 0L, (total, at) -> total + covered[at] - covered[at - 1])"
+    return stored(stretches.select("key", F.expr(lengths).alias("n_repeated")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewash.llm.frames import stored
 from tablewash.llm.language import LETTER, fit_language_model
 from tablewash.llm.near_duplicates import drop_near_duplicates
-from tablewash.llm.queries import TOXIC_FROM, packing_plan
+from tablewash.llm.queries import REPEATED_WORDS, TOXIC_FROM, packing_plan
 from tablewash.llm.repeats import WORDS, remove_repeats
 from tablewash.llm.shingles import Similarity
 from tablewash.llm.tables import read_corpus_table
@@ -25,7 +25,6 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 # Below one half, so that a document in two of the languages stays.
 LEAST_LANGUAGE_SCORE = 0.4
 NEAR_COPIES = Similarity(words=5, threshold=0.8)
-REPEATED_WORDS = 50
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The ready-made corpus queries on the supplied tables."""
 
+import hashlib
 import os
 import subprocess
 import sys
@@ -12,6 +13,7 @@ import tablewash
 from tablewash.llm import queries, queries_sql
 from tablewash.llm.__main__ import QUERIES, main
 from tablewash.llm.tables import SCHEMAS, read_corpus_table
+from tests.llm.corpus import as_rows, documents, in_order
 
 
 @pytest.mark.parametrize("query", [queries.near_duplicates, queries.repeated_passages])
@@ -23,6 +25,32 @@ def test_deduplication_equals_brute_force_sql(spark, small_source, query):
     assert found.schema.types == expected.schema.types and found.to_pylist() == expected.to_pylist()
 
 
+@pytest.mark.parametrize("session", ["spark", "large_scale"])
+def test_passages_of_many_words_in_few_bytes_are_reported_and_stay(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    # Made-up passages; only the last has 400 bytes.
+    sizes = {"a": 55, "b": 50, "c": 49, "d": 60, "eeeeeee": 60}
+    shared, enough, short, twice, long = (" ".join(f"{stem}{n}" for n in range(size)) for stem, size in sizes.items())
+    staying = [
+        (1, f"one {shared} two {enough}", 105),
+        (2, "three " + shared.replace(" ", "\n"), 55),
+        (2, short, 0),
+        (None, enough, 50),
+        (None, short, 0),
+        (3, twice, 60),
+        (3, twice, 60),
+        (4, None, 0),
+    ]
+    rows = [*staying, (5, long), (6, long)]
+    documents(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+
+    expected = [(doc_id, len(long), len(long), 1, hashlib.sha256().hexdigest(), 60) for doc_id in (5, 6)]
+    for doc_id, text, words in staying:
+        data = (text or "").encode()
+        expected.append((doc_id, len(data), 0, 0, hashlib.sha256(data).hexdigest(), words))
+    assert as_rows(queries.repeated_passages(spark, str(tmp_path))) == in_order(expected)
+
+
 def test_held_out_languages_are_recognized(spark, medium_source):
     docs = read_corpus_table(spark, medium_source, "documents")
     tested = queries.language_predictions(spark, medium_source).join(docs, "doc_id").where("held_out")
